@@ -1,0 +1,323 @@
+"""The commands: which function each one runs, and with which options."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from tillstream.cli.options import (
+    COUNTERS,
+    MESSAGES,
+    PROVINCES,
+    RANGES,
+    REJECTS,
+    TOPIC,
+    Option,
+    appended,
+    pairs,
+    read_messages,
+    replaced,
+    upserted,
+)
+from tillstream.feeds.provinces import Provinces
+from tillstream.feeds.recharges import recharge_orders
+from tillstream.jobs.backfill import CategorySalesTable
+from tillstream.jobs.compaction import compact_hourly_report
+from tillstream.jobs.export import export_query
+from tillstream.jobs.facts import FactTable
+from tillstream.jobs.outcomes import OutcomeTable
+from tillstream.jobs.publish import publish_files
+from tillstream.jobs.quarantine import quarantine_rejects
+from tillstream.jobs.restatement import DailyFiguresTable, totals_by_lateness
+from tillstream.queries import find_queries
+from tillstream.sinks.folders import BatchFolder
+from tillstream.sinks.protocols import BatchSink, SnapshotSink
+from tillstream.sinks.targets import open_batch_sink
+from tillstream.sources.text import read_lines, stream_lines
+from tillstream.sources.topics import Topic, open_topic
+from tillstream.streaming.archive import Archive, start_archive
+from tillstream.streaming.buyer_sessions import SessionTable, start_buyer_sessions
+from tillstream.streaming.hourly_close import start_hourly_close
+from tillstream.streaming.limit_alerts import start_limit_alerts
+from tillstream.streaming.recharge_dedup import start_recharge_dedup
+from tillstream.streaming.recharge_live import (
+    WINDOW_KEYS,
+    start_failure_counters,
+    start_leaderboard,
+    start_sliding_success,
+)
+from tillstream.streaming.recharge_monitor import (
+    COUNTER_REPORTS,
+    start_offset_batch_reports,
+    start_recharge_monitor,
+    start_recharge_reports,
+)
+from tillstream.streaming.recovery import start_sales_ledger
+from tillstream.streaming.request_matching import start_request_matching
+from tillstream.streaming.runner import StreamSettings
+from tillstream.streaming.sales_monitor import (
+    BUYER_KEYS,
+    start_buyer_estimates,
+    start_sales_monitor,
+)
+from tillstream.streaming.tap import GroupOffsets, start_tap
+from tillstream.streaming.topup_monitor import start_topup_monitor
+from tillstream.streaming.word_count import start_word_count
+
+
+@dataclass(frozen=True)
+class Command:
+    """``run`` gets its ``options`` by name, and ``spark`` and ``settings`` if it asks for them."""
+
+    summary: str
+    run: Callable[..., StreamingQuery | None]
+    options: Sequence[Option]
+
+
+def _run_query(spark: SparkSession, name: str, data_dir: str, output: SnapshotSink) -> None:
+    output.replace(find_queries()[name](spark, data_dir))
+
+
+def _count_words(
+    spark: SparkSession, settings: StreamSettings, source: str, output: SnapshotSink
+) -> StreamingQuery:
+    return start_word_count(stream_lines(spark, source, settings.batch_cap), settings, output)
+
+
+def _tap(
+    topic: Topic, settings: StreamSettings, group: str, offsets: str, output: BatchSink
+) -> StreamingQuery:
+    return start_tap(topic, settings, GroupOffsets.open(topic.spark, offsets, group), output)
+
+
+def _build_facts(messages: DataFrame, provinces: Provinces, table: FactTable, strict: bool) -> None:
+    table.rebuild(messages, provinces, strict)
+
+
+def _merge_outcomes(messages: DataFrame, table: OutcomeTable) -> None:
+    table.merge(recharge_orders(messages))
+
+
+def _restate_days(messages: DataFrame, provinces: Provinces, table: DailyFiguresTable) -> None:
+    totals = totals_by_lateness(provinces.name(recharge_orders(messages)))
+    table.close(totals)
+    table.restate(totals)
+
+
+def _load_category_sales(
+    table: CategorySalesTable, files: DataFrame | None = None, messages: DataFrame | None = None
+) -> None:
+    if files is not None:
+        table.backfill(files)
+    if messages is not None:
+        table.merge(messages)
+
+
+def _number(name: str, help_text: str, parse: Callable[[str], object] = int) -> Option:
+    return Option(name, help_text, type=parse, default=None)
+
+
+COMMANDS = {
+    "recharge-monitor": Command(
+        "append recharge orders and amount per hour, batch by batch",
+        start_recharge_monitor,
+        [TOPIC, appended("report", "the hourly report"), REJECTS],
+    ),
+    "recharge-reports": Command(
+        "run the recharge monitor with any of its five reports",
+        start_recharge_reports,
+        [
+            TOPIC,
+            PROVINCES,
+            REJECTS,
+            pairs("tables", "targets of failures, provinces, hourly", open_batch_sink, default=None),
+            upserted("counters", "the running totals", default=None),
+            Option(
+                "counter_reports",
+                "which totals to keep (default: both)",
+                nargs="+",
+                choices=list(COUNTER_REPORTS),
+                default=None,
+            ),
+        ],
+    ),
+    "sales-monitor": Command(
+        "keep counters of sales in total, by category and by province",
+        start_sales_monitor,
+        [TOPIC, RANGES, COUNTERS, REJECTS],
+    ),
+    "topup-monitor": Command(
+        "keep counters of top-ups per day, and per month and phone",
+        start_topup_monitor,
+        [TOPIC, COUNTERS, REJECTS],
+    ),
+    "word-count": Command(
+        "keep a running count of every word",
+        _count_words,
+        [
+            Option("source", "socket://HOST:PORT or a folder that receives text files"),
+            replaced("output", "the counts", default="console"),
+        ],
+    ),
+    "tap": Command(
+        "emit a topic's raw payloads from a group's saved offsets on",
+        _tap,
+        [
+            TOPIC,
+            Option("group", "the consumer group"),
+            Option("offsets", "the offset store: a folder or jdbc:URL#table"),
+            appended("output", "the payloads", default="console"),
+        ],
+    ),
+    "archive": Command(
+        "land topics in one table, every message once",
+        start_archive,
+        [
+            pairs("topics", "the topic of each feed", open_topic),
+            Option("archive", "folder of the archive", Archive),
+        ],
+    ),
+    "batch-reports": Command(
+        "append a province success report for every stretch of offsets",
+        start_offset_batch_reports,
+        [
+            TOPIC,
+            PROVINCES,
+            appended("report", "the report"),
+            _number("offsets_per_batch", "length of a stretch (default: 300)"),
+        ],
+    ),
+    "failure-counters": Command(
+        "keep counters of failed recharges per hour and province",
+        start_failure_counters,
+        [TOPIC, PROVINCES, COUNTERS],
+    ),
+    "leaderboard": Command(
+        "keep a board of the busiest provinces",
+        start_leaderboard,
+        [TOPIC, PROVINCES, replaced("board", "the board"), _number("k", "places (default: 10)")],
+    ),
+    "sliding-success": Command(
+        "track each province's success over the last hour",
+        start_sliding_success,
+        [TOPIC, PROVINCES, upserted("windows", "the windows", WINDOW_KEYS)],
+    ),
+    "recharge-dedup": Command(
+        "pass on each distinct recharge order once",
+        start_recharge_dedup,
+        [TOPIC, appended("clean", "the orders that pass")],
+    ),
+    "request-matching": Command(
+        "match submissions with notifications and expose the unanswered",
+        start_request_matching,
+        [
+            TOPIC,
+            appended("matches", "all submissions with their answers"),
+            appended("alerts", "the unanswered submissions"),
+            _number("patience_seconds", "how long an answer may take (default: 1800)"),
+            _number("disorder_seconds", "how far one partition may lag the others (default: 0)"),
+        ],
+    ),
+    "hourly-close": Command(
+        "close each hour of sales and set later sales aside",
+        start_hourly_close,
+        [
+            TOPIC,
+            appended("report", "the hourly figures"),
+            appended("late_sales", "the late sales"),
+            _number("grace_seconds", "how long an hour stays open after its end (default: 600)"),
+        ],
+    ),
+    "buyer-sessions": Command(
+        "group each address's orders into buying sessions",
+        start_buyer_sessions,
+        [TOPIC, Option("sessions", "folder of the session table", SessionTable)],
+    ),
+    "buyer-estimates": Command(
+        "estimate distinct buyers per day and province",
+        start_buyer_estimates,
+        [TOPIC, RANGES, upserted("estimates", "the estimates", BUYER_KEYS)],
+    ),
+    "sales-ledger": Command(
+        "record what each batch consumed of every order partition",
+        start_sales_ledger,
+        [TOPIC, appended("ledger", "the ledger")],
+    ),
+    "limit-alerts": Command(
+        "alert when a phone's top-ups in a month first exceed a limit",
+        start_limit_alerts,
+        [TOPIC, appended("alerts", "the alerts"), _number("limit", "(default: 500)", Decimal)],
+    ),
+    "publish": Command(
+        "load log files into a topic, one message per line",
+        publish_files,
+        [
+            Option("paths", "UTF-8 text files, folders or patterns", nargs="+"),
+            Option("topic_name", "the topic that the messages are for"),
+            Option("destination", "kafka://HOST:PORT or a folder of messages", open_topic),
+        ],
+    ),
+    "export": Command(
+        "append the result of a named warehouse query to a reporting table",
+        export_query,
+        [
+            Option("name", "the query's name in the settings file"),
+            appended("target", "the reporting table"),
+            Option("settings_file", "TOML file of queries (default: the bundled one)", default=None),
+            pairs("parameters", "the query's parameters", default=None),
+        ],
+    ),
+    "build-facts": Command(
+        "rebuild the recharge fact table",
+        _build_facts,
+        [
+            MESSAGES,
+            PROVINCES,
+            Option("table", "folder of the fact table", FactTable),
+            Option("strict", "fail at a malformed message", action="store_true", default=False),
+        ],
+    ),
+    "merge-outcomes": Command(
+        "merge recharge notifications into the table of latest outcomes",
+        _merge_outcomes,
+        [MESSAGES, Option("table", "folder of the outcome table", OutcomeTable)],
+    ),
+    "restate-days": Command(
+        "close new days and restate those that got late recharges",
+        _restate_days,
+        [MESSAGES, PROVINCES, Option("table", "folder of the daily table", DailyFiguresTable)],
+    ),
+    "category-sales": Command(
+        "load daily category sales from log files, from the topic's messages, or both",
+        _load_category_sales,
+        [
+            Option("table", "folder of the sales table", CategorySalesTable),
+            Option("files", "the old log files", read_lines, nargs="+", default=None),
+            Option("messages", "all stored order messages", read_messages, default=None),
+        ],
+    ),
+    "compact-report": Command(
+        "fold the hourly report's per-batch rows into one row per hour",
+        compact_hourly_report,
+        [Option("report", "folder of the hourly report", BatchFolder)],
+    ),
+    "quarantine": Command(
+        "gather the malformed messages of the feeds in one table",
+        quarantine_rejects,
+        [
+            pairs("feeds", "the stored messages of recharge, order and topup", read_messages),
+            replaced("quarantine", "the quarantine"),
+        ],
+    ),
+    "query": Command(
+        "run a ready-made query on a folder of raw tables",
+        _run_query,
+        [
+            Option("name", "one of: %(choices)s", choices=sorted(find_queries()), metavar="NAME"),
+            Option("data_dir", "the folder that holds <table>.parquet"),
+            replaced("output", "the result", default="console"),
+        ],
+    ),
+}

@@ -50,7 +50,8 @@ def frequent_words(lines: DataFrame, min_share: float = 0.002) -> DataFrame:
             F.count("*").alias("tokens"),
         )
     )
-    merged = lanes.agg(
+    # With a key, a task that has no summary emits nothing; Spark cannot serialize an empty merge.
+    merged = lanes.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
         F.sum("tokens").alias("tokens"),
     )

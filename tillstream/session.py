@@ -1,4 +1,4 @@
-"""Spark session set-up, and scratch space that outlives any single executor."""
+"""Scratch space that outlives any single executor, and short-lived changes to the session."""
 
 import tempfile
 import uuid
@@ -10,11 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def build_session(app_name: str) -> SparkSession:
-    """Return the running session or start one; master and sizing come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).getOrCreate()
-
-
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every node can reach, named by ``spark.checkpoint.dir``.
 

@@ -43,8 +43,10 @@ class _Commits:
         target = self.root / f"batch_id={batch_id}"
         stream = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if target.exists():
-            if self._description(batch_id)["stream"] != stream:
-                raise ValueError(f"{self.root} was written under another checkpoint")
+            written = self._description(batch_id)
+            columns = StructType.fromJson(written["schema"]).names
+            if written["stream"] != stream or columns != rows.columns:
+                raise ValueError(f"{self.root} belongs to another checkpoint or another output")
             # A stateful stream saves its state only while its output is being consumed.
             rows.write.format("noop").mode("append").save()
             return

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tillstream.session import cached
 
 ROW_KEY = "row_key"
-_DEFAULT_OPTIONS = {"batchsize": "10000", "numPartitions": "16"}
+_DEFAULT_OPTIONS = {"batchsize": "10000", "numPartitions": "16", "pushDownPredicate": "false"}
 
 
 class JdbcTable:
@@ -39,20 +40,25 @@ class JdbcTable:
         self._options = {**_DEFAULT_OPTIONS, **(options or {})}
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        if batch_id is None:
-            self._publish(rows, instead_of=None)
-        else:
-            tagged = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            self._publish(tagged, instead_of=f"{{batch_id}} = {batch_id:d}")
+        undo = []
+        if batch_id is not None:
+            rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            undo = [f"DELETE FROM {self._table} WHERE {self._quoted('batch_id')} = {batch_id:d}"]
+        with self._staged(rows) as staging:
+            self._execute(*undo, self._insert(rows, staging))
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         if not self._keys:
             raise ValueError(f"{self._table} needs keys for an upsert")
-        keyed = rows.withColumn(ROW_KEY, F.sha2(F.to_json(F.struct(*self._keys)), 256))
-        self._publish(keyed, instead_of="{row_key} IN (SELECT {row_key} FROM {staging})")
+        rows = rows.withColumn(ROW_KEY, F.sha2(F.to_json(F.struct(*self._keys)), 256))
+        key = self._quoted(ROW_KEY)
+        with self._staged(rows) as staging:
+            outdated = f"DELETE FROM {self._table} WHERE {key} IN (SELECT {key} FROM {staging})"
+            self._execute(outdated, self._insert(rows, staging))
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        self._publish(rows, instead_of="1 = 1")
+        with self._staged(rows) as staging:
+            self._execute(f"DELETE FROM {self._table}", self._insert(rows, staging))
 
     def exists(self) -> bool:
         with self._connection() as connection:
@@ -65,9 +71,11 @@ class JdbcTable:
             schema, _, name = name.rpartition(".")
             found = catalog.getTables(connection.getCatalog(), schema or None, name, None)
             with closing(found):
-                return found.next()
+                # The catalog reads the name as a pattern, in which "_" matches any character.
+                return any(found.getString("TABLE_NAME") == name for _ in iter(found.next, False))
 
     def read(self) -> DataFrame:
+        """Read the table over a single connection, which suits offsets and small reports."""
         return self._read(self._table).drop(ROW_KEY)
 
     def _read(self, table: str) -> DataFrame:
@@ -89,8 +97,31 @@ class JdbcTable:
         with closing(java.sql.DriverManager.getConnection(self._url, properties)) as connection:
             yield connection
 
+    def _execute(self, *statements: str) -> None:
+        """Run the statements as one transaction."""
+        with self._connection() as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            except Exception:
+                connection.rollback()
+                raise
+
+    @cached_property
+    def _quote(self) -> str:
+        with self._connection() as connection:
+            return connection.getMetaData().getIdentifierQuoteString()
+
+    def _quoted(self, column: str) -> str:
+        return self._quote + column.replace(self._quote, 2 * self._quote) + self._quote
+
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
+        """Load ``rows`` into a new table, which is dropped afterwards, and give its name."""
+        if not self.exists():
+            self._create(like=rows)
         staging = f"{self._table}_{uuid.uuid4().hex[:12]}"
         self._load(rows.limit(0), staging, "errorifexists")
         try:
@@ -102,26 +133,14 @@ class JdbcTable:
                 raise OSError(f"a retried task left {loaded} rows in place of {expected}; run again")
             yield staging
         finally:
-            with self._connection() as connection:
-                connection.createStatement().executeUpdate(f"DROP TABLE {staging}")
-
-    def _publish(self, rows: DataFrame, instead_of: str | None) -> None:
-        """Insert ``rows`` and delete those that meet the condition ``instead_of``, as one step."""
-        self._load(rows.limit(0), self._table, "ignore")
-        with self._staged(rows) as staging, self._connection() as connection:
-            quote = connection.getMetaData().getIdentifierQuoteString()
-            quoted = {n: quote + n.replace(quote, 2 * quote) + quote for n in rows.columns}
-            columns = ", ".join(quoted.values())
-            connection.setAutoCommit(False)
-            try:
-                statement = connection.createStatement()
-                if instead_of:
-                    condition = instead_of.format_map({**quoted, "staging": staging})
-                    statement.executeUpdate(f"DELETE FROM {self._table} WHERE {condition}")
-                statement.executeUpdate(
-                    f"INSERT INTO {self._table} ({columns}) SELECT {columns} FROM {staging}"
-                )
-                connection.commit()
-            except Exception:
-                connection.rollback()
-                raise
+            self._execute(f"DROP TABLE {staging}")
+
+    def _create(self, like: DataFrame) -> None:
+        self._load(like.limit(0), self._table, "errorifexists")
+        if ROW_KEY in like.columns:
+            index = f"{self._table.rpartition('.')[2]}_{ROW_KEY}"
+            self._execute(f"CREATE UNIQUE INDEX {index} ON {self._table} ({self._quoted(ROW_KEY)})")
+
+    def _insert(self, rows: DataFrame, staging: str) -> str:
+        columns = ", ".join(map(self._quoted, rows.columns))
+        return f"INSERT INTO {self._table} ({columns}) SELECT {columns} FROM {staging}"

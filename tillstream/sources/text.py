@@ -13,8 +13,8 @@ log = logging.getLogger(__name__)
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read text files as one ``line`` per row, in no particular order."""
-    return spark.read.text(paths).select(F.col("value").alias("line"))
+    """Read text files as rows of ``file_name`` and ``line``, in no particular order."""
+    return spark.read.text(paths).select("_metadata.file_name", F.col("value").alias("line"))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

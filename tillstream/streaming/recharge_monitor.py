@@ -4,7 +4,7 @@ A report table gets each batch's own figures, so a key recurs across batches and
 reading. Nothing is ever too late: an order counts in its own hour whenever it comes.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,29 +62,30 @@ def start_recharge_reports(
     topic: Topic,
     settings: StreamSettings,
     provinces: Provinces,
-    reports: Mapping[str, KeyedSink | BatchSink],
     rejects: BatchSink,
+    tables: Mapping[str, BatchSink] | None = None,
+    counters: KeyedSink | None = None,
+    counter_reports: Collection[str] = tuple(COUNTER_REPORTS),
 ) -> StreamingQuery:
-    """Feed the chosen ``reports`` from one reading, one parse and one shuffle of each batch.
+    """Feed the chosen reports from one reading and one parse of each batch.
 
-    ``overview`` and ``daily`` are running counters and take a keyed sink. ``failures`` (per hour and
-    province), ``provinces`` (with success rate) and ``hourly`` are appended to a table each.
+    ``tables`` chooses among ``failures`` (per hour and province), ``provinces`` (with success rate)
+    and ``hourly``, and says where each is appended. If there are ``counters``, they keep the running
+    totals of ``counter_reports``: ``overview``, ``daily`` or both.
     """
-    unknown = reports.keys() - COUNTER_REPORTS.keys() - TABLE_REPORTS.keys()
-    if unknown or not reports:
-        raise ValueError(f"choose reports among {', '.join([*COUNTER_REPORTS, *TABLE_REPORTS])}")
-    tallies = {
-        name: Tally(topic.spark, settings.state_path(name), COUNTER_KEYS, {"value": sum_money})
-        for name in COUNTER_REPORTS
-    }
+    tables = tables or {}
+    unknown = (tables.keys() - TABLE_REPORTS.keys()) | (set(counter_reports) - COUNTER_REPORTS.keys())
+    if unknown:
+        raise ValueError(f"unknown reports: {', '.join(sorted(unknown))}")
+    tally = Tally(topic.spark, settings.state_path("counters"), COUNTER_KEYS, {"value": sum_money})
 
     def write(orders: DataFrame, batch_id: int) -> None:
         with cached(order_totals(orders, "day", "hour", "province")) as cells:
-            for name, sink in reports.items():
-                if name in TABLE_REPORTS:
-                    sink.append(TABLE_REPORTS[name](cells), batch_id)
-                else:
-                    sink.upsert(tallies[name].add(COUNTER_REPORTS[name](cells), batch_id), batch_id)
+            for name, table in tables.items():
+                table.append(TABLE_REPORTS[name](cells), batch_id)
+            if counters and counter_reports:
+                parts = (COUNTER_REPORTS[name](cells) for name in counter_reports)
+                counters.upsert(tally.add(reduce(DataFrame.union, parts), batch_id), batch_id)
 
     parsed = provinces.name(orders_and_rejects(topic.stream(settings.batch_cap)))
     columns = ["day", "hour", "province", "amount", "success"]
@@ -119,25 +120,29 @@ def success_totals(report_rows: DataFrame, *keys: str) -> DataFrame:
     return with_success_rate(report_rows.groupBy(*keys).agg(*counts))
 
 
-def final_figures(stored: Mapping[str, DataFrame]) -> DataFrame:
-    """Bring the five stored reports to one row per report, period, province and measure."""
+def _measures(report: str, rows: DataFrame, *measures: str) -> DataFrame:
+    rows = rows.withColumn("report", F.lit(report)).withColumnRenamed("hour", "period")
+    keys = [name for name in ("report", "period", "province") if name in rows.columns]
+    wide = rows.select(*keys, *(F.col(name).cast(MONEY_TOTAL) for name in measures))
+    return wide.unpivot(keys, list(measures), "measure", "value")
 
-    def figures(report: str, rows: DataFrame, measures: list[str]) -> DataFrame:
-        keys = [name for name in ("period", "province") if name in rows.columns]
-        values = [F.col(name).cast(MONEY_TOTAL) for name in measures]
-        wide = rows.select(F.lit(report).alias("report"), *keys, *values)
-        return wide.unpivot(["report", *keys], measures, "measure", "value")
 
-    period = F.col("hour").alias("period")
-    failures = stored["failures"].groupBy(period, "province").agg(F.sum("failures").alias("failures"))
+def final_figures(
+    counters: DataFrame, failures: DataFrame, provinces: DataFrame, hourly: DataFrame
+) -> DataFrame:
+    """Bring the five stored reports to one row per report, period, province and measure."""
+    is_daily = F.col("counter") == "daily"
+    failure_totals = failures.groupBy("hour", "province").agg(F.sum("failures").alias("failures"))
     parts = [
-        stored["overview"].withColumnsRenamed({"counter": "report", "field": "measure"}),
-        figures("daily", stored["daily"].toDF("counter", "period", "orders"), ["orders"]),
-        figures("failures", failures, ["failures"]),
-        figures(
-            "provinces", success_totals(stored["provinces"], "province"), ["orders", "success_rate"]
+        counters.select(
+            F.col("counter").alias("report"),
+            F.when(is_daily, F.col("field")).alias("period"),
+            F.when(is_daily, "orders").otherwise(F.col("field")).alias("measure"),
+            "value",
         ),
-        figures("hourly", hourly_totals(stored["hourly"]).select(period, "*"), ["orders", "amount"]),
+        _measures("failures", failure_totals, "failures"),
+        _measures("provinces", success_totals(provinces, "province"), "orders", "success_rate"),
+        _measures("hourly", hourly_totals(hourly), "orders", "amount"),
     ]
     stacked = reduce(lambda top, part: top.unionByName(part, allowMissingColumns=True), parts)
     return stacked.select("report", "period", "province", "measure", "value")
@@ -154,13 +159,12 @@ def recharge_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def recharge_monitor_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final figures of the monitor with all five reports switched on."""
     replay = Replay(spark, data_dir, "recharge_messages")
-    reports = {
-        **{name: KeyedFolder(spark, replay.path(name), COUNTER_KEYS) for name in COUNTER_REPORTS},
-        **{name: BatchFolder(spark, replay.path(name)) for name in TABLE_REPORTS},
-    }
+    tables = {name: BatchFolder(spark, replay.path(name)) for name in TABLE_REPORTS}
+    counters = KeyedFolder(spark, replay.path("counters"), COUNTER_KEYS)
     rejects = BatchFolder(spark, replay.path("rejects"))
-    replay.run(start_recharge_reports, Provinces.from_table(spark, data_dir), reports, rejects)
-    return final_figures({name: table.read() for name, table in reports.items()})
+    provinces = Provinces.from_table(spark, data_dir)
+    replay.run(start_recharge_reports, provinces, rejects, tables, counters)
+    return final_figures(counters.read(), **{name: table.read() for name, table in tables.items()})
 
 
 def stream_batch_reports(spark: SparkSession, data_dir: str) -> DataFrame:

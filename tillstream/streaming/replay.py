@@ -1,12 +1,14 @@
 """Running a streaming job over a stored table, to rebuild its outputs or to try it on real history."""
 
+import dataclasses
 import math
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
 from tillstream.filesystem import SharedPath
 from tillstream.session import scratch_folder
@@ -57,14 +59,12 @@ class Replay:
         is_partitioned = len({file.rpartition("/")[0] for file in files}) > 1
         if len(files) < self._batches or is_partitioned:
             return self.deliver(self.rows)
-        return self._topic(self._source, cap=math.ceil(len(files) / self._batches))
+        return self._capped(self._source)
 
     def deliver(self, rows: DataFrame) -> FolderTopic:
         """Add some of the table's ``rows`` to the replay's own topic, and return that topic."""
-        files = max(1, min(self._cores, self._rows_per_batch // _MIN_ROWS_PER_FILE))
-        writer = rows.write.option("maxRecordsPerFile", math.ceil(self._rows_per_batch / files))
-        writer.mode("append").parquet(self.path("topic"))
-        return self._topic(self.path("topic"), cap=files)
+        self._writer(rows).mode("append").parquet(self.path("topic"))
+        return self._capped(self.path("topic"))
 
     def run_in_order(self, column: str, start: StartJob, *arguments: object) -> None:
         """Like ``run``, but no batch holds a lower ``column`` than the batch before it.
@@ -72,25 +72,36 @@ class Replay:
         The table is cut at quantiles of that column, without a shuffle. The job is restarted from
         its checkpoint for each slice, since a file source keeps no order among waiting files.
         """
-        shares = [n / self._batches for n in range(1, self._batches)]
-        cuts = self.rows.agg(F.percentile_approx(column, shares, 100).cast("array<string>")).first()
-        data_type = self.rows.schema[column].dataType
-        bounds = F.array(*(F.lit(cut).cast(data_type) for cut in cuts[0] or [None]))
-        turn = F.array_size(F.filter(bounds, lambda bound: bound < F.col(column)))
         slices = SharedPath(self._spark, self.path("slices"))
-        self.rows.withColumn("turn", turn).write.partitionBy("turn").parquet(str(slices))
+        sliced = self.rows.withColumn("turn", self._turn(column))
+        self._writer(sliced).partitionBy("turn").parquet(str(slices))
 
         turns = sorted(slices.partition_values("turn"), key=int)
         if not turns:
             self.run(start, *arguments)
-        topic = SharedPath(self._spark, self.path("topic"))
-        for number in turns:
-            (slices / f"turn={number}").rename(topic / number)
-            start(self._topic(str(topic), _NO_CAP), self.settings, *arguments).awaitTermination()
+        topic = FolderTopic(self._spark, self.path("topic"), _NO_CAP, self._schema)
+        for turn in turns:
+            (slices / f"turn={turn}").rename(SharedPath(self._spark, topic.path) / turn)
+            start(topic, self.settings, *arguments).awaitTermination()
 
-    @cached_property
-    def _rows_per_batch(self) -> int:
-        return math.ceil(self.rows.count() / self._batches)
+    def _turn(self, column: str) -> Column:
+        """Number the slices of about equal size along ``column``; equal values share a slice."""
+        shares = [n / self._batches for n in range(1, self._batches)]
+        quantiles = F.percentile_approx(column, shares, 10 * self._batches)
+        cuts = self.rows.agg(quantiles.cast("array<string>")).first()[0]
+        bounds = F.lit(cuts).cast(ArrayType(self.rows.schema[column].dataType))
+        return F.array_size(F.filter(bounds, lambda bound: bound < F.col(column)))
 
-    def _topic(self, folder: str, cap: int) -> FolderTopic:
-        return FolderTopic(self._spark, folder, cap, self._schema)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.option("maxRecordsPerFile", self._rows_per_file)
+
+    @cached_property
+    def _rows_per_file(self) -> int:
+        """Give every core a file of each batch, unless that would make the files tiny."""
+        per_batch = math.ceil(self.rows.count() / self._batches)
+        return math.ceil(per_batch / max(1, min(self._cores, per_batch // _MIN_ROWS_PER_FILE)))
+
+    def _capped(self, folder: str) -> FolderTopic:
+        topic = FolderTopic(self._spark, folder, schema=self._schema)
+        files = len(topic.read().inputFiles())
+        return dataclasses.replace(topic, default_cap=math.ceil(files / self._batches))

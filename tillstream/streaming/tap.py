@@ -2,6 +2,7 @@
 
 import dataclasses
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tillstream.sinks.console import Console
 from tillstream.sinks.folders import BatchFolder, KeyedFolder
 from tillstream.sinks.jdbc import JdbcTable
 from tillstream.sinks.protocols import BatchSink
+from tillstream.sinks.targets import open_keyed_sink
 from tillstream.sources.tables import PARTITION, POSITION, read_table
 from tillstream.sources.topics import Topic
 from tillstream.streaming.replay import Replay
@@ -28,6 +30,13 @@ class GroupOffsets:
         self._store = store
         self._group = group
 
+    @classmethod
+    def open(cls, spark: SparkSession, target: str, group: str) -> "GroupOffsets":
+        """Open a store by address. In a folder each group has its own table, so taps can share it."""
+        is_folder = not target.startswith("jdbc:")
+        address = f"{target}/group-{quote(group, safe='')}" if is_folder else target
+        return cls(open_keyed_sink(spark, address, OFFSET_KEYS), group)
+
     def load(self) -> DataFrame | None:
         """Give the group's ``until_offset`` per partition; None if the store is new."""
         if not self._store.exists():
