@@ -60,6 +60,14 @@ def test_a_set_in_exactly_one_basket_of_a_thousand_is_frequent(spark):
     assert values(frequent_sets(valid_sales(messages(spark, *orders)))) == [("a b", 2, 7, 0.001)]
 
 
+def test_a_gateway_basket_of_hundreds_of_frequent_products_counts_like_any_other(spark):
+    pairs = [(f"a{n:03d}", f"b{n:03d}") for n in range(400)]
+    baskets = [*pairs, *pairs, [*itertools.chain(*pairs)]]
+    orders = [sale(ip=n, product=item) for n, basket in enumerate(baskets) for item in basket]
+    found = frequent_sets(valid_sales(messages(spark, *orders)))
+    assert values(found, "products", "baskets") == [(" ".join(pair), 3) for pair in pairs]
+
+
 @pytest.mark.parametrize("data", ["small_dir", "medium_dir", "awkward_dir"])
 def test_segments_are_settled_and_beat_the_quadrants(spark, request, data):
     data_dir = request.getfixturevalue(data)

@@ -13,7 +13,7 @@ from tillstream.operators.intervals import RangeIndex, make_disjoint, uncovered,
 from tillstream.operators.json import shape_members, with_json_fields, with_json_shape
 from tillstream.operators.quantiles import histogram_percentiles
 from tillstream.operators.ranking import top_k
-from tillstream.operators.running import with_running
+from tillstream.operators.running import in_large_group, with_running
 from tillstream.operators.timelines import count_nearby, trailing_sums, with_session_number
 
 LAST = 2**32 - 1
@@ -85,6 +85,13 @@ def test_running_totals_carry_across_blocks(spark, include_own_row):
     assert values(running, "place", "total", "peak") == expected
 
 
+def test_a_hot_key_is_found_among_many_small_ones(spark):
+    rows = spark.range(450_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
+    flagged = rows.where(in_large_group(rows, ["key"]))
+    assert flagged.where("key IS NULL").count() == 150_000
+    assert flagged.where("key IS NOT NULL").count() < 100
+
+
 def test_percentiles_are_the_values_at_their_ranks(spark):
     dice = random.Random(3)
     groups = {"one": [4], "many": [dice.choice([0, 7, dice.randrange(10**6)]) for _ in range(301)]}
@@ -116,7 +123,9 @@ def test_trailing_sums_reach_back_over_slot_edges(spark):
     assert values(trailing_sums(moments, "key", "time", 3, ["value"])) == expected
 
 
-def test_nearby_events_are_those_of_comparing_all_pairs(spark):
+@pytest.mark.parametrize("rows_for_one_task", [0, 80, 1000])
+def test_nearby_events_are_those_of_comparing_all_pairs(spark, monkeypatch, rows_for_one_task):
+    monkeypatch.setattr("tillstream.operators.running.ROWS_FOR_ONE_TASK", rows_for_one_task)
     dice = random.Random(9)
 
     def moments(count):
@@ -130,8 +139,10 @@ def test_nearby_events_are_those_of_comparing_all_pairs(spark):
     for key, time in probes:
         near = [at for k, at in events if k == key and abs((at - time).total_seconds()) <= 5]
         expected.append((key, time, len(near), min(near, default=None)))
-    sides = (frame(spark, side, "key string, time timestamp_ntz") for side in (probes, events))
-    assert values(count_nearby(*sides, "key", "time", 5)) == expected
+    tagged = [(*row, "probe") for row in probes] + [(*row, "event") for row in events]
+    rows = frame(spark, tagged, "key string, time timestamp_ntz, role string")
+    counted = count_nearby(rows, F.col("role") == "probe", "key", "time", 5)
+    assert values(counted.drop("role")) == expected
 
 
 def test_a_long_span_holds_a_session_open_past_the_spans_inside_it(spark):

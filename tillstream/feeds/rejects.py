@@ -20,9 +20,13 @@ def rejected(parsed: DataFrame, columns: Sequence[str] = REJECT_COLUMNS) -> Data
 
 
 def slim(parsed: DataFrame, *columns: str) -> DataFrame:
-    """Keep ``columns`` and the ``REJECT_COLUMNS``, but the bulky payload only on rejects."""
-    payload = F.when(F.isnotnull("reject_reason"), F.col("payload"))
-    return parsed.withColumn("payload", payload).select(*REJECT_COLUMNS, *columns)
+    """Keep ``columns`` of all rows, and of the rejects alone the other ``REJECT_COLUMNS`` too."""
+    details = [
+        F.when(F.isnotnull("reject_reason"), F.col(name)).alias(name)
+        for name in REJECT_COLUMNS
+        if name not in columns
+    ]
+    return parsed.select(*columns, *details)
 
 
 def refuse_rejects(parsed: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tillstream.session import scratch_folder
 from tillstream.sinks.folders import SnapshotFolder
 from tillstream.sources.tables import POSITION, read_feed
 
-_FACTS = ["request_id", "day", "hour", "province", "amount", "success"]
+_FACTS = [*POSITION, "request_id", "day", "hour", "province", "amount", "success"]
 
 
 class FactTable:
@@ -42,7 +42,7 @@ class FactTable:
         facts = self._table.read().where(F.col("kind") == "fact")
         if day is not None:
             facts = facts.where(F.col("request_date") == day)
-        return facts.select(*POSITION, *_FACTS)
+        return facts.select(*_FACTS)
 
     def rejects(self) -> DataFrame:
         return self._table.read().where(F.col("kind") == "reject").select(*REJECT_COLUMNS)

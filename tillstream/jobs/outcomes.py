@@ -13,16 +13,16 @@ from tillstream.sources.tables import POSITION
 _LATEST = ["last_arrived_at", *POSITION, "result_code", "amount", "success"]
 
 
+def _with_request_date(outcomes: DataFrame) -> DataFrame:
+    return outcomes.withColumn("request_date", compact_date(day_key("request_id")))
+
+
 def _one_per_request(outcomes: DataFrame) -> DataFrame:
-    return (
-        outcomes.groupBy("request_id")
-        .agg(
-            F.min("first_arrived_at").alias("first_arrived_at"),
-            F.max(F.struct(*_LATEST)).alias("latest"),
-        )
-        .select("request_id", "first_arrived_at", "latest.*")
-        .withColumn("request_date", compact_date(day_key("request_id")))
+    merged = outcomes.groupBy("request_id").agg(
+        F.min("first_arrived_at").alias("first_arrived_at"),
+        F.max(F.struct(*_LATEST)).alias("latest"),
     )
+    return _with_request_date(merged.select("request_id", "first_arrived_at", "latest.*"))
 
 
 class OutcomeTable:
@@ -37,12 +37,12 @@ class OutcomeTable:
     def merge(self, orders: DataFrame) -> None:
         """Insert new requests and update known ones, rewriting only the days that ``orders`` touch."""
         arrivals = {name: F.col("arrived_at") for name in ("first_arrived_at", "last_arrived_at")}
-        load = _one_per_request(orders.withColumns(arrivals))
+        load = orders.withColumns(arrivals).select("request_id", "first_arrived_at", *_LATEST)
         if not self._table.exists():
-            self._table.replace_days(load)
+            self._table.replace_days(_one_per_request(load))
             return
         with cached(load):
-            known = self._table.read(days_of=load)
+            known = self._table.read(days_of=_with_request_date(load)).drop("request_date")
             self._table.replace_days(_one_per_request(load.unionByName(known)))
 
     def read(self) -> DataFrame:

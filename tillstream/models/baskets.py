@@ -3,7 +3,7 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +13,7 @@ from tillstream.operators.lookups import pin_lookup
 from tillstream.session import materialize
 
 _BASKET = ["ip", "hour"]
+_ANY_SIZE = 2**31 - 1
 
 
 def basket_items(sales: DataFrame) -> DataFrame:
@@ -27,7 +28,11 @@ def frequent_sets(
     """Give every set of two or more products found in that many, and that share of, all baskets.
 
     Rare products cannot be part of such a set. They go before the baskets are assembled, so even a
-    gateway's basket is no larger than the list of frequent products. FP-growth does the rest.
+    gateway's basket is no larger than the list of frequent products.
+
+    The miner is PrefixSpan, with each basket as a sequence of one step. It keeps splitting the work
+    of a popular product until a task can hold it, whereas FP-growth sends it all to one task, and
+    overflows the stack on a basket of a few hundred products.
     """
     items = materialize(basket_items(sales))
     all_baskets = items.select(*_BASKET).distinct().count()
@@ -38,12 +43,13 @@ def frequent_sets(
         .groupBy(*_BASKET)
         .agg(F.collect_list("product").alias("items"))
         .where(F.array_size("items") >= 2)
-        .select("items")
+        .select(F.array("items").alias("sequence"))
+    )
+    # The miner turns its share back into a count; half a basket less keeps that from going up.
+    miner = PrefixSpan(
+        minSupport=(needed - 0.5) / max(needed, baskets.count()), maxPatternLength=_ANY_SIZE
     )
-    # FPGrowth turns its share back into a count; half a basket less keeps rounding from raising it.
-    support = (needed - 0.5) / max(needed, baskets.count())
-    cores = sales.sparkSession.sparkContext.defaultParallelism
-    found = FPGrowth(minSupport=support, numPartitions=cores).fit(baskets).freqItemsets
+    found = miner.findFrequentSequentialPatterns(baskets).withColumn("items", F.flatten("sequence"))
     return found.where((F.array_size("items") >= 2) & (F.col("freq") >= needed)).select(
         F.array_join(F.sort_array("items"), " ").alias("products"),
         F.array_size("items").alias("set_size"),

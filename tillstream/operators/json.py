@@ -49,20 +49,21 @@ def with_json_shape(rows: DataFrame, text: str) -> DataFrame:
     source = F.col(text)
     marked = F.replace(source, F.lit('"'), F.lit('" '))
     objects = _with_object(rows, marked, MapType(StringType(), StringType()))
-    has_escapes = source.contains("\\")
     shape = F.struct(
-        F.when(has_escapes, F.json_object_keys(source))
-        .otherwise(F.transform(F.map_keys("_object"), lambda key: F.substr(key, F.lit(2))))
-        .alias("keys"),
+        F.map_keys("_object").alias("marked_keys"),
+        # The marks cannot be taken off a key with an escaped quote in it, so read such keys again.
+        F.when(source.contains("\\"), F.json_object_keys(source)).alias("keys"),
         F.transform(F.map_values("_object"), lambda value: F.substring(value, 1, 1)).alias("marks"),
     )
     return objects.where(F.isnotnull("_object")).withColumn("shape", shape).drop("_object")
 
 
 def shape_members(shapes: DataFrame) -> DataFrame:
-    """Replace ``shape`` by a row of ``field`` and ``json_type`` per key; the last of equals counts."""
-    members = shapes.select("*", F.posexplode(F.reverse("shape.keys")).alias("_from_end", "field"))
-    is_last = F.array_position(F.reverse("shape.keys"), F.col("field")) == F.col("_from_end") + 1
+    """Replace ``shape`` by a ``field`` and ``json_type`` per key; the last of equal keys counts."""
+    unmarked = F.transform("shape.marked_keys", lambda key: F.substr(key, F.lit(2)))
+    backwards = F.reverse(F.coalesce("shape.keys", unmarked))
+    members = shapes.select("*", F.posexplode(backwards).alias("_from_end", "field"))
+    is_last = F.array_position(backwards, F.col("field")) == F.col("_from_end") + 1
     mark = F.element_at("shape.marks", -F.col("_from_end") - 1)
     json_type = (
         F.when(mark.isNull(), "null")

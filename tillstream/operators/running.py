@@ -2,11 +2,27 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 Aggregate = Callable[[str], Column]
 
+ROWS_FOR_ONE_TASK = 100_000
+_KEY_BUCKETS = 2**16
+_MOST_LARGE_BUCKETS = 2**12
+
+
+def in_large_group(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Give a condition on ``keys`` that holds for every large group and for few of the others.
+
+    Rows are counted per hash bucket of their keys, which needs next to no shuffle. Any group that
+    fails the condition has at most ``ROWS_FOR_ONE_TASK`` rows or a 4,096th of all of them.
+    """
+    bucket = F.pmod(F.hash(*keys), _KEY_BUCKETS)
+    sizes = rows.groupBy(bucket.alias("bucket")).count().where(F.col("count") > ROWS_FOR_ONE_TASK)
+    largest = sizes.orderBy(F.desc("count")).take(_MOST_LARGE_BUCKETS)
+    return bucket.isin([row.bucket for row in largest]) if largest else F.lit(False)
+
 
 def with_running(
     rows: DataFrame,
@@ -15,27 +31,31 @@ def with_running(
     block: Column,
     totals: Mapping[str, tuple[Aggregate, Column]],
     include_own_row: bool = True,
+    split_if: Column | None = None,
 ) -> DataFrame:
     """Add running aggregates per ``keys`` in ``order`` without sorting a whole group in one task.
 
     ``block`` cuts a group into stretches and must never decrease along ``order``. Each block is
     summed up on its own, a window over those summaries tells it what came before, and then all
     blocks are scanned side by side. So a task holds one block, or one row per block of a group.
+    Where most groups are tiny, ``split_if=in_large_group(...)`` spares them the summaries.
 
     ``totals`` maps each new column to ``(F.sum | F.min | F.max, value)``. ``rows`` is read twice;
     cache or materialize it if it is costly.
     """
 
-    def scanned(window: Window) -> dict[str, Column]:
+    def scanned(window: WindowSpec) -> dict[str, Column]:
         return {name: combine(name).over(window) for name, (combine, _) in totals.items()}
 
+    is_split = F.lit(True) if split_if is None else split_if
     values = {name: value for name, (_, value) in totals.items()}
-    blocked = rows.withColumns({"_block": block, "_is_row": F.lit(True), **values})
+    blocked = rows.withColumns({"_block": F.when(is_split, block), "_is_row": F.lit(True), **values})
     earlier_blocks = (
         Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     )
     brought_forward = (
-        blocked.groupBy(*keys, "_block")
+        blocked.where(is_split)
+        .groupBy(*keys, "_block")
         .agg(*(combine(name).alias(name) for name, (combine, _) in totals.items()))
         .withColumns({"_is_row": F.lit(False), **scanned(earlier_blocks)})
     )

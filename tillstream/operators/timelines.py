@@ -6,13 +6,15 @@ or request spreads over many tasks, and none of them joins events in pairs.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.amounts import floor_div, sum_counts
-from tillstream.functions.times import second_number, seconds, slot_number
+from tillstream.functions.amounts import floor_div
+from tillstream.functions.times import moment, second_number, seconds
+from tillstream.operators.running import in_large_group, with_running
 
 _SPANS_PER_SLOT = 100
+_SECONDS_PER_BLOCK = 10
 
 
 def trailing_sums(
@@ -44,39 +46,35 @@ def trailing_sums(
 
 
 def count_nearby(
-    probes: DataFrame, events: DataFrame, key: str, time: str, within_seconds: int
+    rows: DataFrame, is_probe: Column, key: str, time: str, within_seconds: int
 ) -> DataFrame:
-    """Add to each of the distinct ``probes`` what its key's ``events`` did around its time.
+    """Keep the probes among ``rows`` and add what the key's other rows, its events, did around each.
 
     ``nearby`` counts the events at most ``within_seconds`` before or after, and ``first_nearby_at``
-    is the earliest of them. With slots as long as that whole span, it always covers the tail of one
-    slot and the head of the next, which two running aggregates measure.
+    is the earliest of them. One scan from the future to the past finds both: each event comes into
+    reach and later goes out of it, and the last to have come in is the earliest. Cache ``rows``.
     """
     reach = seconds(within_seconds)
-    edges = F.array(F.col(time) - reach, F.col(time) + reach)
-    probe_edges = probes.select("*", F.posexplode(edges).alias("_edge", "_at"))
-    instants = events.groupBy(key, F.col(time).alias("_at")).agg(F.count("*").alias("_events"))
-
-    slot = Window.partitionBy(key, "_slot")
-    head, tail = slot.orderBy("_at"), slot.orderBy(F.desc("_at"))
-    figures = {
-        "nearby": F.sum("_events"),
-        "first_nearby_at": F.min(F.when(F.isnotnull("_events"), F.col("_at"))),
-    }
-    per_edge = {
-        name: F.when(F.col("_edge") == 0, figure.over(tail)).otherwise(figure.over(head))
-        for name, figure in figures.items()
-    }
-    return (
-        probe_edges.unionByName(instants, allowMissingColumns=True)
-        .withColumn("_slot", slot_number(F.col("_at"), 2 * within_seconds))
-        .withColumns(per_edge)
-        .where(F.isnotnull("_edge"))
-        .groupBy(*probes.columns)
-        .agg(
-            sum_counts("nearby").alias("nearby"), F.min("first_nearby_at").alias("first_nearby_at")
-        )
+    comes_in, probes, goes_out = range(3)
+
+    def stop(kind: int, at: Column) -> Column:
+        return F.struct((moment("9999-12-31") - at).alias("_age"), F.lit(kind).alias("_kind"))
+
+    event_stops = F.array(stop(comes_in, F.col(time) + reach), stop(goes_out, F.col(time) - reach))
+    stops = F.when(is_probe, F.array(stop(probes, F.col(time)))).otherwise(event_stops)
+    scanned = with_running(
+        rows.select("*", F.inline(stops)),
+        [key],
+        order=["_age", "_kind"],
+        block=floor_div(F.col("_age").cast("long"), _SECONDS_PER_BLOCK),
+        totals={
+            "nearby": (F.sum, probes - F.col("_kind")),
+            "first_nearby_at": (F.min, F.when(F.col("_kind") == comes_in, F.col(time))),
+        },
+        split_if=in_large_group(rows, [key]),
     )
+    earliest = F.when(F.col("nearby") > 0, F.col("first_nearby_at"))
+    return scanned.where(is_probe).withColumn("first_nearby_at", earliest).drop("_age", "_kind")
 
 
 def with_session_number(

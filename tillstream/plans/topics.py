@@ -14,18 +14,19 @@ from tillstream.sources.tables import PARTITION, POSITION, read_feeds, read_tabl
 from tillstream.sources.topics import from_offsets
 
 _WORD_BITS = 6
+_WORD_SIZE = 2**_WORD_BITS
 _BLOCK_BITS = 16
 
 
 def _word() -> Column:
-    """Number the runs of 64 offsets; each is a group that fits into one ``_offsets_seen`` mask."""
+    """Number the runs of 64 offsets; each is a group that fits into one ``_mask``."""
     return F.shiftright("msg_offset", _WORD_BITS).alias("word")
 
 
-def _offsets_seen() -> Column:
-    """Count a word's distinct offsets, shuffling a 64th of the rows of ``count_distinct``."""
-    place = F.pmod("msg_offset", 2**_WORD_BITS).cast("int")
-    return F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)))
+def _mask() -> Column:
+    """Aggregate a word's offsets into bits: free of repeats, and a 64th of the rows to shuffle."""
+    place = F.pmod("msg_offset", _WORD_SIZE).cast("int")
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place))
 
 
 def latest_saves(saves: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def partition_progress(messages: DataFrame) -> DataFrame:
     words = messages.groupBy("feed", *PARTITION, _word()).agg(
         F.min("msg_offset").alias("lowest"),
         F.max("msg_offset").alias("highest"),
-        _offsets_seen().alias("messages"),
+        F.bit_count(_mask()).alias("messages"),
         F.count("*").alias("deliveries"),
     )
     return words.groupBy("feed", *PARTITION).agg(
@@ -69,7 +70,7 @@ def _stretches(messages: DataFrame, positions: DataFrame) -> DataFrame:
         .join(pin_lookup(occupied), [*PARTITION, "block"], "left")
         .groupBy(*PARTITION, start.alias("start"), _word())
         .agg(
-            _offsets_seen().alias("messages"),
+            F.bit_count(_mask()).alias("messages"),
             F.max("msg_offset").alias("highest"),
             F.min("arrived_at").alias("oldest"),
         )
@@ -124,26 +125,54 @@ def group_lag(messages: DataFrame, saves: DataFrame) -> DataFrame:
     )
 
 
+def _run_ends(messages: DataFrame, keys: list[str]) -> DataFrame:
+    """Give the offsets that begin or end an unbroken run within their word, marking the first."""
+    mask = F.col("mask")
+    firsts = mask.bitwiseAND(F.bitwise_not(F.shiftleft(mask, 1)))
+    lasts = mask.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(mask, 1)))
+    return (
+        messages.groupBy(*keys, _word())
+        .agg(_mask().alias("mask"))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(_WORD_SIZE - 1))))
+        .where(F.getbit(firsts.bitwiseOR(lasts), "place") == 1)
+        .select(
+            *keys,
+            (F.shiftleft("word", _WORD_BITS) + F.col("place")).alias("msg_offset"),
+            (F.getbit(firsts, "place") == 1).alias("is_first"),
+        )
+    )
+
+
 def offset_gaps(messages: DataFrame) -> DataFrame:
-    """Give each run of absent offsets between two messages, with the times those two arrived."""
+    """Give each run of absent offsets between two messages, with the times those two arrived.
+
+    The gaps are found in the bit masks. A second scan fetches the times of just their neighbours,
+    so the messages are never sorted, and are shuffled only if the gaps are too many to broadcast.
+    """
     keys = ["feed", *PARTITION]
-    present = messages.select(*keys, "msg_offset", "arrived_at").distinct()
-    neighbours = with_running(
-        present,
+    run_ends = with_running(
+        _run_ends(messages, keys),
         keys,
         order=["msg_offset"],
         block=F.shiftright("msg_offset", _BLOCK_BITS),
-        totals={"below": (F.max, F.struct("msg_offset", "arrived_at"))},
+        totals={"below": (F.max, F.col("msg_offset"))},
         include_own_row=False,
     )
-    return neighbours.select(
+    neighbours = run_ends.where("is_first AND below + 1 < msg_offset").select(
         *keys,
-        (F.col("below.msg_offset") + 1).alias("first_missing"),
+        (F.col("below") + 1).alias("first_missing"),
         (F.col("msg_offset") - 1).alias("last_missing"),
-        (F.col("msg_offset") - F.col("below.msg_offset") - 1).alias("missing"),
-        F.col("below.arrived_at").alias("before_at"),
-        F.col("arrived_at").alias("after_at"),
-    ).where(F.col("missing") > 0)
+        F.explode(F.array("below", "msg_offset")).alias("msg_offset"),
+    )
+    return (
+        messages.join(pin_lookup(neighbours), [*keys, "msg_offset"])
+        .withColumn("missing", F.col("last_missing") - F.col("first_missing") + 1)
+        .groupBy(*keys, "first_missing", "last_missing", "missing")
+        .agg(
+            F.min_by("arrived_at", "msg_offset").alias("before_at"),
+            F.max_by("arrived_at", "msg_offset").alias("after_at"),
+        )
+    )
 
 
 def field_profile(messages: DataFrame) -> DataFrame:

@@ -80,13 +80,18 @@ class _Commits:
 class _FolderTable:
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self._commits = _Commits(SharedPath(spark, path), partition_by)
+        self._last_written: int | None = None
 
     def exists(self, before: int | None = None) -> bool:
         """Tell whether anything has been written, optionally ``before`` some batch."""
         return bool(self._commits.ids(before))
 
     def next_batch_id(self) -> int:
-        return max(self._commits.ids(), default=-1) + 1
+        # A stream adds thousands of folders a day; only its first write has to list them.
+        last = self._last_written
+        if last is None or (self._commits.root / f"batch_id={last + 1}").exists():
+            last = max(self._commits.ids(), default=-1)
+        return last + 1
 
     def _write(self, rows: DataFrame, batch_id: int | None) -> int:
         following = self.next_batch_id()
@@ -98,6 +103,7 @@ class _FolderTable:
                 "it was written under another checkpoint"
             )
         self._commits.write(rows, batch_id)
+        self._last_written = batch_id
         return batch_id
 
 

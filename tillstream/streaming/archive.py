@@ -4,17 +4,19 @@ import operator
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.amounts import sum_counts
 from tillstream.functions.times import moment
+from tillstream.session import cached
 from tillstream.sinks.folders import BatchFolder
-from tillstream.sources.tables import FEEDS, POSITION, union_feeds
+from tillstream.sources.tables import FEEDS, PARTITION, POSITION, union_feeds
 from tillstream.sources.topics import Topic
 from tillstream.streaming.replay import Replay
 from tillstream.streaming.runner import StreamSettings, start_stream
+from tillstream.streaming.tally import Tally
 
 _IDENTITY = ["feed", *POSITION]
 
@@ -22,29 +24,40 @@ _IDENTITY = ["feed", *POSITION]
 class Archive:
     """Every message exactly once, unchanged, partitioned by ``feed`` and ``arrival_day``.
 
-    The table is its own memory of what was seen, so no state grows with the messages. A redelivered
-    message keeps its arrival time; a batch is compared only with what arrived in its own span.
+    The only state is each partition's highest offset. A message above it is new for certain. Only
+    if a batch reaches below it is the table consulted, and then just for the days concerned, since
+    a redelivered message keeps its arrival time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = BatchFolder(spark, path, partition_by=["feed", "arrival_day"])
+        self._marks = Tally(spark, f"{path}/_marks", ["feed", *PARTITION], {"highest": F.max})
 
     def add(self, messages: DataFrame, batch_id: int) -> None:
         new = messages.dropDuplicates(_IDENTITY)
-        if self._table.exists(before=batch_id):
-            new = new.join(self._arrived_alongside(messages, batch_id), _IDENTITY, "left_anti")
-        self._table.append(new.withColumn("arrival_day", F.col("arrived_at").cast("date")), batch_id)
+        places = messages.select(*_IDENTITY, "arrived_at")
+        with cached(places):
+            spans = self._doubtful_spans(places, batch_id)
+            if spans:
+                archived = self._table.read(before=batch_id).where(reduce(operator.or_, spans))
+                new = new.join(archived.select(*_IDENTITY), _IDENTITY, "left_anti")
+            arrival_day = F.col("arrived_at").cast("date")
+            self._table.append(new.withColumn("arrival_day", arrival_day), batch_id)
+            self._marks.add(places.withColumnRenamed("msg_offset", "highest"), batch_id)
 
-    def _arrived_alongside(self, messages: DataFrame, batch_id: int) -> DataFrame:
+    def _doubtful_spans(self, places: DataFrame, batch_id: int) -> list[Column]:
+        """Give a filter per feed for the time in which its possibly known messages arrived."""
+        marks = self._marks.before(batch_id)
+        if marks is None:
+            return []
+        doubtful = places.join(marks, ["feed", *PARTITION]).where("msg_offset <= highest")
         ends = [end("arrived_at").cast("string") for end in (F.min, F.max)]
-        spans = [
+        return [
             (F.col("feed") == feed)
             & F.col("arrival_day").between(moment(first).cast("date"), moment(last).cast("date"))
             & F.col("arrived_at").between(moment(first), moment(last))
-            for feed, first, last in messages.groupBy("feed").agg(*ends).collect()
+            for feed, first, last in doubtful.groupBy("feed").agg(*ends).collect()
         ]
-        archived = self._table.read(before=batch_id)
-        return archived.where(reduce(operator.or_, spans, F.lit(False))).select(*_IDENTITY)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("batch_id")

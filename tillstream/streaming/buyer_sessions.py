@@ -48,7 +48,8 @@ def _changes(spans: DataFrame, pause_seconds: int) -> DataFrame:
         "is_new",
     )
     changed = merged.where("is_touched AND (is_first OR (deleted AND NOT is_new))")
-    return changed.drop("is_first", "is_touched", "is_new")
+    dated = changed.withColumn("end_day", F.col("session_end").cast("date"))
+    return dated.drop("is_first", "is_touched", "is_new")
 
 
 class SessionTable:
@@ -62,22 +63,22 @@ class SessionTable:
         with cached(_spans(sales, self._pause_seconds)) as new:
             spans = new.withColumn("is_new", F.lit(True))
             if self._table.exists(before=batch_id):
-                stored = self._within_reach(new, batch_id)
+                stored = self._within_reach(new, batch_id).drop("end_day")
                 spans = spans.unionByName(stored.withColumn("is_new", F.lit(False)))
             self._table.upsert(_changes(spans, self._pause_seconds), batch_id)
 
     def _within_reach(self, spans: DataFrame, batch_id: int) -> DataFrame:
-        # A session's end only grows, and the row that deletes one carries the end of its successor.
-        # So this filter never hides the latest version of a session while passing an older one.
+        # The filter lets Parquet skip old days. A session's end only grows, and a deletion carries
+        # the end of its successor, so it never passes an outdated row while hiding the latest one.
         earliest = spans.agg(F.min("session_start").cast("string")).first()[0]
-        is_recent = F.col("session_end") >= moment(earliest) - seconds(self._pause_seconds)
+        is_recent = F.col("end_day") >= (moment(earliest) - seconds(self._pause_seconds)).cast("date")
         buyers = spans.select("ip")
         return self._table.read(
             batch_id, among=lambda rows: rows.where(is_recent).join(buyers, "ip", "left_semi")
         )
 
     def read(self) -> DataFrame:
-        return self._table.read().withColumn("amount", to_int64(F.col("amount")))
+        return self._table.read().withColumn("amount", to_int64(F.col("amount"))).drop("end_day")
 
 
 def start_buyer_sessions(

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.feeds.topups import valid_topups
 from tillstream.functions.amounts import MONEY_TOTAL, sum_money
 from tillstream.functions.times import slot_number
-from tillstream.operators.running import with_running
+from tillstream.operators.running import in_large_group, with_running
 from tillstream.session import cached
 from tillstream.sinks.folders import BatchFolder, KeyedFolder
 from tillstream.sinks.protocols import BatchSink
@@ -55,6 +55,7 @@ def _advance(topups: DataFrame, so_far: DataFrame | None, limit: Decimal) -> Dat
         _ORDER,
         block=slot_number(F.col("arrived_at"), 60),
         totals={"topups_then": (F.sum, F.col("topups")), "amount_then": (F.sum, F.col("amount"))},
+        split_if=in_large_group(topups, _KEYS),
     )
     place_if_over = F.when(F.col("amount_then") > F.lit(limit), F.col("topups_then"))
     is_over, was_alerted = F.count(place_if_over) > 0, F.bool_or("alerted")

@@ -31,10 +31,11 @@ def request_events(messages: DataFrame) -> DataFrame:
 
 def count_answers(events: DataFrame, patience_seconds: int = PATIENCE_SECONDS) -> DataFrame:
     """Give each submission among distinct ``events`` its request's orders within that time of it."""
-    submissions = events.where("is_submission").drop("is_submission")
-    orders = events.where("NOT is_submission")
-    answered = count_nearby(submissions, orders, "request_id", "arrived_at", patience_seconds)
-    return answered.withColumnsRenamed({"nearby": "answers", "first_nearby_at": "first_answer_at"})
+    return (
+        count_nearby(events, F.col("is_submission"), "request_id", "arrived_at", patience_seconds)
+        .withColumnsRenamed({"nearby": "answers", "first_nearby_at": "first_answer_at"})
+        .drop("is_submission")
+    )
 
 
 def held_events(spark: SparkSession, settings: StreamSettings) -> SnapshotFolder:
