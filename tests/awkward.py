@@ -1,7 +1,7 @@
 """A small data set that is made up for the tests, and made to be awkward.
 
-A few keys hold most rows, times fall on the very bounds of windows, ranges nest, offsets cross block
-edges and disagree with arrival order, rows repeat, and much of the text is corrupted on purpose.
+A few keys hold most rows, times fall on the very bounds of windows, ranges nest, offsets cross
+block edges and disagree with arrival order, rows repeat, and much text is corrupted on purpose.
 """
 
 import datetime
@@ -69,7 +69,7 @@ def _topup(dice: random.Random, sent: datetime.datetime) -> str | None:
 
 def _sale(dice: random.Random, sent: datetime.datetime) -> str:
     if dice.random() < 0.1:
-        return dice.choice(["", "    ", "a b c d", "a\tb c d 1", " - 0.0.0.1 x 3", "20240230 x   4"])
+        return dice.choice(["", "    ", "a b c d", "a\tb c d 1", " - 0.0.0.1 x 3", "20240230    4"])
     valid = [f"0.0.{dice.randrange(70)}.{dice.choice([0, 1, 255])}", "255.255.255.255", "0.0.0.010"]
     ip = dice.choice(["0.0.0.10"] * 3 + valid * 2 + ["0.0.0.256", "1.2.3", ""])
     amount = dice.choice([5, 5, 120, -5, 0, "007", "+3", 2**50, "12.0", "9" * 20, "1 extra"])
@@ -91,7 +91,8 @@ def tables(seed: int) -> dict[str, list[tuple]]:
     ]
     provinces = ["100 旧", "", "101", "102\t甲", " 103 乙", "100 新 x", "104 新 "]
     provinces += [f"{code} 省{code}" for code in range(105, 116)]
-    bounds = [sorted(256 * dice.randrange(64) + dice.choice([0, 255]) for _ in "ab") for _ in range(5)]
+    edges = [256 * dice.randrange(64) + dice.choice([0, 255]) for _ in range(10)]
+    bounds = [sorted(pair) for pair in zip(edges[::2], edges[1::2])]
     ranges = [range_line(low, high, f"省{105 + n}") for n, (low, high) in enumerate(bounds * 2)]
     ranges += [range_line(10, 10, "新"), range_line(2**32 - 9, 2**32 - 1, "末"), "", "a|b|c|d|e|f|g"]
     ranges += [range_line(9, 8, "x"), range_line(1, 2**32, "x"), range_line(1, 2, ""), "-|-|1|2"]

@@ -58,7 +58,7 @@ def test_published_log_files_reach_the_sales_counters(spark, run, write, databas
     assert values(counters, "field", "amount") == expected
 
 
-def test_chosen_reports_are_written_and_the_hourly_one_compacted(spark, run, write, tmp_path, capsys):
+def test_chosen_reports_are_written_and_then_compacted(spark, run, write, tmp_path, capsys):
     write("recharges.log", recharge(), recharge(fee="0"))
     write("provinces.txt", "100 甲")
     for _ in range(2):

@@ -84,7 +84,8 @@ def test_streamed_buyers(spark, data_dir):
 
 def test_latency_quantiles(spark, data_dir):
     ordered = defaultdict(list)
-    timed = query_records(data_dir, "SELECT latency_ms, province FROM recharges WHERE latency_ms >= 0")
+    sql = "SELECT latency_ms, province FROM recharges WHERE latency_ms >= 0"
+    timed = query_records(data_dir, sql)
     for latency, province in sorted(timed):
         ordered[province].append(latency)
         ordered[None].append(latency)

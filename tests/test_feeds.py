@@ -93,7 +93,7 @@ def test_an_order_line_is_split_at_single_spaces(spark):
 
 @pytest.mark.parametrize(
     ("parse", "good"),
-    [(parse_recharges, recharge(serviceName="other")), (parse_topups, topup()), (parse_sales, sale())],
+    [(parse_recharges, recharge(serviceName="x")), (parse_topups, topup()), (parse_sales, sale())],
 )
 def test_strict_mode_fails_at_a_reject_even_if_rejects_are_filtered_out(spark, parse, good):
     assert parse(messages(spark, good), strict=True).count() == 1
@@ -110,7 +110,8 @@ def test_the_last_valid_province_line_wins(spark):
 def test_a_province_file_is_read_in_order_and_its_skipped_lines_are_logged(spark, tmp_path, caplog):
     file = tmp_path / "provinces.txt"
     file.write_text("100 旧\n\n100 新", encoding="utf-8")
-    named = Provinces.from_file(spark, str(file)).name(frame(spark, [("100",)], "province_code string"))
+    codes = frame(spark, [("100",)], "province_code string")
+    named = Provinces.from_file(spark, str(file)).name(codes)
     assert values(named, "province") == [("新",)]
     assert "skipped 1 invalid line(s) in lines 2-2" in caplog.text
 

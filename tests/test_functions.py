@@ -47,7 +47,8 @@ def test_whole_units_cut_the_number_as_written(check):
 
 
 def test_any_digit_but_zero_makes_a_number_nonzero(check):
-    check(amounts.is_nonzero, {"0.004": True, "-5": True, "1e-400": True, "-0.00": False, "0e5": False})
+    expected = {"0.004": True, "-5": True, "1e-400": True, "-0.00": False, "0e5": False}
+    check(amounts.is_nonzero, expected)
 
 
 def test_whole_numbers_are_ascii_digits_within_64_bits(check):
@@ -109,7 +110,8 @@ def test_strict_times_must_be_real(check):
 
 def test_durations_ignore_daylight_saving_and_span_millennia(check):
     def since_just_before_the_clock_change(text):
-        return times.millis_between(times.moment("2024-03-10 01:59:59.999"), times.compact_millis(text))
+        start = times.moment("2024-03-10 01:59:59.999")
+        return times.millis_between(start, times.compact_millis(text))
 
     expected = {"20240310030000000": 3_600_001, "00010101000000000": -63_845_632_799_999}
     check(since_just_before_the_clock_change, expected)

@@ -1,7 +1,6 @@
 """The stored-table jobs: reruns, load order, interruptions and what gets rewritten."""
 
 import datetime
-import itertools
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -43,7 +42,8 @@ def test_a_fact_rebuild_replaces_the_rows_and_keeps_rejects(spark, tmp_path, pro
         table = FactTable(spark, str(tmp_path))
         table.rebuild(messages(spark, *payloads), provinces)
     assert values(table.facts(), "day") == [("20240301",), ("20240302",), ("no date ",)]
-    assert values(table.rejects(), "msg_offset", "reject_reason", "payload") == [(3, "bad_json", "{")]
+    rejects = values(table.rejects(), "msg_offset", "reject_reason", "payload")
+    assert rejects == [(3, "bad_json", "{")]
 
     one_day = table.facts(datetime.date(2024, 3, 2)).select("day", F.input_file_name())
     ((day, file),) = one_day.collect()
@@ -64,7 +64,7 @@ def test_overview_and_days_are_published_as_counters(spark, tmp_path, orders):
 
 
 @pytest.mark.parametrize("sequence", [(0, 1), (1, 0), (0, 1, 1, 0)])
-def test_outcomes_do_not_depend_on_the_order_or_repetition_of_loads(spark, tmp_path, orders, sequence):
+def test_loads_of_outcomes_may_come_in_any_order_and_twice(spark, tmp_path, orders, sequence):
     loads = [
         orders(message(recharge("2024030112a"), 0), message(recharge("2024030112b"), 1)),
         orders(message(recharge("2024030112a", result="9999"), 2, after(days=1))),
@@ -108,7 +108,8 @@ def test_merging_a_grown_topic_again_adds_nothing_twice(spark, tmp_path):
 def test_compaction_survives_interruption_repetition_and_new_batches(spark, tmp_path, orders):
     report = BatchFolder(spark, str(tmp_path))
     arrivals = [after(seconds=second) for second in (0, 2.999, 3)]
-    rebuild_hourly_report(orders(*map(message, itertools.repeat(recharge()), range(3), arrivals)), report)
+    stored = [message(recharge(), offset, arrival) for offset, arrival in enumerate(arrivals)]
+    rebuild_hourly_report(orders(*stored), report)
     with pytest.raises(SparkRuntimeException, match="interrupted"):
         report.compact(lambda rows: interrupted(hourly_totals(rows)))
     assert values(report.read(), "orders") == [(1,), (2,)]
@@ -157,7 +158,7 @@ def test_a_quarantine_rerun_adds_no_rows(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", ["views_by_region", "views_by_page"])
-def test_an_export_reaches_a_database_as_it_does_a_folder(spark, tmp_path, database, awkward_dir, name):
+def test_a_database_gets_the_same_export_as_a_folder(spark, tmp_path, database, awkward_dir, name):
     read_table(spark, awkward_dir, "activity_log").createOrReplaceTempView("activity_log")
     folder, table = BatchFolder(spark, str(tmp_path)), open_batch_sink(spark, f"{database}#views")
     for target in (folder, table, table):

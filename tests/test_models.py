@@ -46,7 +46,8 @@ def test_frequent_sets_are_those_of_counting_every_subset(spark, request, data):
     needed = max(3, math.ceil(len(baskets) / 1000))
     expected = []
     for size in itertools.count(2):
-        counts = Counter(s for (items,) in baskets for s in itertools.combinations(sorted(items), size))
+        subsets = (itertools.combinations(sorted(items), size) for (items,) in baskets)
+        counts = Counter(itertools.chain.from_iterable(subsets))
         found = [(" ".join(s), size, n, n / len(baskets)) for s, n in counts.items() if n >= needed]
         if not found:
             break
@@ -106,7 +107,8 @@ def test_failure_risk_beats_the_province_average_on_held_out_orders(spark, reque
     held_out = orders[~orders.is_past].merge(scored, "outer", validate="one_to_one")
     assert (held_out.failed == held_out.outcome).all() and held_out.probability.between(0, 1).all()
     rival = held_out.code.map(past.groupby("code").outcome.mean()).fillna(past.outcome.mean())
-    assert area_under_roc(held_out.failed, held_out.probability) > area_under_roc(held_out.failed, rival)
+    outcomes = held_out.failed
+    assert area_under_roc(outcomes, held_out.probability) > area_under_roc(outcomes, rival)
 
 
 @pytest.mark.parametrize("data", ["medium_dir", "large_dir"])

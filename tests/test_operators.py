@@ -57,7 +57,8 @@ def test_every_number_lies_in_one_gap_or_finds_its_first_range(spark, ranges):
         for n in numbers
     ]
     table = frame(spark, ranges, RANGE_SCHEMA)
-    found = RangeIndex(make_disjoint(table, "line")).look_up(frame(spark, zip(numbers), "n bigint"), "n")
+    index = RangeIndex(make_disjoint(table, "line"))
+    found = index.look_up(frame(spark, zip(numbers), "n bigint"), "n")
     assert values(found, "n", "line") == owners
 
     gaps = values(uncovered(table))
@@ -106,14 +107,16 @@ def test_percentiles_are_the_values_at_their_ranks(spark):
 
 
 def test_a_tie_never_adds_rows_to_a_top_list(spark):
-    rows = frame(spark, [("g", "b", 1), ("g", "a", 1), ("h", "c", 0)], "g string, x string, n bigint")
+    scores = [("g", "b", 1), ("g", "a", 1), ("h", "c", 0)]
+    rows = frame(spark, scores, "g string, x string, n bigint")
     assert values(top_k(rows, [F.desc("n"), "x"], 1), "x") == [("a",)]
     assert values(top_k(rows, [F.desc("n"), "x"], 1, within=["g"]), "x") == [("a",), ("c",)]
 
 
 def test_trailing_sums_reach_back_over_slot_edges(spark):
     dice = random.Random(5)
-    rows = [(key, s, dice.randint(-5, 5)) for key in "ab" for s in sorted(dice.sample(range(900), 400))]
+    times = sorted((key, second) for key in "ab" for second in dice.sample(range(900), 400))
+    rows = [(key, second, dice.randint(-5, 5)) for key, second in times]
     expected = [
         (key, after(seconds=now), sum(v for k, s, v in rows if k == key and now - 3 <= s <= now))
         for key, now, _ in rows
@@ -130,7 +133,7 @@ def test_nearby_events_are_those_of_comparing_all_pairs(spark, monkeypatch, rows
 
     def moments(count):
         return [
-            (dice.choice("aab"), after(seconds=dice.randrange(90), microseconds=dice.choice([0, 1])))
+            (dice.choice("aab"), after(seconds=dice.randrange(90), microseconds=dice.randrange(2)))
             for _ in range(count)
         ]
 
@@ -170,14 +173,17 @@ def test_json_fields_are_top_level_and_the_last_of_equal_keys(spark):
 
 def test_anything_but_one_standard_object_is_refused(spark):
     # Broken JSON, made up for the test.
-    broken = ['{"a":"x"', '{"a":"x"} y', '{"a":"x"}{}', '{"a":"x"},{}', '{"a":"x"}]', '{"a":"x"},{}]']
+    broken = ['{"a":"x"' + ending for ending in ("", "} y", "}{}", "},{}", "}]", "},{}]")]
     broken += ["{'a':'x'}", '{"a":NaN}', '{"a":"x",}', '[{"a":"x"}]', "null", '"x"', "", None]
     parsed = with_json_fields(frame(spark, zip(broken), "text string"), "text", {"found": "a"})
     assert values(parsed, "is_object", "found") == [(False, None)] * len(broken)
 
 
 def test_shapes_tell_strings_from_the_values_they_look_like(spark):
-    text = '{"a":"12","b":12,"c":"{}","d":{"x":1,"x":2},"e":"","f":1,"f":null,"g\\u0022 h":[],"":true}'
+    text = (
+        '{"a": "12", "b": 12, "c": "{}", "d": {"x": 1, "x": 2}, "e": "", '
+        '"f": 1, "f": null, "g\\u0022 h": [], "": true}'
+    )
     members = shape_members(with_json_shape(frame(spark, [(text,)], "text string"), "text"))
     assert dict(values(members, "field", "json_type")) == {
         "a": "string",

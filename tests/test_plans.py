@@ -10,7 +10,7 @@ from tillstream.queries import find_queries
 from tillstream.session import session_settings
 
 QUERIES = find_queries()
-READ_ONLY = [n for n, query in QUERIES.items() if query.__module__.split(".")[1] in ("feeds", "plans")]
+READ_ONLY = [name for name, query in QUERIES.items() if re.search("feeds|plans", query.__module__)]
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 

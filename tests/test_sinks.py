@@ -28,7 +28,8 @@ def target(request, tmp_path, database):
 
 
 def failing(rows):
-    return rows.withColumn("value", F.when(F.col("value") < 0, F.raise_error("planned")).otherwise(1))
+    checked = F.when(F.col("value") < 0, F.raise_error("planned")).otherwise(1)
+    return rows.withColumn("value", checked)
 
 
 def test_a_replayed_batch_is_appended_once(spark, target, counters):

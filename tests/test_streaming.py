@@ -67,7 +67,8 @@ class Rig:
         return KeyedFolder(self.spark, str(self.folder / "counters"), COUNTER_KEYS)
 
     def written(self, name: str, batch_id: int, *columns: str) -> list[tuple]:
-        return values(self.spark.read.parquet(f"{self.folder}/{name}/batch_id={batch_id}"), *columns)
+        rows = self.spark.read.parquet(f"{self.folder}/{name}/batch_id={batch_id}")
+        return values(rows, *columns)
 
     def send(self, *items: str | tuple | None) -> None:
         """Add one file of whole messages, or of payloads at the next offsets."""
@@ -119,7 +120,8 @@ def target(request, tmp_path, database):
 
 def test_the_recharge_monitor_appends_each_batch_once(spark, rig, target):
     report, rejects = open_batch_sink(spark, target), rig.table("rejects")
-    batches = [[recharge("2024030109")] * 2, [recharge("2024030110"), "{"], [recharge("2024030109")]]
+    at_nine, at_ten = recharge("2024030109"), recharge("2024030110")
+    batches = [[at_nine, at_nine], [at_ten, "{"], [at_nine]]
     rig.run_roughly(batches, start_recharge_monitor, report, rejects)
     rig.drain(start_recharge_monitor, report, rejects)
     assert values(report.read(), "batch_id", "hour", "orders", "amount") == [
@@ -127,7 +129,8 @@ def test_the_recharge_monitor_appends_each_batch_once(spark, rig, target):
         (1, "2024030110", 1, 30),
         (2, "2024030109", 1, 30),
     ]
-    assert values(rejects.read(), "msg_offset", "reject_reason", "payload") == [(3, "bad_json", "{")]
+    kept = values(rejects.read(), "msg_offset", "reject_reason", "payload")
+    assert kept == [(3, "bad_json", "{")]
 
 
 def test_a_live_monitor_honours_its_cap_and_picks_up_new_messages(rig):
@@ -276,11 +279,13 @@ def test_a_limit_alert_is_raised_once_and_never_by_a_redelivery(rig):
     assert values(rig.table("alerts").read()) == [expected]
 
 
-def test_a_replay_of_one_file_takes_several_batches(spark, small_dir):
-    replay = Replay(spark, small_dir, "recharge_messages")
-    report = BatchFolder(spark, replay.path("report"))
-    replay.run(start_recharge_monitor, report, BatchFolder(spark, replay.path("rejects")))
+def test_a_replay_of_one_file_takes_several_batches_and_leaves_no_copy(spark, small_dir):
+    with Replay(spark, small_dir, "recharge_messages") as replay:
+        report = BatchFolder(spark, replay.path("report"))
+        replay.run(start_recharge_monitor, report, BatchFolder(spark, replay.path("rejects")))
     assert report.next_batch_id() == MIN_BATCHES
+    left = {path.name for path in Path(replay.path("")).iterdir()}
+    assert left == {"checkpoint", "report", "rejects"}
 
 
 def test_a_table_of_many_files_is_replayed_in_place(spark, awkward_dir, tmp_path):
@@ -289,5 +294,7 @@ def test_a_table_of_many_files_is_replayed_in_place(spark, awkward_dir, tmp_path
     stored = pq.read_table(table_path(awkward_dir, "recharge_messages"))
     for start in range(0, stored.num_rows, 200):
         pq.write_table(stored.slice(start, 200), folder / f"{start}.parquet")
-    assert Replay(spark, str(tmp_path), "recharge_messages").backlog().path == str(folder)
-    assert_matches_definition(recharge_monitor(spark, str(tmp_path)), "recharge_monitor", awkward_dir)
+    with Replay(spark, str(tmp_path), "recharge_messages") as replay:
+        assert replay.backlog().path == str(folder)
+    hours = recharge_monitor(spark, str(tmp_path))
+    assert_matches_definition(hours, "recharge_monitor", awkward_dir)

@@ -16,6 +16,7 @@ from tillstream.cli.options import (
     TOPIC,
     Option,
     appended,
+    number,
     pairs,
     read_messages,
     replaced,
@@ -24,7 +25,7 @@ from tillstream.cli.options import (
 from tillstream.feeds.provinces import Provinces
 from tillstream.feeds.recharges import recharge_orders
 from tillstream.jobs.backfill import CategorySalesTable
-from tillstream.jobs.compaction import compact_hourly_report
+from tillstream.jobs.compaction import compact_hourly_report, rebuild_hourly_report
 from tillstream.jobs.export import export_query
 from tillstream.jobs.facts import FactTable
 from tillstream.jobs.outcomes import OutcomeTable
@@ -106,6 +107,10 @@ def _restate_days(messages: DataFrame, provinces: Provinces, table: DailyFigures
     table.restate(totals)
 
 
+def _rebuild_report(messages: DataFrame, report: BatchFolder) -> None:
+    rebuild_hourly_report(recharge_orders(messages), report)
+
+
 def _load_category_sales(
     table: CategorySalesTable, files: DataFrame | None = None, messages: DataFrame | None = None
 ) -> None:
@@ -115,10 +120,6 @@ def _load_category_sales(
         table.merge(messages)
 
 
-def _number(name: str, help_text: str, parse: Callable[[str], object] = int) -> Option:
-    return Option(name, help_text, type=parse, default=None)
-
-
 COMMANDS = {
     "recharge-monitor": Command(
         "append recharge orders and amount per hour, batch by batch",
@@ -132,7 +133,7 @@ COMMANDS = {
             TOPIC,
             PROVINCES,
             REJECTS,
-            pairs("tables", "targets of failures, provinces, hourly", open_batch_sink, default=None),
+            pairs("tables", "for failures, provinces or hourly", open_batch_sink, default=None),
             upserted("counters", "the running totals", default=None),
             Option(
                 "counter_reports",
@@ -186,7 +187,7 @@ COMMANDS = {
             TOPIC,
             PROVINCES,
             appended("report", "the report"),
-            _number("offsets_per_batch", "length of a stretch (default: 300)"),
+            number("offsets_per_batch", "length of a stretch (default: 300)"),
         ],
     ),
     "failure-counters": Command(
@@ -197,7 +198,7 @@ COMMANDS = {
     "leaderboard": Command(
         "keep a board of the busiest provinces",
         start_leaderboard,
-        [TOPIC, PROVINCES, replaced("board", "the board"), _number("k", "places (default: 10)")],
+        [TOPIC, PROVINCES, replaced("board", "the board"), number("k", "places (default: 10)")],
     ),
     "sliding-success": Command(
         "track each province's success over the last hour",
@@ -216,8 +217,8 @@ COMMANDS = {
             TOPIC,
             appended("matches", "all submissions with their answers"),
             appended("alerts", "the unanswered submissions"),
-            _number("patience_seconds", "how long an answer may take (default: 1800)"),
-            _number("disorder_seconds", "how far one partition may lag the others (default: 0)"),
+            number("patience_seconds", "how long an answer may take (default: 1800)"),
+            number("disorder_seconds", "how far one partition may lag the others (default: 0)"),
         ],
     ),
     "hourly-close": Command(
@@ -227,7 +228,7 @@ COMMANDS = {
             TOPIC,
             appended("report", "the hourly figures"),
             appended("late_sales", "the late sales"),
-            _number("grace_seconds", "how long an hour stays open after its end (default: 600)"),
+            number("grace_seconds", "how long an hour stays open after its end (default: 600)"),
         ],
     ),
     "buyer-sessions": Command(
@@ -248,7 +249,7 @@ COMMANDS = {
     "limit-alerts": Command(
         "alert when a phone's top-ups in a month first exceed a limit",
         start_limit_alerts,
-        [TOPIC, appended("alerts", "the alerts"), _number("limit", "(default: 500)", Decimal)],
+        [TOPIC, appended("alerts", "the alerts"), number("limit", "(default: 500)", Decimal)],
     ),
     "publish": Command(
         "load log files into a topic, one message per line",
@@ -265,7 +266,7 @@ COMMANDS = {
         [
             Option("name", "the query's name in the settings file"),
             appended("target", "the reporting table"),
-            Option("settings_file", "TOML file of queries (default: the bundled one)", default=None),
+            Option("settings_file", "TOML file of queries (default: bundled)", default=None),
             pairs("parameters", "the query's parameters", default=None),
         ],
     ),
@@ -298,6 +299,11 @@ COMMANDS = {
             Option("messages", "all stored order messages", read_messages, default=None),
         ],
     ),
+    "rebuild-report": Command(
+        "restore a lost hourly report from stored recharge messages",
+        _rebuild_report,
+        [MESSAGES, Option("report", "an empty folder for the hourly report", BatchFolder)],
+    ),
     "compact-report": Command(
         "fold the hourly report's per-batch rows into one row per hour",
         compact_hourly_report,

@@ -24,7 +24,8 @@ def build_parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():
         subparser = subparsers.add_parser(name, help=command.summary, description=command.summary)
-        for option in (*command.options, *(STREAM_OPTIONS if _asks_for(command, "settings") else ())):
+        stream_options = STREAM_OPTIONS if _asks_for(command, "settings") else ()
+        for option in (*command.options, *stream_options):
             subparser.add_argument(option.flag, **option.parsing)
     return parser
 

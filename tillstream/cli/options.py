@@ -28,8 +28,13 @@ class Option:
         return self._opener(spark, value) if self._opener else value
 
 
+def number(name: str, help_text: str, parse: Callable[[str], object] = int) -> Option:
+    return Option(name, help_text, type=parse, default=None)
+
+
 def appended(name: str, content: str, **parsing: Any) -> Option:
-    return Option(name, f"{content}: a folder, jdbc:URL#table or console", open_batch_sink, **parsing)
+    help_text = f"{content}: a folder, jdbc:URL#table or console"
+    return Option(name, help_text, open_batch_sink, **parsing)
 
 
 def replaced(name: str, content: str, **parsing: Any) -> Option:
@@ -71,8 +76,8 @@ REJECTS = appended("rejects", "the malformed messages")
 
 STREAM_OPTIONS = (
     Option("checkpoint", "shared folder for the read position and state; reuse it to resume"),
-    Option("batch_cap", "most messages (Kafka) or files (folder) per batch", type=int, default=None),
+    number("batch_cap", "most messages (Kafka) or files (folder) per batch"),
     Option("trigger_interval", "time between batches (default: 3 seconds)", default=None),
     Option("drain", "work off the backlog, then stop", action="store_true", default=None),
-    Option("state_partitions", "tasks sharing the state; fixed by the first run", type=int, default=None),
+    number("state_partitions", "tasks sharing the state; fixed by the first run"),
 )

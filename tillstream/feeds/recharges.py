@@ -42,7 +42,7 @@ def parse_recharges(messages: DataFrame, strict: bool = False) -> DataFrame:
 
     ``status`` is ``order``, ``other_service`` or the ``reject_reason``; in ``strict`` mode a reject
     fails the job. An order belongs to the ``day`` and ``hour`` that start its request id. Its
-    ``amount`` is the fee if it was accepted and otherwise 0, and ``success`` is 1 if it was accepted
+    ``amount`` is the fee if it was accepted and otherwise 0. ``success`` is 1 if it was accepted
     with a fee other than zero, be that negative or less than a cent.
     """
     was_accepted = F.col("result_code") == ACCEPTED_RESULT

@@ -6,8 +6,8 @@ WITH all_messages AS (
 ),
 json_messages AS (
     SELECT *,
-           CASE WHEN json_valid(payload) AND regexp_matches(payload, '^\s*\{') THEN payload END AS doc,
-           CASE feed WHEN 'recharge' THEN doc ->> 'chargefee' ELSE doc ->> 'money' END AS money_text,
+           if(json_valid(payload) AND regexp_matches(payload, '^\s*\{'), payload, NULL) AS doc,
+           if(feed = 'recharge', doc ->> 'chargefee', doc ->> 'money') AS money_text,
            CASE WHEN regexp_full_match(money_text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
                 THEN TRY_CAST(trim(money_text) AS DECIMAL(38, 20)) END AS exact_money,
            TRY_CAST(exact_money AS DECIMAL(18, 2)) AS cents
@@ -45,7 +45,7 @@ recharges AS (
            left(request_id, 10) AS hour,
            CAST(CASE result_code WHEN '0000' THEN cents ELSE 0 END AS DECIMAL(18, 2)) AS amount,
            CASE WHEN result_code = '0000' AND exact_money <> 0 THEN 1 ELSE 0 END AS success,
-           CASE WHEN request_id NOT LIKE '0000%' THEN regexp_extract(request_id, '^\d*') END AS digits,
+           if(request_id LIKE '0000%', NULL, regexp_extract(request_id, '^\d*')) AS digits,
            CASE WHEN length(digits) >= 8
                 THEN try_strptime(left(digits, 8), '%Y%m%d')::DATE END AS real_day,
            CASE WHEN length(digits) >= 10
@@ -109,7 +109,8 @@ shop_sales AS (
            CASE WHEN regexp_full_match(ip, '\d{1,3}(\.\d{1,3}){3}')
                 THEN string_split(ip, '.')::BIGINT[] END AS octets,
            CASE WHEN list_max(octets) <= 255
-                THEN ((octets[1] * 256 + octets[2]) * 256 + octets[3]) * 256 + octets[4] END AS ip_num,
+                THEN ((octets[1] * 256 + octets[2]) * 256 + octets[3]) * 256 + octets[4]
+                END AS ip_num,
            CASE WHEN regexp_full_match(order_time, '\d{14}') AND order_time NOT LIKE '0000%'
                 THEN try_strptime(order_time, '%Y%m%d%H%M%S') END AS real_time
     FROM order_lines

@@ -18,7 +18,7 @@ def parse_topups(messages: DataFrame, strict: bool = False) -> DataFrame:
     """Add whatever can be read of each message's ``payload``, and a ``reject_reason`` if it is bad.
 
     ``amount`` is the money to the cent and ``whole_amount`` the money cut to whole units. ``day``
-    and ``month`` are unchecked prefixes of ``date_text``. In ``strict`` mode a reject fails the job.
+    and ``month`` start ``date_text`` and are unchecked. In ``strict`` mode a reject fails the job.
     """
     reason = (
         F.when(~F.col("is_object"), "bad_json")

@@ -59,7 +59,9 @@ class CategorySalesTable:
             for figure in ("sales", "amount")
         )
         action = (
-            F.when(F.isnull("topic"), "kept").when(F.isnull("file"), "inserted").otherwise("updated")
+            F.when(F.isnull("topic"), "kept")
+            .when(F.isnull("file"), "inserted")
+            .otherwise("updated")
         )
         return self._totals.read().select(
             *_KEYS,

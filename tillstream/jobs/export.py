@@ -35,10 +35,14 @@ def export_query(
 def _export_activity(
     spark: SparkSession, data_dir: str, name: str, *runs: Mapping, settings_file: str | None = None
 ) -> DataFrame:
-    read_table(spark, data_dir, "activity_log").createOrReplaceTempView("activity_log")
+    """Export once per set of parameters, with the stored activity log standing in the catalog."""
     target = BatchFolder(spark, scratch_folder(spark, "export"))
-    for parameters in runs or [{}]:
-        export_query(spark, name, target, settings_file, parameters)
+    read_table(spark, data_dir, "activity_log").createOrReplaceTempView("activity_log")
+    try:
+        for parameters in runs or [{}]:
+            export_query(spark, name, target, settings_file, parameters)
+    finally:
+        spark.catalog.dropTempView("activity_log")
     return target.read().drop("batch_id")
 
 
@@ -50,7 +54,7 @@ def warehouse_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_page_export(
     spark: SparkSession, data_dir: str, second_export_from: str = "2024-03-01"
 ) -> DataFrame:
-    """Views per day and page, exported as the earlier days and then the later ones, and read back."""
+    """Views per day and page, exported first for the earlier days, then the rest, and read back."""
     earlier, later = {"before_day": second_export_from}, {"from_day": second_export_from}
     return _export_activity(spark, data_dir, "views_by_page", earlier, later)
 
@@ -61,5 +65,5 @@ def catalog_named_query(
     name: str = "funnel_by_region",
     settings_file: str | None = None,
 ) -> DataFrame:
-    """Any named query on the activity log, by default the purchase funnel, exported and read back."""
+    """Any named query on the activity log, by default a purchase funnel, exported and read back."""
     return _export_activity(spark, data_dir, name, settings_file=settings_file)

@@ -35,7 +35,7 @@ class OutcomeTable:
         self._table = DayFolder(spark, path, "request_date")
 
     def merge(self, orders: DataFrame) -> None:
-        """Insert new requests and update known ones, rewriting only the days that ``orders`` touch."""
+        """Insert new requests and update known ones, rewriting only the days concerned."""
         arrivals = {name: F.col("arrived_at") for name in ("first_arrived_at", "last_arrived_at")}
         load = orders.withColumns(arrivals).select("request_id", "first_arrived_at", *_LATEST)
         if not self._table.exists():

@@ -18,7 +18,7 @@ PARSERS = {"recharge": parse_recharges, "order": parse_sales, "topup": parse_top
 
 
 def quarantine_rejects(feeds: Mapping[str, DataFrame], quarantine: SnapshotSink) -> None:
-    """Make ``quarantine`` hold every reject of ``feeds`` with position, reason and whole payload."""
+    """Make ``quarantine`` hold every reject of ``feeds`` with its position, reason and payload."""
     rejects = {feed: rejected(PARSERS[feed](messages)) for feed, messages in feeds.items()}
     quarantine.replace(union_feeds(rejects).hint("rebalance"))
 

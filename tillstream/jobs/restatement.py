@@ -47,7 +47,7 @@ class DailyFiguresTable:
         self._table.replace_days(_figures(in_time))
 
     def restate(self, totals: DataFrame) -> None:
-        """Rewrite just the days with late orders, as their closed figures plus all that came late."""
+        """Rewrite just the days with late orders, as their closed figures plus the late ones."""
         late = totals.where("is_late")
         closed = self._table.read(days_of=late).select(
             *_KEYS,

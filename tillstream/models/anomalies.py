@@ -5,7 +5,7 @@ Each departure is measured in units of what chance gives an hour of that size, w
 province's figures vary more than chance explains.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstream.feeds.recharges import read_named_orders, with_latency
@@ -19,74 +19,102 @@ ALERT_SCORE = 4.5
 
 # The standard deviation of a normal distribution, in median absolute deviations.
 _DEVIATIONS_PER_MEDIAN = 1.4826
+# Chance alone spreads the two counts by 1. The latency floor only keeps constant figures harmless.
+_LEAST_SPREAD = {"volume": 1.0, "failure": 1.0, "latency": 0.1}
 # A day with less than this share of the usual day's orders is an echo of some wrong clock.
 _STRAY_DAY_SHARE = 0.05
+# A clock hour needs about this many orders before its own failure share outweighs the province's.
+_PRIOR_ORDERS = 50
+# Among fewer orders, a straggler or two would decide the median latency.
+_LEAST_TIMED = 5
+
+
+def _business_dates(totals: DataFrame) -> Column:
+    """Give the days of real business as an array: a day of the calendar adds one entry at most."""
+    days = totals.groupBy(day_key("hour").alias("day")).agg(F.sum("orders").alias("orders"))
+    usual = F.percentile("orders", 0.5, frequency=F.col("orders")).over(Window.partitionBy())
+    busy = days.withColumn("usual", usual).where(f"orders >= {_STRAY_DAY_SHARE} * usual")
+    return busy.agg(F.collect_list(compact_date(F.col("day")))).scalar()
 
 
 def province_hours(named_orders: DataFrame) -> DataFrame:
-    """Give ``orders``, ``failures`` and latency for each province and every hour of the busy days."""
-    log_latency = F.when(F.col("latency_ms") >= 0, F.log1p("latency_ms"))
-    measured = with_latency(named_orders).groupBy("province", "hour")
-    totals = materialize(
-        in_real_hours(
-            measured.agg(
-                F.count("*").alias("orders"),
-                F.count_if(F.col("success") == 0).alias("failures"),
-                F.count(log_latency).alias("timed"),
-                F.avg(log_latency).alias("log_latency"),
-            )
+    """Give ``orders``, ``failures`` and median latency per province and hour, silent ones too."""
+    # Latencies are counted in steps of 10%, so an hour's median needs a few hundred rows at most.
+    step = F.when(F.col("latency_ms") >= 0, F.rint(F.log1p("latency_ms") * 10) / 10)
+    measured = (
+        with_latency(named_orders)
+        .groupBy("province", "hour", step.alias("step"))
+        .agg(F.count("*").alias("count"), F.count_if(F.col("success") == 0).alias("failures"))
+        .groupBy("province", "hour")
+        .agg(
+            F.sum("count").alias("orders"),
+            F.sum("failures").alias("failures"),
+            F.sum(F.when(F.isnotnull("step"), F.col("count"))).alias("timed"),
+            F.percentile("step", 0.5, frequency=F.col("count")).alias("log_latency"),
         )
     )
-    days = totals.groupBy(compact_date(day_key("hour")).alias("date")).agg(F.sum("orders").alias("n"))
-    usual_day = F.percentile("n", 0.5, F.col("n")).over(Window.partitionBy())
-    busy = days.withColumn("usual", usual_day).where(F.col("n") >= _STRAY_DAY_SHARE * F.col("usual"))
-    busy_dates = busy.agg(F.collect_list("date")).scalar()
-    dated = totals.select("province").distinct().withColumn("dates", busy_dates)
-    grid = with_clock_hours(dated.select("province", F.explode("dates").alias("date")))
+    totals = materialize(in_real_hours(measured))
+    provinces = totals.select("province").distinct().withColumn("dates", _business_dates(totals))
+    grid = with_clock_hours(provinces.select("province", F.explode("dates").alias("date")))
     filled = grid.join(totals, ["province", "hour"], "left")
     return materialize(filled.fillna(0, ["orders", "failures", "timed"]))
 
 
+def _failure_departure() -> Column:
+    """Give the signed root of the binomial deviance, which stays sound for a handful of orders."""
+
+    def term(seen: Column, expected: Column) -> Column:
+        return F.zeroifnull(seen * F.ln(F.try_divide(seen, expected)))
+
+    orders, failures = F.col("orders"), F.col("failures")
+    expected = orders * F.col("normal_failure_share")
+    deviance = 2 * (term(failures, expected) + term(orders - failures, orders - expected))
+    return F.when(orders > 0, F.sign(failures - expected) * F.sqrt(F.abs(deviance)))
+
+
 def _departures() -> dict[str, Column]:
     """Give each signal's distance from normal, on scales where chance alone has a steady spread."""
-    orders, normal_share = F.col("orders"), F.col("normal_failure_share")
-    failed, passed = F.col("failures"), orders - F.col("failures")
-    deviance = 2 * (
-        F.zeroifnull(failed * F.ln(F.try_divide(failed, orders * normal_share)))
-        + F.zeroifnull(passed * F.ln(F.try_divide(passed, orders * (1 - normal_share))))
-    )
+    slowdown = F.col("log_latency") - F.col("normal_log_latency")
     return {
-        "volume": 2 * (F.sqrt(orders + 3 / 8) - F.sqrt(F.col("normal_orders") + 3 / 8)),
-        "failure": F.when(orders > 0, F.sign(failed - orders * normal_share) * F.sqrt(F.abs(deviance))),
-        "latency": (F.col("log_latency") - F.col("normal_log_latency")) * F.sqrt("timed"),
+        # Anscombe's transform of Poisson counts.
+        "volume": 2 * (F.sqrt(F.col("orders") + 3 / 8) - F.sqrt(F.col("normal_orders") + 3 / 8)),
+        "failure": _failure_departure(),
+        "latency": F.when(F.col("timed") >= _LEAST_TIMED, slowdown * F.sqrt("timed")),
     }
 
 
-def learn_normal(hours: DataFrame) -> DataFrame:
-    """Give the model: normal levels and each signal's spread, per province and clock hour."""
-    province, same_clock = Window.partitionBy("province"), Window.partitionBy("province", "clock_hour")
+def _calm_failure_share(group: WindowSpec, prior: Column, prior_orders: int) -> Column:
+    """Give a group's failure share outside retry storms, drawn toward ``prior`` if it is small."""
     is_calm = F.col("orders") <= storm_level(F.col("normal_orders"))
+    failures = F.sum(F.when(is_calm, F.col("failures"))).over(group)
+    orders = F.sum(F.when(is_calm, F.col("orders"))).over(group)
+    return (failures + prior * prior_orders) / (orders + prior_orders)
 
-    def calm_share(window: Window, prior: Column, weight: int) -> Column:
-        failures, orders = (F.sum(F.when(is_calm, F.col(n))).over(window) for n in ("failures", "orders"))
-        return (failures + weight * prior) / (orders + weight)
 
-    levels = (
-        hours.withColumn("normal_orders", F.median("orders").over(same_clock))
-        .withColumn("normal_log_latency", F.median("log_latency").over(province))
-        .withColumn("province_share", calm_share(province, F.lit(0.5), weight=2))
-        .withColumn("normal_failure_share", calm_share(same_clock, F.col("province_share"), weight=50))
-    )
-    least_spread = {"volume": 1.0, "failure": 1.0, "latency": 0.1}
+def learn_normal(hours: DataFrame) -> DataFrame:
+    """Give the model: normal levels and each signal's spread, per province and clock hour."""
+    province = Window.partitionBy("province")
+    clock_hour = Window.partitionBy("province", "clock_hour")
+    levels = {
+        "normal_orders": F.col("normal_orders"),
+        "normal_failure_share": _calm_failure_share(clock_hour, F.col("all_day"), _PRIOR_ORDERS),
+        "normal_log_latency": F.median("log_latency").over(province),
+    }
     spreads = {
         f"{signal}_spread": F.greatest(
             _DEVIATIONS_PER_MEDIAN * F.median(F.abs(departure)).over(province),
-            F.lit(least_spread[signal]),
+            F.lit(_LEAST_SPREAD[signal]),
         )
         for signal, departure in _departures().items()
     }
-    normal = ["normal_orders", "normal_failure_share", "normal_log_latency"]
-    return levels.withColumns(spreads).select("province", "clock_hour", *normal, *spreads).distinct()
+    return (
+        hours.withColumn("normal_orders", F.median("orders").over(clock_hour))
+        .withColumn("all_day", _calm_failure_share(province, F.lit(0.5), prior_orders=2))
+        .withColumns(levels)
+        .withColumns(spreads)
+        .select("province", "clock_hour", *levels, *spreads)
+        .distinct()
+    )
 
 
 def score_hours(hours: DataFrame, model: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def with_clock_hours(days: DataFrame) -> DataFrame:
-    """Repeat each row for the hours of its ``date``, as ``clock_hour`` and as a ``yyyyMMddHH`` key."""
+    """Repeat each row for the hours of its ``date``, as ``clock_hour`` and as an ``hour`` key."""
     day = F.replace(F.col("date").cast("string"), F.lit("-"))
     hours = days.withColumn("clock_hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
     return hours.withColumn("hour", F.format_string("%s%02d", day, "clock_hour"))

@@ -1,4 +1,4 @@
-"""How likely a recharge is to fail, from what is known when it is requested: where, how much, when."""
+"""How likely a recharge is to fail, from what is known at its request: where, how much and when."""
 
 from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ _TRAITS = ["province_code", "fee_band", "clock_hour"]
 
 
 def order_cases(orders: DataFrame) -> DataFrame:
-    """Give each order once, with its traits and whether it ``failed``. Fee bands double in width."""
+    """Give each order once, with its traits and whether it ``failed``. Fee bands double in size."""
     fee = F.col("fee")
     band = (
         F.when(fee.isNull(), "unreadable")

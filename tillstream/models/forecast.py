@@ -26,7 +26,7 @@ def _grid(rows: DataFrame, first: datetime.date, last: datetime.date) -> DataFra
 
 
 def _history(hourly: DataFrame, first: datetime.date, last: datetime.date) -> DataFrame:
-    """Give the training hours, less the retry storms of outages, which say nothing of other days."""
+    """Give the training hours, less the retry storms of outages, which won't recur on schedule."""
     within = hourly.where(F.col("hour").between(f"{first:%Y%m%d}00", f"{last:%Y%m%d}23"))
     filled = _grid(within, first, last).join(within, ["province", "hour"], "left").fillna(0)
     usual = F.median("orders").over(Window.partitionBy("province", "clock_hour"))
@@ -64,7 +64,7 @@ def _weekend_factors(history: DataFrame) -> DataFrame:
 def forecast_orders(
     hourly: DataFrame, first: datetime.date, last: datetime.date, days_ahead: int = 2
 ) -> DataFrame:
-    """Learn from the ``hourly_orders`` of the days ``first`` to ``last`` and forecast the next ones."""
+    """Learn from the ``hourly_orders`` of the days ``first`` to ``last``; forecast the next."""
     history = materialize(_history(hourly, first, last))
     day = datetime.timedelta(days=1)
     ahead = _grid(history, last + day, last + days_ahead * day)

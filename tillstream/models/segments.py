@@ -49,7 +49,7 @@ def _nearest(centres: Sequence[Point]) -> Column:
 
 def _means(points: DataFrame, group: Column) -> list[Point]:
     weighted = [F.sum(F.col(axis) * F.col("count")) / F.sum("count") for axis in _AXES]
-    return sorted(tuple(row[1:]) for row in points.groupBy(group).agg(*weighted).collect())
+    return [row[1:] for row in sorted(points.groupBy(group).agg(*weighted).collect())]
 
 
 def _fill_up(points: DataFrame, centres: list[Point]) -> list[Point]:
@@ -59,7 +59,7 @@ def _fill_up(points: DataFrame, centres: list[Point]) -> list[Point]:
         farthest = points.select(distance, *_AXES).orderBy(F.desc("distance"), *_AXES).first()
         if math.isclose(farthest.distance, 0, abs_tol=1e-24):
             break
-        centres = sorted([*centres, tuple(farthest[1:])])
+        centres = [*centres, farthest[1:]]
     return centres
 
 
@@ -80,7 +80,7 @@ def find_centres(phones: DataFrame) -> list[Point]:
 
 
 def segment_phones(topups: DataFrame) -> DataFrame:
-    """Give each phone's habits, its segment, numbered from the least active, and that one's centre."""
+    """Give each phone's habits, its segment and that segment's centre."""
     phones = materialize(habits(topups))
     nearest = _nearest(find_centres(phones) or [(0.0, 0.0)])
     return phones.select("*", F.inline(F.array(nearest))).drop("distance")

@@ -81,7 +81,7 @@ def _aligned_blocks(ranges: DataFrame, priority: str) -> DataFrame:
 
 
 def make_disjoint(ranges: DataFrame, priority: str) -> DataFrame:
-    """Cut ranges into disjoint pieces; where several overlap, the lowest ``priority`` owns the piece.
+    """Cut ranges into disjoint pieces, each owned by the lowest ``priority`` that covers it.
 
     ``priority`` must be unique, and a piece takes all other columns of its owner. Pieces find the
     ranges over them through their 33 prefixes, so the work stays linear however deep ranges nest.

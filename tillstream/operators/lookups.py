@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.session import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.tillstream.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 128 * 2**20
+DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
 
 def _size_in_bytes(rows: DataFrame) -> int:

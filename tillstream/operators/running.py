@@ -49,7 +49,8 @@ def with_running(
 
     is_split = F.lit(True) if split_if is None else split_if
     values = {name: value for name, (_, value) in totals.items()}
-    blocked = rows.withColumns({"_block": F.when(is_split, block), "_is_row": F.lit(True), **values})
+    marks = {"_block": F.when(is_split, block), "_is_row": F.lit(True)}
+    blocked = rows.withColumns(marks | values)
     earlier_blocks = (
         Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     )

@@ -48,7 +48,7 @@ def trailing_sums(
 def count_nearby(
     rows: DataFrame, is_probe: Column, key: str, time: str, within_seconds: int
 ) -> DataFrame:
-    """Keep the probes among ``rows`` and add what the key's other rows, its events, did around each.
+    """Keep the probes among ``rows``, and sum up the key's other rows, its events, around each.
 
     ``nearby`` counts the events at most ``within_seconds`` before or after, and ``first_nearby_at``
     is the earliest of them. One scan from the future to the past finds both: each event comes into

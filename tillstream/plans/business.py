@@ -16,7 +16,9 @@ from tillstream.plans.topups import topup_totals
 def scorecard(named_orders: DataFrame, located_sales: DataFrame) -> DataFrame:
     """Give each province's recharge orders and shop sales; a business it has none of shows 0."""
     recharges = order_totals(named_orders, "province").select(
-        "province", F.col("orders").alias("recharge_orders"), F.col("amount").alias("recharge_amount")
+        "province",
+        F.col("orders").alias("recharge_orders"),
+        F.col("amount").alias("recharge_amount"),
     )
     sales = sales_totals(located_sales, "province").withColumnRenamed("amount", "sales_amount")
     return recharges.join(sales, "province", "full").fillna(0)

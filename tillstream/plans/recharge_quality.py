@@ -99,4 +99,5 @@ def recharge_repeat_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_province_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The province codes missing from the dictionary, to decide which are worth adding."""
-    return unknown_codes(read_orders(spark, data_dir), read_table(spark, data_dir, "province_lines"))
+    dictionary = read_table(spark, data_dir, "province_lines")
+    return unknown_codes(read_orders(spark, data_dir), dictionary)

@@ -76,8 +76,7 @@ def province_top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
 def recharge_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals for all time, per day and per hour, each overall and per province; null means all."""
     cells = order_totals(read_named_orders(spark, data_dir), "day", "hour", "province")
-    levels = [
-        [*period, *place] for period in ([], ["day"], ["day", "hour"]) for place in ([], ["province"])
-    ]
+    periods, places = ([], ["day"], ["day", "hour"]), ([], ["province"])
+    levels = [period + place for period in periods for place in places]
     totals = cells.groupingSets(levels, "day", "hour", "province").agg(*_summed_totals())
     return totals.select("day", "hour", "province", "orders", "successes", "amount")

@@ -37,9 +37,9 @@ def daily_leaders(orders: DataFrame, k: int = 10) -> DataFrame:
 
 
 def outage_episodes(orders: DataFrame, min_failures: int = 3, min_share: float = 0.5) -> DataFrame:
-    """Give the unbroken runs of hours in which a province had that many and that share of failures."""
+    """Give the runs of hours in which a province had that many, and that share of, failures."""
     hours = with_failures(in_real_hours(order_totals(orders, "province", "hour")))
-    is_bad = (F.col("failures") >= min_failures) & (F.col("failures") >= F.col("orders") * min_share)
+    is_bad = F.col("failures") >= F.greatest(F.lit(min_failures), F.col("orders") * min_share)
     # Within a run the clock and the count of bad hours advance together.
     bad_so_far = F.row_number().over(Window.partitionBy("province").orderBy("hour_number"))
     return (
@@ -58,7 +58,7 @@ def outage_episodes(orders: DataFrame, min_failures: int = 3, min_share: float =
 
 
 def hourly_trend(orders: DataFrame) -> DataFrame:
-    """Give all 24 hours of every day with an order, with running amount and the day-before figure."""
+    """Give all 24 hours of each day with an order, with running amount and day-before orders."""
     busy_hours = in_real_hours(order_totals(orders, "hour"))
     figures = F.struct("hour", F.struct("orders", "amount"))
     days = busy_hours.groupBy(day_key("hour").alias("day")).agg(

@@ -16,7 +16,8 @@ from tillstream.sources.tables import read_table
 
 def sales_totals(sales: DataFrame, *keys: str) -> DataFrame:
     """Give the number of ``sales`` and their ``amount`` per ``keys``."""
-    return sales.groupBy(*keys).agg(F.count("*").alias("sales"), sum_whole("amount").alias("amount"))
+    grouped = sales.groupBy(*keys)
+    return grouped.agg(F.count("*").alias("sales"), sum_whole("amount").alias("amount"))
 
 
 def buyer_cube(sales: DataFrame, ranges: IpRanges) -> DataFrame:
@@ -47,7 +48,7 @@ def best_sellers(located_sales: DataFrame, k: int = 10) -> DataFrame:
 
 
 def gap_sales(sales: DataFrame, range_lines: DataFrame) -> DataFrame:
-    """Give every stretch of addresses that the dictionary leaves out, with the sales made from it."""
+    """Give every stretch of addresses that the dictionary leaves out, with the sales from it."""
     gaps = materialize(uncovered(load_ranges(range_lines)))
     numbered = with_column_once(sales, "ip_num", ip_to_long(F.col("ip")))
     per_address = (

@@ -1,10 +1,10 @@
-WITH openings AS (
-    SELECT gap_start
-    FROM (SELECT 0::BIGINT AS gap_start UNION SELECT ip_end + 1 FROM ip_ranges WHERE ip_end < 4294967295)
+WITH candidates AS (
+    SELECT 0::BIGINT AS gap_start UNION SELECT ip_end + 1 FROM ip_ranges WHERE ip_end < 4294967295
+),
+openings AS (
+    SELECT gap_start FROM candidates
     EXCEPT
-    SELECT gap_start
-    FROM (SELECT 0::BIGINT AS gap_start UNION SELECT ip_end + 1 FROM ip_ranges)
-    JOIN ip_ranges ON gap_start BETWEEN ip_start AND ip_end
+    SELECT gap_start FROM candidates JOIN ip_ranges ON gap_start BETWEEN ip_start AND ip_end
 ),
 gaps AS (
     SELECT gap_start, coalesce(ip_start - 1, 4294967295) AS gap_end

@@ -40,7 +40,7 @@ def latest_saves(saves: DataFrame) -> DataFrame:
 
 
 def partition_progress(messages: DataFrame) -> DataFrame:
-    """Give the first and the next offset, and distinct and delivered messages, per feed partition."""
+    """Give each partition's first and next offset, and its distinct and delivered messages."""
     words = messages.groupBy("feed", *PARTITION, _word()).agg(
         F.min("msg_offset").alias("lowest"),
         F.max("msg_offset").alias("highest"),
@@ -176,7 +176,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 
 
 def field_profile(messages: DataFrame) -> DataFrame:
-    """Count each feed's JSON objects by top-level key and value type, with first and last arrival."""
+    """Count each feed's JSON objects by top-level key and value type, with first and last time."""
     shapes = (
         with_json_shape(messages, "payload")
         .groupBy("feed", "shape")
@@ -203,7 +203,7 @@ def topic_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_from_offsets(spark: SparkSession, data_dir: str, group: str = "audit") -> DataFrame:
-    """The messages that a consumer group would read next: its saved partitions, from its offsets."""
+    """What a consumer group would read next: its saved partitions, each from its offset on."""
     saves = read_table(spark, data_dir, "saved_offsets").where(F.col("group_name") == group)
     pending = from_offsets(read_feeds(spark, data_dir), latest_saves(saves))
     return pending.select("feed", *POSITION, "msg_key", "payload")

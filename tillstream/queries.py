@@ -1,4 +1,4 @@
-"""The ready-made queries by name: every public function of ``(spark, data_dir)`` but the readers."""
+"""The ready-made queries by name: the public functions of ``(spark, data_dir)``, readers aside."""
 
 import importlib
 import inspect

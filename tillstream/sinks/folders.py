@@ -124,7 +124,7 @@ class SnapshotFolder(_FolderTable):
 
 
 class DayFolder(_FolderTable):
-    """A table partitioned by a date column, in which a write replaces just the days that it holds."""
+    """A table partitioned by a date column, in which a write replaces just the days it holds."""
 
     def __init__(self, spark: SparkSession, path: str, day: str):
         super().__init__(spark, path, partition_by=[day])
@@ -201,7 +201,7 @@ class BatchFolder(_LogFolder):
         self._write(rows, batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """Read the rows with their ``batch_id``, optionally only those from ``before`` some batch."""
+        """Read the rows with their ``batch_id``, optionally only those ``before`` some batch."""
         return self._rows(before)
 
 
@@ -209,7 +209,7 @@ class KeyedFolder(_LogFolder):
     """A table with one row per key, where an upsert costs only as much as the rows it changes.
 
     Upserts are stored as they come and the latest of each key wins on reading. They are folded
-    together every ``compact_every`` batches. A row whose ``deleted`` column is true removes its key.
+    together every ``compact_every`` batches. A row with ``deleted`` set to true removes its key.
     """
 
     def __init__(

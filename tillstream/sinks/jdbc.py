@@ -21,8 +21,8 @@ class JdbcTable:
     nor a retried task can double anything. ``options`` are those of Spark's JDBC source, such as
     ``user``, ``password`` and ``numPartitions``, the most connections to use.
 
-    Upserts match on a ``row_key`` column, a digest of ``keys``, because databases often compare text
-    without regard to case or trailing spaces.
+    Upserts match on a ``row_key`` column, a digest of ``keys``, because databases often compare
+    text without regard to case or trailing spaces.
     """
 
     def __init__(
@@ -130,7 +130,7 @@ class JdbcTable:
                 self._load(rows, staging, "append")
             loaded = self._read(f"(SELECT COUNT(*) AS loaded FROM {staging}) counted").first()[0]
             if loaded != expected:
-                raise OSError(f"a retried task left {loaded} rows in place of {expected}; run again")
+                raise OSError(f"a retried task left {loaded} rows, not {expected}; run again")
             yield staging
         finally:
             self._execute(f"DROP TABLE {staging}")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class NamedQueries:
-    """A TOML settings file with one section per query: its ``sql``, and defaults for ``parameters``."""
+    """A TOML settings file with a section per query: its ``sql`` and default ``parameters``."""
 
     def __init__(self, settings_text: str):
         self._queries = tomllib.loads(settings_text)
@@ -22,6 +22,7 @@ class NamedQueries:
     ) -> DataFrame:
         """Run the query called ``name``. Spark binds the parameters; they are never pasted in."""
         if name not in self._queries:
-            raise KeyError(f"no query named {name!r}; there are: {', '.join(sorted(self._queries))}")
+            known = ", ".join(sorted(self._queries))
+            raise KeyError(f"no query named {name!r}; there are: {known}")
         query = self._queries[name]
         return spark.sql(query["sql"], args={**query.get("parameters", {}), **(parameters or {})})

@@ -49,7 +49,7 @@ def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 
 
 def union_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack like-shaped tables or streams under a leading ``feed`` column that holds their names."""
+    """Stack like-shaped tables or streams under a leading ``feed`` column with their names."""
     tagged = (rows.select(F.lit(feed).alias("feed"), "*") for feed, rows in feeds.items())
     return reduce(DataFrame.unionByName, tagged)
 

@@ -43,13 +43,13 @@ def stream_lines(spark: SparkSession, source: str, batch_cap: int | None = None)
     if address.scheme == "socket":
         lines = reader.format("socket").options(host=address.hostname, port=address.port).load()
     else:
-        lines = reader.options(**{"maxFilesPerTrigger": batch_cap} if batch_cap else {}).text(source)
+        cap = {"maxFilesPerTrigger": batch_cap} if batch_cap else {}
+        lines = reader.options(**cap).text(source)
     return lines.select(F.col("value").alias("line"))
 
 
-def report_skipped(skipped: DataFrame, file_kind: str) -> int:
-    """Log how many numbered lines of a dictionary file are unusable, and where; return the count."""
+def report_skipped(skipped: DataFrame, file_kind: str) -> None:
+    """Log how many numbered lines of a dictionary file are unusable, and where they lie."""
     count, first, last = skipped.agg(F.count("*"), F.min("line_no"), F.max("line_no")).first()
     if count:
         log.warning("%s: skipped %d invalid line(s) in lines %d-%d", file_kind, count, first, last)
-    return count

@@ -1,5 +1,5 @@
 """Structured Streaming jobs.
 
-A ``start_*`` function takes a topic, ``StreamSettings`` and its sinks and returns the running query.
-Functions of ``(spark, data_dir)`` replay the stored tables through such a job and return its output.
+A ``start_*`` function takes a topic, ``StreamSettings`` and sinks, and returns the running query.
+Functions of ``(spark, data_dir)`` replay stored tables through such a job and return its output.
 """

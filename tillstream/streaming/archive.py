@@ -12,7 +12,7 @@ from tillstream.functions.amounts import sum_counts
 from tillstream.functions.times import moment
 from tillstream.session import cached
 from tillstream.sinks.folders import BatchFolder
-from tillstream.sources.tables import FEEDS, PARTITION, POSITION, union_feeds
+from tillstream.sources.tables import PARTITION, POSITION, union_feeds
 from tillstream.sources.topics import Topic
 from tillstream.streaming.replay import Replay
 from tillstream.streaming.runner import StreamSettings, start_stream
@@ -73,11 +73,14 @@ def start_archive(
 
 def topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the archive holds per feed, topic and day once all three feeds have been landed."""
-    replays = {feed: Replay(spark, data_dir, f"{feed}_messages") for feed in FEEDS}
-    home = replays[FEEDS[0]]
-    archive = Archive(spark, home.path("archive"))
-    topics = {feed: replay.backlog() for feed, replay in replays.items()}
-    start_archive(topics, home.settings, archive).awaitTermination()
+    with (
+        Replay(spark, data_dir, "recharge_messages") as recharge,
+        Replay(spark, data_dir, "order_messages") as order,
+        Replay(spark, data_dir, "topup_messages") as topup,
+    ):
+        archive = Archive(spark, recharge.path("archive"))
+        topics = dict(recharge=recharge.backlog(), order=order.backlog(), topup=topup.backlog())
+        start_archive(topics, recharge.settings, archive).awaitTermination()
     return (
         archive.read()
         .groupBy("feed", "topic", "arrival_day")

@@ -71,7 +71,8 @@ class SessionTable:
         # The filter lets Parquet skip old days. A session's end only grows, and a deletion carries
         # the end of its successor, so it never passes an outdated row while hiding the latest one.
         earliest = spans.agg(F.min("session_start").cast("string")).first()[0]
-        is_recent = F.col("end_day") >= (moment(earliest) - seconds(self._pause_seconds)).cast("date")
+        reach = moment(earliest) - seconds(self._pause_seconds)
+        is_recent = F.col("end_day") >= reach.cast("date")
         buyers = spans.select("ip")
         return self._table.read(
             batch_id, among=lambda rows: rows.where(is_recent).join(buyers, "ip", "left_semi")
@@ -91,7 +92,7 @@ def start_buyer_sessions(
 
 def stream_buyer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's buying sessions; a pause of more than 30 minutes starts a new one."""
-    replay = Replay(spark, data_dir, "order_messages")
-    sessions = SessionTable(spark, replay.path("sessions"))
-    replay.run(start_buyer_sessions, sessions)
+    with Replay(spark, data_dir, "order_messages") as replay:
+        sessions = SessionTable(spark, replay.path("sessions"))
+        replay.run(start_buyer_sessions, sessions)
     return sessions.read()

@@ -64,13 +64,16 @@ def start_hourly_close(
     ]
 
     def write(sales: DataFrame, batch_id: int) -> None:
-        with cached(sales), cached(mark_late(sales, clocks.before(batch_id), grace_seconds)) as rows:
-            report.append(rows.groupBy(hour_key("order_time").alias("hour")).agg(*figures), batch_id)
-            late_sales.append(rows.where(is_late).drop("is_late"), batch_id)
+        marked = mark_late(sales, clocks.before(batch_id), grace_seconds)
+        hours = marked.groupBy(hour_key("order_time").alias("hour")).agg(*figures)
+        with cached(sales), cached(marked):
+            report.append(hours, batch_id)
+            late_sales.append(marked.where(is_late).drop("is_late"), batch_id)
             clocks.add(sales, batch_id)
 
     stream = timed_sales(topic.stream(settings.batch_cap))
-    return start_stream(stream.select(*POSITION, *TEXT_FIELDS, "amount", "sold_at"), write, settings)
+    columns = [*POSITION, *TEXT_FIELDS, "amount", "sold_at"]
+    return start_stream(stream.select(*columns), write, settings)
 
 
 def closed_hours(report_rows: DataFrame) -> DataFrame:
@@ -80,9 +83,9 @@ def closed_hours(report_rows: DataFrame) -> DataFrame:
 
 
 def stream_hourly_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales per hour, split into those that made the ten-minute grace period and those that didn't."""
-    replay = Replay(spark, data_dir, "order_messages")
-    report = BatchFolder(spark, replay.path("hours"))
-    late_sales = BatchFolder(spark, replay.path("late_sales"))
-    replay.run_in_order("msg_offset", start_hourly_close, report, late_sales)
+    """Sales per hour, split into those that made the ten-minute grace period and the late ones."""
+    with Replay(spark, data_dir, "order_messages") as replay:
+        report = BatchFolder(spark, replay.path("hours"))
+        late_sales = BatchFolder(spark, replay.path("late_sales"))
+        replay.run_in_order("msg_offset", start_hourly_close, report, late_sales)
     return closed_hours(report.read())

@@ -37,11 +37,13 @@ def _unread(topups: DataFrame, marks: DataFrame | None) -> DataFrame:
 
 
 def _sums_so_far(sums: KeyedFolder, topups: DataFrame, batch_id: int) -> DataFrame:
-    """Read the stored sums that ``topups`` add to. Naming their months lets the scan skip others."""
+    """Read the stored sums that ``topups`` add to. Naming the months lets the scan skip others."""
     months = [month for (month,) in topups.select("month").distinct().take(_MOST_MONTHS_TO_LIST)]
     is_current = F.col("month").isin(months) if len(months) < _MOST_MONTHS_TO_LIST else F.lit(True)
     touched = topups.select(*_KEYS).distinct()
-    return sums.read(batch_id, lambda rows: rows.where(is_current).join(touched, _KEYS, "left_semi"))
+    return sums.read(
+        batch_id, among=lambda rows: rows.where(is_current).join(touched, _KEYS, "left_semi")
+    )
 
 
 def _advance(topups: DataFrame, so_far: DataFrame | None, limit: Decimal) -> DataFrame:
@@ -97,7 +99,7 @@ def start_limit_alerts(
 
 def stream_topup_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised when a phone's top-ups in a month first exceeded 500."""
-    replay = Replay(spark, data_dir, "topup_messages")
-    alerts = BatchFolder(spark, replay.path("alerts"))
-    replay.run_in_order("arrived_at", start_limit_alerts, alerts)
+    with Replay(spark, data_dir, "topup_messages") as replay:
+        alerts = BatchFolder(spark, replay.path("alerts"))
+        replay.run_in_order("arrived_at", start_limit_alerts, alerts)
     return alerts.read().drop("batch_id")

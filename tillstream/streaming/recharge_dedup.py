@@ -34,7 +34,9 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     )
 
 
-def start_recharge_dedup(topic: Topic, settings: StreamSettings, clean: BatchSink) -> StreamingQuery:
+def start_recharge_dedup(
+    topic: Topic, settings: StreamSettings, clean: BatchSink
+) -> StreamingQuery:
     """Append one order per distinct payload to ``clean``, however far apart its copies come."""
     orders = recharge_orders(topic.stream(settings.batch_cap))
     identified = orders.select(*_ORDER_COLUMNS, fingerprint("payload").alias("payload_digest"))
@@ -43,8 +45,8 @@ def start_recharge_dedup(topic: Topic, settings: StreamSettings, clean: BatchSin
 
 def stream_recharge_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, successes and amount per hour when every distinct payload counts once."""
-    replay = Replay(spark, data_dir, "recharge_messages")
-    clean = BatchFolder(spark, replay.path("clean"))
-    replay.run(start_recharge_dedup, clean)
-    totals = order_totals(clean.read().withColumn("hour", hour_key("request_id")), "hour")
+    with Replay(spark, data_dir, "recharge_messages") as replay:
+        clean = BatchFolder(spark, replay.path("clean"))
+        replay.run(start_recharge_dedup, clean)
+        totals = order_totals(clean.read().withColumn("hour", hour_key("request_id")), "hour")
     return totals.select("hour", "orders", "successes", "amount")

@@ -70,23 +70,23 @@ def start_sliding_success(
 
 def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final counters of failed recharges per hour and province, zeros included."""
-    replay = Replay(spark, data_dir, "recharge_messages")
-    counters = KeyedFolder(spark, replay.path("counters"), COUNTER_KEYS)
-    replay.run(start_failure_counters, Provinces.from_table(spark, data_dir), counters)
+    with Replay(spark, data_dir, "recharge_messages") as replay:
+        counters = KeyedFolder(spark, replay.path("counters"), COUNTER_KEYS)
+        replay.run(start_failure_counters, Provinces.from_table(spark, data_dir), counters)
     return counters.read()
 
 
 def stream_province_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final leaderboard of the ten busiest provinces."""
-    replay = Replay(spark, data_dir, "recharge_messages")
-    board = SnapshotFolder(spark, replay.path("board"))
-    replay.run(start_leaderboard, Provinces.from_table(spark, data_dir), board)
+    with Replay(spark, data_dir, "recharge_messages") as replay:
+        board = SnapshotFolder(spark, replay.path("board"))
+        replay.run(start_leaderboard, Provinces.from_table(spark, data_dir), board)
     return board.read()
 
 
 def stream_sliding_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each province's recharge success in one-hour windows that start every 15 minutes."""
-    replay = Replay(spark, data_dir, "recharge_messages")
-    windows = KeyedFolder(spark, replay.path("windows"), WINDOW_KEYS)
-    replay.run(start_sliding_success, Provinces.from_table(spark, data_dir), windows)
+    with Replay(spark, data_dir, "recharge_messages") as replay:
+        windows = KeyedFolder(spark, replay.path("windows"), WINDOW_KEYS)
+        replay.run(start_sliding_success, Provinces.from_table(spark, data_dir), windows)
     return windows.read()

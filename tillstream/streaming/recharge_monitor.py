@@ -70,11 +70,11 @@ def start_recharge_reports(
     """Feed the chosen reports from one reading and one parse of each batch.
 
     ``tables`` chooses among ``failures`` (per hour and province), ``provinces`` (with success rate)
-    and ``hourly``, and says where each is appended. If there are ``counters``, they keep the running
-    totals of ``counter_reports``: ``overview``, ``daily`` or both.
+    and ``hourly``, and says where each is appended. If there are ``counters``, they keep the
+    running totals of ``counter_reports``: ``overview``, ``daily`` or both.
     """
     tables = tables or {}
-    unknown = (tables.keys() - TABLE_REPORTS.keys()) | (set(counter_reports) - COUNTER_REPORTS.keys())
+    unknown = (tables.keys() - TABLE_REPORTS) | (set(counter_reports) - COUNTER_REPORTS.keys())
     if unknown:
         raise ValueError(f"unknown reports: {', '.join(sorted(unknown))}")
     tally = Tally(topic.spark, settings.state_path("counters"), COUNTER_KEYS, {"value": sum_money})
@@ -150,27 +150,27 @@ def final_figures(
 
 def recharge_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and amount per hour: the monitor's report table, added up over its batches."""
-    replay = Replay(spark, data_dir, "recharge_messages")
-    report = BatchFolder(spark, replay.path("hourly"))
-    replay.run(start_recharge_monitor, report, BatchFolder(spark, replay.path("rejects")))
+    with Replay(spark, data_dir, "recharge_messages") as replay:
+        report = BatchFolder(spark, replay.path("hourly"))
+        replay.run(start_recharge_monitor, report, BatchFolder(spark, replay.path("rejects")))
     return hourly_totals(report.read()).drop("partial_rows")
 
 
 def recharge_monitor_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final figures of the monitor with all five reports switched on."""
-    replay = Replay(spark, data_dir, "recharge_messages")
-    tables = {name: BatchFolder(spark, replay.path(name)) for name in TABLE_REPORTS}
-    counters = KeyedFolder(spark, replay.path("counters"), COUNTER_KEYS)
-    rejects = BatchFolder(spark, replay.path("rejects"))
-    provinces = Provinces.from_table(spark, data_dir)
-    replay.run(start_recharge_reports, provinces, rejects, tables, counters)
+    with Replay(spark, data_dir, "recharge_messages") as replay:
+        tables = {name: BatchFolder(spark, replay.path(name)) for name in TABLE_REPORTS}
+        counters = KeyedFolder(spark, replay.path("counters"), COUNTER_KEYS)
+        rejects = BatchFolder(spark, replay.path("rejects"))
+        provinces = Provinces.from_table(spark, data_dir)
+        replay.run(start_recharge_reports, provinces, rejects, tables, counters)
     return final_figures(counters.read(), **{name: table.read() for name, table in tables.items()})
 
 
 def stream_batch_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, successes and success rate per province for every batch of 300 offsets."""
-    replay = Replay(spark, data_dir, "recharge_messages")
-    report = BatchFolder(spark, replay.path("provinces"))
-    replay.run(start_offset_batch_reports, Provinces.from_table(spark, data_dir), report)
-    totals = success_totals(report.read(), "offset_batch", "province")
+    with Replay(spark, data_dir, "recharge_messages") as replay:
+        report = BatchFolder(spark, replay.path("provinces"))
+        replay.run(start_offset_batch_reports, Provinces.from_table(spark, data_dir), report)
+        totals = success_totals(report.read(), "offset_batch", "province")
     return totals.withColumnRenamed("offset_batch", "batch_id")

@@ -70,20 +70,20 @@ class CrashAfterWrite:
 
 
 def stream_resume(spark: SparkSession, data_dir: str, outage_from: str = "2024-03-01") -> DataFrame:
-    """The sales ledger per partition after a crash and a restart; it equals that of an unbroken run.
+    """The sales ledger per partition after a crash and a restart, equal to that of an unbroken run.
 
     The first run dies on its last batch. The messages from ``outage_from`` on come in while the job
     is down, and the second run replays the unfinished batch before it takes them.
     """
-    replay = Replay(spark, data_dir, "order_messages")
-    ledger = BatchFolder(spark, replay.path("ledger"))
-    is_early = F.col("arrived_at") < moment(outage_from)
+    with Replay(spark, data_dir, "order_messages") as replay:
+        ledger = BatchFolder(spark, replay.path("ledger"))
+        is_early = F.col("arrived_at") < moment(outage_from)
 
-    topic = replay.deliver(replay.rows.where(is_early))
-    last_batch = math.ceil(len(topic.read().inputFiles()) / topic.default_cap) - 1
-    crashing = CrashAfterWrite(ledger, last_batch)
-    crashing.await_crash(start_sales_ledger(topic, replay.settings, crashing))
+        topic = replay.deliver(replay.rows.where(is_early))
+        last_batch = math.ceil(len(topic.read().inputFiles()) / topic.default_cap) - 1
+        crashing = CrashAfterWrite(ledger, last_batch)
+        crashing.await_crash(start_sales_ledger(topic, replay.settings, crashing))
 
-    replay.deliver(replay.rows.where(~is_early))
-    start_sales_ledger(topic, replay.settings, ledger).awaitTermination()
+        replay.deliver(replay.rows.where(~is_early))
+        start_sales_ledger(topic, replay.settings, ledger).awaitTermination()
     return ledger_totals(ledger.read())

@@ -1,4 +1,4 @@
-"""Running a streaming job over a stored table, to rebuild its outputs or to try it on real history."""
+"""Running a streaming job over a stored table, to rebuild its outputs or try it on real history."""
 
 import dataclasses
 import math
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
-from tillstream.filesystem import SharedPath
+from tillstream.filesystem import SharedPath, StagedFolder
 from tillstream.session import scratch_folder
 from tillstream.sources.tables import SCHEMAS, read_table, table_path
 from tillstream.sources.topics import FolderTopic
@@ -28,7 +28,8 @@ StartJob = Callable[..., StreamingQuery]
 class Replay:
     """One stored table as a stream of several batches, with a fresh scratch folder for the outputs.
 
-    Batches are sized to the cluster, so a larger table makes more of them, not larger ones.
+    Batches are sized to the cluster, so a larger table makes more of them, not larger ones. If the
+    table had to be copied for that, the copy is removed at the end of the ``with`` block.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, table: str):
@@ -37,6 +38,8 @@ class Replay:
         self._schema = SCHEMAS[table]
         self._source = table_path(data_dir, table)
         self._folder = scratch_folder(spark, "replay")
+        self._copy = StagedFolder(SharedPath(spark, self._folder))
+        self._own_topic = self._copy.path / "topic"
         self._cores = spark.sparkContext.defaultParallelism
         size = SharedPath(spark, self._source).size()
         self._batches = max(MIN_BATCHES, math.ceil(size / self._cores / _BATCH_BYTES_PER_CORE))
@@ -46,11 +49,17 @@ class Replay:
             state_partitions=max(self._cores, size // _INPUT_BYTES_PER_STATE_PARTITION),
         )
 
+    def __enter__(self) -> "Replay":
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._copy.discard()
+
     def path(self, name: str) -> str:
         return f"{self._folder}/{name}"
 
     def run(self, start: StartJob, *arguments: object) -> None:
-        """Run ``start(topic, settings, *arguments)`` until the table is drained, in any row order."""
+        """Drain the table, in any row order, through ``start(topic, settings, *arguments)``."""
         start(self.backlog(), self.settings, *arguments).awaitTermination()
 
     def backlog(self) -> FolderTopic:
@@ -63,8 +72,8 @@ class Replay:
 
     def deliver(self, rows: DataFrame) -> FolderTopic:
         """Add some of the table's ``rows`` to the replay's own topic, and return that topic."""
-        self._writer(rows).mode("append").parquet(self.path("topic"))
-        return self._capped(self.path("topic"))
+        self._writer(rows).mode("append").parquet(str(self._own_topic))
+        return self._capped(str(self._own_topic))
 
     def run_in_order(self, column: str, start: StartJob, *arguments: object) -> None:
         """Like ``run``, but no batch holds a lower ``column`` than the batch before it.
@@ -72,16 +81,16 @@ class Replay:
         The table is cut at quantiles of that column, without a shuffle. The job is restarted from
         its checkpoint for each slice, since a file source keeps no order among waiting files.
         """
-        slices = SharedPath(self._spark, self.path("slices"))
+        slices = self._copy.path / "slices"
         sliced = self.rows.withColumn("turn", self._turn(column))
         self._writer(sliced).partitionBy("turn").parquet(str(slices))
 
         turns = sorted(slices.partition_values("turn"), key=int)
         if not turns:
             self.run(start, *arguments)
-        topic = FolderTopic(self._spark, self.path("topic"), _NO_CAP, self._schema)
+        topic = FolderTopic(self._spark, str(self._own_topic), _NO_CAP, self._schema)
         for turn in turns:
-            (slices / f"turn={turn}").rename(SharedPath(self._spark, topic.path) / turn)
+            (slices / f"turn={turn}").rename(self._own_topic / turn)
             start(topic, self.settings, *arguments).awaitTermination()
 
     def _turn(self, column: str) -> Column:

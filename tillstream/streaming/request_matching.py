@@ -26,11 +26,12 @@ def request_events(messages: DataFrame) -> DataFrame:
     """Keep the submissions and the orders, told apart by ``is_submission``."""
     is_submission = (F.col("service_name") == SUBMISSION_SERVICE) & F.isnotnull("request_id")
     events = parse_recharges(messages).where(is_submission | (F.col("status") == "order"))
-    return events.select(*POSITION, "request_id", "arrived_at", is_submission.alias("is_submission"))
+    marked = events.withColumn("is_submission", is_submission)
+    return marked.select(*POSITION, "request_id", "arrived_at", "is_submission")
 
 
 def count_answers(events: DataFrame, patience_seconds: int = PATIENCE_SECONDS) -> DataFrame:
-    """Give each submission among distinct ``events`` its request's orders within that time of it."""
+    """Give each submission among distinct ``events`` its request's orders within that time."""
     return (
         count_nearby(events, F.col("is_submission"), "request_id", "arrived_at", patience_seconds)
         .withColumnsRenamed({"nearby": "answers", "first_nearby_at": "first_answer_at"})
@@ -51,7 +52,7 @@ def start_request_matching(
     patience_seconds: int = PATIENCE_SECONDS,
     disorder_seconds: int = 0,
 ) -> StreamingQuery:
-    """Append a submission to ``matches`` when its time is up, and to ``alerts`` if it got no answer.
+    """Append a submission to ``matches`` when its time is up, and to ``alerts`` if unanswered.
 
     Time is the latest arrival read so far, less ``disorder_seconds``, which is how far a batch may
     reach back behind the ones before it. Events are held for twice the patience at most.
@@ -70,17 +71,18 @@ def start_request_matching(
                 matches.append(settled, batch_id)
                 unanswered = settled.where(F.col("answers") == 0)
                 alerts.append(unanswered.drop("answers", "first_answer_at"), batch_id)
-            kept_from = F.when(events.is_submission, waiting_from).otherwise(waiting_from - patience)
+            orders_from = waiting_from - patience
+            kept_from = F.when(F.col("is_submission"), waiting_from).otherwise(orders_from)
             held.replace(events.where(F.col("arrived_at") >= kept_from), batch_id)
 
     return start_stream(request_events(topic.stream(settings.batch_cap)), write, settings)
 
 
 def stream_request_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every submission with its answers within 30 minutes, those still waiting at the end included."""
-    replay = Replay(spark, data_dir, "recharge_messages")
-    matches = BatchFolder(spark, replay.path("matches"))
-    alerts = BatchFolder(spark, replay.path("alerts"))
-    replay.run_in_order("arrived_at", start_request_matching, matches, alerts)
-    waiting = count_answers(held_events(spark, replay.settings).read())
+    """Every submission with its answers within 30 minutes, even one still waiting at the end."""
+    with Replay(spark, data_dir, "recharge_messages") as replay:
+        matches = BatchFolder(spark, replay.path("matches"))
+        alerts = BatchFolder(spark, replay.path("alerts"))
+        replay.run_in_order("arrived_at", start_request_matching, matches, alerts)
+        waiting = count_answers(held_events(spark, replay.settings).read())
     return matches.read().drop("batch_id").unionByName(waiting).drop("arrived_at")

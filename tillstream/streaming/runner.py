@@ -28,7 +28,7 @@ class StreamSettings:
     Attributes:
         checkpoint: Shared folder for the read position and all state. A job resumes from it, and
             its outputs belong to it: a new checkpoint needs new outputs.
-        batch_cap: The most messages (Kafka) or files (folder) per batch; the topic's default if None.
+        batch_cap: The most messages (Kafka) or files (folder) per batch; the topic has a default.
         trigger_interval: How often a batch starts.
         drain: Work off what is there now, batch after batch without waiting, and then stop.
         state_partitions: Tasks that share the state; fixed by the first run. By default, the

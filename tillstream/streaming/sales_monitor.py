@@ -56,16 +56,16 @@ def start_buyer_estimates(
 
 def sales_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final counters of sales in total, by category and by province of the buyer's address."""
-    replay = Replay(spark, data_dir, "order_messages")
-    counters = KeyedFolder(spark, replay.path("counters"), COUNTER_KEYS)
-    rejects = BatchFolder(spark, replay.path("rejects"))
-    replay.run(start_sales_monitor, IpRanges.from_table(spark, data_dir), counters, rejects)
+    with Replay(spark, data_dir, "order_messages") as replay:
+        counters = KeyedFolder(spark, replay.path("counters"), COUNTER_KEYS)
+        rejects = BatchFolder(spark, replay.path("rejects"))
+        replay.run(start_sales_monitor, IpRanges.from_table(spark, data_dir), counters, rejects)
     return counters.read()
 
 
 def approx_stream_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final count of sales and estimate of distinct buyer addresses per day and province."""
-    replay = Replay(spark, data_dir, "order_messages")
-    estimates = KeyedFolder(spark, replay.path("buyers"), BUYER_KEYS)
-    replay.run(start_buyer_estimates, IpRanges.from_table(spark, data_dir), estimates)
+    with Replay(spark, data_dir, "order_messages") as replay:
+        estimates = KeyedFolder(spark, replay.path("buyers"), BUYER_KEYS)
+        replay.run(start_buyer_estimates, IpRanges.from_table(spark, data_dir), estimates)
     return estimates.read()

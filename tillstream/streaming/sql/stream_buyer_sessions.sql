@@ -1,7 +1,7 @@
 WITH paced AS (
     SELECT ip, real_time, amount,
-           real_time > lag(real_time) OVER (PARTITION BY ip ORDER BY real_time) + INTERVAL 30 MINUTES
-               AS after_pause
+           real_time - lag(real_time) OVER (PARTITION BY ip ORDER BY real_time)
+               > INTERVAL 30 MINUTES AS after_pause
     FROM shop_sales
     WHERE real_time IS NOT NULL
 )

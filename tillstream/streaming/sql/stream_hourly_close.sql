@@ -1,7 +1,7 @@
-WITH judged AS (
+WITH marked AS (
     SELECT left(order_time, 10) AS hour, amount,
-           coalesce(max(real_time) OVER earlier >= date_trunc('hour', real_time) + INTERVAL 70 MINUTES,
-                    false) AS late
+           date_trunc('hour', real_time) + INTERVAL 70 MINUTES AS closes_at,
+           coalesce(max(real_time) OVER earlier >= closes_at, false) AS late
     FROM shop_sales
     WHERE real_time IS NOT NULL
     WINDOW earlier AS (
@@ -14,5 +14,5 @@ SELECT hour,
        coalesce(sum(amount) FILTER (NOT late), 0)::BIGINT AS amount,
        count(*) FILTER (late) AS late_sales,
        coalesce(sum(amount) FILTER (late), 0)::BIGINT AS late_amount
-FROM judged
+FROM marked
 GROUP BY hour

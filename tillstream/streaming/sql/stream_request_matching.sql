@@ -11,5 +11,5 @@ SELECT s.topic, s.partition_id, s.msg_offset, s.request_id,
 FROM submissions s
 LEFT JOIN notifications n
        ON n.request_id = s.request_id
-      AND n.arrived_at BETWEEN s.arrived_at - INTERVAL 30 MINUTES AND s.arrived_at + INTERVAL 30 MINUTES
+      AND abs(epoch_us(n.arrived_at) - epoch_us(s.arrived_at)) <= 30 * 60 * 1000000
 GROUP BY ALL

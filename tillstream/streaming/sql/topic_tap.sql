@@ -1,5 +1,7 @@
 WITH starts AS (
-    SELECT topic, partition_id, until_offset AS from_offset FROM group_offsets WHERE group_name = 'tap'
+    SELECT topic, partition_id, until_offset AS from_offset
+    FROM group_offsets
+    WHERE group_name = 'tap'
 ),
 emitted AS (
     SELECT topic, partition_id, msg_offset

@@ -32,7 +32,7 @@ class GroupOffsets:
 
     @classmethod
     def open(cls, spark: SparkSession, target: str, group: str) -> "GroupOffsets":
-        """Open a store by address. In a folder each group has its own table, so taps can share it."""
+        """Open a store by address. In a folder each group has a table, so taps can share it."""
         is_folder = not target.startswith("jdbc:")
         address = f"{target}/group-{quote(group, safe='')}" if is_folder else target
         return cls(open_keyed_sink(spark, address, OFFSET_KEYS), group)
@@ -63,7 +63,8 @@ def start_tap(
 
     A group without any offset reads the whole topic, and otherwise only its saved partitions. The
     store alone decides where a run starts, so editing it rewinds the tap. Offsets are saved after
-    the output: a crash between the two emits that batch again and loses nothing.
+    the output: a crash between the two emits that batch again and loses nothing, as long as batches
+    follow each partition's offsets, as those of Kafka and of published folders do.
     """
     output = output or Console()
 
@@ -81,15 +82,15 @@ def start_tap(
 
 
 def topic_tap(spark: SparkSession, data_dir: str, group: str = "tap") -> DataFrame:
-    """Per partition, where a tap on the recharge topic began, how much it emitted, and its new offset."""
-    replay = Replay(spark, data_dir, "recharge_messages")
-    store = KeyedFolder(spark, replay.path("offsets"), OFFSET_KEYS)
-    store.upsert(latest_saves(read_table(spark, data_dir, "saved_offsets")))
-    offsets = GroupOffsets(store, group)
-    began = materialize(offsets.load().withColumnRenamed("until_offset", "from_offset"))
-    output = BatchFolder(spark, replay.path("payloads"))
-    replay.run(start_tap, offsets, output)
-    emitted = output.read().groupBy(*PARTITION).count()
+    """Per partition, where a tap on the recharge topic began, what it emitted and where it is."""
+    with Replay(spark, data_dir, "recharge_messages") as replay:
+        store = KeyedFolder(spark, replay.path("offsets"), OFFSET_KEYS)
+        store.upsert(latest_saves(read_table(spark, data_dir, "saved_offsets")))
+        offsets = GroupOffsets(store, group)
+        began = materialize(offsets.load().withColumnRenamed("until_offset", "from_offset"))
+        output = BatchFolder(spark, replay.path("payloads"))
+        replay.run(start_tap, offsets, output)
+        emitted = output.read().groupBy(*PARTITION).count()
     return (
         offsets.load()
         .join(began, PARTITION, "left")

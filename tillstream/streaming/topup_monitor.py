@@ -24,7 +24,7 @@ def _increment(counter: Column, field: str, amount: str) -> Column:
 
 
 def topup_counters(topups: DataFrame) -> DataFrame:
-    """Give the counter ``daily`` of exact amounts by day, and per month one of whole units by phone."""
+    """Give the counter ``daily`` of exact amounts, and per month one of whole units by phone."""
     increments = F.array(
         _increment(F.lit("daily"), "day", "amount"),
         _increment(F.col("month"), "phone", "whole_amount"),
@@ -54,7 +54,7 @@ def start_topup_monitor(
 
 def topup_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final counters of top-ups per day, and per month and phone."""
-    replay = Replay(spark, data_dir, "topup_messages")
-    counters = KeyedFolder(spark, replay.path("counters"), COUNTER_KEYS)
-    replay.run(start_topup_monitor, counters, BatchFolder(spark, replay.path("rejects")))
+    with Replay(spark, data_dir, "topup_messages") as replay:
+        counters = KeyedFolder(spark, replay.path("counters"), COUNTER_KEYS)
+        replay.run(start_topup_monitor, counters, BatchFolder(spark, replay.path("rejects")))
     return counters.read()

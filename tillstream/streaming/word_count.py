@@ -14,13 +14,13 @@ from tillstream.streaming.runner import StreamSettings, start_stream
 def start_word_count(
     lines: DataFrame, settings: StreamSettings, output: SnapshotSink | None = None
 ) -> StreamingQuery:
-    """Emit the complete table of counts after each batch of ``lines``, by default to the console."""
+    """Emit the whole table of counts after each batch of ``lines``, by default to the console."""
     return start_stream(count_words(lines), (output or Console()).replace, settings, "complete")
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of word counts after the last batch of the stored text lines."""
-    replay = Replay(spark, data_dir, "text_lines")
-    counts = SnapshotFolder(spark, replay.path("counts"))
-    start_word_count(replay.backlog().stream(), replay.settings, counts).awaitTermination()
+    with Replay(spark, data_dir, "text_lines") as replay:
+        counts = SnapshotFolder(spark, replay.path("counts"))
+        start_word_count(replay.backlog().stream(), replay.settings, counts).awaitTermination()
     return counts.read()
