@@ -4,6 +4,7 @@ import inspect
 import shutil
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.compare import assert_matches_definition
 from tests.rows import range_line, recharge, sale, values
@@ -113,6 +114,15 @@ def test_the_recharge_table_jobs(spark, run, write, tmp_path, small_dir):
         assert_matches_definition(result, name, small_dir)
 
 
+def test_mistakes_are_errors_and_not_empty_results(run, small_dir):
+    with pytest.raises(ValueError, match="batch_cap must be at least 1"):
+        run("sales-ledger --topic ~ --ledger ~/ledger --checkpoint ~/checkpoint --batch-cap 0")
+    with pytest.raises(FileNotFoundError, match="misspelt"):
+        run("compact-report --report ~/misspelt")
+    with pytest.raises(AnalysisException, match="topic"):
+        run(f"merge-outcomes --messages {table_path(small_dir, 'activity_log')} --table ~/outcomes")
+
+
 def test_a_ready_made_query_is_printed(run, small_dir, capsys):
     run(f"query --name province_top_k --data-dir {small_dir}")
     printed = capsys.readouterr().out.splitlines()

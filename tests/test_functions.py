@@ -1,6 +1,8 @@
 """Column expressions on hand-written values, most of them malformed on purpose."""
 
-from decimal import Decimal
+import datetime
+import random
+from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -37,6 +39,23 @@ def test_money_refuses_what_is_no_plain_number_or_too_large(check):
     check(amounts.to_money, dict.fromkeys(refused))
 
 
+def test_random_spellings_of_numbers_are_read_as_python_reads_them(check):
+    dice = random.Random(4)
+    money, whole = {}, {}
+    for _ in range(20_000):
+        text = "".join(dice.choices("0011455999..+-eE ", k=dice.randint(1, 8)))
+        try:
+            exact = Decimal(text)
+            cents = exact.quantize(Decimal("0.01"), ROUND_HALF_UP)
+        except InvalidOperation:
+            cents = None
+        money[text] = cents if cents is not None and abs(cents) < 10**16 else None
+        if money[text] is not None:
+            whole[text] = int(exact)
+    check(amounts.to_money, money)
+    check(amounts.whole_units, whole)
+
+
 def test_extreme_exponents_do_not_fail_the_task(check):
     check(amounts.to_money, {"1e-999999999": Decimal(0), "0e400": Decimal(0), "1e2147483647": None})
 
@@ -108,6 +127,20 @@ def test_strict_times_must_be_real(check):
     check(times.iso_time, dict.fromkeys(["2024-03-01T12:00:00", "2024-3-1 12:00:00", "2024-03-01"]))
 
 
+def test_random_digits_are_a_time_exactly_if_python_says_so(check):
+    dice = random.Random(6)
+    expected = {}
+    for _ in range(5_000):
+        year = dice.choice([0, 1, 1582, 1900, 2000, 2024, 9999])
+        *fields, millis = (dice.randint(0, most) for most in (13, 32, 24, 60, 60, 999))
+        text = f"{year:04d}{''.join(f'{field:02d}' for field in fields)}{millis:03d}"
+        try:
+            expected[text] = datetime.datetime(year, *fields, millis * 1000)
+        except ValueError:
+            expected[text] = None
+    check(times.compact_millis, expected)
+
+
 def test_durations_ignore_daylight_saving_and_span_millennia(check):
     def since_just_before_the_clock_change(text):
         start = times.moment("2024-03-10 01:59:59.999")

@@ -1,6 +1,7 @@
 """The generic operators against brute force in plain Python."""
 
 import itertools
+import json
 import math
 import random
 from collections import Counter
@@ -179,6 +180,27 @@ def test_anything_but_one_standard_object_is_refused(spark):
     assert values(parsed, "is_object", "found") == [(False, None)] * len(broken)
 
 
+def test_damaged_json_is_read_as_python_reads_it(spark):
+    # Random damage to a made-up message.
+    dice = random.Random(2)
+    texts = set()
+    for _ in range(20_000):
+        letters = list('{"b":[1,{"a":"y"}],"a":"x\\n","c":-1.5e3,"d":null,"e":"\\u7532"}')
+        for _ in range(dice.randint(1, 3)):
+            at = dice.randrange(len(letters) + 1)
+            letters[at : at + dice.randrange(3)] = dice.choice(["", *'{}[]",:\\ \t\n0.e-/\'\0甲'])
+        texts.add("".join(letters))
+    parsed = with_json_fields(frame(spark, zip(texts), "text string"), "text", {"found": "a"})
+    for text, is_object, found in parsed.collect():
+        try:
+            expected = json.loads(text)
+        except ValueError:
+            expected = None
+        assert is_object == isinstance(expected, dict), text
+        if is_object and isinstance(expected.get("a"), str | None):
+            assert found == expected.get("a"), text
+
+
 def test_shapes_tell_strings_from_the_values_they_look_like(spark):
     text = (
         '{"a": "12", "b": 12, "c": "{}", "d": {"x": 1, "x": 2}, "e": "", '

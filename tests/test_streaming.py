@@ -42,6 +42,7 @@ from tillstream.streaming.recharge_monitor import (
     start_recharge_monitor,
     start_recharge_reports,
 )
+from tillstream.streaming.recovery import CrashAfterWrite, ledger_totals, start_sales_ledger
 from tillstream.streaming.replay import MIN_BATCHES, Replay
 from tillstream.streaming.request_matching import held_events, start_request_matching
 from tillstream.streaming.runner import StreamSettings
@@ -133,6 +134,21 @@ def test_the_recharge_monitor_appends_each_batch_once(spark, rig, target):
     assert kept == [(3, "bad_json", "{")]
 
 
+def test_a_restart_replays_only_the_unfinished_batch_and_finds_new_partitions(rig):
+    rig.send(sale(1))
+    rig.drain(start_sales_ledger, rig.table("ledger"))
+    rig.send(sale(2), "junk")
+    crashing = CrashAfterWrite(rig.table("ledger"), batch_id=1)
+    crashing.await_crash(start_sales_ledger(rig.topic, rig.settings, crashing))
+    rig.send(message("junk", 7, partition=1))
+    for expected_batches in ([1, 2], []):
+        restarted = start_sales_ledger(rig.topic, rig.settings, rig.table("ledger"))
+        restarted.awaitTermination()
+        assert [p.batchId for p in restarted.recentProgress if p.numInputRows] == expected_batches
+    totals = values(ledger_totals(rig.table("ledger").read()))
+    assert totals == [("test-log", 0, 3, 2, 3, 3), ("test-log", 1, 1, 0, 0, 8)]
+
+
 def test_a_live_monitor_honours_its_cap_and_picks_up_new_messages(rig):
     live = dataclasses.replace(rig.settings, drain=False, trigger_interval="1 second", batch_cap=1)
     rig.send(recharge())

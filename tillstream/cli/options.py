@@ -5,12 +5,14 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillstream.feeds.ip_ranges import IpRanges
 from tillstream.feeds.provinces import Provinces
 from tillstream.sinks.protocols import COUNTER_KEYS
 from tillstream.sinks.targets import open_batch_sink, open_keyed_sink, open_snapshot_sink
-from tillstream.sources.topics import FolderTopic, open_topic
+from tillstream.sources.tables import MESSAGE_SCHEMA
+from tillstream.sources.topics import open_topic
 
 Opener = Callable[[SparkSession, Any], Any]
 
@@ -64,7 +66,8 @@ def pairs(name: str, help_text: str, opener: Opener | None = None, **parsing: An
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    return FolderTopic(spark, path).read()
+    """Read stored messages. Files that lack a column are an error, not a table of nulls."""
+    return spark.read.parquet(path).select(*StructType.fromDDL(MESSAGE_SCHEMA).names)
 
 
 TOPIC = Option("topic", "kafka://HOST:PORT/NAME or a folder of messages", open_topic)

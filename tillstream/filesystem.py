@@ -29,6 +29,13 @@ class SharedPath:
         """Return the bytes of all files at or below this path."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def has_subfolders(self) -> bool:
+        return self._files.getContentSummary(self._path).getDirectoryCount() > 1
+
+    def count_data_files(self) -> int:
+        """Count the entries directly below this path that Spark doesn't treat as hidden."""
+        return len(self._files.globStatus((self / "[^_.]*")._path) or ())
+
     def partition_values(self, column: str) -> list[str]:
         """Return the values of the ``column=value`` folders directly below this path."""
         if not self.exists():

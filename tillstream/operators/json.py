@@ -8,17 +8,28 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 
 from tillstream.operators.projection import with_column_once
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
+# Spark's parser lets some non-ASCII characters pass as the hex digits of an escape.
+_BROKEN_ESCAPE = r"(?<!\\)(?:\\\\)*+\\u(?!\p{XDigit}{4})"
 
 
 def _with_object(rows: DataFrame, text: Column, schema: DataType) -> DataFrame:
-    # from_json stops at the first closing brace and would accept '{"a": 1} junk'. Inside an array
-    # the parser must get past the text to the closing null, so anything left over is an error.
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    values = F.from_json(wrapped, ArrayType(schema), _STANDARD_JSON)
-    alone = (F.array_size("_object") == 2) & F.get("_object", 1).isNull()
-    parsed = with_column_once(rows, "_object", values)
-    return parsed.withColumn("_object", F.when(alone, F.get("_object", 0)))
+    """Add ``_object``, which is null unless all of ``text`` is one JSON object.
+
+    ``from_json`` stops at the first closing brace and would accept ``{"a": 1} junk``. Inside an
+    array the parser must get past the text to the closing null, so anything left over is an error.
+    """
+    has_broken_escape = text.contains("\\u") & text.rlike(_BROKEN_ESCAPE)
+    wrapped = F.when(~has_broken_escape, F.concat(F.lit('{"items":['), text, F.lit(",null]}")))
+    wrapper = StructType().add("items", ArrayType(schema)).add("broken", StringType())
+    items = F.col("_object.items")
+    is_whole = F.isnull("_object.broken") & (F.array_size(items) == 2) & F.get(items, 1).isNull()
+    parsed = with_column_once(rows, "_object", F.from_json(wrapped, wrapper, _PARSER_OPTIONS))
+    return parsed.withColumn("_object", F.when(is_whole, F.get(items, 0)))
 
 
 def with_json_fields(rows: DataFrame, text: str, fields: Mapping[str, str]) -> DataFrame:

@@ -142,7 +142,7 @@ class DayFolder(_FolderTable):
         return versions
 
     def read(self, days_of: DataFrame | None = None) -> DataFrame:
-        """Read all days, or only those that occur in ``days_of``."""
+        """Read all days, or only those in ``days_of``, of which the calendar allows only few."""
         ids = self._commits.ids()
         versions = self._versions(ids)
         if days_of is not None:
@@ -182,7 +182,9 @@ class _LogFolder(_FolderTable):
 
         Until the new rows are complete readers get the old ones, and the writer may carry on.
         """
-        _, later = self._live()
+        base, later = self._live()
+        if not base and not later:
+            raise FileNotFoundError(f"nothing has been written to {self._commits.root}")
         if later:
             folded = fold(self._rows(before=later[-1] + 1))
             self._compacted.write(folded.drop("batch_id"), later[-1])

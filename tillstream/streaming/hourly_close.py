@@ -4,14 +4,14 @@ Each partition has its own clock, the latest sale time read from it so far. Spar
 not do: it is shared by all partitions, moves only between batches, and discards what is late.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.feeds.sales import TEXT_FIELDS, timed_sales
 from tillstream.functions.amounts import subtotal_whole, sum_whole
-from tillstream.functions.times import hour_key, second_number, slot_number
-from tillstream.operators.running import with_running
+from tillstream.functions.times import hour_key, seconds, slot_number
+from tillstream.operators.lookups import pin_lookup
 from tillstream.session import cached
 from tillstream.sinks.folders import BatchFolder
 from tillstream.sinks.protocols import BatchSink
@@ -21,26 +21,40 @@ from tillstream.streaming.replay import Replay
 from tillstream.streaming.runner import StreamSettings, start_stream
 from tillstream.streaming.tally import Tally
 
-_BLOCK_BITS = 16
 _HOUR = 3600
+_BEFORE_ALL_OFFSETS = -(2**63)
+
+
+def _closing_offsets(sales: DataFrame, grace_seconds: int) -> DataFrame:
+    """Give the first offset that closes each partition's hours; null for an hour still open."""
+    own_hour = slot_number(F.col("sold_at"), _HOUR)
+    last_closed = slot_number(F.col("sold_at") - seconds(grace_seconds), _HOUR) - 1
+    from_this_hour_on = Window.partitionBy(*PARTITION).orderBy(F.desc("hour_number"))
+    hours = F.posexplode(F.array(own_hour, last_closed)).alias("closes", "hour_number")
+    return (
+        sales.select(*POSITION, hours)
+        .groupBy(*PARTITION, "hour_number")
+        .agg(F.min(F.when(F.col("closes") == 1, F.col("msg_offset"))).alias("closed_by"))
+        .withColumn("closed_by", F.min("closed_by").over(from_this_hour_on))
+    )
 
 
 def mark_late(sales: DataFrame, clocks: DataFrame | None, grace_seconds: int) -> DataFrame:
     """Add ``is_late``: whether an earlier offset of the partition had closed the sale's hour.
 
+    That takes one number per partition and hour, so the sales are neither shuffled nor sorted.
     ``clocks`` holds each partition's latest ``sold_at`` from before these sales.
     """
-    rows = sales if clocks is None else sales.unionByName(clocks, allowMissingColumns=True)
-    clocked = with_running(
-        rows,
-        PARTITION,
-        order=["msg_offset"],
-        block=F.shiftright("msg_offset", _BLOCK_BITS),
-        totals={"clock": (F.max, F.col("sold_at"))},
+    history = sales.select(*POSITION, "sold_at")
+    if clocks is not None:
+        history = history.unionByName(clocks.withColumn("msg_offset", F.lit(_BEFORE_ALL_OFFSETS)))
+    closings = pin_lookup(_closing_offsets(history, grace_seconds))
+    is_late = F.coalesce(F.col("closed_by") < F.col("msg_offset"), F.lit(False))
+    return (
+        sales.withColumn("hour_number", slot_number(F.col("sold_at"), _HOUR))
+        .join(closings, [*PARTITION, "hour_number"], "left")
+        .select(*sales.columns, is_late.alias("is_late"))
     )
-    closes_at = (slot_number(F.col("sold_at"), _HOUR) + 1) * _HOUR + grace_seconds
-    is_late = second_number(F.col("clock")) >= closes_at
-    return clocked.where(F.isnotnull("msg_offset")).select(*sales.columns, is_late.alias("is_late"))
 
 
 def start_hourly_close(
@@ -64,9 +78,9 @@ def start_hourly_close(
     ]
 
     def write(sales: DataFrame, batch_id: int) -> None:
-        marked = mark_late(sales, clocks.before(batch_id), grace_seconds)
-        hours = marked.groupBy(hour_key("order_time").alias("hour")).agg(*figures)
-        with cached(sales), cached(marked):
+        with cached(sales):
+            marked = mark_late(sales, clocks.before(batch_id), grace_seconds)
+            hours = marked.groupBy(hour_key("order_time").alias("hour")).agg(*figures)
             report.append(hours, batch_id)
             late_sales.append(marked.where(is_late).drop("is_late"), batch_id)
             clocks.add(sales, batch_id)

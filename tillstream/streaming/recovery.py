@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.feeds.sales import parse_sales
+from tillstream.filesystem import SharedPath
 from tillstream.functions.amounts import subtotal_whole, sum_whole
 from tillstream.functions.times import moment
 from tillstream.sinks.folders import BatchFolder
@@ -80,8 +81,8 @@ def stream_resume(spark: SparkSession, data_dir: str, outage_from: str = "2024-0
         is_early = F.col("arrived_at") < moment(outage_from)
 
         topic = replay.deliver(replay.rows.where(is_early))
-        last_batch = math.ceil(len(topic.read().inputFiles()) / topic.default_cap) - 1
-        crashing = CrashAfterWrite(ledger, last_batch)
+        batches = math.ceil(SharedPath(spark, topic.path).count_data_files() / topic.default_cap)
+        crashing = CrashAfterWrite(ledger, batch_id=batches - 1)
         crashing.await_crash(start_sales_ledger(topic, replay.settings, crashing))
 
         replay.deliver(replay.rows.where(~is_early))

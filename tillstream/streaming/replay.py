@@ -1,6 +1,5 @@
 """Running a streaming job over a stored table, to rebuild its outputs or try it on real history."""
 
-import dataclasses
 import math
 from collections.abc import Callable
 from functools import cached_property
@@ -36,12 +35,12 @@ class Replay:
         self.rows = read_table(spark, data_dir, table)
         self._spark = spark
         self._schema = SCHEMAS[table]
-        self._source = table_path(data_dir, table)
+        self._source = SharedPath(spark, table_path(data_dir, table))
         self._folder = scratch_folder(spark, "replay")
         self._copy = StagedFolder(SharedPath(spark, self._folder))
         self._own_topic = self._copy.path / "topic"
         self._cores = spark.sparkContext.defaultParallelism
-        size = SharedPath(spark, self._source).size()
+        size = self._source.size()
         self._batches = max(MIN_BATCHES, math.ceil(size / self._cores / _BATCH_BYTES_PER_CORE))
         self.settings = StreamSettings(
             self.path("checkpoint"),
@@ -63,17 +62,15 @@ class Replay:
         start(self.backlog(), self.settings, *arguments).awaitTermination()
 
     def backlog(self) -> FolderTopic:
-        """Give the table as a capped topic. It is copied only if it has too few files to batch."""
-        files = self.rows.inputFiles()
-        is_partitioned = len({file.rpartition("/")[0] for file in files}) > 1
-        if len(files) < self._batches or is_partitioned:
+        """Give the table as a capped topic. A flat folder with enough files is streamed in place."""
+        if self._source.has_subfolders() or self._source.count_data_files() < self._batches:
             return self.deliver(self.rows)
         return self._capped(self._source)
 
     def deliver(self, rows: DataFrame) -> FolderTopic:
         """Add some of the table's ``rows`` to the replay's own topic, and return that topic."""
         self._writer(rows).mode("append").parquet(str(self._own_topic))
-        return self._capped(str(self._own_topic))
+        return self._capped(self._own_topic)
 
     def run_in_order(self, column: str, start: StartJob, *arguments: object) -> None:
         """Like ``run``, but no batch holds a lower ``column`` than the batch before it.
@@ -110,7 +107,6 @@ class Replay:
         per_batch = math.ceil(self.rows.count() / self._batches)
         return math.ceil(per_batch / max(1, min(self._cores, per_batch // _MIN_ROWS_PER_FILE)))
 
-    def _capped(self, folder: str) -> FolderTopic:
-        topic = FolderTopic(self._spark, folder, schema=self._schema)
-        files = len(topic.read().inputFiles())
-        return dataclasses.replace(topic, default_cap=math.ceil(files / self._batches))
+    def _capped(self, folder: SharedPath) -> FolderTopic:
+        cap = math.ceil(folder.count_data_files() / self._batches)
+        return FolderTopic(self._spark, str(folder), cap, self._schema)

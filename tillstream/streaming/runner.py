@@ -41,6 +41,12 @@ class StreamSettings:
     drain: bool = False
     state_partitions: int | None = None
 
+    def __post_init__(self) -> None:
+        for name in ("batch_cap", "state_partitions"):
+            value = getattr(self, name)
+            if value is not None and value < 1:
+                raise ValueError(f"{name} must be at least 1, not {value}")
+
     def state_path(self, name: str) -> str:
         """Give the folder of a table in which a job keeps state of its own."""
         return f"{self.checkpoint}/tables/{name}"

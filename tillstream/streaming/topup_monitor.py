@@ -39,7 +39,8 @@ def start_topup_monitor(
     """Upsert the ``topup_counters`` that each batch changes.
 
     There is one for every phone and month, so they live in the state store, where a batch costs
-    only what it touches. Rejects travel next to them under the same checkpoint.
+    only what it touches. Both kinds come out of one aggregation. Rejects cannot pass through that,
+    so they are a second branch over the same batch, under the same checkpoint.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
