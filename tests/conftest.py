@@ -16,6 +16,9 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(home / "shared"))
         .config("spark.sql.warehouse.dir", str(home / "warehouse"))
+        # Hundreds of tiny jobs spend their time on planning and compiling, which these cut down.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A zone with daylight saving time, so that any dependence on the zone shows.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()

@@ -139,9 +139,18 @@ def test_only_days_with_late_orders_are_restated(spark, tmp_path, orders, provin
             ("20240301", "甲", 1, 30, 2, 35, True),
             ("20240302", "甲", 1, 30, 1, 30, False),
         ]
+    assert len(list(tmp_path.glob("*/date=2024-03-01"))) == 2
     assert len(list(tmp_path.glob("*/date=2024-03-02"))) == 1
 
 
+def test_a_day_that_was_still_running_is_closed_again(spark, tmp_path, orders, provinces):
+    morning, evening = message(recharge(), 0), message(recharge(), 1, after(hours=11))
+    table = DailyFiguresTable(spark, str(tmp_path))
+    for so_far in ([morning], [morning, evening]):
+        table.close(totals_by_lateness(provinces.name(orders(*so_far))))
+    assert values(table.read()) == [("20240301", "甲", 2, 60, 2, 60, False)]
+
+
 def test_a_quarantine_rerun_adds_no_rows(spark, tmp_path):
     feeds = {
         "recharge": messages(spark, recharge(serviceName="other"), None),

@@ -47,7 +47,9 @@ def test_top_lists_are_cut_before_the_shuffle(plan, name):
     assert re.search(r"WindowGroupLimit.*Partial", plan(name))
 
 
-@pytest.mark.parametrize("name", ["join_ip_range", "recharge_success_rate", "source_from_offsets"])
+@pytest.mark.parametrize(
+    "name", ["join_ip_range", "recharge_success_rate", "source_from_offsets", "offset_gap_audit"]
+)
 def test_a_lookup_is_broadcast_only_within_the_size_limit(spark, small_dir, plan, name):
     with session_settings(spark, NO_AUTOMATIC_BROADCAST):
         assert "BroadcastHashJoin" in plan(name)

@@ -70,12 +70,19 @@ def test_a_failed_replacement_leaves_the_previous_content(spark, target, counter
     assert values(table.read()) == []
 
 
-def test_a_folder_refuses_a_batch_from_before_its_last(spark, tmp_path, counters):
-    table = BatchFolder(spark, str(tmp_path))
+def test_a_table_refuses_a_batch_from_before_its_last(spark, target, counters):
+    table = open_batch_sink(spark, target)
     for batch_id in range(2):
-        table.append(counters(), batch_id)
+        table.append(counters(("c", "a", 1)), batch_id)
     with pytest.raises(ValueError, match="another checkpoint"):
         table.append(counters(), 0)
+    assert table.read().count() == 2
+
+
+def test_a_parquet_table_of_another_layout_is_not_written_into(spark, tmp_path, counters):
+    counters(("c", "a", 1)).write.parquet(str(tmp_path / "flat"))
+    with pytest.raises(ValueError, match="without batches"):
+        BatchFolder(spark, str(tmp_path / "flat")).append(counters())
 
 
 def test_a_batch_folder_is_a_plain_parquet_table(spark, tmp_path, counters):

@@ -32,9 +32,9 @@ class SharedPath:
     def has_subfolders(self) -> bool:
         return self._files.getContentSummary(self._path).getDirectoryCount() > 1
 
-    def count_data_files(self) -> int:
+    def count_data_files(self, suffix: str = "") -> int:
         """Count the entries directly below this path that Spark doesn't treat as hidden."""
-        return len(self._files.globStatus((self / "[^_.]*")._path) or ())
+        return len(self._files.globStatus((self / f"[^_.]*{suffix}")._path) or ())
 
     def partition_values(self, column: str) -> list[str]:
         """Return the values of the ``column=value`` folders directly below this path."""

@@ -32,30 +32,38 @@ def _figures(totals: DataFrame) -> DataFrame:
     )
 
 
+def _changed_days(figures: DataFrame, stored: DataFrame, compared: list[str]) -> DataFrame:
+    changed = figures.join(stored, [*_KEYS, *compared], "left_anti")
+    return figures.join(changed.select("date"), "date", "left_semi")
+
+
 class DailyFiguresTable:
-    """Closed and final figures per day and province. Both steps take ``totals_by_lateness``."""
+    """Closed and final figures per day and province.
+
+    Both steps take the ``totals_by_lateness`` of all orders so far.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = DayFolder(spark, path, "date")
 
     def close(self, totals: DataFrame) -> None:
-        """Publish the days that aren't closed yet, from the orders that came in time."""
-        in_time = totals.where(~F.col("is_late"))
+        """Publish the orders that came in time, for each day that is new or was still running."""
+        figures = _figures(totals.where(~F.col("is_late")))
         if self._table.exists():
-            closed = self._table.read().where(F.col("closed_orders") > 0)
-            in_time = in_time.join(closed.select("date"), "date", "left_anti")
-        self._table.replace_days(_figures(in_time))
+            figures = _changed_days(figures, self._table.read(), ["closed_orders", "closed_amount"])
+        self._table.replace_days(figures)
 
     def restate(self, totals: DataFrame) -> None:
-        """Rewrite just the days with late orders, as their closed figures plus the late ones."""
-        late = totals.where("is_late")
-        closed = self._table.read(days_of=late).select(
+        """Add all late orders to the closed figures, rewriting just the days that this changes."""
+        stored = self._table.read()
+        closed = stored.select(
             *_KEYS,
             F.col("closed_orders").alias("orders"),
             F.col("closed_amount").alias("amount"),
             F.lit(False).alias("is_late"),
         )
-        self._table.replace_days(_figures(closed.unionByName(late)))
+        figures = _figures(closed.unionByName(totals.where("is_late")))
+        self._table.replace_days(_changed_days(figures, stored, ["final_orders", "final_amount"]))
 
     def read(self) -> DataFrame:
         return self._table.read().drop("date")

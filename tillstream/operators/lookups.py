@@ -1,4 +1,4 @@
-"""Dictionary sides of joins: loaded once, and broadcast only after they have been measured."""
+"""Lookup sides of joins: computed once, and broadcast only after they have been measured."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,20 +9,24 @@ BROADCAST_LIMIT_SETTING = "spark.tillstream.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure a flat, materialized table against ``spark.tillstream.broadcastLimitBytes``."""
     row_size = F.lit(8 * (len(rows.columns) + 1))
     for name, data_type in rows.dtypes:
         if data_type in ("string", "binary"):
-            row_size += F.coalesce(F.octet_length(name), F.lit(0))
-    return rows.agg(F.sum(row_size)).first()[0] or 0
+            row_size += F.zeroifnull(F.octet_length(name))
+    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    return (rows.agg(F.sum(row_size)).first()[0] or 0) <= int(limit)
 
 
-def pin_lookup(rows: DataFrame) -> DataFrame:
-    """Freeze a flat table for use in joins, so that a stream doesn't rebuild it for every batch.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a materialized table for broadcast if it fits.
 
-    Up to ``spark.tillstream.broadcastLimitBytes`` it is marked for broadcast. A larger table is
-    left to a shuffle join, whose hot partitions adaptive execution splits.
+    A larger one is left to a shuffle join, whose hot partitions adaptive execution splits.
     """
-    pinned = materialize(rows)
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return F.broadcast(pinned) if _size_in_bytes(pinned) <= int(limit) else pinned
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def pin_lookup(rows: DataFrame) -> DataFrame:
+    """Freeze a table for use in joins, so that a stream doesn't rebuild it for every batch."""
+    return broadcast_if_small(materialize(rows))

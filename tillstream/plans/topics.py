@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.operators.json import shape_members, with_json_shape
-from tillstream.operators.lookups import pin_lookup
+from tillstream.operators.lookups import fits_broadcast, pin_lookup
 from tillstream.operators.running import with_running
 from tillstream.session import materialize
 from tillstream.sources.tables import PARTITION, POSITION, read_feeds, read_table
@@ -143,6 +143,15 @@ def _run_ends(messages: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def _with_arrival(wanted: DataFrame, messages: DataFrame, position: list[str]) -> DataFrame:
+    """Join the ``wanted`` positions to their messages. If that takes a shuffle, copies go first."""
+    wanted = materialize(wanted)
+    if fits_broadcast(wanted):
+        return messages.join(F.broadcast(wanted), position)
+    arrivals = messages.groupBy(*position).agg(F.min("arrived_at").alias("arrived_at"))
+    return arrivals.join(wanted, position)
+
+
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """Give each run of absent offsets between two messages, with the times those two arrived.
 
@@ -165,7 +174,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
         F.explode(F.array("below", "msg_offset")).alias("msg_offset"),
     )
     return (
-        messages.join(pin_lookup(neighbours), [*keys, "msg_offset"])
+        _with_arrival(neighbours, messages, [*keys, "msg_offset"])
         .withColumn("missing", F.col("last_missing") - F.col("first_missing") + 1)
         .groupBy(*keys, "first_missing", "last_missing", "missing")
         .agg(

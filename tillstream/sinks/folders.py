@@ -24,9 +24,10 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 class _Commits:
     """The ``batch_id=N`` folders below one root."""
 
-    def __init__(self, root: SharedPath, partition_by: Sequence[str]):
+    def __init__(self, root: SharedPath, partition_by: Sequence[str], clears_own: bool):
         self.root = root
         self._partition_by = list(partition_by)
+        self._clears_own = clears_own
         self._own: dict[int, StagedFolder] = {}
 
     def folder(self, batch_id: int) -> str:
@@ -61,7 +62,8 @@ class _Commits:
         except Exception:
             staged.discard()
             raise
-        self._own[batch_id] = staged
+        if self._clears_own:
+            self._own[batch_id] = staged
 
     def read(self, ids: Sequence[int], folders: Sequence[str] | None = None) -> DataFrame:
         """Read commits, or some ``folders`` inside them, with a ``batch_id`` column."""
@@ -78,8 +80,12 @@ class _Commits:
 
 
 class _FolderTable:
+    """A table made of numbered writes. Subclasses say how those combine."""
+
+    _CLEARS_OWN = False
+
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
-        self._commits = _Commits(SharedPath(spark, path), partition_by)
+        self._commits = _Commits(SharedPath(spark, path), partition_by, self._CLEARS_OWN)
         self._last_written: int | None = None
 
     def exists(self, before: int | None = None) -> bool:
@@ -95,6 +101,8 @@ class _FolderTable:
 
     def _write(self, rows: DataFrame, batch_id: int | None) -> int:
         following = self.next_batch_id()
+        if following == 0 and self._commits.root.count_data_files(".parquet"):
+            raise ValueError(f"{self._commits.root} holds a table without batches; choose another")
         if batch_id is None:
             batch_id = following
         elif batch_id < following - 1:
@@ -110,6 +118,7 @@ class _FolderTable:
 class SnapshotFolder(_FolderTable):
     """A table whose content is its latest write."""
 
+    _CLEARS_OWN = True
     KEPT_FOR_READERS = 20
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
@@ -162,7 +171,8 @@ class _LogFolder(_FolderTable):
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         super().__init__(spark, path, partition_by)
-        self._compacted = _Commits(self._commits.root / "_compacted", partition_by)
+        folder = self._commits.root / "_compacted"
+        self._compacted = _Commits(folder, partition_by, self._CLEARS_OWN)
 
     def _live(self, before: int | None = None) -> tuple[list[int], list[int]]:
         base = self._compacted.ids(before)[-1:]
@@ -214,6 +224,8 @@ class KeyedFolder(_LogFolder):
     together every ``compact_every`` batches. A row with ``deleted`` set to true removes its key.
     """
 
+    _CLEARS_OWN = True
+
     def __init__(
         self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 25
     ):

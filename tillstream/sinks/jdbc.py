@@ -42,6 +42,7 @@ class JdbcTable:
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         undo = []
         if batch_id is not None:
+            self._refuse_if_past(batch_id)
             rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
             undo = [f"DELETE FROM {self._table} WHERE {self._quoted('batch_id')} = {batch_id:d}"]
         with self._staged(rows) as staging:
@@ -81,6 +82,18 @@ class JdbcTable:
     def _read(self, table: str) -> DataFrame:
         return self._spark.read.jdbc(self._url, table, properties=self._options)
 
+    def _count(self, table: str, condition: str = "1 = 1") -> int:
+        query = f"(SELECT COUNT(*) AS row_total FROM {table} WHERE {condition}) counted"
+        return self._read(query).first()[0]
+
+    def _refuse_if_past(self, batch_id: int) -> None:
+        """Keep a stream with a new checkpoint from taking an older stream's batches for its own."""
+        if self.exists() and self._count(self._table, f"{self._quoted('batch_id')} > {batch_id:d}"):
+            raise ValueError(
+                f"{self._table} is already past batch {batch_id}; "
+                "it was written under another checkpoint"
+            )
+
     def _load(self, rows: DataFrame, table: str, mode: str) -> None:
         options = dict(self._options)
         if ROW_KEY in rows.columns:
@@ -128,7 +141,7 @@ class JdbcTable:
             with cached(rows):
                 expected = rows.count()
                 self._load(rows, staging, "append")
-            loaded = self._read(f"(SELECT COUNT(*) AS loaded FROM {staging}) counted").first()[0]
+            loaded = self._count(staging)
             if loaded != expected:
                 raise OSError(f"a retried task left {loaded} rows, not {expected}; run again")
             yield staging
@@ -137,9 +150,9 @@ class JdbcTable:
 
     def _create(self, like: DataFrame) -> None:
         self._load(like.limit(0), self._table, "errorifexists")
-        if ROW_KEY in like.columns:
-            index = f"{self._table.rpartition('.')[2]}_{ROW_KEY}"
-            self._execute(f"CREATE UNIQUE INDEX {index} ON {self._table} ({self._quoted(ROW_KEY)})")
+        for column in {ROW_KEY, "batch_id"}.intersection(like.columns):
+            index = f"{self._table.rpartition('.')[2]}_{column}"
+            self._execute(f"CREATE INDEX {index} ON {self._table} ({self._quoted(column)})")
 
     def _insert(self, rows: DataFrame, staging: str) -> str:
         columns = ", ".join(map(self._quoted, rows.columns))

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.amounts import sum_counts
 from tillstream.functions.times import moment
+from tillstream.operators.lookups import broadcast_if_small
 from tillstream.session import cached
 from tillstream.sinks.folders import BatchFolder
 from tillstream.sources.tables import PARTITION, POSITION, union_feeds
@@ -50,7 +51,8 @@ class Archive:
         marks = self._marks.before(batch_id)
         if marks is None:
             return []
-        doubtful = places.join(marks, ["feed", *PARTITION]).where("msg_offset <= highest")
+        marked = places.join(broadcast_if_small(marks), ["feed", *PARTITION])
+        doubtful = marked.where("msg_offset <= highest")
         ends = [end("arrived_at").cast("string") for end in (F.min, F.max)]
         return [
             (F.col("feed") == feed)

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.feeds.topups import valid_topups
 from tillstream.functions.amounts import MONEY_TOTAL, sum_money
 from tillstream.functions.times import slot_number
+from tillstream.operators.lookups import broadcast_if_small
 from tillstream.operators.running import in_large_group, with_running
 from tillstream.session import cached
 from tillstream.sinks.folders import BatchFolder, KeyedFolder
@@ -32,7 +33,8 @@ def _unread(topups: DataFrame, marks: DataFrame | None) -> DataFrame:
     """Drop redeliveries: copies within the batch, and rows at or before their partition's mark."""
     if marks is not None:
         is_past_mark = F.isnull("mark") | (F.struct("arrived_at", "msg_offset") > F.col("mark"))
-        topups = topups.join(marks, PARTITION, "left").where(is_past_mark).drop("mark")
+        marked = topups.join(broadcast_if_small(marks), PARTITION, "left")
+        topups = marked.where(is_past_mark).drop("mark")
     return topups.distinct()
 
 
@@ -79,7 +81,8 @@ def start_limit_alerts(
 ) -> StreamingQuery:
     """Append each alert to ``alerts`` once. Later refunds neither withdraw it nor allow another.
 
-    Top-ups count in order of arrival, then of position, within a batch, and batch after batch.
+    Within a batch, top-ups count in order of arrival and then of position. From batch to batch each
+    partition must move forward, as it does in Kafka: what lies behind is taken for a redelivery.
     """
     sums = KeyedFolder(topic.spark, settings.state_path("sums"), _KEYS)
     marks = Tally(topic.spark, settings.state_path("marks"), PARTITION, {"mark": F.max})

@@ -62,7 +62,7 @@ class Replay:
         start(self.backlog(), self.settings, *arguments).awaitTermination()
 
     def backlog(self) -> FolderTopic:
-        """Give the table as a capped topic. A flat folder with enough files is streamed in place."""
+        """Give the table as a capped topic. A flat folder of enough files is read in place."""
         if self._source.has_subfolders() or self._source.count_data_files() < self._batches:
             return self.deliver(self.rows)
         return self._capped(self._source)
