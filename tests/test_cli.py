@@ -8,12 +8,11 @@ from pyspark.errors import AnalysisException
 
 from tests.compare import assert_matches_definition
 from tests.rows import range_line, recharge, sale, values
-from tillstream.cli.commands import COMMANDS
-from tillstream.cli.main import main
+from tillstream.cli.main import COMMANDS, main
 from tillstream.jobs.facts import FactTable
 from tillstream.jobs.outcomes import OutcomeTable
 from tillstream.jobs.restatement import DailyFiguresTable
-from tillstream.sinks.targets import open_batch_sink, open_keyed_sink
+from tillstream.sinks.targets import open_batch_sink, open_keyed_sink, open_snapshot_sink
 from tillstream.sources.tables import read_table, table_path
 
 
@@ -114,6 +113,21 @@ def test_the_recharge_table_jobs(spark, run, write, tmp_path, small_dir):
         assert_matches_definition(result, name, small_dir)
 
 
+@pytest.mark.parametrize(
+    ("train", "score", "table", "options"),
+    [
+        ("train-failure-model", "score-failures", "recharge_messages", ""),
+        ("train-lapse-model", "score-lapses", "topup_messages", "--cutoff 2024-03-01"),
+    ],
+)
+def test_a_saved_model_scores_later(spark, run, tmp_path, small_dir, train, score, table, options):
+    shared = f"--messages {table_path(small_dir, table)} --model ~/model {options}"
+    run(f"{train} {shared}")
+    run(f"{score} {shared} --output ~/scores")
+    risks = values(open_snapshot_sink(spark, str(tmp_path / "scores")).read(), "probability")
+    assert (0,) < risks[0] < risks[-1] < (1,)
+
+
 def test_mistakes_are_errors_and_not_empty_results(run, small_dir):
     with pytest.raises(ValueError, match="batch_cap must be at least 1"):
         run("sales-ledger --topic ~ --ledger ~/ledger --checkpoint ~/checkpoint --batch-cap 0")

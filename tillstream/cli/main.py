@@ -8,10 +8,13 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from tillstream.cli.commands import COMMANDS, Command
-from tillstream.cli.options import STREAM_OPTIONS, Option
+from tillstream.cli.batch_commands import BATCH_COMMANDS
+from tillstream.cli.options import STREAM_OPTIONS, Command, Option
+from tillstream.cli.stream_commands import STREAM_COMMANDS
 from tillstream.streaming.runner import StreamSettings
 
+COMMANDS = STREAM_COMMANDS | BATCH_COMMANDS
+
 
 def _asks_for(command: Command, parameter: str) -> bool:
     return parameter in inspect.signature(command.run).parameters

@@ -1,10 +1,12 @@
-"""Command-line options, each of which knows how to turn its text into what a job takes."""
+"""Commands and their options, each of which turns its text into what a job takes."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillstream.feeds.ip_ranges import IpRanges
@@ -30,6 +32,15 @@ class Option:
         return self._opener(spark, value) if self._opener else value
 
 
+@dataclass(frozen=True)
+class Command:
+    """``run`` gets its ``options`` by name, and ``spark`` and ``settings`` if it asks for them."""
+
+    summary: str
+    run: Callable[..., StreamingQuery | None]
+    options: Sequence[Option]
+
+
 def number(name: str, help_text: str, parse: Callable[[str], object] = int) -> Option:
     return Option(name, help_text, type=parse, default=None)
 

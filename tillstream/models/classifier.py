@@ -1,16 +1,19 @@
 """What the two risk models share: logistic regression on counted cases, saved and loaded."""
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.session import materialize
 
+# Encoders that need no fitting, so that the regression is all there is to save.
+Encoder = FeatureHasher | VectorAssembler
+
 
 def train_classifier(
-    cases: DataFrame, encoder: FeatureHasher, label: str, model_path: str, penalty: float
+    cases: DataFrame, encoder: Encoder, label: str, model_path: str, penalty: float
 ) -> None:
     """Fit the 0 or 1 in ``label`` to the encoder's inputs and save the model to a new path.
 
@@ -22,7 +25,7 @@ def train_classifier(
         F.col("id").alias(label), F.lit(0.5).alias("count")
     )
     counted = cases.groupBy(*encoder.getInputCols(), label).count()
-    counted = materialize(counted.unionByName(blank_cases, allowMissingColumns=True))
+    counted = materialize(counted.unionByName(blank_cases, allowMissingColumns=True).fillna(0))
     regression = LogisticRegression(
         featuresCol=encoder.getOutputCol(),
         labelCol=label,
@@ -35,7 +38,7 @@ def train_classifier(
     regression.fit(encoder.transform(counted)).save(model_path)
 
 
-def with_probability(cases: DataFrame, encoder: FeatureHasher, model_path: str) -> DataFrame:
+def with_probability(cases: DataFrame, encoder: Encoder, model_path: str) -> DataFrame:
     """Add the saved model's ``probability`` that the label is 1."""
     model = LogisticRegressionModel.load(model_path).setPredictionCol("").setRawPredictionCol("")
     scored = model.transform(encoder.transform(cases))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tillstream.feeds.recharges import read_orders
 from tillstream.functions.times import moment
 from tillstream.models.classifier import train_classifier, with_probability
-from tillstream.session import materialize, scratch_folder
+from tillstream.session import scratch_folder
 from tillstream.sources.tables import POSITION
 
 _TRAITS = ["province_code", "fee_band", "clock_hour"]
@@ -50,7 +50,7 @@ def recharge_failure_model(
     spark: SparkSession, data_dir: str, held_out_from: str = "2024-03-04"
 ) -> DataFrame:
     """Outcome and predicted risk of the latest orders, by a model saved from the earlier ones."""
-    cases = materialize(order_cases(read_orders(spark, data_dir)))
+    cases = order_cases(read_orders(spark, data_dir))
     is_past = F.col("arrived_at") < moment(held_out_from)
     model_path = scratch_folder(spark, "failure-model")
     train_failure_model(cases.where(is_past), model_path)

@@ -6,7 +6,7 @@ A phone is active on a day if it topped up in the 60 days before, and lapses if
 
 import datetime
 
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,9 +51,8 @@ def phone_cases(days: DataFrame, cutoff: datetime.date) -> DataFrame:
     )
 
 
-def _encoder() -> FeatureHasher:
-    traits = ["idleness", "frequency", "overdue"]
-    return FeatureHasher(inputCols=traits, outputCol="features", numFeatures=64)
+def _encoder() -> VectorAssembler:
+    return VectorAssembler(inputCols=["idleness", "frequency", "overdue"], outputCol="features")
 
 
 def train_lapse_model(days: DataFrame, cutoff: datetime.date, model_path: str) -> None:
