@@ -61,8 +61,9 @@ def test_a_set_in_exactly_one_basket_of_a_thousand_is_frequent(spark):
     assert values(frequent_sets(valid_sales(messages(spark, *orders)))) == [("a b", 2, 7, 0.001)]
 
 
-def test_a_gateway_basket_of_hundreds_of_frequent_products_counts_like_any_other(spark):
-    pairs = [(f"a{n:03d}", f"b{n:03d}") for n in range(400)]
+@pytest.mark.parametrize("products", [120, 800])
+def test_a_gateway_basket_of_many_frequent_products_counts_like_any_other(spark, products):
+    pairs = [(f"a{n:03d}", f"b{n:03d}") for n in range(products // 2)]
     baskets = [*pairs, *pairs, [*itertools.chain(*pairs)]]
     orders = [sale(ip=n, product=item) for n, basket in enumerate(baskets) for item in basket]
     found = frequent_sets(valid_sales(messages(spark, *orders)))

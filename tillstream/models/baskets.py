@@ -3,7 +3,7 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import PrefixSpan
+from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +13,8 @@ from tillstream.operators.lookups import pin_lookup
 from tillstream.session import materialize
 
 _BASKET = ["ip", "hour"]
-_ANY_SIZE = 2**31 - 1
+_BASKETS_PER_TASK = 1_000_000
+_DEEPEST_TREE = 120
 
 
 def basket_items(sales: DataFrame) -> DataFrame:
@@ -22,6 +23,25 @@ def basket_items(sales: DataFrame) -> DataFrame:
     return bought.select("ip", hour_key("order_time").alias("hour"), "product").distinct()
 
 
+def _mine(baskets: DataFrame, needed: int) -> DataFrame:
+    """Give the ``items`` that are together in ``needed`` baskets or more, with their ``freq``.
+
+    FP-growth is much faster, but it ships trees as deep as the largest basket, and a few hundred
+    levels overflow the stack. Larger baskets go to PrefixSpan, each as a sequence of one step.
+    """
+    count, largest = baskets.agg(F.count("*"), F.max(F.array_size("items"))).first()
+    # The miners turn their share back into a count; half a basket less keeps that from going up.
+    support = (needed - 0.5) / max(needed, count)
+    cores = baskets.sparkSession.sparkContext.defaultParallelism
+    baskets = baskets.repartition(max(cores, count // _BASKETS_PER_TASK))
+    if (largest or 0) <= _DEEPEST_TREE:
+        return FPGrowth(minSupport=support).fit(baskets).freqItemsets
+    miner = PrefixSpan(minSupport=support, maxPatternLength=largest)
+    sequences = baskets.select(F.array("items").alias("sequence"))
+    patterns = miner.findFrequentSequentialPatterns(sequences)
+    return patterns.select(F.flatten("sequence").alias("items"), "freq")
+
+
 def frequent_sets(
     sales: DataFrame, min_baskets: int = 3, min_share: Fraction = Fraction(1, 1000)
 ) -> DataFrame:
@@ -29,10 +49,6 @@ def frequent_sets(
 
     Rare products cannot be part of such a set. They go before the baskets are assembled, so even a
     gateway's basket is no larger than the list of frequent products.
-
-    The miner is PrefixSpan, with each basket as a sequence of one step. It keeps splitting the work
-    of a popular product until a task can hold it, whereas FP-growth sends it all to one task, and
-    overflows the stack on a basket of a few hundred products.
     """
     items = materialize(basket_items(sales))
     all_baskets = items.select(*_BASKET).distinct().count()
@@ -43,14 +59,10 @@ def frequent_sets(
         .groupBy(*_BASKET)
         .agg(F.collect_list("product").alias("items"))
         .where(F.array_size("items") >= 2)
-        .select(F.array("items").alias("sequence"))
-    )
-    # The miner turns its share back into a count; half a basket less keeps that from going up.
-    miner = PrefixSpan(
-        minSupport=(needed - 0.5) / max(needed, baskets.count()), maxPatternLength=_ANY_SIZE
+        .select("items")
     )
-    found = miner.findFrequentSequentialPatterns(baskets).withColumn("items", F.flatten("sequence"))
-    return found.where((F.array_size("items") >= 2) & (F.col("freq") >= needed)).select(
+    found = _mine(baskets, needed).where((F.array_size("items") >= 2) & (F.col("freq") >= needed))
+    return found.select(
         F.array_join(F.sort_array("items"), " ").alias("products"),
         F.array_size("items").alias("set_size"),
         F.col("freq").alias("baskets"),
