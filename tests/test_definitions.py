@@ -19,3 +19,27 @@ def test_query_matches_its_definition(spark, request, data, name):
 def test_estimate_or_model_copes_with_awkward_and_empty_tables(spark, awkward_dir, empty_dir, name):
     QUERIES[name](spark, awkward_dir).collect()
     assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+STATEFUL = [
+    "topup_monitor",
+    "topic_archive",
+    "stream_recharge_dedup",
+    "stream_hourly_close",
+    "stream_request_matching",
+    "stream_buyer_sessions",
+    "stream_topup_limit_alerts",
+]
+
+
+@pytest.mark.parametrize("name", STATEFUL)
+def test_more_batches_and_split_groups_change_nothing(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr("tillstream.streaming.replay.MIN_BATCHES", 7)
+    monkeypatch.setattr("tillstream.operators.running.ROWS_FOR_ONE_TASK", 4)
+    assert_matches_definition(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", STATEFUL)
+def test_a_lost_cache_is_recomputed_to_the_same_result(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda rows: rows)
+    assert_matches_definition(QUERIES[name](spark, awkward_dir), name, awkward_dir)
