@@ -75,6 +75,19 @@ def test_chosen_reports_are_written_and_then_compacted(spark, run, write, tmp_pa
     assert values(report, "hour", "partial_rows", "orders", "amount") == [("2024030112", 2, 4, 60)]
 
 
+def test_reports_are_rebuilt_from_their_own_feed_of_the_archive(spark, run, write, tmp_path):
+    for feed, line in (("recharge", recharge()), ("order", sale())):
+        write(f"{feed}.log", line, "junk")
+        run(f"publish --paths ~/{feed}.log --topic-name {feed}-log --destination ~/{feed}")
+    topics = "recharge=~/recharge order=~/order"
+    run(f"archive --topics {topics} --archive ~/archive --checkpoint ~/checkpoint --drain")
+    run("rebuild-report --messages ~/archive --report ~/hourly")
+    run("quarantine --feeds recharge=~/archive order=~/archive --quarantine ~/bad")
+    assert values(spark.read.parquet(f"{tmp_path}/hourly"), "orders", "amount") == [(1, 30)]
+    quarantined = open_snapshot_sink(spark, f"{tmp_path}/bad").read()
+    assert values(quarantined, "feed", "payload") == [("order", "junk"), ("recharge", "junk")]
+
+
 def test_word_count_prints_the_whole_table_after_each_batch(run, write, capsys):
     for name, text, expected in (("1", "a b a", ["a\t2", "b\t1"]), ("2", "b", ["a\t2", "b\t2"])):
         write(f"lines/{name}.txt", text)

@@ -5,14 +5,15 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.cli.options import (
-    MESSAGES,
     PROVINCES,
+    RECHARGES,
+    TOPUPS,
     Command,
     Option,
     appended,
     pairs,
-    read_messages,
     replaced,
+    stored,
 )
 from tillstream.feeds.provinces import Provinces
 from tillstream.feeds.recharges import recharge_orders
@@ -30,6 +31,7 @@ from tillstream.models.lapse_risk import active_days, score_lapses, train_lapse_
 from tillstream.queries import find_queries
 from tillstream.sinks.folders import BatchFolder
 from tillstream.sinks.protocols import SnapshotSink
+from tillstream.sources.tables import read_messages
 from tillstream.sources.text import read_lines
 from tillstream.sources.topics import open_topic
 
@@ -65,6 +67,11 @@ def _load_category_sales(
         table.merge(messages)
 
 
+def _quarantine(spark: SparkSession, feeds: dict[str, str], quarantine: SnapshotSink) -> None:
+    messages = {feed: read_messages(spark, path, feed) for feed, path in feeds.items()}
+    quarantine_rejects(messages, quarantine)
+
+
 def _train_failures(messages: DataFrame, model: str) -> None:
     train_failure_model(order_cases(recharge_orders(messages)), model)
 
@@ -111,7 +118,7 @@ BATCH_COMMANDS = {
         "rebuild the recharge fact table",
         _build_facts,
         [
-            MESSAGES,
+            RECHARGES,
             PROVINCES,
             Option("table", "folder of the fact table", FactTable),
             Option("strict", "fail at a malformed message", action="store_true", default=False),
@@ -120,12 +127,12 @@ BATCH_COMMANDS = {
     "merge-outcomes": Command(
         "merge recharge notifications into the table of latest outcomes",
         _merge_outcomes,
-        [MESSAGES, Option("table", "folder of the outcome table", OutcomeTable)],
+        [RECHARGES, Option("table", "folder of the outcome table", OutcomeTable)],
     ),
     "restate-days": Command(
         "close new days and restate those that got late recharges",
         _restate_days,
-        [MESSAGES, PROVINCES, Option("table", "folder of the daily table", DailyFiguresTable)],
+        [RECHARGES, PROVINCES, Option("table", "folder of the daily table", DailyFiguresTable)],
     ),
     "category-sales": Command(
         "load daily category sales from log files, from the topic's messages, or both",
@@ -133,13 +140,13 @@ BATCH_COMMANDS = {
         [
             Option("table", "folder of the sales table", CategorySalesTable),
             Option("files", "the old log files", read_lines, nargs="+", default=None),
-            Option("messages", "all stored order messages", read_messages, default=None),
+            stored("order", default=None),
         ],
     ),
     "rebuild-report": Command(
         "restore a lost hourly report from stored recharge messages",
         _rebuild_report,
-        [MESSAGES, Option("report", "an empty folder for the hourly report", BatchFolder)],
+        [RECHARGES, Option("report", "an empty folder for the hourly report", BatchFolder)],
     ),
     "compact-report": Command(
         "fold the hourly report's per-batch rows into one row per hour",
@@ -148,27 +155,27 @@ BATCH_COMMANDS = {
     ),
     "quarantine": Command(
         "gather the malformed messages of the feeds in one table",
-        quarantine_rejects,
+        _quarantine,
         [
-            pairs("feeds", "the stored messages of recharge, order and topup", read_messages),
+            pairs("feeds", "the stored messages of recharge, order and topup"),
             replaced("quarantine", "the quarantine"),
         ],
     ),
     "train-failure-model": Command(
-        "learn how likely a recharge is to fail", _train_failures, [MESSAGES, _NEW_MODEL]
+        "learn how likely a recharge is to fail", _train_failures, [RECHARGES, _NEW_MODEL]
     ),
     "score-failures": Command(
         "give recharge orders their risk of failure",
         _score_failures,
-        [MESSAGES, _SAVED_MODEL, replaced("output", "the scores")],
+        [RECHARGES, _SAVED_MODEL, replaced("output", "the scores")],
     ),
     "train-lapse-model": Command(
-        "learn which phones stop topping up", _train_lapses, [MESSAGES, _CUTOFF, _NEW_MODEL]
+        "learn which phones stop topping up", _train_lapses, [TOPUPS, _CUTOFF, _NEW_MODEL]
     ),
     "score-lapses": Command(
         "give the active phones their risk of lapsing",
         _score_lapses,
-        [MESSAGES, _CUTOFF, _SAVED_MODEL, replaced("output", "the scores")],
+        [TOPUPS, _CUTOFF, _SAVED_MODEL, replaced("output", "the scores")],
     ),
     "query": Command(
         "run a ready-made query on a folder of raw tables",

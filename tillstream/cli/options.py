@@ -5,15 +5,14 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tillstream.feeds.ip_ranges import IpRanges
 from tillstream.feeds.provinces import Provinces
 from tillstream.sinks.protocols import COUNTER_KEYS
 from tillstream.sinks.targets import open_batch_sink, open_keyed_sink, open_snapshot_sink
-from tillstream.sources.tables import MESSAGE_SCHEMA
+from tillstream.sources.tables import read_messages
 from tillstream.sources.topics import open_topic
 
 Opener = Callable[[SparkSession, Any], Any]
@@ -76,13 +75,14 @@ def pairs(name: str, help_text: str, opener: Opener | None = None, **parsing: An
     return Option(name, help_text, open_all, **parsing)
 
 
-def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """Read stored messages. Files that lack a column are an error, not a table of nulls."""
-    return spark.read.parquet(path).select(*StructType.fromDDL(MESSAGE_SCHEMA).names)
+def stored(feed: str, **parsing: Any) -> Option:
+    help_text = f"the stored {feed} messages: Parquet files or the archive"
+    return Option("messages", help_text, partial(read_messages, feed=feed), **parsing)
 
 
 TOPIC = Option("topic", "kafka://HOST:PORT/NAME or a folder of messages", open_topic)
-MESSAGES = Option("messages", "a Parquet file or folder of stored messages", read_messages)
+RECHARGES = stored("recharge")
+TOPUPS = stored("topup")
 PROVINCES = Option("provinces", "the province dictionary file", Provinces.from_file)
 RANGES = Option("ranges", "the address dictionary file", IpRanges.from_file)
 COUNTERS = upserted("counters", "the counters")

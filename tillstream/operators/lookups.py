@@ -10,11 +10,13 @@ DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure a flat, materialized table against ``spark.tillstream.broadcastLimitBytes``."""
+    """Measure a materialized table against ``spark.tillstream.broadcastLimitBytes``."""
     row_size = F.lit(8 * (len(rows.columns) + 1))
     for name, data_type in rows.dtypes:
         if data_type in ("string", "binary"):
             row_size += F.zeroifnull(F.octet_length(name))
+        elif data_type == "array<bigint>":
+            row_size += 8 * F.zeroifnull(F.array_size(name))
     limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
     return (rows.agg(F.sum(row_size)).first()[0] or 0) <= int(limit)
 

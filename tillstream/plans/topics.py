@@ -58,13 +58,12 @@ def partition_progress(messages: DataFrame) -> DataFrame:
 def _stretches(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Sum up each partition in stretches of offsets, none of which straddles a saved position.
 
-    A stretch is a whole block, or a single offset within the few blocks where some group stands.
+    A stretch is a whole block, or in the few blocks where groups stand, a part between two of them.
     """
     block = F.shiftright("until_offset", _BLOCK_BITS).alias("block")
-    occupied = positions.select(*PARTITION, block, F.lit(True).alias("is_occupied")).distinct()
-    start = F.when(F.col("is_occupied"), F.col("msg_offset")).otherwise(
-        F.shiftleft("block", _BLOCK_BITS)
-    )
+    occupied = positions.groupBy(*PARTITION, block).agg(F.collect_set("until_offset").alias("cuts"))
+    last_cut = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("msg_offset")))
+    start = F.coalesce(last_cut, F.shiftleft("block", _BLOCK_BITS))
     return (
         messages.withColumn("block", F.shiftright("msg_offset", _BLOCK_BITS))
         .join(pin_lookup(occupied), [*PARTITION, "block"], "left")

@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 FEEDS = ("recharge", "order", "topup")
 PARTITION = ["topic", "partition_id"]
@@ -48,6 +49,17 @@ def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return read_table(spark, data_dir, f"{feed}_messages")
 
 
+def read_messages(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """Read a feed from its own Parquet files or from an archive of several feeds.
+
+    Files that lack a message column are an error, not a table of nulls.
+    """
+    stored = spark.read.parquet(path)
+    if "feed" in stored.columns:
+        stored = stored.where(F.col("feed") == feed)
+    return stored.select(*StructType.fromDDL(MESSAGE_SCHEMA).names)
+
+
 def union_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Stack like-shaped tables or streams under a leading ``feed`` column with their names."""
     tagged = (rows.select(F.lit(feed).alias("feed"), "*") for feed, rows in feeds.items())
