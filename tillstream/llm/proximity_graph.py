@@ -39,8 +39,8 @@ def _closest(entries: np.ndarray, count: int) -> np.ndarray:
 class GraphSettings:
     """The most edges per node, the beam that proposes them, and how far pruning is relaxed."""
 
-    degree: int = 64
-    build_beam: int = 96
+    degree: int = 48
+    build_beam: int = 64
     alpha: float = 1.2
 
 
