@@ -8,17 +8,9 @@ from pyspark.sql import functions as F
 from tillstream.session import scratch_folder
 from tillstream.sources.tables import table_path
 
-CORPUS_SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-    "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<float>",
-}
-
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the ``CORPUS_SCHEMAS``. It may have wider types and further columns."""
+    """Read ``documents``, ``labels``, ``benchmark``, ``pages`` or ``embeddings``, with all columns."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.llm.corpus import stored
 from tillstream.session import materialize
 
 
@@ -27,17 +28,18 @@ def with_slices(
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
+    """Store each edge once. A checkpoint would keep the size estimate, which every join multiplies."""
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where("a < b").distinct())
+    return stored(ordered.where("a < b").distinct(), "edges")
 
 
 def _choose_parents(edges: DataFrame, step: int) -> DataFrame:
     """Let each node pick one of itself and its neighbours.
 
-    Picking the smallest id folds stars and cliques at once; a hashed order halves long chains.
+    At first the smallest id wins, which folds stars at once. Later a hashed order shrinks chains.
     """
     nodes = F.explode(F.array("a", "b")).alias("node")
-    order = [F.col(end) if step % 3 < 2 else F.xxhash64(end, F.lit(step)) for end in "ab"]
+    order = [F.col(end) if step < 2 else F.xxhash64(end, F.lit(step)) for end in "ab"]
     first = F.when(order[0] <= order[1], F.col("a")).otherwise(F.col("b"))
     offers = edges.select(nodes, first.alias("parent"), F.least(*order).alias("order"))
     return materialize(offers.groupBy("node").agg(F.min_by("parent", "order").alias("parent")))
