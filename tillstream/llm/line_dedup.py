@@ -199,10 +199,11 @@ class LineIndex:
         probes = materialize(_probes(docs, self.min_length).withColumn("shard", home))
         # The shard of a very common line gets that many more slices, each with a copy of it.
         sliced = with_slices(probes, ["shard"], "doc_id", PROBES_PER_TASK)
-        copies = materialize(sliced.select("shard", "slice").distinct()).join(self.shards, "shard")
+        tasks = materialize(sliced.select("shard", "slice").distinct().toDF("home", "part"))
+        copies = tasks.join(self.shards.withColumnRenamed("shard", "home"), "home")
         dropped = (
             sliced.groupBy("shard", "slice")
-            .cogroup(copies.groupBy("shard", "slice"))
+            .cogroup(copies.groupBy("home", "part"))
             .applyInArrow(answer, "doc_id bigint, line_no bigint")
             .groupBy("doc_id")
             .agg(F.collect_set("line_no").alias("n_dropped"))
