@@ -77,7 +77,7 @@ class MarkovRatio:
         """Count over all rows of ``string`` and ``rejected``; use contexts seen ``min_context`` times."""
         counts = materialize(
             _grams(examples.select("string", "rejected"), order)
-            .where(F.col("gram") != "")
+            .where(~F.col("gram").isin("", _START))
             .withColumn("accepted", ~F.col("rejected"))
             .groupBy("gram")
             .agg(*(F.count_if(kind).alias(f"c_{kind}") for kind in _CLASSES))
