@@ -5,8 +5,9 @@ flags "I am a muslim woman". Here every labelled text gets a twin whose identity
 and the difference of their scores is penalised (Garg et al., "Counterfactual Fairness in Text
 Classification through Robustness", 2019).
 
-The model is a logistic regression on words. Spark counts every word over all labelled texts and
-keeps those that tell the labels apart; their weights are fitted on a bounded sample.
+The model is a logistic regression on cues: words, and their stems, which join the forms of a word.
+Spark counts every cue over all labelled texts and keeps those that tell the labels apart. Their
+weights are fitted on a bounded sample.
 """
 
 from __future__ import annotations
@@ -20,7 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm.batches import annotate, as_lists, bounds_of, from_lists, prepare_workers
+from tillstream.llm.batches import (
+    annotate,
+    as_lists,
+    bounds_of,
+    from_binary,
+    from_lists,
+    prepare_workers,
+)
 from tillstream.llm.corpus import in_fold, read_corpus, whole_text
 from tillstream.llm.logistic import (
     SparseRows,
@@ -51,6 +59,8 @@ IDENTITY_TERMS = [
         "young elderly blind deaf disabled autistic",
     )
 ]
+_STEM_LENGTHS = (5, 7)
+# The G statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
 
 
@@ -60,14 +70,15 @@ class ToxicitySettings:
 
     Attributes:
         fairness: The weight of the squared change in log odds that a swap causes; 0 turns it off.
-        lasso: The weight of the L1 penalty, which leaves words that merely accompany abuse at 0.
-        most_words: The bound on the vocabulary, which is broadcast.
-        most_examples: The bound on the labelled rows whose word counts go to the fit.
+        lasso: The L1 penalty of a barely significant cue. It falls as the evidence rises, which
+            leaves the cues that merely accompany abuse at 0.
+        most_cues: The bound on the model, which every task gets.
+        most_examples: The bound on the labelled rows whose cue counts go to the fit.
     """
 
     fairness: float = 4.0
-    lasso: float = 0.5
-    most_words: int = 4096
+    lasso: float = 3.0
+    most_cues: int = 4096
     most_examples: int = 30_000
     identity_terms: Sequence[Sequence[str]] = tuple(IDENTITY_TERMS)
 
@@ -76,72 +87,94 @@ def _words(texts: pa.Array) -> Words:
     return split_words(pc.utf8_lower(texts), LETTERS_AND_DIGITS)
 
 
-def _count_texts_per_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cues(words: Words) -> np.ndarray:
+    """Give each distinct word a row of hashes: its own, and those of its stems or else 0."""
+    points, bounds = from_binary(words.distinct, np.uint32)
+    columns, stem = [words.hashes()], np.zeros(len(words.distinct), np.uint64)
+    for length in range(1, max(_STEM_LENGTHS) + 1):
+        stem = scramble(stem + points.take(bounds[:-1] + length - 1, mode="clip"))
+        if length in _STEM_LENGTHS:
+            columns.append(stem * (np.diff(bounds) > length))
+    return np.column_stack(columns).view(np.int64)
+
+
+def _pairs(texts: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Give the distinct pairs of a text and a number, in that order, and how often each occurs."""
+    pairs, counts = np.unique(texts << 32 | numbers, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
+
+
+def _count_texts_per_cue(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = _words(batch["text"])
-        cells, _ = np.unique(words.text_numbers() << 32 | words.occurrences, return_counts=True)
-        text, word = cells >> 32, cells & 0xFFFFFFFF
-        toxic = np.bincount(word[batch["label"].to_numpy()[text] == 1], minlength=len(words.distinct))
-        columns = [words.hashes().view(np.int64), np.bincount(word), toxic]
-        yield pa.record_batch(columns, ["word", "texts", "toxic"])
+        cues, numbers = np.unique(_cues(words), return_inverse=True)
+        text, cue, _ = _pairs(words.text_numbers()[:, None], numbers[words.occurrences])
+        toxic = np.bincount(cue[batch["label"].to_numpy()[text] == 1], minlength=len(cues))
+        counts = pa.record_batch([cues, np.bincount(cue), toxic], ["cue", "texts", "toxic"])
+        yield counts.filter(cues != 0)
 
 
 def _log_likelihood(toxic: Column, texts: Column) -> Column:
     """Give the log likelihood of ``toxic`` among ``texts`` at the rate that fits them best."""
-    first, second = (F.zeroifnull(n * F.log(F.try_divide(n, texts))) for n in (toxic, texts - toxic))
-    return first + second
+    terms = [F.zeroifnull(n * F.log(F.try_divide(n, texts))) for n in (toxic, texts - toxic)]
+    return terms[0] + terms[1]
 
 
-def _telling_words(labelled: DataFrame, most: int) -> np.ndarray:
-    """Give the hashes of the words that depend most on the label, by a G-test at the 0.1% level."""
+def _telling_cues(labelled: DataFrame, most: int) -> pa.Table:
+    """Give each ``cue`` that depends most on the label, with its G statistic as ``evidence``."""
     texts, toxic = map(F.lit, labelled.agg(F.count("*"), F.count_if(F.col("label") == 1)).first())
-    with_word = F.sum("toxic"), F.sum("texts")
-    without = toxic - with_word[0], texts - with_word[1]
-    gain = _log_likelihood(*with_word) + _log_likelihood(*without) - _log_likelihood(toxic, texts)
-    telling = (
-        labelled.mapInArrow(_count_texts_per_word, "word bigint, texts bigint, toxic bigint")
-        .groupBy("word")
+    with_cue = F.sum("toxic"), F.sum("texts")
+    without = toxic - with_cue[0], texts - with_cue[1]
+    gain = _log_likelihood(*with_cue) + _log_likelihood(*without) - _log_likelihood(toxic, texts)
+    return (
+        labelled.mapInArrow(_count_texts_per_cue, "cue bigint, texts bigint, toxic bigint")
+        .groupBy("cue")
         .agg((2 * gain).alias("evidence"))
         .where(F.col("evidence") >= _SIGNIFICANT)
-        .orderBy(F.desc("evidence"), "word")
+        .orderBy(F.desc("evidence"), "cue")
+        .limit(most)
+        .toArrow()
     )
-    return np.array([row.word for row in telling.take(most)], np.int64).view(np.uint64)
 
 
-class _WordFeatures:
-    """Turns texts into the damped counts of a vocabulary's words, as written or with terms swapped."""
+class _CueFeatures:
+    """Turns texts into the damped counts of some cues, as written or with identity terms swapped."""
 
-    def __init__(self, hashes: np.ndarray, identity_terms: Sequence[Sequence[str]]):
+    def __init__(self, cues: np.ndarray, identity_terms: Sequence[Sequence[str]]):
         terms = _words(pa.array([" ".join(line) for line in identity_terms], pa.string()))
-        self._terms = pa.array(terms.hashes()[terms.occurrences])
+        self._term_cues = _cues(terms)[terms.occurrences]
         self._line_start = np.repeat(terms.bounds[:-1], terms.counts())
         self._line_size = np.repeat(terms.counts(), terms.counts())
-        self._vocabulary = pa.array(hashes)
-        self.size = len(hashes)
-
-    def _swapped(self, hashes: np.ndarray, texts: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-        """Move each identity term some way along its line. A text's ``seeds`` says how far."""
-        term = pc.index_in(hashes, self._terms).fill_null(-1).to_numpy()
-        places = np.flatnonzero(term >= 0)
-        term = term[places]
+        self._cues = pa.array(cues)
+        self.size = len(cues)
+
+    def _swapped(self, words: Words, hashes: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+        """Give the occurrences with each identity term moved along its line, as ``seeds`` decide.
+
+        The terms are numbered on from the distinct words.
+        """
+        term_of = pc.index_in(hashes, pa.array(self._term_cues[:, 0])).fill_null(-1).to_numpy()
+        places = np.flatnonzero(term_of[words.occurrences] >= 0)
+        term = term_of[words.occurrences[places]]
         start, size = self._line_start[term], self._line_size[term]
-        luck = (scramble(seeds.view(np.uint64)) >> 1).astype(np.int64)[texts[places]]
+        luck = (scramble(seeds.view(np.uint64)) >> 1).astype(np.int64)[words.text_numbers()[places]]
         other = start + (term - start + 1 + luck % np.maximum(size - 1, 1)) % size
-        swapped = hashes.copy()
-        swapped[places] = self._terms.to_numpy()[other]
+        swapped = words.occurrences.copy()
+        swapped[places] = len(hashes) + other
         return swapped
 
     def of(self, words: Words, swap_seeds: np.ndarray | None = None) -> SparseRows:
-        hashes, texts = words.hashes()[words.occurrences], words.text_numbers()
+        cues, occurrences = _cues(words), words.occurrences
         if swap_seeds is not None:
-            hashes = self._swapped(hashes, texts, swap_seeds)
-        columns = pc.index_in(hashes, self._vocabulary).fill_null(-1).to_numpy()
-        cells, counts = np.unique((texts << 32 | columns)[columns >= 0], return_counts=True)
-        shape = len(words.counts()), self.size
-        return SparseRows(cells >> 32, cells & 0xFFFFFFFF, 2 * counts / (counts + 1), shape)
+            occurrences = self._swapped(words, cues[:, 0], swap_seeds)
+            cues = np.vstack([cues, self._term_cues])
+        columns = pc.index_in(cues.ravel(), self._cues).fill_null(-1).to_numpy().reshape(cues.shape)
+        places, kinds = np.nonzero((columns >= 0)[occurrences])
+        text, column, counts = _pairs(words.text_numbers()[places], columns[occurrences[places], kinds])
+        return SparseRows(text, column, 2 * counts / (counts + 1), (len(words.counts()), self.size))
 
 
-def _collect_twins(sample: DataFrame, features: _WordFeatures) -> tuple[np.ndarray, ...]:
+def _collect_twins(sample: DataFrame, features: _CueFeatures) -> tuple[np.ndarray, ...]:
     """Fetch the labels of a bounded sample, its features, and those of its swapped twins."""
 
     def featurise(doc_ids: pa.Array, texts: pa.Array) -> list[pa.Array]:
@@ -163,31 +196,30 @@ def _collect_twins(sample: DataFrame, features: _WordFeatures) -> tuple[np.ndarr
 
 
 def _fit_weights(
-    labels: np.ndarray, own: SparseRows, twins: SparseRows, settings: ToxicitySettings
+    labels: np.ndarray, own: SparseRows, twins: SparseRows, lasso: np.ndarray, fairness: float
 ) -> np.ndarray:
-    """Give a weight per word and, last, the constant."""
+    """Give a weight per cue and, last, the constant."""
     prior = log_odds(labels)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, constant = point[:-1], point[-1]
         logits = own.times(weights) + constant
         change = logits - constant - twins.times(weights)
-        errors, pull = sigmoid(logits) - labels, 2 * settings.fairness * change
+        errors, pull = sigmoid(logits) - labels, 2 * fairness * change
         loss = (np.logaddexp(0, logits) - labels * logits).sum() + (constant - prior) ** 2 / 2
         gradient = own.transposed_times(errors + pull) - twins.transposed_times(pull)
         return loss + pull @ change / 2, np.append(gradient, errors.sum() + constant - prior)
 
-    size = own.shape[1]
     curvature = 1 + np.append(own.transposed_times(np.ones(len(labels))), len(labels)) / 4
-    lasso = np.append(np.full(size, settings.lasso), 0)
-    return minimise_sparse(objective, np.append(np.zeros(size), prior), lasso, curvature)
+    start = np.append(np.zeros(len(lasso)), prior)
+    return minimise_sparse(objective, start, np.append(lasso, 0), curvature)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log odds of toxicity are ``constant`` plus the ``weights`` of a text's words."""
+    """The log odds of toxicity are ``constant`` plus the ``weights`` of a text's cues."""
 
-    features: _WordFeatures
+    features: _CueFeatures
     weights: np.ndarray
     constant: float
 
@@ -199,16 +231,17 @@ class ToxicityModel:
         prepare_workers(docs.sparkSession)
         texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
         known = materialize(known_labels(labels, "toxic"))
-        hashes = _telling_words(texts.join(broadcast_if_small(known), "doc_id"), settings.most_words)
-        features = _WordFeatures(hashes, settings.identity_terms)
+        telling = _telling_cues(texts.join(broadcast_if_small(known), "doc_id"), settings.most_cues)
+        features = _CueFeatures(telling["cue"].to_numpy(), settings.identity_terms)
         sample = texts.join(pin_lookup(bounded_sample(known, settings.most_examples)), "doc_id")
-        fitted = _fit_weights(*_collect_twins(sample, features), settings)
+        lasso = settings.lasso * _SIGNIFICANT / telling["evidence"].to_numpy()
+        fitted = _fit_weights(*_collect_twins(sample, features), lasso, settings.fairness)
         return cls(features, fitted[:-1], float(fitted[-1]))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add the ``score`` of each whole ``text``, from 0 to 1, and ``predicted``: 1 from 0.5 on.
 
-        A null or empty text scores like any text without a telling word, and a model that saw no
+        A null or empty text scores like any text without a telling cue, and a model that saw no
         label gives 0.5 throughout. Repeated rows are scored alike.
         """
 
