@@ -67,13 +67,13 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     A null text is encoded like an empty one. The new columns replace any of the same names.
     """
     tokenizer = ByteBpe.from_ranks(vocabulary_path(MULTILINGUAL_RANKS))
-    decoded = tokenizer.decode(tokenizer.encode(docs).drop("token_starts", "token_ends"))
     original = F.coalesce("text", F.lit("")).cast("binary")
     results = {
         "n_tokens": F.array_size("token_ids").cast("bigint"),
         "lossless": F.col("decoded_bytes") == original,
     }
-    return decoded.withColumns(results).drop("text", "decoded_bytes", "decoded_text")
+    encoded = tokenizer.round_trip(docs).withColumns(results)
+    return encoded.drop("text", "decoded_bytes", "token_starts", "token_ends")
 
 
 STAGES = [

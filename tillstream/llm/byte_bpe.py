@@ -31,6 +31,8 @@ from tillstream.llm.vocabularies import read_ranks
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 _REMEMBERED_CHUNKS = 2**18
 _CHUNKS_PER_CALL = 2**12
+_TOKENS = "token_ids array<int>, token_starts array<int>, token_ends array<int>"
+_BYTES = "decoded_bytes binary"
 
 # Printable Latin-1 bytes stand for themselves; the others take the code points from 256 on.
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -69,6 +71,14 @@ def _chunks(content: np.ndarray, text_bounds: np.ndarray) -> tuple[pa.Array, np.
     return as_binary(content, cuts).view(pa.large_string()), np.searchsorted(cuts, text_bounds)
 
 
+def _decoded(id_lists: pa.Array, token_bytes: pa.Array) -> pa.Array:
+    ids, bounds = from_lists(id_lists)
+    unknown = len(token_bytes) - 1
+    known = np.where((ids >= 0) & (ids < unknown), ids, unknown).astype(np.int32)
+    content, token_bounds = from_binary(token_bytes.take(known))
+    return as_binary(content, token_bounds[bounds]).cast(pa.binary())
+
+
 class ByteBpe:
     """A byte-level BPE tokenizer with the GPT-2 split pattern and no special tokens."""
 
@@ -95,12 +105,13 @@ class ByteBpe:
 
     @cached_property
     def token_bytes(self) -> pa.Array:
-        """The bytes of each id; null where there is no such token."""
+        """The bytes of each id. Unused ids, and one more at the end, have those of U+FFFD."""
         by_id = {
             number: token.translate(CHARACTER_TO_BYTE).encode("latin-1")
             for token, number in self.tokenizer.get_vocab().items()
         }
-        return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
+        numbers = range(max(by_id) + 2)
+        return pa.array((by_id.get(number, "�".encode()) for number in numbers), pa.large_binary())
 
     def _encode_new(self, chunks: pa.Array) -> pa.ListArray:
         strings = chunks.to_numpy(zero_copy_only=False).tolist()
@@ -145,8 +156,7 @@ class ByteBpe:
         whole, and repeated rows are encoded alike.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
-        schema = "token_ids array<int>, token_starts array<int>, token_ends array<int>"
-        return annotate(docs, lambda texts: shared.value._encode_batch(texts), schema, whole_text())
+        return annotate(docs, lambda texts: shared.value._encode_batch(texts), _TOKENS, whole_text())
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add the exact ``decoded_bytes`` of ``token_ids``, and the same as ``decoded_text``.
@@ -154,18 +164,19 @@ class ByteBpe:
         In the text, the part of a character left by cutting an id list reads as U+FFFD. A null or
         unknown id decodes to U+FFFD, and a null list like an empty one.
         """
-        table = pa.concat_arrays([self.token_bytes, pa.nulls(1, pa.large_binary())])
-        shared = rows.sparkSession.sparkContext.broadcast(table.fill_null("�".encode()))
-        unknown = len(table) - 1
+        table = rows.sparkSession.sparkContext.broadcast(self.token_bytes)
+        decoded = annotate(rows, lambda ids: [_decoded(ids, table.value)], _BYTES, "token_ids")
+        return decoded.withColumn("decoded_text", whole_text("decoded_bytes"))
 
-        def decode_batch(id_lists: pa.Array) -> list[pa.Array]:
-            ids, bounds = from_lists(id_lists)
-            known = np.where((ids >= 0) & (ids < unknown), ids, unknown).astype(np.int32)
-            content, token_bounds = from_binary(shared.value.take(known))
-            return [as_binary(content, token_bounds[bounds]).cast(pa.binary())]
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Add the columns of ``encode`` and their ``decoded_bytes``, with one worker, not two."""
+        shared = docs.sparkSession.sparkContext.broadcast(self)
 
-        decoded = annotate(rows, decode_batch, "decoded_bytes binary", "token_ids")
-        return decoded.withColumn("decoded_text", whole_text("decoded_bytes"))
+        def there_and_back(texts: pa.Array) -> list[pa.Array]:
+            ids, *offsets = shared.value._encode_batch(texts)
+            return [ids, *offsets, _decoded(ids, shared.value.token_bytes)]
+
+        return annotate(docs, there_and_back, f"{_TOKENS}, {_BYTES}", whole_text())
 
 
 def document_bpe_round_trip(
