@@ -40,6 +40,15 @@ def test_success_needs_an_accepted_fee_other_than_zero(spark):
     assert in_order(orders, "success") == [1, 0, 1, 1, 0]
 
 
+def test_unquoted_numbers_are_read_digit_for_digit(spark):
+    order = recharge(request="R", fee="F").replace('"R"', "2024030112.5")
+    orders = recharge_orders(messages(spark, order.replace('"F"', "0.00499999999999999999")))
+    assert values(orders, "hour", "amount", "success") == [("2024030112", 0, 1)]
+    paid = '{"phoneNum":11000000001.0,"money":1234567890123456.78,"date":"2024-03-01"}'
+    parsed = parse_topups(messages(spark, paid))
+    assert values(parsed, "phone", "amount") == [("11000000001.0", Decimal("1234567890123456.78"))]
+
+
 def test_an_escaped_service_name_still_makes_an_order(spark):
     escaped = recharge().replace("NotifyReq", "Notify\\u0052eq")
     assert json.loads(escaped)["serviceName"] == "reChargeNotifyReq"

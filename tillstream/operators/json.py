@@ -1,5 +1,6 @@
 """Strict reading of columns that should each hold one JSON object."""
 
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -15,34 +16,64 @@ _PARSER_OPTIONS = {
 }
 # Spark's parser lets some non-ASCII characters pass as the hex digits of an escape.
 _BROKEN_ESCAPE = r"(?<!\\)(?:\\\\)*+\\u(?!\p{XDigit}{4})"
+# Marks our own additions to a text. No sender knows it, so no payload can imitate them.
+_MARK = f"m{secrets.token_hex(6)}"
+# The numbers whose text doesn't survive the parser, which turns them into a double or drops a sign.
+_FRAGILE_NUMBER = r"-?(?:0|[1-9]\d*+)(?:(?:\.\d++)?[eE][+-]?\d++|\.\d++)|-0"
+_MAY_HAVE_FRAGILE_NUMBER = r":\s*+(?:-|\d++[.eE])"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_UP_TO_FRAGILE_NUMBER = (
+    rf'\G((?:[^":]++|{_STRING}|:(?!\s*+(?:{_FRAGILE_NUMBER})))*+:\s*+)({_FRAGILE_NUMBER})'
+)
 
 
 def _with_object(rows: DataFrame, text: Column, schema: DataType) -> DataFrame:
     """Add ``_object``, which is null unless all of ``text`` is one JSON object.
 
     ``from_json`` stops at the first closing brace and would accept ``{"a": 1} junk``. Inside an
-    array the parser must get past the text to the closing null, so anything left over is an error.
+    array the parser must get from the text straight to a marked object, so leftovers are an error.
+    ``schema`` must take the key ``_MARK``.
     """
-    has_broken_escape = text.contains("\\u") & text.rlike(_BROKEN_ESCAPE)
-    wrapped = F.when(~has_broken_escape, F.concat(F.lit('{"items":['), text, F.lit(",null]}")))
-    wrapper = StructType().add("items", ArrayType(schema)).add("broken", StringType())
-    items = F.col("_object.items")
-    is_whole = F.isnull("_object.broken") & (F.array_size(items) == 2) & F.get(items, 1).isNull()
+    opening, closing = F.lit(f'{{"{_MARK}":['), F.lit(f',{{"{_MARK}":""}}]}}')
+    wrapper = StructType().add(_MARK, ArrayType(schema)).add("broken", StringType())
+    items = F.col("_object")[_MARK]
+    is_whole = (
+        F.isnull("_object.broken") & (F.array_size(items) == 2) & F.get(items, 1)[_MARK].isNotNull()
+    )
+    wrapped = F.concat(opening, text, closing)
     parsed = with_column_once(rows, "_object", F.from_json(wrapped, wrapper, _PARSER_OPTIONS))
     return parsed.withColumn("_object", F.when(is_whole, F.get(items, 0)))
 
 
+def _has_sound_escapes(text: Column) -> Column:
+    return ~(text.contains("\\u") & text.rlike(_BROKEN_ESCAPE))
+
+
+def _quote_numbers(text: Column) -> Column:
+    """Turn each member's fragile number into a marked string. Most texts have none to look for."""
+    quoted = F.regexp_replace(text, _UP_TO_FRAGILE_NUMBER, f'$1"{_MARK}<$2>{_MARK}"')
+    return F.when(text.rlike(_MAY_HAVE_FRAGILE_NUMBER), quoted).otherwise(text)
+
+
+def _unquote_numbers(value: Column) -> Column:
+    plain = F.regexp_replace(value, f'"?{_MARK}<|>{_MARK}"?', "")
+    return F.when(value.contains(_MARK), plain).otherwise(value)
+
+
 def with_json_fields(rows: DataFrame, text: str, fields: Mapping[str, str]) -> DataFrame:
     """Add ``is_object`` and a string column for each ``column name: top-level key`` in ``fields``.
 
     Keys are case-sensitive and the last of equal keys counts. A missing key and a JSON null give
-    null, as does any text that isn't one complete object. Numbers, booleans and nested values give
-    their JSON text; an unquoted fraction is read as a double first.
+    null, as does any text that isn't one complete object. A number gives its text as it was sent,
+    and booleans and nested values give their JSON text.
     """
-    schema = StructType([StructField(key, StringType()) for key in fields.values()])
-    columns = {name: F.col("_object")[key] for name, key in fields.items()}
-    parsed = _with_object(rows, F.col(text), schema)
-    return parsed.withColumns({"is_object": F.isnotnull("_object"), **columns}).drop("_object")
+    source = F.col(text)
+    schema = StructType([StructField(key, StringType()) for key in (*fields.values(), _MARK)])
+    parsed = _with_object(rows, F.when(_has_sound_escapes(source), _quote_numbers(source)), schema)
+    found = [_unquote_numbers(F.col("_object")[key]).alias(name) for name, key in fields.items()]
+    members = F.struct(F.isnotnull("_object").alias("is_object"), *found)
+    columns = {name: F.col("_object")[name] for name in ("is_object", *fields)}
+    return with_column_once(parsed, "_object", members).withColumns(columns).drop("_object")
 
 
 def may_hold_string(text: Column, word: str) -> Column:
@@ -58,7 +89,7 @@ def with_json_shape(rows: DataFrame, text: str) -> DataFrame:
     # A space after each quote falls inside every string and is harmless outside. It is all that
     # tells "12" from 12 once both have been read as text.
     source = F.col(text)
-    marked = F.replace(source, F.lit('"'), F.lit('" '))
+    marked = F.when(_has_sound_escapes(source), F.replace(source, F.lit('"'), F.lit('" ')))
     objects = _with_object(rows, marked, MapType(StringType(), StringType()))
     shape = F.struct(
         F.map_keys("_object").alias("marked_keys"),
