@@ -168,20 +168,50 @@ def test_the_forecast_knows_nothing_of_the_days_it_predicts(spark, small_dir):
     assert with_future == pytest.approx(without)
 
 
-def test_planted_anomalies_get_the_highest_scores_and_little_else_is_flagged(spark):
-    # Steady traffic made up for the test, in which four hours each go wrong in one way.
+def hour_of(number: int) -> str:
+    return f"{after(hours=number - 12):%Y%m%d%H}"
+
+
+def scored_traffic(spark, planted: dict[int, tuple[int, float, int]], delay_days: int = 0) -> list:
+    """Score ten days of steady, made-up traffic and one order from a reset clock; best first.
+
+    ``planted`` gives some hours their own number of orders, failure share and slowdown.
+    """
     dice = random.Random(11)
-    planted = {30: (0, 0.1, 1), 77: (200, 0.1, 1), 120: (40, 0.7, 1), 200: (40, 0.1, 8)}
-    rows = [("甲", "2001010100", 1, "20010101000000000", "")]
+    rows = [("甲", "2001010100", 1, "20010101000000000", "", after(days=delay_days))]
     for number in range(240):
-        hour = f"{after(hours=number - 12):%Y%m%d%H}"
+        hour, arrived = hour_of(number), after(hours=number - 12, days=delay_days)
         orders, failure_share, slowdown = planted.get(number, (dice.randint(32, 48), 0.1, 1))
         for _ in range(orders):
             notified = f"{hour}00{slowdown * dice.randint(500, 3000):05d}"
-            rows.append(("甲", hour, int(dice.random() > failure_share), f"{hour}0000000", notified))
-    schema = "province string, hour string, success bigint, request_id string, notify_time string"
+            success = int(dice.random() > failure_share)
+            rows.append(("甲", hour, success, f"{hour}0000000", notified, arrived))
+    schema = (
+        "province string, hour string, success bigint, request_id string, notify_time string, "
+        "arrived_at timestamp_ntz"
+    )
     hours = province_hours(frame(spark, rows, schema))
-    scored = score_hours(hours, learn_normal(hours)).orderBy(F.desc("score")).collect()
+    return score_hours(hours, learn_normal(hours)).orderBy("is_stray", F.desc("score")).collect()
+
+
+def test_planted_anomalies_get_the_highest_scores_and_little_else_is_flagged(spark):
+    planted = {30: (0, 0.1, 1), 77: (200, 0.1, 1), 120: (40, 0.7, 1), 200: (40, 0.1, 8)}
+    *scored, stray = scored_traffic(spark, planted | {100: (3, 0.1, 8)})
     assert len(scored) == 240
-    assert {row.hour for row in scored[:4]} == {f"{after(hours=n - 12):%Y%m%d%H}" for n in planted}
-    assert [row.is_anomaly for row in scored[:5]] == [True] * 4 + [False]
+    assert {row.hour for row in scored[:5]} == set(map(hour_of, [*planted, 100]))
+    assert [row.is_anomaly for row in scored[:6]] == [True] * 5 + [False]
+    assert (stray.hour, stray.is_stray, stray.is_anomaly) == ("2001010100", True, False)
+    latency = {row.hour: row.latency_score for row in scored}
+    assert 1 < latency[hour_of(100)] < latency[hour_of(200)]
+
+
+def test_days_of_a_trickle_and_of_silence_score_highest(spark):
+    outages = dict.fromkeys(range(72, 96), (1, 1.0, 1)) | dict.fromkeys(range(144, 168), (0, 0, 1))
+    scored = scored_traffic(spark, outages)
+    assert {row.hour for row in scored[:48]} == set(map(hour_of, outages))
+    assert [row.is_anomaly for row in scored[:49]] == [True] * 48 + [False]
+
+
+def test_logs_that_were_loaded_days_later_are_scored_too(spark):
+    scored = scored_traffic(spark, {77: (200, 0.1, 1)}, delay_days=30)
+    assert len(scored) == 264 and scored[0].hour == hour_of(77)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstream.feeds.recharges import read_named_orders, with_latency
-from tillstream.functions.times import compact_date, day_key
+from tillstream.functions.times import compact_date, day_key, hour_key
 from tillstream.models.calendar import storm_level, with_clock_hours
 from tillstream.plans.recharge_trends import in_real_hours
 from tillstream.session import materialize, scratch_folder
@@ -21,43 +21,63 @@ ALERT_SCORE = 4.5
 _DEVIATIONS_PER_MEDIAN = 1.4826
 # Chance alone spreads the two counts by 1. The latency floor only keeps constant figures harmless.
 _LEAST_SPREAD = {"volume": 1.0, "failure": 1.0, "latency": 0.1}
-# A day with less than this share of the usual day's orders is an echo of some wrong clock.
-_STRAY_DAY_SHARE = 0.05
 # A clock hour needs about this many orders before its own failure share outweighs the province's.
 _PRIOR_ORDERS = 50
-# Among fewer orders, a straggler or two would decide the median latency.
-_LEAST_TIMED = 5
+# An hour's latency is judged as if it had this many normal orders more, to outweigh a straggler.
+_PRIOR_TIMED = 4
 
 
-def _business_dates(totals: DataFrame) -> Column:
-    """Give the days of real business as an array: a day of the calendar adds one entry at most."""
-    days = totals.groupBy(day_key("hour").alias("day")).agg(F.sum("orders").alias("orders"))
-    usual = F.percentile("orders", 0.5, frequency=F.col("orders")).over(Window.partitionBy())
-    busy = days.withColumn("usual", usual).where(f"orders >= {_STRAY_DAY_SHARE} * usual")
-    return busy.agg(F.collect_list(compact_date(F.col("day")))).scalar()
+def _open_hours(totals: DataFrame) -> DataFrame:
+    """Give every province each hour from the first to the last in which the platform was open.
+
+    It certainly was open when an order arrived in the hour of its own request, which a wrong clock
+    doesn't manage. If none did, as with logs loaded afterwards, all days with an order count.
+    """
+    confirmed = F.when(F.col("is_confirmed"), F.col("hour"))
+    first, last = totals.agg(F.min(confirmed), F.max(confirmed)).first()
+    if first is None:
+        dates = totals.agg(F.collect_set(compact_date(day_key("hour")))).scalar()
+    else:
+        dates = F.sequence(*(compact_date(day_key(F.lit(end))) for end in (first, last)))
+    provinces = totals.select("province").distinct().withColumn("dates", dates)
+    grid = with_clock_hours(provinces.select("province", F.explode("dates").alias("date")))
+    within = grid if first is None else grid.where(F.col("hour").between(first, last))
+    return within.select("province", "hour", F.lit(False).alias("is_stray"))
 
 
 def province_hours(named_orders: DataFrame) -> DataFrame:
-    """Give ``orders``, ``failures`` and median latency per province and hour, silent ones too."""
+    """Give ``orders``, ``failures`` and median latency per province and hour.
+
+    Every hour with an order has a row, and so has every silent one while the platform was open.
+    ``is_stray`` marks the hours outside that time, which only wrong clocks lead to.
+    """
+    arrival_hour = hour_key(F.translate(F.col("arrived_at").cast("string"), "- ", ""))
     # Latencies are counted in steps of 10%, so an hour's median needs a few hundred rows at most.
     step = F.when(F.col("latency_ms") >= 0, F.rint(F.log1p("latency_ms") * 10) / 10)
     measured = (
         with_latency(named_orders)
         .groupBy("province", "hour", step.alias("step"))
-        .agg(F.count("*").alias("count"), F.count_if(F.col("success") == 0).alias("failures"))
+        .agg(
+            F.count("*").alias("count"),
+            F.count_if(F.col("success") == 0).alias("failures"),
+            F.bool_or(F.col("hour") == arrival_hour).alias("is_confirmed"),
+        )
         .groupBy("province", "hour")
         .agg(
             F.sum("count").alias("orders"),
             F.sum("failures").alias("failures"),
             F.sum(F.when(F.isnotnull("step"), F.col("count"))).alias("timed"),
             F.percentile("step", 0.5, frequency=F.col("count")).alias("log_latency"),
+            F.bool_or("is_confirmed").alias("is_confirmed"),
         )
     )
     totals = materialize(in_real_hours(measured))
-    provinces = totals.select("province").distinct().withColumn("dates", _business_dates(totals))
-    grid = with_clock_hours(provinces.select("province", F.explode("dates").alias("date")))
-    filled = grid.join(totals, ["province", "hour"], "left")
-    return materialize(filled.fillna(0, ["orders", "failures", "timed"]))
+    return materialize(
+        _open_hours(totals)
+        .join(totals.drop("is_confirmed"), ["province", "hour"], "full")
+        .fillna({"orders": 0, "failures": 0, "timed": 0, "is_stray": True})
+        .withColumn("clock_hour", F.substring("hour", 9, 2).cast("int"))
+    )
 
 
 def _failure_departure() -> Column:
@@ -79,7 +99,7 @@ def _departures() -> dict[str, Column]:
         # Anscombe's transform of Poisson counts.
         "volume": 2 * (F.sqrt(F.col("orders") + 3 / 8) - F.sqrt(F.col("normal_orders") + 3 / 8)),
         "failure": _failure_departure(),
-        "latency": F.when(F.col("timed") >= _LEAST_TIMED, slowdown * F.sqrt("timed")),
+        "latency": slowdown * F.sqrt("timed"),
     }
 
 
@@ -108,7 +128,8 @@ def learn_normal(hours: DataFrame) -> DataFrame:
         for signal, departure in _departures().items()
     }
     return (
-        hours.withColumn("normal_orders", F.median("orders").over(clock_hour))
+        hours.where("NOT is_stray")
+        .withColumn("normal_orders", F.median("orders").over(clock_hour))
         .withColumn("all_day", _calm_failure_share(province, F.lit(0.5), prior_orders=2))
         .withColumns(levels)
         .withColumns(spreads)
@@ -120,10 +141,12 @@ def learn_normal(hours: DataFrame) -> DataFrame:
 def score_hours(hours: DataFrame, model: DataFrame) -> DataFrame:
     """Score the hours of the provinces that the model knows, in standard deviations.
 
-    ``score`` is the worst signal. Volume counts in both directions, the other two only upward.
+    ``score`` is the worst signal. Volume counts in both directions, the other two only upward. A
+    stray hour is scored like any other but raises no alarm.
     """
+    trust = {"volume": 1, "failure": 1, "latency": F.col("timed") / (F.col("timed") + _PRIOR_TIMED)}
     signals = [
-        F.zeroifnull(departure / F.col(f"{signal}_spread")).alias(f"{signal}_score")
+        F.zeroifnull(trust[signal] * departure / F.col(f"{signal}_spread")).alias(f"{signal}_score")
         for signal, departure in _departures().items()
     ]
     return (
@@ -131,6 +154,7 @@ def score_hours(hours: DataFrame, model: DataFrame) -> DataFrame:
         .select(
             "province",
             "hour",
+            "is_stray",
             "orders",
             "normal_orders",
             F.try_divide("failures", "orders").alias("failure_share"),
@@ -140,7 +164,7 @@ def score_hours(hours: DataFrame, model: DataFrame) -> DataFrame:
             *signals,
         )
         .withColumn("score", F.greatest(F.abs("volume_score"), "failure_score", "latency_score"))
-        .withColumn("is_anomaly", F.col("score") >= ALERT_SCORE)
+        .withColumn("is_anomaly", (F.col("score") >= ALERT_SCORE) & ~F.col("is_stray"))
     )
 
 

@@ -1,9 +1,12 @@
-"""Products that are bought together."""
+"""Products that are bought together, counted one set size at a time.
+
+A row in the works is a frequent set found in a basket, its ``products`` joined by spaces, together
+with the basket's ``later`` products that might extend it. Only extensions that prove frequent stay.
+"""
 
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +16,6 @@ from tillstream.operators.lookups import pin_lookup
 from tillstream.session import materialize
 
 _BASKET = ["ip", "hour"]
-_BASKETS_PER_TASK = 1_000_000
-_DEEPEST_TREE = 120
 
 
 def basket_items(sales: DataFrame) -> DataFrame:
@@ -23,23 +24,37 @@ def basket_items(sales: DataFrame) -> DataFrame:
     return bought.select("ip", hour_key("order_time").alias("hour"), "product").distinct()
 
 
-def _mine(baskets: DataFrame, needed: int) -> DataFrame:
-    """Give the ``items`` that are together in ``needed`` baskets or more, with their ``freq``.
+def _extended(rows: DataFrame) -> DataFrame:
+    """Add each of the ``later`` products to the set in turn, leaving it those that follow."""
+    rest = F.slice("later", F.col("place") + 2, F.array_size("later"))
+    return (
+        rows.select("*", F.posexplode("later").alias("place", "product"))
+        .where(F.col("place") + 1 < F.array_size("later"))
+        .select(F.concat_ws(" ", "products", "product").alias("products"), rest.alias("later"))
+    )
 
-    FP-growth is much faster, but it ships trees as deep as the largest basket, and a few hundred
-    levels overflow the stack. Larger baskets go to PrefixSpan, each as a sequence of one step.
-    """
-    count, largest = baskets.agg(F.count("*"), F.max(F.array_size("items"))).first()
-    # The miners turn their share back into a count; half a basket less keeps that from going up.
-    support = (needed - 0.5) / max(needed, count)
-    cores = baskets.sparkSession.sparkContext.defaultParallelism
-    baskets = baskets.repartition(max(cores, count // _BASKETS_PER_TASK))
-    if (largest or 0) <= _DEEPEST_TREE:
-        return FPGrowth(minSupport=support).fit(baskets).freqItemsets
-    miner = PrefixSpan(minSupport=support, maxPatternLength=largest)
-    sequences = baskets.select(F.array("items").alias("sequence"))
-    patterns = miner.findFrequentSequentialPatterns(sequences)
-    return patterns.select(F.flatten("sequence").alias("items"), "freq")
+
+def _frequent_extensions(rows: DataFrame, needed: int) -> DataFrame:
+    candidates = rows.select("products", F.explode("later").alias("product"))
+    counts = candidates.groupBy("products", "product").agg(F.count("*").alias("baskets"))
+    return materialize(counts.where(F.col("baskets") >= needed))
+
+
+def _mine(baskets: DataFrame, needed: int) -> DataFrame:
+    """Give each set of two or more, ``products`` and a last ``product``, in ``needed`` baskets."""
+    rows = _extended(baskets.withColumn("products", F.lit(None).cast("string")))
+    found = level = _frequent_extensions(rows, needed)
+    while not level.isEmpty():
+        worth_adding = F.array_join(F.collect_list("product"), " ").alias("worth_adding")
+        narrowed = (
+            rows.join(pin_lookup(level.groupBy("products").agg(worth_adding)), "products")
+            .withColumn("later", F.array_intersect("later", F.split("worth_adding", " ")))
+            .select("products", "later")
+        )
+        rows = materialize(_extended(narrowed))
+        level = _frequent_extensions(rows, needed)
+        found = found.union(level)
+    return found
 
 
 def frequent_sets(
@@ -57,16 +72,15 @@ def frequent_sets(
     baskets = materialize(
         items.join(pin_lookup(popular), "product", "left_semi")
         .groupBy(*_BASKET)
-        .agg(F.collect_list("product").alias("items"))
-        .where(F.array_size("items") >= 2)
-        .select("items")
+        .agg(F.sort_array(F.collect_list("product")).alias("later"))
+        .where(F.array_size("later") >= 2)
+        .select("later")
     )
-    found = _mine(baskets, needed).where((F.array_size("items") >= 2) & (F.col("freq") >= needed))
-    return found.select(
-        F.array_join(F.sort_array("items"), " ").alias("products"),
-        F.array_size("items").alias("set_size"),
-        F.col("freq").alias("baskets"),
-        F.try_divide("freq", F.lit(all_baskets)).alias("support"),
+    return _mine(baskets, needed).select(
+        F.concat_ws(" ", "products", "product").alias("products"),
+        (F.array_size(F.split("products", " ")) + 1).alias("set_size"),
+        "baskets",
+        F.try_divide("baskets", F.lit(all_baskets)).alias("support"),
     )
 
 

@@ -2,7 +2,7 @@
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.feeds.recharges import read_named_orders
@@ -26,11 +26,20 @@ def _grid(rows: DataFrame, first: datetime.date, last: datetime.date) -> DataFra
 
 
 def _history(hourly: DataFrame, first: datetime.date, last: datetime.date) -> DataFrame:
-    """Give the training hours, less the retry storms of outages, which won't recur on schedule."""
+    """Give the training hours, each with a ``weight`` that fades with its distance from the median.
+
+    So no count is changed, and yet the retry storm of an outage, which won't recur on schedule,
+    hardly moves a mean.
+    """
     within = hourly.where(F.col("hour").between(f"{first:%Y%m%d}00", f"{last:%Y%m%d}23"))
     filled = _grid(within, first, last).join(within, ["province", "hour"], "left").fillna(0)
     usual = F.median("orders").over(Window.partitionBy("province", "clock_hour"))
-    return filled.withColumn("orders", F.least("orders", storm_level(usual)))
+    distance = (F.col("orders") - usual) / (storm_level(usual) - usual)
+    return filled.withColumn("weight", 1 / (1 + distance**4))
+
+
+def _mean(value: Column) -> Column:
+    return F.sum(F.col("weight") * value) / F.sum("weight")
 
 
 def _daily_profiles(history: DataFrame) -> DataFrame:
@@ -40,11 +49,12 @@ def _daily_profiles(history: DataFrame) -> DataFrame:
     cycle of all provinces, by as much as chance explains their distance from it (James-Stein).
     """
     province, clock = Window.partitionBy("province"), Window.partitionBy("clock_hour")
-    own, shared = F.col("own"), F.col("shared")
+    orders, own, shared = F.col("orders"), F.col("own"), F.col("shared")
+    variance = _mean(orders**2) - _mean(orders) ** 2
     chance = F.try_divide(F.sum("noise").over(province), F.sum((own - shared) ** 2).over(province))
     return (
         history.groupBy("province", "clock_hour")
-        .agg(F.avg("orders").alias("own"), (F.var_samp("orders") / F.count("*")).alias("noise"))
+        .agg(_mean(orders).alias("own"), F.try_divide(variance, F.count("*") - 1).alias("noise"))
         .withColumn("cycle", F.sum("own").over(clock))
         .withColumn("size", F.sum("own").over(province) / F.sum("cycle").over(province))
         .withColumn("shared", F.col("size") * F.col("cycle"))
@@ -56,7 +66,9 @@ def _daily_profiles(history: DataFrame) -> DataFrame:
 def _weekend_factors(history: DataFrame) -> DataFrame:
     """Give how busy weekdays and weekends are, relative to the mean day."""
     everything = Window.partitionBy()
-    kinds = history.groupBy("is_weekend").agg(F.sum("orders").alias("sum"), F.count("*").alias("n"))
+    kinds = history.groupBy("is_weekend").agg(
+        F.sum(F.col("weight") * F.col("orders")).alias("sum"), F.sum("weight").alias("n")
+    )
     overall = F.sum("sum").over(everything) / F.sum("n").over(everything)
     return kinds.select("is_weekend", (F.col("sum") / F.col("n") / overall).alias("factor"))
 
