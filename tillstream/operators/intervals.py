@@ -3,12 +3,13 @@
 Ranges may touch, overlap, nest and repeat. None of these operators compares ranges in pairs.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.addresses import ADDRESS_BITS
 from tillstream.operators.lookups import pin_lookup
 from tillstream.operators.running import with_running
+from tillstream.session import materialize
 
 _SPACE = 2**ADDRESS_BITS
 _SCAN_BLOCK_BITS = 20
@@ -80,12 +81,44 @@ def _aligned_blocks(ranges: DataFrame, priority: str) -> DataFrame:
     )
 
 
+def _with_contest_flag(ranges: DataFrame) -> DataFrame:
+    """Add ``_is_contested``: whether an earlier range reaches one, or it reaches the next.
+
+    Each of the 4,096 blocks is sorted by itself. One more row in front tells it how far the blocks
+    before it reach, and where the one after it starts.
+    """
+    blocked = ranges.withColumn("_block", F.shiftright("low", _SCAN_BLOCK_BITS))
+    blocks, within = Window.orderBy("_block"), Window.partitionBy("_block").orderBy("low")
+    before = Window.unboundedPreceding, -1
+    surroundings = blocked.groupBy("_block").agg(
+        F.max(F.max("high")).over(blocks.rowsBetween(*before)).alias("_reach"),
+        F.lead(F.min("low")).over(blocks).alias("_next"),
+    )
+    reach = F.max(F.coalesce("high", "_reach")).over(within.rowsBetween(*before))
+    following = F.coalesce(F.lead("low").over(within), F.first("_next").over(within))
+    is_contested = F.coalesce((F.col("low") <= reach) | (F.col("high") >= following), F.lit(False))
+    return (
+        blocked.unionByName(surroundings, allowMissingColumns=True)
+        .select(*ranges.columns, is_contested.alias("_is_contested"))
+        .where(F.isnotnull("low"))
+    )
+
+
 def make_disjoint(ranges: DataFrame, priority: str) -> DataFrame:
     """Cut ranges into disjoint pieces, each owned by the lowest ``priority`` that covers it.
 
-    ``priority`` must be unique, and a piece takes all other columns of its owner. Pieces find the
-    ranges over them through their 33 prefixes, so the work stays linear however deep ranges nest.
+    ``priority`` must be unique, and a piece takes all other columns of its owner. A range that
+    overlaps no other passes as it is.
     """
+    flagged = materialize(_with_contest_flag(ranges))
+    contested, clear = (
+        flagged.where(f"_is_contested = {flag}").drop("_is_contested") for flag in (True, False)
+    )
+    return clear.unionByName(_share_out(contested, priority))
+
+
+def _share_out(ranges: DataFrame, priority: str) -> DataFrame:
+    """Let pieces find their owners by their 33 prefixes, which is linear however ranges nest."""
     cuts = ranges.select(F.explode(F.array("low", F.col("high") + 1)).alias("cut")).distinct()
     pieces = _scan(cuts, "cut", {"low": (F.max, F.col("cut"))}, include_own_row=False).select(
         "low", (F.col("cut") - 1).alias("high")
