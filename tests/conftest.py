@@ -1,4 +1,5 @@
 import os
+import time
 
 import pytest
 from pyspark.sql import SparkSession
@@ -19,6 +20,10 @@ def spark(tmp_path_factory):
         # Hundreds of tiny jobs spend their time on planning and compiling, which these cut down.
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC")
+        .config("spark.driver.defaultJavaOptions", "-XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.memory", "4g")
+        .config("spark.default.parallelism", "3")
         # A zone with daylight saving time, so that any dependence on the zone shows.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()
@@ -28,19 +33,25 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -57,3 +68,25 @@ def empty_dir(tmp_path_factory):
 def database(tmp_path):
     """The URL of a database that lives in the memory of this process; it opens no port."""
     return f"jdbc:derby:memory:{tmp_path.name};create=true"
+
+
+@pytest.fixture
+def task_output(spark, tmp_path_factory, monkeypatch):
+    """A function that waits for some text among what Python tasks print, and returns all of it.
+
+    The JVM copies that to the standard error it had when their workers started. A changed
+    environment makes it start new ones.
+    """
+    file, system = tmp_path_factory.mktemp("tasks") / "printed.txt", spark._jvm.System
+    usual = system.err
+    system.setErr(spark._jvm.java.io.PrintStream(str(file)))
+    monkeypatch.setitem(spark.sparkContext.environment, "PRINTING_TO", str(file))
+
+    def printed_up_to(*texts: str) -> str:
+        deadline = time.monotonic() + 10
+        while not all(text in file.read_text() for text in texts) and time.monotonic() < deadline:
+            time.sleep(0.05)
+        return file.read_text()
+
+    yield printed_up_to
+    system.setErr(usual)

@@ -100,6 +100,33 @@ def test_a_keyed_folder_compacts_itself_and_remembers_the_batch_before(spark, tm
     assert not (tmp_path / "batch_id=0").exists()
 
 
+def test_small_upserts_do_not_rewrite_a_large_keyed_folder(spark, tmp_path):
+    table = KeyedFolder(spark, str(tmp_path), ["id"], compact_every=2)
+    for rows in (100_000, 1, 1, 1):
+        table.upsert(spark.range(rows).withColumn("rows", F.lit(rows)))
+    assert [path.name for path in (tmp_path / "_compacted").iterdir()] == ["batch_id=1"]
+    assert values(table.read().groupBy("rows").count()) == [(1, 1), (100_000, 99_999)]
+
+
+def test_a_plain_reader_gets_an_error_and_never_outdated_rows(spark, tmp_path, counters):
+    rows = counters(("c", "a", 1)).withColumn("day", F.current_date())
+    log = BatchFolder(spark, f"{tmp_path}/log")
+    writes = {
+        "snapshot": SnapshotFolder(spark, f"{tmp_path}/snapshot").replace,
+        "days": DayFolder(spark, f"{tmp_path}/days", "day").replace_days,
+        "keyed": KeyedFolder(spark, f"{tmp_path}/keyed", ["field"]).upsert,
+        "log": lambda new: log.compact(lambda old: old) if log.exists() else log.append(new),
+    }
+    for name, write in writes.items():
+        write(rows)
+        assert spark.read.parquet(f"{tmp_path}/{name}").count() == 1
+        write(rows)
+        of_all_files = spark.read.schema(rows.schema).option("recursiveFileLookup", True)
+        for reader in (spark.read, of_all_files):
+            with pytest.raises(Exception, match="layout=versioned"):
+                reader.parquet(f"{tmp_path}/{name}").collect()
+
+
 def test_only_folders_of_the_same_writer_are_cleared_away(spark, tmp_path, counters, monkeypatch):
     monkeypatch.setattr(SnapshotFolder, "KEPT_FOR_READERS", 1)
     (tmp_path / "notes.txt").write_text("someone else's")
@@ -107,7 +134,8 @@ def test_only_folders_of_the_same_writer_are_cleared_away(spark, tmp_path, count
     later_run = SnapshotFolder(spark, str(tmp_path))
     for _ in range(3):
         later_run.replace(counters())
-    assert {path.name for path in tmp_path.iterdir()} == {"notes.txt", "batch_id=0", "batch_id=3"}
+    left = {path.name for path in tmp_path.iterdir()}
+    assert left == {"notes.txt", "batch_id=0", "batch_id=3", "layout=versioned"}
     assert later_run.superseded() == [str(tmp_path / "batch_id=0")]
 
 
@@ -166,6 +194,13 @@ def test_the_console_prints_every_row_whole(counters, capsys):
     assert printed[2:] == [f"{'c' * 50}\tNULL\t{n}" for n in range(30)]
 
 
+def test_a_long_table_is_printed_by_its_tasks(counters, capsys, task_output):
+    expected = [f"{'c' * 50}\tNULL\t{n}\n" for n in range(30)]
+    Console(rows_in_one_place=29).append(counters(*[("c" * 50, None, n) for n in range(30)]))
+    assert capsys.readouterr().out == "counter\tfield\tvalue\n"
+    assert sorted(task_output(*expected).splitlines(keepends=True)) == sorted(expected)
+
+
 def test_unsuitable_targets_are_refused(spark):
     assert isinstance(open_keyed_sink(spark, "redis://cache.invalid/0#shop:"), RedisCounters)
     with pytest.raises(ValueError, match="only hold counters"):

@@ -1,9 +1,11 @@
 """Scratch space that outlives any single executor, and short-lived changes to the session."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +39,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from where it lies, if it isn't installed."""
+    environment = spark.sparkContext.environment
+    folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[1])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
+
+
+def stream_id(spark: SparkSession) -> str | None:
+    """Identify the checkpoint of the stream whose batch is being written; None outside one."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors' cache for the length of a ``with`` block."""

@@ -1,20 +1,39 @@
 """Output for people watching a job."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row
+
+from tillstream.session import cached, share_package
+
+
+def _print_rows(rows: Iterator[Row]) -> None:
+    for row in rows:
+        line = "\t".join("NULL" if value is None else str(value) for value in row)
+        print(f"{line}\n", end="", flush=True)
 
 
 class Console:
     """A sink of any kind that prints every row it is given, tab-separated, under a header.
 
-    Unlike Spark's console sink it leaves out no row and fetches one partition at a time.
+    Unlike Spark's console sink it leaves out no row. A table of up to ``rows_in_one_place`` rows is
+    printed here, in its order. A longer one is printed by its tasks, which a single machine shows
+    on standard error and a cluster in the executors' logs.
     """
 
+    def __init__(self, rows_in_one_place: int = 1000):
+        self._rows_in_one_place = rows_in_one_place
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         if batch_id is not None:
             print(f"--- batch {batch_id} ---")
         print(*rows.columns, sep="\t")
-        for row in rows.toLocalIterator():
-            print(*("NULL" if value is None else value for value in row), sep="\t")
+        with cached(rows):
+            if self._rows_in_one_place and rows.count() <= self._rows_in_one_place:
+                _print_rows(iter(rows.collect()))
+            else:
+                share_package(rows.sparkSession)
+                rows.foreachPartition(_print_rows)
 
     upsert = append
     replace = append

@@ -5,7 +5,8 @@ see all of it or nothing and no file is ever overwritten. Like Spark's own check
 file system with atomic renames and one writer per table.
 
 A long-running writer clears away superseded folders that it made itself. Those of earlier runs
-stay; ``superseded()`` lists them for a retention job.
+stay; ``superseded()`` lists them for a retention job. Once a table's folders no longer add up
+to its content, it gets a file on which any plain Parquet reader fails rather than count rows twice.
 """
 
 import json
@@ -16,9 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.filesystem import SharedPath, StagedFolder
+from tillstream.session import stream_id
 
 _DESCRIPTION = "_commit.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_GUARD = "layout=versioned/read-with-tillstream.parquet"
+_GUARD_TEXT = "This folder also holds outdated rows. Read it through tillstream.sinks.folders.\n"
 
 
 class _Commits:
@@ -29,6 +33,7 @@ class _Commits:
         self._partition_by = list(partition_by)
         self._clears_own = clears_own
         self._own: dict[int, StagedFolder] = {}
+        self._sizes: dict[int, int] = {}
 
     def folder(self, batch_id: int) -> str:
         return f"{self.root}/batch_id={batch_id}"
@@ -37,12 +42,17 @@ class _Commits:
         found = sorted(map(int, self.root.partition_values("batch_id")))
         return [batch_id for batch_id in found if before is None or batch_id < before]
 
+    def size(self, ids: Sequence[int]) -> int:
+        """Add up the bytes of some commits. Those of the last call aren't measured again."""
+        self._sizes = {n: self._sizes.get(n) or (self.root / f"batch_id={n}").size() for n in ids}
+        return sum(self._sizes.values())
+
     def _description(self, batch_id: int) -> dict:
         return json.loads((self.root / f"batch_id={batch_id}/{_DESCRIPTION}").read_text())
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
+    def write(self, rows: DataFrame, batch_id: int, gather: bool = True) -> None:
         target = self.root / f"batch_id={batch_id}"
-        stream = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        stream = stream_id(rows.sparkSession)
         if target.exists():
             written = self._description(batch_id)
             columns = StructType.fromJson(written["schema"]).names
@@ -51,7 +61,7 @@ class _Commits:
             # A stateful stream saves its state only while its output is being consumed.
             rows.write.format("noop").mode("append").save()
             return
-        if self._partition_by:
+        if self._partition_by and gather:
             rows = rows.hint("rebalance", *self._partition_by)
         staged = StagedFolder(self.root)
         try:
@@ -82,10 +92,10 @@ class _Commits:
 class _FolderTable:
     """A table made of numbered writes. Subclasses say how those combine."""
 
-    _CLEARS_OWN = False
+    _REPLACES_ROWS = False
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
-        self._commits = _Commits(SharedPath(spark, path), partition_by, self._CLEARS_OWN)
+        self._commits = _Commits(SharedPath(spark, path), partition_by, self._REPLACES_ROWS)
         self._last_written: int | None = None
 
     def exists(self, before: int | None = None) -> bool:
@@ -99,7 +109,12 @@ class _FolderTable:
             last = max(self._commits.ids(), default=-1)
         return last + 1
 
-    def _write(self, rows: DataFrame, batch_id: int | None) -> int:
+    def _stop_plain_readers(self) -> None:
+        guard = self._commits.root / _GUARD
+        if not guard.exists():
+            guard.create_text(_GUARD_TEXT)
+
+    def _write(self, rows: DataFrame, batch_id: int | None, gather: bool = True) -> int:
         following = self.next_batch_id()
         if following == 0 and self._commits.root.count_data_files(".parquet"):
             raise ValueError(f"{self._commits.root} holds a table without batches; choose another")
@@ -110,7 +125,9 @@ class _FolderTable:
                 f"{self._commits.root} is already past batch {batch_id}; "
                 "it was written under another checkpoint"
             )
-        self._commits.write(rows, batch_id)
+        if self._REPLACES_ROWS and following > 0:
+            self._stop_plain_readers()
+        self._commits.write(rows, batch_id, gather)
         self._last_written = batch_id
         return batch_id
 
@@ -118,7 +135,7 @@ class _FolderTable:
 class SnapshotFolder(_FolderTable):
     """A table whose content is its latest write."""
 
-    _CLEARS_OWN = True
+    _REPLACES_ROWS = True
     KEPT_FOR_READERS = 20
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
@@ -135,6 +152,8 @@ class SnapshotFolder(_FolderTable):
 class DayFolder(_FolderTable):
     """A table partitioned by a date column, in which a write replaces just the days it holds."""
 
+    _REPLACES_ROWS = True
+
     def __init__(self, spark: SparkSession, path: str, day: str):
         super().__init__(spark, path, partition_by=[day])
         self.day = day
@@ -172,7 +191,7 @@ class _LogFolder(_FolderTable):
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         super().__init__(spark, path, partition_by)
         folder = self._commits.root / "_compacted"
-        self._compacted = _Commits(folder, partition_by, self._CLEARS_OWN)
+        self._compacted = _Commits(folder, partition_by, self._REPLACES_ROWS)
 
     def _live(self, before: int | None = None) -> tuple[list[int], list[int]]:
         base = self._compacted.ids(before)[-1:]
@@ -197,6 +216,7 @@ class _LogFolder(_FolderTable):
             raise FileNotFoundError(f"nothing has been written to {self._commits.root}")
         if later:
             folded = fold(self._rows(before=later[-1] + 1))
+            self._stop_plain_readers()
             self._compacted.write(folded.drop("batch_id"), later[-1])
 
     def superseded(self) -> list[str]:
@@ -207,24 +227,31 @@ class _LogFolder(_FolderTable):
 
 
 class BatchFolder(_LogFolder):
-    """A table that only grows. Any Parquet reader can read it as partitioned by ``batch_id``."""
+    """A table that only grows. Until it is compacted it is plain Parquet, split by ``batch_id``."""
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        self._write(rows, batch_id)
+    def append(self, rows: DataFrame, batch_id: int | None = None, gather: bool = True) -> None:
+        """Add rows. ``gather`` shuffles those of a partition together, for fewer files."""
+        self._write(rows, batch_id, gather)
 
     def read(self, before: int | None = None) -> DataFrame:
         """Read the rows with their ``batch_id``, optionally only those ``before`` some batch."""
         return self._rows(before)
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """Read what one batch added, without listing the others."""
+        return self._commits.read([batch_id]).drop("batch_id")
+
 
 class KeyedFolder(_LogFolder):
     """A table with one row per key, where an upsert costs only as much as the rows it changes.
 
-    Upserts are stored as they come and the latest of each key wins on reading. They are folded
-    together every ``compact_every`` batches. A row with ``deleted`` set to true removes its key.
+    Upserts are stored as they come and the latest of each key wins on reading. Every
+    ``compact_every`` batches they are folded into the older rows, but only once they have grown as
+    large as those, so folding never reads more than twice what the batches wrote. A row with
+    ``deleted`` set to true removes its key.
     """
 
-    _CLEARS_OWN = True
+    _REPLACES_ROWS = True
 
     def __init__(
         self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 25
@@ -234,9 +261,10 @@ class KeyedFolder(_LogFolder):
         self._compact_every = compact_every
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        self._write(rows, batch_id)
+        if (self._write(rows, batch_id) + 1) % self._compact_every:
+            return
         base, later = self._live()
-        if len(later) >= self._compact_every:
+        if later and self._commits.size(later) >= self._compacted.size(base):
             self.compact(lambda log: self._latest(log).sortWithinPartitions(*self._keys))
             for previous in base:
                 self._commits.discard_own(through=previous - 1)
@@ -248,12 +276,6 @@ class KeyedFolder(_LogFolder):
         latest = log.groupBy(*self._keys).agg(*values).select(*columns)
         return latest.where(~F.col("deleted")) if "deleted" in columns else latest
 
-    def read(
-        self, before: int | None = None, among: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
-        """Read the table as it is, or as it was ``before`` some batch.
-
-        ``among`` narrows the stored rows by their keys ahead of the shuffle that picks the latest.
-        """
-        log = self._rows(before)
-        return self._latest(among(log) if among else log).drop("deleted")
+    def read(self, before: int | None = None) -> DataFrame:
+        """Read the table as it is, or as it was ``before`` some batch."""
+        return self._latest(self._rows(before)).drop("deleted")

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.session import cached
+from tillstream.session import cached, stream_id
 
 ROW_KEY = "row_key"
 _DEFAULT_OPTIONS = {"batchsize": "10000", "numPartitions": "16", "pushDownPredicate": "false"}
@@ -22,7 +22,8 @@ class JdbcTable:
     ``user``, ``password`` and ``numPartitions``, the most connections to use.
 
     Upserts match on a ``row_key`` column, a digest of ``keys``, because databases often compare
-    text without regard to case or trailing spaces.
+    text without regard to case or trailing spaces. Beside a table of batches, ``<table>_writer``
+    names the checkpoint that they belong to.
     """
 
     def __init__(
@@ -42,6 +43,7 @@ class JdbcTable:
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         undo = []
         if batch_id is not None:
+            self._claim(stream_id(rows.sparkSession) or "none")
             self._refuse_if_past(batch_id)
             rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
             undo = [f"DELETE FROM {self._table} WHERE {self._quoted('batch_id')} = {batch_id:d}"]
@@ -86,6 +88,18 @@ class JdbcTable:
         query = f"(SELECT COUNT(*) AS row_total FROM {table} WHERE {condition}) counted"
         return self._read(query).first()[0]
 
+    def _claim(self, stream: str) -> None:
+        """Let only the stream that wrote a table's first batch write or replay further ones."""
+        writers = JdbcTable(self._spark, self._url, f"{self._table}_writer", options=self._options)
+        if not writers.exists():
+            self._execute(f"CREATE TABLE {writers._table} (stream_id VARCHAR(36))")
+        if self._count(writers._table, f"stream_id = '{stream}'"):
+            return
+        if self.exists() and self._count(self._table):
+            raise ValueError(f"{self._table} was written under another checkpoint")
+        claim = f"INSERT INTO {writers._table} VALUES ('{stream}')"
+        self._execute(f"DELETE FROM {writers._table}", claim)
+
     def _refuse_if_past(self, batch_id: int) -> None:
         """Keep a stream with a new checkpoint from taking an older stream's batches for its own."""
         if self.exists() and self._count(self._table, f"{self._quoted('batch_id')} > {batch_id:d}"):
