@@ -26,6 +26,7 @@ from tillstream.jobs.outcomes import OutcomeTable
 from tillstream.jobs.publish import publish_files
 from tillstream.jobs.quarantine import quarantine_rejects
 from tillstream.jobs.restatement import DailyFiguresTable, totals_by_lateness
+from tillstream.jobs.rewind_correction import REPORT_GROUP, correct_rewinds
 from tillstream.models.failure_risk import order_cases, score_failures, train_failure_model
 from tillstream.models.lapse_risk import active_days, score_lapses, train_lapse_model
 from tillstream.queries import find_queries
@@ -58,6 +59,13 @@ def _rebuild_report(messages: DataFrame, report: BatchFolder) -> None:
     rebuild_hourly_report(recharge_orders(messages), report)
 
 
+def _correct_rewinds(
+    messages: DataFrame, saves: str, corrections: SnapshotSink, group: str = REPORT_GROUP
+) -> None:
+    history = messages.sparkSession.read.parquet(saves)
+    correct_rewinds(recharge_orders(messages), history, corrections, group)
+
+
 def _load_category_sales(
     table: CategorySalesTable, files: DataFrame | None = None, messages: DataFrame | None = None
 ) -> None:
@@ -153,6 +161,16 @@ BATCH_COMMANDS = {
         compact_hourly_report,
         [Option("report", "folder of the hourly report", BatchFolder)],
     ),
+    "correct-rewinds": Command(
+        "cancel what the hourly report counted again after a rewind",
+        _correct_rewinds,
+        [
+            RECHARGES,
+            Option("saves", "Parquet files with the history of saved offsets"),
+            replaced("corrections", "the corrections"),
+            Option("group", f"the report's consumer group (default: {REPORT_GROUP})", default=None),
+        ],
+    ),
     "quarantine": Command(
         "gather the malformed messages of the feeds in one table",
         _quarantine,
