@@ -95,13 +95,14 @@ def test_word_count_prints_the_whole_table_after_each_batch(run, write, capsys):
         assert sorted(capsys.readouterr().out.splitlines()[2:]) == expected
 
 
-def test_a_tap_prints_each_payload_once(run, write, capsys):
+def test_a_tap_prints_each_payload_once_from_its_tasks(run, write, capsys, task_output):
     write("some.log", "first", "second")
     run("publish --paths ~/some.log --topic-name a-b-log --destination ~/topic")
     for _ in range(2):
         run("tap --topic ~/topic --group tap --offsets ~/offsets --checkpoint ~/checkpoint --drain")
-    printed = capsys.readouterr().out
+    printed = task_output("first", "second")
     assert (printed.count("first"), printed.count("second")) == (1, 1)
+    assert "first" not in capsys.readouterr().out
 
 
 def test_an_export_runs_a_users_query_on_a_catalog_table(spark, run, write, tmp_path):

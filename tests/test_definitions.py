@@ -29,6 +29,7 @@ STATEFUL = [
     "stream_request_matching",
     "stream_buyer_sessions",
     "stream_topup_limit_alerts",
+    "stream_partition_cap",
 ]
 
 

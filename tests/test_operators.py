@@ -15,7 +15,8 @@ from tillstream.operators.json import shape_members, with_json_fields, with_json
 from tillstream.operators.quantiles import histogram_percentiles
 from tillstream.operators.ranking import top_k
 from tillstream.operators.running import in_large_group, with_running
-from tillstream.operators.timelines import count_nearby, trailing_sums, with_session_number
+from tillstream.operators.timelines import count_nearby, trailing_sums
+from tillstream.streaming.buyer_sessions import Span, merge_spans
 
 LAST = 2**32 - 1
 RANGE_SCHEMA = "line bigint, low bigint, high bigint"
@@ -149,12 +150,9 @@ def test_nearby_events_are_those_of_comparing_all_pairs(spark, monkeypatch, rows
     assert values(counted.drop("role")) == expected
 
 
-def test_a_long_span_holds_a_session_open_past_the_spans_inside_it(spark):
-    bounds = [(0, 100), (5, 6), (110, 110), (121, 130)]
-    rows = [("a", after(seconds=start), after(seconds=end)) for start, end in bounds]
-    spans = frame(spark, rows, "key string, start timestamp_ntz, end timestamp_ntz")
-    numbered = values(with_session_number(spans, "key", "start", "end", 10))
-    assert [row[-1] for row in numbered] == [0, 0, 0, 1]
+def test_a_long_span_holds_a_session_open_past_the_spans_inside_it():
+    spans = [Span(start, end, 1, 2) for start, end in [(0, 100), (5, 6), (110, 110), (121, 130)]]
+    assert merge_spans(spans, pause_seconds=10) == [(0, 110, 3, 6), (121, 130, 1, 2)]
 
 
 def test_json_fields_are_top_level_and_the_last_of_equal_keys(spark):
@@ -172,10 +170,24 @@ def test_json_fields_are_top_level_and_the_last_of_equal_keys(spark):
     assert dict(parsed.where("is_object").select("text", "found").collect()) == expected
 
 
+def test_an_unquoted_number_keeps_its_own_text(spark):
+    numbers = ["11000000001.0", "1.50", "1234567890123456.78", "-1E+400", "5e-3", "-0", "-0.0"]
+    expected = {f'{{"z": 2.50, "b": "\\": 1.0", "a" :\n{number} }}': number for number in numbers}
+    expected |= {
+        '{"a": "at 12:00:1.50"}': "at 12:00:1.50",
+        '{"a": {"b":1.50,"c":"2.50"}}': '{"b":1.50,"c":"2.50"}',
+        "{" + '"b": "\\n", "c": 7, ' * 20_000 + '"a": 0.10}': "0.10",
+    }
+    parsed = with_json_fields(frame(spark, zip(expected), "text string"), "text", {"found": "a"})
+    assert dict(parsed.select("text", "found").collect()) == expected
+
+
 def test_anything_but_one_standard_object_is_refused(spark):
     # Broken JSON, made up for the test.
     broken = ['{"a":"x"' + ending for ending in ("", "} y", "}{}", "},{}", "}]", "},{}]")]
     broken += ["{'a':'x'}", '{"a":NaN}', '{"a":"x",}', '[{"a":"x"}]', "null", '"x"', "", None]
+    broken += ['{"a":"x"}' + ending for ending in (",null]}", ",{}]}", '],"items":[{}', '],"x":[1')]
+    broken += ["{1.5:2}", '{"a":1.5.3}', '{"a":01.5}', '{"a":-01}', '{"a":1.5e}']
     parsed = with_json_fields(frame(spark, zip(broken), "text string"), "text", {"found": "a"})
     assert values(parsed, "is_object", "found") == [(False, None)] * len(broken)
 

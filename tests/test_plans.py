@@ -42,6 +42,11 @@ def test_business_reports_read_only_the_payloads(plan, name):
     assert "ReadSchema: struct<payload:string>" in plan(name)
 
 
+def test_start_offsets_reach_the_scan(plan):
+    pushed = re.findall(r"PushedFilters: (.*?), ReadSchema", plan("source_from_offsets"))
+    assert len(pushed) == 3 and all("GreaterThanOrEqual(msg_offset" in scan for scan in pushed)
+
+
 @pytest.mark.parametrize("name", ["topup_top_phones", "top_products_by_province"])
 def test_top_lists_are_cut_before_the_shuffle(plan, name):
     assert re.search(r"WindowGroupLimit.*Partial", plan(name))

@@ -1,7 +1,9 @@
 """The streaming jobs batch by batch: late rows, restarts, replays and side outputs."""
 
 import dataclasses
+import functools
 import itertools
+import os
 from collections.abc import Callable
 from decimal import Decimal
 from pathlib import Path
@@ -30,15 +32,19 @@ from tillstream.sinks.folders import BatchFolder, KeyedFolder, SnapshotFolder
 from tillstream.sinks.protocols import COUNTER_KEYS
 from tillstream.sinks.targets import open_batch_sink, open_keyed_sink
 from tillstream.sources.tables import MESSAGE_SCHEMA, table_path
-from tillstream.sources.topics import FolderTopic
+from tillstream.sources.topics import FolderTopic, open_topic
 from tillstream.streaming.archive import Archive, start_archive
 from tillstream.streaming.buyer_sessions import SessionTable, start_buyer_sessions
 from tillstream.streaming.hourly_close import closed_hours, start_hourly_close
 from tillstream.streaming.limit_alerts import start_limit_alerts
+from tillstream.streaming.pacing import CappedLog, start_capped_log
 from tillstream.streaming.recharge_dedup import start_recharge_dedup
 from tillstream.streaming.recharge_live import start_failure_counters, start_leaderboard
 from tillstream.streaming.recharge_monitor import (
+    OFFSET_BATCH_KEYS,
+    append_offset_batch_reports,
     recharge_monitor,
+    start_offset_batch_reports,
     start_recharge_monitor,
     start_recharge_reports,
 )
@@ -76,10 +82,18 @@ class Rig:
         rows = [i if isinstance(i, tuple) else message(i, next(self._offsets)) for i in items]
         file = self.folder / "topic" / f"{next(self._files)}.parquet"
         pq.write_table(arrow_table(rows, MESSAGE_SCHEMA), file)
+        os.utime(file, (0, file.stat().st_mtime + int(file.stem)))
 
     def drain(self, start: Callable, *arguments) -> None:
         start(self.topic, self.settings, *arguments).awaitTermination()
 
+    def run_batches(self, batches: list[list], start: Callable, *arguments) -> None:
+        """Feed the batches one after another to a single run of the job."""
+        for batch in batches:
+            self.send(*batch)
+        self.settings = dataclasses.replace(self.settings, batch_cap=1)
+        self.drain(start, *arguments)
+
     def crash(self, start: Callable, *arguments) -> None:
         """Run the job until a batch has written all its output, and fail before it is recorded."""
         register = DataStreamWriter.foreachBatch
@@ -163,12 +177,57 @@ def test_a_live_monitor_honours_its_cap_and_picks_up_new_messages(rig):
     assert values(rig.table("report").read(), "batch_id", "orders") == [(0, 1), (1, 1), (2, 1)]
 
 
-def test_an_output_refuses_a_stream_with_another_checkpoint(rig, tmp_path):
+def test_an_output_refuses_a_stream_with_another_checkpoint(spark, rig, target, tmp_path):
+    rig.send(recharge())
+    rig.drain(start_recharge_monitor, open_batch_sink(spark, target), rig.table("rejects"))
     rig.send(recharge())
-    rig.drain(start_recharge_monitor, rig.table("report"), rig.table("rejects"))
     rig.settings = dataclasses.replace(rig.settings, checkpoint=str(tmp_path / "another"))
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
-        rig.drain(start_recharge_monitor, rig.table("report"), rig.table("rejects"))
+        rig.drain(start_recharge_monitor, open_batch_sink(spark, target), rig.table("others"))
+    assert values(open_batch_sink(spark, target).read(), "batch_id", "orders") == [(0, 1)]
+
+
+def test_a_batch_of_a_folder_is_bounded_in_bytes(spark, rig):
+    for _ in range(4):
+        rig.send(sale())
+    size = (rig.folder / "topic" / "0.parquet").stat().st_size
+    rig.topic = open_topic(spark, f"{rig.topic.path}?batchBytes={size * 5 // 2}")
+    rig.drain(start_sales_ledger, rig.table("ledger"))
+    assert values(rig.table("ledger").read(), "batch_id", "messages") == [(0, 2), (1, 2)]
+
+
+def test_a_monitor_reads_each_message_once_and_keeps_every_reject(spark, rig, provinces):
+    broken = message("{", 9)
+    rig.send(recharge(), topup(), sale(), broken, broken)
+    monitors = {
+        start_recharge_monitor: [rig.table("report")],
+        start_topup_monitor: [KeyedFolder(spark, str(rig.folder / "topups"), COUNTER_KEYS)],
+        start_sales_monitor: [IpRanges(lines(spark)), rig.counters()],
+    }
+    for start, outputs in monitors.items():
+        settings = dataclasses.replace(rig.settings, checkpoint=f"{rig.folder}/{start.__name__}")
+        rejects = rig.table(f"rejects_{start.__name__}")
+        query = start(rig.topic, settings, *outputs, rejects)
+        query.awaitTermination()
+        assert sum(progress.numInputRows for progress in query.recentProgress) == 5
+        assert rejects.read().where("msg_offset = 9").count() == 2
+
+
+def test_a_numbered_batch_that_triggers_cut_through_has_one_whole_row(spark, rig, provinces):
+    report = open_keyed_sink(spark, str(rig.folder / "report"), OFFSET_BATCH_KEYS)
+    batches = [[recharge(), recharge(fee="0")], [recharge(), recharge()]]
+    rig.run_roughly(batches, start_offset_batch_reports, provinces, report, 3)
+    assert values(report.read()) == [(0, "甲", 3, 2, 66.7), (1, "甲", 1, 1, 100.0)]
+
+
+def test_a_stored_backlog_appends_each_numbered_batch_whole(spark, medium_dir, tmp_path):
+    with Replay(spark, medium_dir, "recharge_messages") as replay:
+        provinces = Provinces.from_table(spark, medium_dir)
+        append_offset_batch_reports(replay, provinces, BatchFolder(spark, str(tmp_path)))
+    stored = spark.read.parquet(str(tmp_path))
+    assert stored.select("batch_id").distinct().count() == MIN_BATCHES
+    renamed = stored.drop("batch_id").withColumnRenamed("offset_batch", "batch_id")
+    assert_matches_definition(renamed, "stream_batch_reports", medium_dir)
 
 
 def test_recharge_counters_run_on_while_rates_cover_one_batch(rig, provinces):
@@ -249,6 +308,73 @@ def test_a_tap_resumes_from_its_store_and_leaves_other_groups_alone(spark, rig,
     assert values(other.load()) == [("test-log", 0, 2)]
 
 
+@pytest.mark.parametrize("starts", [{}, {("test-log", 0): 1, ("test-log", 1): 0}])
+def test_a_tap_stopped_after_any_batch_of_disordered_files_loses_nothing(spark, rig, starts):
+    class StopsAfterOneBatch:
+        is_spent = False
+
+        def append(self, rows):
+            if self.is_spent:
+                raise InterruptedError("planned stop")
+            emitted.extend(values(rows, "partition_id", "msg_offset"))
+            self.is_spent = True
+
+    emitted, places = [], [[(0, 8), (0, 0)], [(0, 1), (1, 5)], [(0, 4), (1, 2)]]
+    for file in places:
+        rig.send(*(message("x", offset, partition=partition) for partition, offset in file))
+    rig.settings = dataclasses.replace(rig.settings, batch_cap=1)
+    offsets = GroupOffsets.open(spark, str(rig.folder / "offsets"), "tap")
+    offsets.save(starts)
+    for _ in places[1:]:
+        with pytest.raises(StreamingQueryException, match="planned stop"):
+            rig.drain(start_tap, offsets, StopsAfterOneBatch())
+    rig.drain(start_tap, offsets, StopsAfterOneBatch())
+    assert sorted(emitted) == sorted(sum(places, []))[bool(starts) :]
+    assert values(offsets.load()) == [("test-log", 0, 9), ("test-log", 1, 6)]
+
+
+def test_editing_the_store_rewinds_a_tap(spark, rig):
+    offsets = GroupOffsets.open(spark, str(rig.folder / "offsets"), "tap")
+    rig.send("a", "b")
+    for _ in range(2):
+        offsets.save({("test-log", 0): 1})
+        rig.drain(start_tap, offsets, rig.table("tapped"))
+    assert values(rig.table("tapped").read(), "payload") == [("b",), ("b",)]
+
+
+def test_a_paced_log_passes_on_no_more_than_the_cap_and_survives_stops(spark, rig, monkeypatch):
+    def start(topic, settings, paced):
+        return start_capped_log({"order": topic}, settings, log, rate=20, paced=paced)
+
+    def stop(*_):
+        raise InterruptedError("planned stop")
+
+    log = CappedLog(spark, str(rig.folder / "log"))
+    rig.settings = dataclasses.replace(rig.settings, trigger_interval="100 milliseconds")
+    rig.send(*(message("茶", offset) for offset in (0, 0, 7, 8)), message(None, 3, partition=1))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="planned"):
+        patch.setattr(log.ledger, "upsert", stop)
+        rig.drain(start, True)
+    rig.drain(start, True)
+    rig.send(*(message("茶", offset) for offset in (8, 9, 20)))
+    rig.drain(start, False)
+    passed_on = log.messages.read()
+    assert values(passed_on, "batch_id", "partition_id", "msg_offset", "capped_batch") == [
+        (0, 0, 0, 0),
+        (0, 0, 7, 0),
+        (0, 1, 3, 0),
+        (1, 0, 8, 1),
+        (2, 0, 9, 1),
+        (2, 0, 20, 2),
+    ]
+    assert values(log.ledger.read().drop("feed", "topic")) == [
+        (0, 0, 0, 8, 2, 6),
+        (0, 1, 8, 10, 2, 6),
+        (0, 2, 20, 21, 1, 3),
+        (1, 0, 3, 4, 1, 0),
+    ]
+
+
 def test_an_hour_closes_ten_minutes_after_its_end_in_each_partition_alone(rig):
     batches = [
         [sale(1, after(minutes=69, seconds=59)), sale(2), sale(4, after(minutes=70))],
@@ -268,13 +394,41 @@ def test_submissions_wait_across_restarts_and_the_unanswered_raise_alerts(spark,
         [message(recharge(answered), 3, after(minutes=30))],
         [message(recharge(unanswered), 4, after(minutes=30, microseconds=1))],
     ]
-    rig.run_roughly(batches, start_request_matching, rig.table("matches"), rig.table("alerts"))
+    start = functools.partial(start_request_matching, disorder_seconds=0)
+    rig.run_roughly(batches, start, rig.table("matches"), rig.table("alerts"))
     matched = values(rig.table("matches").read(), "request_id", "answers", "first_answer_at")
     assert matched == [(answered, 1, after(minutes=30)), (unanswered, 0, None)]
     assert values(rig.table("alerts").read(), "request_id") == [(unanswered,)]
     assert values(held_events(spark, rig.settings).read(), "msg_offset") == [(2,), (3,), (4,)]
 
 
+def test_a_lagging_partition_a_step_back_and_a_redelivery_raise_no_false_alert(rig):
+    def clocks(minutes: float, *partitions: int) -> list[tuple]:
+        offset, at = int(minutes * 10), after(minutes=minutes)
+        return [message(recharge(), offset, at, partition) for partition in partitions]
+
+    asked = [message(submission("2024030112a"), 1), message(submission("2024030112b"), 2)]
+    batches = [
+        [*asked, *clocks(0, 1), *clocks(45, 0)],
+        [message(recharge("2024030112a"), 1, after(minutes=10), 1), *clocks(30.5, 1)],
+        [message(recharge("2024030112b"), 306, after(minutes=30), 1), *clocks(200, 0, 1)],
+        [*asked, *clocks(300, 0, 1)],
+    ]
+    rig.run_batches(batches, start_request_matching, rig.table("matches"), rig.table("alerts"))
+    assert values(rig.table("matches").read(), "msg_offset", "answers") == [(1, 1), (2, 1)]
+    assert values(rig.table("alerts").read()) == []
+
+
+def test_a_silent_partition_delays_an_alert_only_so_long(rig):
+    batches = [
+        [message(submission("a"), 0), message(recharge(), 0, partition=1)],
+        [message(recharge(), 1, after(hours=6))],
+        [message(recharge(), 2, after(hours=7))],
+    ]
+    rig.run_batches(batches, start_request_matching, rig.table("matches"), rig.table("alerts"))
+    assert values(rig.table("alerts").read(), "request_id", "batch_id") == [("a", 2)]
+
+
 def test_a_late_sale_joins_two_sessions_and_neither_of_them_remains(spark, rig, tmp_path):
     sessions = SessionTable(spark, str(tmp_path / "sessions"))
     times = [[0, 60, 200], [30], [-30]]
@@ -295,6 +449,12 @@ def test_a_limit_alert_is_raised_once_and_never_by_a_redelivery(rig):
     assert values(rig.table("alerts").read()) == [expected]
 
 
+def test_topups_count_though_their_time_stamp_or_offset_steps_back(rig):
+    paid = [message(topup("200"), offset, after(seconds=-n)) for n, offset in enumerate((5, 6, 1))]
+    rig.run_batches([[one] for one in paid], start_limit_alerts, rig.table("alerts"))
+    assert values(rig.table("alerts").read()) == [("110", "2024-03", after(seconds=-2), 3, 600, 2)]
+
+
 def test_a_replay_of_one_file_takes_several_batches_and_leaves_no_copy(spark, small_dir):
     with Replay(spark, small_dir, "recharge_messages") as replay:
         report = BatchFolder(spark, replay.path("report"))
@@ -314,3 +474,17 @@ def test_a_table_of_many_files_is_replayed_in_place(spark, awkward_dir, tmp_path
         assert replay.backlog().path == str(folder)
     hours = recharge_monitor(spark, str(tmp_path))
     assert_matches_definition(hours, "recharge_monitor", awkward_dir)
+
+
+def test_a_partitioned_table_is_replayed_in_place_with_its_columns(spark, small_dir, tmp_path):
+    folder = table_path(str(tmp_path), "order_messages")
+    stored = spark.read.parquet(table_path(small_dir, "order_messages"))
+    by_month = stored.selectExpr("*", "month(arrived_at) AS month")
+    by_month.write.partitionBy("month", "partition_id").parquet(folder)
+    ledger = BatchFolder(spark, str(tmp_path / "ledger"))
+    with Replay(spark, str(tmp_path), "order_messages") as replay:
+        assert replay.backlog().path == folder
+        replay.run(start_sales_ledger, ledger)
+    assert ledger.next_batch_id() >= MIN_BATCHES
+    read = values(ledger_totals(ledger.read()), "partition_id", "messages")
+    assert read == values(stored.groupBy("partition_id").count())

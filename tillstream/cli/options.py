@@ -80,7 +80,7 @@ def stored(feed: str, **parsing: Any) -> Option:
     return Option("messages", help_text, partial(read_messages, feed=feed), **parsing)
 
 
-TOPIC = Option("topic", "kafka://HOST:PORT/NAME or a folder of messages", open_topic)
+TOPIC = Option("topic", "kafka://HOST:PORT/NAME or FOLDER[?batchBytes=N]", open_topic)
 RECHARGES = stored("recharge")
 TOPUPS = stored("topup")
 PROVINCES = Option("provinces", "the province dictionary file", Provinces.from_file)

@@ -21,12 +21,14 @@ from tillstream.cli.options import (
 )
 from tillstream.sinks.protocols import BatchSink, SnapshotSink
 from tillstream.sinks.targets import open_batch_sink
+from tillstream.sources.tables import FEEDS
 from tillstream.sources.text import stream_lines
 from tillstream.sources.topics import Topic, open_topic
 from tillstream.streaming.archive import Archive, start_archive
 from tillstream.streaming.buyer_sessions import SessionTable, start_buyer_sessions
 from tillstream.streaming.hourly_close import start_hourly_close
 from tillstream.streaming.limit_alerts import start_limit_alerts
+from tillstream.streaming.pacing import CappedLog, start_capped_log
 from tillstream.streaming.recharge_dedup import start_recharge_dedup
 from tillstream.streaming.recharge_live import (
     WINDOW_KEYS,
@@ -36,11 +38,13 @@ from tillstream.streaming.recharge_live import (
 )
 from tillstream.streaming.recharge_monitor import (
     COUNTER_REPORTS,
+    OFFSET_BATCH_KEYS,
     start_offset_batch_reports,
     start_recharge_monitor,
     start_recharge_reports,
 )
 from tillstream.streaming.recovery import start_sales_ledger
+from tillstream.streaming.reject_watch import start_reject_watch
 from tillstream.streaming.request_matching import start_request_matching
 from tillstream.streaming.runner import StreamSettings
 from tillstream.streaming.sales_monitor import (
@@ -60,7 +64,11 @@ def _count_words(
 
 
 def _tap(
-    topic: Topic, settings: StreamSettings, group: str, offsets: str, output: BatchSink
+    topic: Topic,
+    settings: StreamSettings,
+    group: str,
+    offsets: str,
+    output: BatchSink | None = None,
 ) -> StreamingQuery:
     return start_tap(topic, settings, GroupOffsets.open(topic.spark, offsets, group), output)
 
@@ -114,7 +122,7 @@ STREAM_COMMANDS = {
             TOPIC,
             Option("group", "the consumer group"),
             Option("offsets", "the offset store: a folder or jdbc:URL#table"),
-            appended("output", "the payloads", default="console"),
+            appended("output", "the payloads, unless the tasks are to print them", default=None),
         ],
     ),
     "archive": Command(
@@ -125,13 +133,32 @@ STREAM_COMMANDS = {
             Option("archive", "folder of the archive", Archive),
         ],
     ),
+    "partition-cap": Command(
+        "pass topics on under a cap of messages per partition, and keep a ledger",
+        start_capped_log,
+        [
+            pairs("topics", "the topic of each feed", open_topic),
+            Option("log", "folder for the messages and the ledger", CappedLog),
+            number("rate", "messages per partition and second (default: 100)"),
+            Option("paced", "pass on one batch per interval", action="store_true", default=None),
+        ],
+    ),
+    "reject-watch": Command(
+        "print a feed's malformed messages and count them by reason",
+        start_reject_watch,
+        [
+            TOPIC,
+            Option("feed", "what the topic carries", choices=FEEDS),
+            appended("counts", "each batch's counts", default="console"),
+        ],
+    ),
     "batch-reports": Command(
-        "append a province success report for every stretch of offsets",
+        "keep a province success report for every stretch of offsets",
         start_offset_batch_reports,
         [
             TOPIC,
             PROVINCES,
-            appended("report", "the report"),
+            upserted("report", "the report", OFFSET_BATCH_KEYS),
             number("offsets_per_batch", "length of a stretch (default: 300)"),
         ],
     ),
@@ -163,7 +190,8 @@ STREAM_COMMANDS = {
             appended("matches", "all submissions with their answers"),
             appended("alerts", "the unanswered submissions"),
             number("patience_seconds", "how long an answer may take (default: 1800)"),
-            number("disorder_seconds", "how far one partition may lag the others (default: 0)"),
+            number("disorder_seconds", "how far time stamps may step back (default: 60)"),
+            number("idle_seconds", "the longest wait for a lagging partition (default: 21600)"),
         ],
     ),
     "hourly-close": Command(

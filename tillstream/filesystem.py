@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -29,9 +31,6 @@ class SharedPath:
         """Return the bytes of all files at or below this path."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def has_subfolders(self) -> bool:
-        return self._files.getContentSummary(self._path).getDirectoryCount() > 1
-
     def count_data_files(self, suffix: str = "") -> int:
         """Count the entries directly below this path that Spark doesn't treat as hidden."""
         return len(self._files.globStatus((self / f"[^_.]*{suffix}")._path) or ())
@@ -66,6 +65,10 @@ class SharedPath:
             stream.close()
 
 
+def _part_number(file: JavaObject) -> int:
+    return int(file.getName().split("-")[1])
+
+
 class StagedFolder:
     """A folder made by this process: filled under a hidden name, then published by one rename.
 
@@ -79,5 +82,12 @@ class StagedFolder:
         self.path.rename(target)
         self.path = target
 
+    def date_files_by_name(self) -> None:
+        """Make the files' ages follow their names, since a file stream reads the oldest first."""
+        found = self.path._files.globStatus((self.path / "part-*")._path)
+        files = sorted((entry.getPath() for entry in found), key=_part_number)
+        for second, file in enumerate(files, start=int(time.time()) - len(files)):
+            self.path._files.setTimes(file, 1000 * second, -1)
+
     def discard(self) -> None:
         self.path._files.delete(self.path._path, True)

@@ -100,7 +100,7 @@ def lenient_date(text: Column) -> Column:
     return F.date_add(F.add_months(new_year, month - 1), day - 1)
 
 
-def moment(text: str) -> Column:
+def moment(text: str | None) -> Column:
     """Make a constant time from ISO text such as ``2024-03-01``."""
     return F.lit(text).cast("timestamp_ntz")
 

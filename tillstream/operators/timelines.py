@@ -75,21 +75,3 @@ def count_nearby(
     )
     earliest = F.when(F.col("nearby") > 0, F.col("first_nearby_at"))
     return scanned.where(is_probe).withColumn("first_nearby_at", earliest).drop("_age", "_kind")
-
-
-def with_session_number(
-    spans: DataFrame, key: str, start: str, end: str, pause_seconds: int
-) -> DataFrame:
-    """Number each key's sessions: runs of spans with no pause longer than ``pause_seconds``.
-
-    A key's spans share a task, so collapse its events first: those within one clock slot of
-    ``pause_seconds`` always belong together, which leaves at most one span per slot.
-    """
-    timeline = Window.partitionBy(key).orderBy(start, end)
-    reached = F.max(end).over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.col(start) > reached + seconds(pause_seconds)
-    return (
-        spans.withColumn("_opens", opens)
-        .withColumn("session_number", F.count_if("_opens").over(timeline))
-        .drop("_opens")
-    )

@@ -1,20 +1,25 @@
 """Topics, on Kafka or in a folder, as streams of messages with ``MESSAGE_SCHEMA``."""
 
 import json
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from tillstream.operators.lookups import pin_lookup
+from tillstream.operators.lookups import broadcast_if_small
+from tillstream.session import materialize
 from tillstream.sinks.folders import BatchFolder
 from tillstream.sources.tables import MESSAGE_SCHEMA, PARTITION
 
 DEFAULT_MESSAGES_PER_BATCH = 1_000_000
-DEFAULT_FILES_PER_BATCH = 1_000
+DEFAULT_BYTES_PER_BATCH = 8 * 2**30
 
 # monotonically_increasing_id counts a task's rows in its low 33 bits.
 _ROWS_PER_TASK = 2**33
@@ -33,10 +38,18 @@ class Topic(Protocol):
 
 
 def from_offsets(messages: DataFrame, starts: DataFrame) -> DataFrame:
-    """Keep the messages of the partitions in ``starts``, each from its ``until_offset`` on."""
-    first_wanted = pin_lookup(starts.select(*PARTITION, F.col("until_offset").alias("_start")))
+    """Keep the messages of the partitions in ``starts``, each from its ``until_offset`` on.
+
+    Each topic's lowest start is also stated as a constant, by which Parquet skips row groups.
+    """
+    first_wanted = materialize(starts.select(*PARTITION, F.col("until_offset").alias("_start")))
+    bounds = [
+        (F.col("topic") == topic) & (F.col("msg_offset") >= lowest)
+        for topic, lowest in sorted(first_wanted.groupBy("topic").min("_start").collect())
+    ]
     return (
-        messages.join(first_wanted, PARTITION)
+        messages.where(reduce(operator.or_, bounds, F.lit(False)))
+        .join(broadcast_if_small(first_wanted), PARTITION)
         .where(F.col("msg_offset") >= F.col("_start"))
         .select(*messages.columns)
     )
@@ -44,24 +57,36 @@ def from_offsets(messages: DataFrame, starts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder of Parquet files in place of a broker. ``batch_cap`` counts files, oldest first."""
+    """A folder of Parquet files in place of a broker. They are read oldest first.
+
+    ``batch_cap`` and ``default_cap`` count files. Without either, a batch takes files up to
+    ``batch_bytes``. If the folder ``is_table``, its subfolders may name columns, as ``topic=x``.
+    """
 
     spark: SparkSession
     path: str
-    default_cap: int = DEFAULT_FILES_PER_BATCH
+    default_cap: int | None = None
     schema: str = MESSAGE_SCHEMA
+    batch_bytes: int = DEFAULT_BYTES_PER_BATCH
+    is_table: bool = False
+
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        files = reader.schema(self.schema).parquet(self.path, recursiveFileLookup=not self.is_table)
+        return files.select(*StructType.fromDDL(self.schema).names)
 
     def stream(self, batch_cap: int | None = None, starts: DataFrame | None = None) -> DataFrame:
-        messages = (
-            self.spark.readStream.schema(self.schema)
-            .options(maxFilesPerTrigger=batch_cap or self.default_cap, recursiveFileLookup=True)
-            .parquet(self.path)
-        )
+        files = batch_cap or self.default_cap
+        cap = {"maxFilesPerTrigger": files} if files else {"maxBytesPerTrigger": self.batch_bytes}
+        messages = self._load(self.spark.readStream.options(**cap))
         return messages if starts is None else from_offsets(messages, starts)
 
     def read(self) -> DataFrame:
         """Read the messages that are there now as a table."""
-        return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+        return self._load(self.spark.read)
+
+    def partitions(self) -> list[tuple[str, int]]:
+        """List the partitions that have a message now."""
+        return [tuple(row) for row in self.read().select(*PARTITION).distinct().collect()]
 
     def publish(self, messages: DataFrame) -> None:
         """Add all messages at once, with new positions and the present time as their arrival.
@@ -136,9 +161,10 @@ class KafkaTopic:
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
-    """Open ``kafka://host:port[,host:port]/topic[,topic][?option=value]``, or else a folder."""
+    """Open ``kafka://host:port[,...]/topic[,...][?option=value]`` or ``folder[?batchBytes=N]``."""
     parts = urlsplit(address)
     if parts.scheme != "kafka":
-        return FolderTopic(spark, address)
+        path, _, batch_bytes = address.partition("?batchBytes=")
+        return FolderTopic(spark, path, batch_bytes=int(batch_bytes or DEFAULT_BYTES_PER_BATCH))
     names = parts.path.lstrip("/").split(",")
     return KafkaTopic(spark, parts.netloc, names, dict(parse_qsl(parts.query)))

@@ -1,65 +1,28 @@
 """The archive of all topics, from which any report can be rebuilt."""
 
-import operator
 from collections.abc import Mapping
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.amounts import sum_counts
-from tillstream.functions.times import moment
-from tillstream.operators.lookups import broadcast_if_small
-from tillstream.session import cached
 from tillstream.sinks.folders import BatchFolder
-from tillstream.sources.tables import PARTITION, POSITION, union_feeds
+from tillstream.sources.tables import POSITION, union_feeds
 from tillstream.sources.topics import Topic
 from tillstream.streaming.replay import Replay
 from tillstream.streaming.runner import StreamSettings, start_stream
-from tillstream.streaming.tally import Tally
-
-_IDENTITY = ["feed", *POSITION]
 
 
 class Archive:
-    """Every message exactly once, unchanged, partitioned by ``feed`` and ``arrival_day``.
-
-    The only state is each partition's highest offset. A message above it is new for certain. Only
-    if a batch reaches below it is the table consulted, and then just for the days concerned, since
-    a redelivered message keeps its arrival time.
-    """
+    """Messages, unchanged, partitioned by ``feed`` and ``arrival_day``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._table = BatchFolder(spark, path, partition_by=["feed", "arrival_day"])
-        self._marks = Tally(spark, f"{path}/_marks", ["feed", *PARTITION], {"highest": F.max})
 
     def add(self, messages: DataFrame, batch_id: int) -> None:
-        new = messages.dropDuplicates(_IDENTITY)
-        places = messages.select(*_IDENTITY, "arrived_at")
-        with cached(places):
-            spans = self._doubtful_spans(places, batch_id)
-            if spans:
-                archived = self._table.read(before=batch_id).where(reduce(operator.or_, spans))
-                new = new.join(archived.select(*_IDENTITY), _IDENTITY, "left_anti")
-            arrival_day = F.col("arrived_at").cast("date")
-            self._table.append(new.withColumn("arrival_day", arrival_day), batch_id)
-            self._marks.add(places.withColumnRenamed("msg_offset", "highest"), batch_id)
-
-    def _doubtful_spans(self, places: DataFrame, batch_id: int) -> list[Column]:
-        """Give a filter per feed for the time in which its possibly known messages arrived."""
-        marks = self._marks.before(batch_id)
-        if marks is None:
-            return []
-        marked = places.join(broadcast_if_small(marks), ["feed", *PARTITION])
-        doubtful = marked.where("msg_offset <= highest")
-        ends = [end("arrived_at").cast("string") for end in (F.min, F.max)]
-        return [
-            (F.col("feed") == feed)
-            & F.col("arrival_day").between(moment(first).cast("date"), moment(last).cast("date"))
-            & F.col("arrived_at").between(moment(first), moment(last))
-            for feed, first, last in doubtful.groupBy("feed").agg(*ends).collect()
-        ]
+        dated = messages.withColumn("arrival_day", F.col("arrived_at").cast("date"))
+        self._table.append(dated, batch_id, gather=False)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("batch_id")
@@ -68,9 +31,14 @@ class Archive:
 def start_archive(
     topics: Mapping[str, Topic], settings: StreamSettings, archive: Archive
 ) -> StreamingQuery:
-    """Land the ``topics``, given by the name of their feed, in the archive."""
+    """Land every message of the ``topics``, given by the name of their feed, exactly once.
+
+    Spark's state store remembers the positions, so the archive is never read back and a batch costs
+    the same however old its redeliveries are. Payloads are shuffled once, evenly, by position.
+    """
     streams = {feed: topic.stream(settings.batch_cap) for feed, topic in topics.items()}
-    return start_stream(union_feeds(streams), archive.add, settings)
+    unseen = union_feeds(streams).dropDuplicates(["feed", *POSITION])
+    return start_stream(unseen, archive.add, settings)
 
 
 def topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:

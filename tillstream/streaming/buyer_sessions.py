@@ -1,55 +1,78 @@
 """Buying sessions per address, corrected whenever a late sale extends or joins them.
 
 Without a watermark Spark's ``session_window`` must emit every session again after every batch.
-Here a batch rewrites only the sessions that it touches.
+Here each address's sessions are one entry of Spark's state store. A batch fetches only its own
+addresses, however old its sales are, and writes only the sessions that changed.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import json
+from collections.abc import Iterable, Iterator
+from functools import partial
+from typing import NamedTuple
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillstream.feeds.sales import timed_sales
-from tillstream.functions.amounts import subtotal_whole, to_int64
-from tillstream.functions.times import moment, seconds, slot_number
-from tillstream.operators.timelines import with_session_number
-from tillstream.session import cached
+from tillstream.functions.amounts import to_int64
+from tillstream.functions.times import moment, second_number, seconds, slot_number
+from tillstream.session import share_package
 from tillstream.sinks.folders import KeyedFolder
 from tillstream.sources.topics import Topic
 from tillstream.streaming.replay import Replay
 from tillstream.streaming.runner import StreamSettings, start_stream
 
+_SPAN = "start bigint, end bigint, sales bigint, amount decimal(38,0)"
 
-def _spans(sales: DataFrame, pause_seconds: int) -> DataFrame:
-    """Collapse sales to one span per address and clock slot, so even a gateway has few rows."""
-    return (
-        sales.groupBy("ip", slot_number(F.col("sold_at"), pause_seconds).alias("slot"))
-        .agg(
-            F.min("sold_at").alias("session_start"),
-            F.max("sold_at").alias("session_end"),
-            F.count("*").alias("sales"),
-            subtotal_whole("amount").alias("amount"),
-        )
-        .drop("slot")
-    )
 
+class Span(NamedTuple):
+    """Some sales of an address, from the second of the first to that of the last."""
 
-def _changes(spans: DataFrame, pause_seconds: int) -> DataFrame:
-    """Give the sessions that have a span with ``is_new``, and as ``deleted`` those they swallow."""
-    session = Window.partitionBy("ip", "session_number")
-    merged = with_session_number(spans, "ip", "session_start", "session_end", pause_seconds).select(
-        "ip",
-        "session_start",
-        F.max("session_end").over(session).alias("session_end"),
-        F.sum("sales").over(session).alias("sales"),
-        F.sum("amount").over(session).alias("amount"),
-        (F.col("session_start") > F.min("session_start").over(session)).alias("deleted"),
-        (F.row_number().over(session.orderBy("session_start")) == 1).alias("is_first"),
-        F.bool_or("is_new").over(session).alias("is_touched"),
-        "is_new",
-    )
-    changed = merged.where("is_touched AND (is_first OR (deleted AND NOT is_new))")
-    dated = changed.withColumn("end_day", F.col("session_end").cast("date"))
-    return dated.drop("is_first", "is_touched", "is_new")
+    start: int
+    end: int
+    sales: int
+    amount: int
+
+
+def merge_spans(spans: Iterable[Span], pause_seconds: int) -> list[Span]:
+    """Join the spans that no pause longer than ``pause_seconds`` keeps apart."""
+    sessions: list[Span] = []
+    for span in sorted(spans):
+        if sessions and span.start <= sessions[-1].end + pause_seconds:
+            start, end, sales, amount = sessions.pop()
+            span = Span(start, max(end, span.end), sales + span.sales, amount + span.amount)
+        sessions.append(span)
+    return sessions
+
+
+def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make one span per address and clock slot before the shuffle, so a gateway has few rows."""
+    figures = [("second", "min"), ("second", "max"), ("second", "count"), ("amount", "sum")]
+    for batch in batches:
+        slots = pa.table(batch).group_by(["ip", "slot"], use_threads=False).aggregate(figures)
+        yield from slots.drop_columns("slot").rename_columns(["ip", *Span._fields]).to_batches()
+
+
+def _advance(
+    pause_seconds: int, key: tuple[str], new: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Work an address's new spans into its sessions; give those that changed or were swallowed.
+
+    Spans come and go as JSON in a single column, since pandas charges per column and address.
+    """
+    before = sessions = [Span(*span) for span in json.loads(state.get[0])] if state.exists else []
+    for spans in new:
+        arrived = (Span(**json.loads(span)) for span in spans["span"])
+        sessions = merge_spans([*sessions, *arrived], pause_seconds)
+    state.update((json.dumps(sessions),))
+    swallowed = {span.start for span in before} - {span.start for span in sessions}
+    changes = [span._asdict() for span in set(sessions).difference(before)]
+    changes += [{"start": start} for start in swallowed]
+    yield pd.DataFrame({"update": [json.dumps({"ip": key[0], "changes": changes})]})
 
 
 class SessionTable:
@@ -57,37 +80,55 @@ class SessionTable:
 
     def __init__(self, spark: SparkSession, path: str, pause_seconds: int = 1800):
         self._table = KeyedFolder(spark, path, ["session_start", "ip"])
-        self._pause_seconds = pause_seconds
-
-    def add(self, sales: DataFrame, batch_id: int) -> None:
-        with cached(_spans(sales, self._pause_seconds)) as new:
-            spans = new.withColumn("is_new", F.lit(True))
-            if self._table.exists(before=batch_id):
-                stored = self._within_reach(new, batch_id).drop("end_day")
-                spans = spans.unionByName(stored.withColumn("is_new", F.lit(False)))
-            self._table.upsert(_changes(spans, self._pause_seconds), batch_id)
-
-    def _within_reach(self, spans: DataFrame, batch_id: int) -> DataFrame:
-        # The filter lets Parquet skip old days. A session's end only grows, and a deletion carries
-        # the end of its successor, so it never passes an outdated row while hiding the latest one.
-        earliest = spans.agg(F.min("session_start").cast("string")).first()[0]
-        reach = moment(earliest) - seconds(self._pause_seconds)
-        is_recent = F.col("end_day") >= reach.cast("date")
-        buyers = spans.select("ip")
-        return self._table.read(
-            batch_id, among=lambda rows: rows.where(is_recent).join(buyers, "ip", "left_semi")
-        )
+        self.pause_seconds = pause_seconds
+
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        self._table.upsert(changes, batch_id)
 
     def read(self) -> DataFrame:
-        return self._table.read().withColumn("amount", to_int64(F.col("amount"))).drop("end_day")
+        return self._table.read().withColumn("amount", to_int64(F.col("amount")))
+
+
+def session_changes(sales: DataFrame, pause_seconds: int) -> DataFrame:
+    """Turn a stream of sales into new, changed and ``deleted`` sessions. Run it in update mode."""
+    share_package(sales.sparkSession)
+    sold_at = F.col("sold_at")
+    timed = sales.select(
+        "ip",
+        slot_number(sold_at, pause_seconds).alias("slot"),
+        second_number(sold_at).alias("second"),
+        F.col("amount").cast("decimal(38,0)"),
+    )
+    updates = (
+        timed.mapInArrow(_collapse, f"ip string, {_SPAN}")
+        .select("ip", F.to_json(F.struct(*Span._fields)).alias("span"))
+        .groupBy("ip")
+        .applyInPandasWithState(
+            partial(_advance, pause_seconds),
+            outputStructType="update string",
+            stateStructType="sessions string",
+            outputMode="update",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
+        .select(F.from_json("update", f"ip string, changes array<struct<{_SPAN}>>").alias("update"))
+    )
+    start, end = (moment("0001-01-01") + seconds(1) * F.col(name) for name in ("start", "end"))
+    return updates.select("update.ip", F.inline("update.changes")).select(
+        "ip",
+        start.alias("session_start"),
+        end.alias("session_end"),
+        "sales",
+        "amount",
+        F.isnull("end").alias("deleted"),
+    )
 
 
 def start_buyer_sessions(
     topic: Topic, settings: StreamSettings, sessions: SessionTable
 ) -> StreamingQuery:
     """Work each batch of sales into ``sessions``, in whatever order they come."""
-    sales = timed_sales(topic.stream(settings.batch_cap))
-    return start_stream(sales.select("ip", "sold_at", "amount"), sessions.add, settings)
+    changes = session_changes(timed_sales(topic.stream(settings.batch_cap)), sessions.pause_seconds)
+    return start_stream(changes, sessions.apply, settings, "update")
 
 
 def stream_buyer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

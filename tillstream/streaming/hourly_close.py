@@ -21,6 +21,7 @@ from tillstream.streaming.replay import Replay
 from tillstream.streaming.runner import StreamSettings, start_stream
 from tillstream.streaming.tally import Tally
 
+GRACE_SECONDS = 600
 _HOUR = 3600
 _BEFORE_ALL_OFFSETS = -(2**63)
 
@@ -57,18 +58,19 @@ def mark_late(sales: DataFrame, clocks: DataFrame | None, grace_seconds: int) ->
     )
 
 
-def start_hourly_close(
-    topic: Topic,
+def _sales(messages: DataFrame) -> DataFrame:
+    return timed_sales(messages).select(*POSITION, *TEXT_FIELDS, "amount", "sold_at")
+
+
+def _follow(
+    stream: DataFrame,
     settings: StreamSettings,
     report: BatchSink,
     late_sales: BatchSink,
-    grace_seconds: int = 600,
+    grace_seconds: int,
 ) -> StreamingQuery:
-    """Append each batch's timely and late totals per hour to ``report``, and the late sales aside.
-
-    Batches must follow each partition's offsets, as those of Kafka do.
-    """
-    clocks = Tally(topic.spark, settings.state_path("clocks"), PARTITION, {"sold_at": F.max})
+    spark = stream.sparkSession
+    clocks = Tally(spark, settings.state_path("clocks"), PARTITION, {"sold_at": F.max})
     is_late, amount = F.col("is_late"), F.col("amount")
     figures = [
         F.count_if(~is_late).alias("sales"),
@@ -85,9 +87,22 @@ def start_hourly_close(
             late_sales.append(marked.where(is_late).drop("is_late"), batch_id)
             clocks.add(sales, batch_id)
 
-    stream = timed_sales(topic.stream(settings.batch_cap))
-    columns = [*POSITION, *TEXT_FIELDS, "amount", "sold_at"]
-    return start_stream(stream.select(*columns), write, settings)
+    return start_stream(stream, write, settings)
+
+
+def start_hourly_close(
+    topic: Topic,
+    settings: StreamSettings,
+    report: BatchSink,
+    late_sales: BatchSink,
+    grace_seconds: int = GRACE_SECONDS,
+) -> StreamingQuery:
+    """Append each batch's timely and late totals per hour to ``report``, and the late sales aside.
+
+    Batches must follow each partition's offsets, as those of Kafka do.
+    """
+    sales = _sales(topic.stream(settings.batch_cap))
+    return _follow(sales, settings, report, late_sales, grace_seconds)
 
 
 def closed_hours(report_rows: DataFrame) -> DataFrame:
@@ -101,5 +116,6 @@ def stream_hourly_close(spark: SparkSession, data_dir: str) -> DataFrame:
     with Replay(spark, data_dir, "order_messages") as replay:
         report = BatchFolder(spark, replay.path("hours"))
         late_sales = BatchFolder(spark, replay.path("late_sales"))
-        replay.run_in_order("msg_offset", start_hourly_close, report, late_sales)
+        sales = replay.in_order(_sales(replay.rows), "msg_offset")
+        _follow(sales, replay.settings, report, late_sales, GRACE_SECONDS).awaitTermination()
     return closed_hours(report.read())

@@ -1,7 +1,8 @@
 """One alert per phone and month, at the top-up that first takes the month's sum over a limit.
 
-A stateful function per phone would walk a dealer's top-ups one by one in a single task. Here the
-running sums are computed in parallel, minute by minute, and the state is a table of sums.
+A stateful function per phone would walk a dealer's top-ups one by one in a single task. Here
+Spark's state store keeps the seen positions and plain sums, so a batch costs only what it touches,
+and the running sums within a batch are computed in parallel, minute by minute.
 """
 
 from decimal import Decimal
@@ -13,96 +14,112 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.feeds.topups import valid_topups
 from tillstream.functions.amounts import MONEY_TOTAL, sum_money
 from tillstream.functions.times import slot_number
-from tillstream.operators.lookups import broadcast_if_small
 from tillstream.operators.running import in_large_group, with_running
 from tillstream.session import cached
-from tillstream.sinks.folders import BatchFolder, KeyedFolder
+from tillstream.sinks.folders import BatchFolder, SnapshotFolder
 from tillstream.sinks.protocols import BatchSink
-from tillstream.sources.tables import PARTITION, POSITION
+from tillstream.sources.tables import POSITION
 from tillstream.sources.topics import Topic
 from tillstream.streaming.replay import Replay
 from tillstream.streaming.runner import StreamSettings, start_stream
-from tillstream.streaming.tally import Tally
 
+MONTHLY_LIMIT = Decimal(500)
 _KEYS = ["month", "phone"]
 _ORDER = ["arrived_at", *POSITION]
-_MOST_MONTHS_TO_LIST = 100
 
 
-def _unread(topups: DataFrame, marks: DataFrame | None) -> DataFrame:
-    """Drop redeliveries: copies within the batch, and rows at or before their partition's mark."""
-    if marks is not None:
-        is_past_mark = F.isnull("mark") | (F.struct("arrived_at", "msg_offset") > F.col("mark"))
-        marked = topups.join(broadcast_if_small(marks), PARTITION, "left")
-        topups = marked.where(is_past_mark).drop("mark")
-    return topups.distinct()
+def _payments(messages: DataFrame) -> DataFrame:
+    return valid_topups(messages).select(*_KEYS, *_ORDER, "amount")
 
 
-def _sums_so_far(sums: KeyedFolder, topups: DataFrame, batch_id: int) -> DataFrame:
-    """Read the stored sums that ``topups`` add to. Naming the months lets the scan skip others."""
-    months = [month for (month,) in topups.select("month").distinct().take(_MOST_MONTHS_TO_LIST)]
-    is_current = F.col("month").isin(months) if len(months) < _MOST_MONTHS_TO_LIST else F.lit(True)
-    touched = topups.select(*_KEYS).distinct()
-    return sums.read(
-        batch_id, among=lambda rows: rows.where(is_current).join(touched, _KEYS, "left_semi")
+def _topups_and_sums(payments: DataFrame) -> DataFrame:
+    """Give each batch its new top-ups with their ``place``, and without one the sums they make."""
+    own_row_and_sum = F.explode(F.array(F.struct(*_ORDER), F.lit(None)))
+    return (
+        payments.dropDuplicates(POSITION)
+        .withColumn("place", own_row_and_sum)
+        .groupBy(*_KEYS, "place")
+        .agg(F.count("*").alias("topups"), sum_money("amount").alias("amount"))
     )
 
 
-def _advance(topups: DataFrame, so_far: DataFrame | None, limit: Decimal) -> DataFrame:
-    """Give the new sums, with the ``alert`` of each that passed the limit for the first time."""
-    steps = topups.withColumns({"topups": F.lit(1).cast("long"), "alerted": F.lit(False)})
-    if so_far is not None:
-        steps = steps.unionByName(so_far, allowMissingColumns=True)
-    running = with_running(
-        steps,
+def _running_sums(batch: DataFrame) -> DataFrame:
+    """Give the count and sum after each top-up and, without a ``place``, before them all."""
+    sign = F.when(F.isnull("place"), 1).otherwise(-1)
+    before = batch.groupBy(*_KEYS).agg(
+        F.sum(sign * F.col("topups")).alias("topups"),
+        sum_money(sign * F.col("amount")).alias("amount"),
+    )
+    topups = batch.where(F.isnotnull("place"))
+    return with_running(
+        topups.unionByName(before, allowMissingColumns=True),
         _KEYS,
-        _ORDER,
-        block=slot_number(F.col("arrived_at"), 60),
-        totals={"topups_then": (F.sum, F.col("topups")), "amount_then": (F.sum, F.col("amount"))},
+        ["place"],
+        block=slot_number(F.col("place.arrived_at"), 60),
+        totals={"topups": (F.sum, F.col("topups")), "amount": (F.sum, F.col("amount"))},
         split_if=in_large_group(topups, _KEYS),
     )
-    place_if_over = F.when(F.col("amount_then") > F.lit(limit), F.col("topups_then"))
-    is_over, was_alerted = F.count(place_if_over) > 0, F.bool_or("alerted")
+
+
+def _outcomes(running: DataFrame, refunded: DataFrame, limit: Decimal) -> DataFrame:
+    """Give the keys that were ever over the limit, any new ``alert``, and whether they still are.
+
+    A ``refunded`` key comes in as a row with neither a place nor an amount.
+    """
+    is_over = F.col("amount") > F.lit(limit)
+    count_if_over = F.when(is_over, F.col("topups"))
+    was_alerted = F.bool_or(F.isnull("place") & F.coalesce(is_over, F.lit(True)))
     alert = F.struct(
-        F.min_by("arrived_at", place_if_over).alias("alerted_at"),
-        F.min(place_if_over).alias("topups"),
-        F.min_by("amount_then", place_if_over).cast(MONEY_TOTAL).alias("amount"),
+        F.min_by("place.arrived_at", count_if_over).alias("alerted_at"),
+        F.min(count_if_over).alias("topups"),
+        F.min_by("amount", count_if_over).cast(MONEY_TOTAL).alias("amount"),
     )
-    return running.groupBy(*_KEYS).agg(
-        F.sum("topups").alias("topups"),
-        sum_money("amount").alias("amount"),
-        (is_over | was_alerted).alias("alerted"),
-        F.when(is_over & ~was_alerted, alert).alias("alert"),
+    return (
+        running.unionByName(refunded, allowMissingColumns=True)
+        .groupBy(*_KEYS)
+        .agg(
+            was_alerted.alias("was_alerted"),
+            F.when(~was_alerted & F.bool_or(is_over), alert).alias("alert"),
+            F.coalesce(F.max_by(is_over, "topups"), F.lit(False)).alias("is_over"),
+        )
+        .where("was_alerted OR alert IS NOT NULL")
     )
 
 
-def start_limit_alerts(
-    topic: Topic, settings: StreamSettings, alerts: BatchSink, limit: Decimal = Decimal(500)
+def _follow(
+    payments: DataFrame, settings: StreamSettings, alerts: BatchSink, limit: Decimal
 ) -> StreamingQuery:
-    """Append each alert to ``alerts`` once. Later refunds neither withdraw it nor allow another.
-
-    Within a batch, top-ups count in order of arrival and then of position. From batch to batch each
-    partition must move forward, as it does in Kafka: what lies behind is taken for a redelivery.
-    """
-    sums = KeyedFolder(topic.spark, settings.state_path("sums"), _KEYS)
-    marks = Tally(topic.spark, settings.state_path("marks"), PARTITION, {"mark": F.max})
+    # A sum over the limit tells of its alert by itself. Only the rare sums that a refund took back
+    # under it have to be remembered, until they pass it again.
+    refunded = SnapshotFolder(payments.sparkSession, settings.state_path("refunded"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(_unread(batch, marks.before(batch_id))) as topups:
-            so_far = _sums_so_far(sums, topups, batch_id) if sums.exists(batch_id) else None
-            with cached(_advance(topups, so_far, limit)) as advanced:
-                raised = advanced.where(F.isnotnull("alert"))
+        with cached(batch):
+            is_first = not refunded.exists(before=batch_id)
+            known = batch.select(*_KEYS).limit(0) if is_first else refunded.read(before=batch_id)
+            with cached(_outcomes(_running_sums(batch), known, limit)) as outcomes:
+                raised = outcomes.where(F.isnotnull("alert"))
                 alerts.append(raised.select("phone", "month", "alert.*"), batch_id)
-                sums.upsert(advanced.drop("alert"), batch_id)
-            marks.add(topups.withColumn("mark", F.struct("arrived_at", "msg_offset")), batch_id)
+                refunded.replace(outcomes.where("NOT is_over").select(*_KEYS), batch_id)
+
+    return start_stream(_topups_and_sums(payments), write, settings, "update")
+
+
+def start_limit_alerts(
+    topic: Topic, settings: StreamSettings, alerts: BatchSink, limit: Decimal = MONTHLY_LIMIT
+) -> StreamingQuery:
+    """Append each alert to ``alerts`` once. Later refunds neither withdraw it nor allow another.
 
-    stream = valid_topups(topic.stream(settings.batch_cap))
-    return start_stream(stream.select(*_KEYS, *_ORDER, "amount"), write, settings)
+    Top-ups count batch by batch, and within a batch in order of arrival and then of position. A
+    redelivery is recognised by its position alone, whatever the order of offsets and time stamps.
+    """
+    return _follow(_payments(topic.stream(settings.batch_cap)), settings, alerts, limit)
 
 
 def stream_topup_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised when a phone's top-ups in a month first exceeded 500."""
     with Replay(spark, data_dir, "topup_messages") as replay:
         alerts = BatchFolder(spark, replay.path("alerts"))
-        replay.run_in_order("arrived_at", start_limit_alerts, alerts)
+        payments = replay.in_order(_payments(replay.rows), *_ORDER)
+        _follow(payments, replay.settings, alerts, MONTHLY_LIMIT).awaitTermination()
     return alerts.read().drop("batch_id")

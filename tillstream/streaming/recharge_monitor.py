@@ -25,6 +25,9 @@ from tillstream.streaming.replay import Replay
 from tillstream.streaming.runner import StreamSettings, start_stream, start_validated
 from tillstream.streaming.tally import Tally
 
+OFFSETS_PER_BATCH = 300
+OFFSET_BATCH_KEYS = ("offset_batch", "province")
+
 
 def _failure_rows(cells: DataFrame) -> DataFrame:
     return with_failures(cells).select("hour", "province", "failures")
@@ -92,26 +95,43 @@ def start_recharge_reports(
     return start_validated(parsed, columns, write, rejects, settings)
 
 
+def _numbered_orders(
+    messages: DataFrame, provinces: Provinces, offsets_per_batch: int
+) -> DataFrame:
+    number = floor_div(F.col("msg_offset"), offsets_per_batch).alias("offset_batch")
+    return provinces.name(recharge_orders(messages)).select(number, "province", "success")
+
+
+def _offset_batch_report(orders: DataFrame) -> DataFrame:
+    counts = F.count("*").alias("orders"), F.sum("success").alias("successes")
+    return with_success_rate(orders.groupBy(*OFFSET_BATCH_KEYS).agg(*counts))
+
+
 def start_offset_batch_reports(
     topic: Topic,
     settings: StreamSettings,
     provinces: Provinces,
-    report: BatchSink,
-    offsets_per_batch: int = 300,
+    report: KeyedSink,
+    offsets_per_batch: int = OFFSETS_PER_BATCH,
 ) -> StreamingQuery:
-    """Append a province success report for every ``offsets_per_batch`` offsets of the partitions.
+    """Keep a province success report for every ``offsets_per_batch`` offsets of the partitions.
 
     That shows a backlog as a monitor held to 100 messages a second would have seen it every three
     seconds, while draining it at full speed: one trigger covers many such ``offset_batch`` numbers.
+    On a live topic a slow partition may add to any of them, so their whole figures are upserted.
     """
+    orders = _numbered_orders(topic.stream(settings.batch_cap), provinces, offsets_per_batch)
+    return start_stream(_offset_batch_report(orders), report.upsert, settings, "update")
 
-    def write(orders: DataFrame, batch_id: int) -> None:
-        totals = order_totals(orders, "offset_batch", "province").drop("amount")
-        report.append(with_success_rate(totals), batch_id)
 
-    number = floor_div(F.col("msg_offset"), offsets_per_batch).alias("offset_batch")
-    named = provinces.name(recharge_orders(topic.stream(settings.batch_cap)))
-    return start_stream(named.select(number, "province", "amount", "success"), write, settings)
+def append_offset_batch_reports(replay: Replay, provinces: Provinces, report: BatchSink) -> None:
+    """Append the same report for a stored backlog, whose triggers can end on whole batches."""
+    numbered = _numbered_orders(replay.rows, provinces, OFFSETS_PER_BATCH)
+    start_stream(
+        replay.in_order(numbered, "offset_batch"),
+        lambda orders, batch_id: report.append(_offset_batch_report(orders), batch_id),
+        replay.settings,
+    ).awaitTermination()
 
 
 def success_totals(report_rows: DataFrame, *keys: str) -> DataFrame:
@@ -171,6 +191,5 @@ def stream_batch_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, successes and success rate per province for every batch of 300 offsets."""
     with Replay(spark, data_dir, "recharge_messages") as replay:
         report = BatchFolder(spark, replay.path("provinces"))
-        replay.run(start_offset_batch_reports, Provinces.from_table(spark, data_dir), report)
-        totals = success_totals(report.read(), "offset_batch", "province")
-    return totals.withColumnRenamed("offset_batch", "batch_id")
+        append_offset_batch_reports(replay, Provinces.from_table(spark, data_dir), report)
+    return report.read().drop("batch_id").withColumnRenamed("offset_batch", "batch_id")

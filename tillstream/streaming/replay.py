@@ -4,13 +4,11 @@ import math
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType
 
 from tillstream.filesystem import SharedPath, StagedFolder
-from tillstream.session import scratch_folder
+from tillstream.session import cached, scratch_folder
 from tillstream.sources.tables import SCHEMAS, read_table, table_path
 from tillstream.sources.topics import FolderTopic
 from tillstream.streaming.runner import StreamSettings
@@ -18,8 +16,8 @@ from tillstream.streaming.runner import StreamSettings
 MIN_BATCHES = 3
 _BATCH_BYTES_PER_CORE = 256 * 2**20
 _INPUT_BYTES_PER_STATE_PARTITION = 4 * 2**30
+_MIN_BYTES_PER_STATE_PARTITION = 2**19
 _MIN_ROWS_PER_FILE = 15_000
-_NO_CAP = 2**31 - 1
 
 StartJob = Callable[..., StreamingQuery]
 
@@ -27,8 +25,8 @@ StartJob = Callable[..., StreamingQuery]
 class Replay:
     """One stored table as a stream of several batches, with a fresh scratch folder for the outputs.
 
-    Batches are sized to the cluster, so a larger table makes more of them, not larger ones. If the
-    table had to be copied for that, the copy is removed at the end of the ``with`` block.
+    Batches are sized to the cluster, so a larger table makes more of them, not larger ones. Rows
+    that had to be staged for that are removed at the end of the ``with`` block.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, table: str):
@@ -37,22 +35,22 @@ class Replay:
         self._schema = SCHEMAS[table]
         self._source = SharedPath(spark, table_path(data_dir, table))
         self._folder = scratch_folder(spark, "replay")
-        self._copy = StagedFolder(SharedPath(spark, self._folder))
-        self._own_topic = self._copy.path / "topic"
+        self._staged = StagedFolder(SharedPath(spark, self._folder))
         self._cores = spark.sparkContext.defaultParallelism
         size = self._source.size()
         self._batches = max(MIN_BATCHES, math.ceil(size / self._cores / _BATCH_BYTES_PER_CORE))
+        busy_cores = min(self._cores, 2 + size // _MIN_BYTES_PER_STATE_PARTITION)
         self.settings = StreamSettings(
             self.path("checkpoint"),
             drain=True,
-            state_partitions=max(self._cores, size // _INPUT_BYTES_PER_STATE_PARTITION),
+            state_partitions=max(busy_cores, size // _INPUT_BYTES_PER_STATE_PARTITION),
         )
 
     def __enter__(self) -> "Replay":
         return self
 
     def __exit__(self, *failure: object) -> None:
-        self._copy.discard()
+        self._staged.discard()
 
     def path(self, name: str) -> str:
         return f"{self._folder}/{name}"
@@ -62,51 +60,39 @@ class Replay:
         start(self.backlog(), self.settings, *arguments).awaitTermination()
 
     def backlog(self) -> FolderTopic:
-        """Give the table as a capped topic. A flat folder of enough files is read in place."""
-        if self._source.has_subfolders() or self._source.count_data_files() < self._batches:
+        """Give the table, in place, as a capped topic. Only one of a file or two is split first."""
+        files = len(self.rows.inputFiles())
+        if files < MIN_BATCHES:
             return self.deliver(self.rows)
-        return self._capped(self._source)
+        cap = max(1, files // self._batches)
+        return FolderTopic(self._spark, str(self._source), cap, self._schema, is_table=True)
 
     def deliver(self, rows: DataFrame) -> FolderTopic:
         """Add some of the table's ``rows`` to the replay's own topic, and return that topic."""
-        self._writer(rows).mode("append").parquet(str(self._own_topic))
-        return self._capped(self._own_topic)
+        folder = self._staged.path / "topic"
+        rows_per_file = math.ceil(self._rows_per_batch / self._files_per_batch)
+        rows.write.option("maxRecordsPerFile", rows_per_file).mode("append").parquet(str(folder))
+        cap = math.ceil(folder.count_data_files() / self._batches)
+        return FolderTopic(self._spark, str(folder), cap, self._schema)
 
-    def run_in_order(self, column: str, start: StartJob, *arguments: object) -> None:
-        """Like ``run``, but no batch holds a lower ``column`` than the batch before it.
+    def in_order(self, records: DataFrame, *order: str) -> DataFrame:
+        """Stream ``records`` so that none sorts before any record of an earlier batch.
 
-        The table is cut at quantiles of that column, without a shuffle. The job is restarted from
-        its checkpoint for each slice, since a file source keeps no order among waiting files.
+        Pass the parsed rows with just the columns that the job needs: they are staged in files of
+        consecutive ranges, and records that tie share a batch. A replay can stage only once.
         """
-        slices = self._copy.path / "slices"
-        sliced = self.rows.withColumn("turn", self._turn(column))
-        self._writer(sliced).partitionBy("turn").parquet(str(slices))
-
-        turns = sorted(slices.partition_values("turn"), key=int)
-        if not turns:
-            self.run(start, *arguments)
-        topic = FolderTopic(self._spark, str(self._own_topic), _NO_CAP, self._schema)
-        for turn in turns:
-            (slices / f"turn={turn}").rename(self._own_topic / turn)
-            start(topic, self.settings, *arguments).awaitTermination()
-
-    def _turn(self, column: str) -> Column:
-        """Number the slices of about equal size along ``column``; equal values share a slice."""
-        shares = [n / self._batches for n in range(1, self._batches)]
-        quantiles = F.percentile_approx(column, shares, 10 * self._batches)
-        cuts = self.rows.agg(quantiles.cast("array<string>")).first()[0]
-        bounds = F.lit(cuts).cast(ArrayType(self.rows.schema[column].dataType))
-        return F.array_size(F.filter(bounds, lambda bound: bound < F.col(column)))
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.option("maxRecordsPerFile", self._rows_per_file)
+        folder, per_batch = str(self._staged.path), self._files_per_batch
+        with cached(records):
+            records.repartitionByRange(self._batches * per_batch, *order).write.parquet(folder)
+        self._staged.date_files_by_name()
+        reader = self._spark.readStream.schema(records.schema)
+        return reader.option("maxFilesPerTrigger", per_batch).parquet(folder)
 
     @cached_property
-    def _rows_per_file(self) -> int:
-        """Give every core a file of each batch, unless that would make the files tiny."""
-        per_batch = math.ceil(self.rows.count() / self._batches)
-        return math.ceil(per_batch / max(1, min(self._cores, per_batch // _MIN_ROWS_PER_FILE)))
+    def _rows_per_batch(self) -> int:
+        return math.ceil(self.rows.count() / self._batches)
 
-    def _capped(self, folder: SharedPath) -> FolderTopic:
-        cap = math.ceil(folder.count_data_files() / self._batches)
-        return FolderTopic(self._spark, str(folder), cap, self._schema)
+    @property
+    def _files_per_batch(self) -> int:
+        """Give every core a file of each batch, unless that would make the files tiny."""
+        return max(1, min(self._cores, self._rows_per_batch // _MIN_ROWS_PER_FILE))

@@ -4,20 +4,22 @@ A stream-to-stream join would pair every submission of a request with every orde
 client stuck in a retry loop makes millions of both. Here answers are counted along the timeline.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.feeds.recharges import SUBMISSION_SERVICE, parse_recharges
 from tillstream.functions.times import moment, seconds
+from tillstream.operators.lookups import broadcast_if_small
 from tillstream.operators.timelines import count_nearby
 from tillstream.session import cached
 from tillstream.sinks.folders import BatchFolder, SnapshotFolder
 from tillstream.sinks.protocols import BatchSink
-from tillstream.sources.tables import POSITION
+from tillstream.sources.tables import PARTITION, POSITION
 from tillstream.sources.topics import Topic
 from tillstream.streaming.replay import Replay
 from tillstream.streaming.runner import StreamSettings, start_stream
+from tillstream.streaming.tally import Tally
 
 PATIENCE_SECONDS = 1800
 
@@ -44,38 +46,78 @@ def held_events(spark: SparkSession, settings: StreamSettings) -> SnapshotFolder
     return SnapshotFolder(spark, settings.state_path("held_events"))
 
 
-def start_request_matching(
-    topic: Topic,
+def _without_settled(batch: DataFrame, progress: DataFrame) -> DataFrame:
+    """Drop the redelivered submissions that an earlier batch has settled."""
+    marks = progress.select(*PARTITION, F.col("msg_offset").alias("highest"), "settled_before")
+    is_settled = F.expr("is_submission AND msg_offset <= highest AND arrived_at < settled_before")
+    marked = batch.join(broadcast_if_small(marks), PARTITION, "left")
+    return marked.where(~is_settled.eqNullSafe(True)).select(*batch.columns)
+
+
+def _settled_before(reached: DataFrame, wait_seconds: int, idle_seconds: int) -> Column:
+    """Give the time that lies ``wait_seconds`` behind the slowest partition. It never goes back."""
+    clocks = reached.groupBy(*PARTITION).agg(
+        F.max("arrived_at").alias("clock"), F.max("settled_before").alias("so_far")
+    )
+    now = F.greatest(F.min("clock"), F.max("clock") - seconds(idle_seconds))
+    settled = F.greatest(now - seconds(wait_seconds), F.max("so_far"))
+    return moment(clocks.agg(settled.cast("string")).first()[0])
+
+
+def _follow(
+    stream: DataFrame,
     settings: StreamSettings,
     matches: BatchSink,
     alerts: BatchSink,
-    patience_seconds: int = PATIENCE_SECONDS,
-    disorder_seconds: int = 0,
+    patience_seconds: int,
+    disorder_seconds: int,
+    idle_seconds: int,
 ) -> StreamingQuery:
-    """Append a submission to ``matches`` when its time is up, and to ``alerts`` if unanswered.
-
-    Time is the latest arrival read so far, less ``disorder_seconds``, which is how far a batch may
-    reach back behind the ones before it. Events are held for twice the patience at most.
-    """
-    held = held_events(topic.spark, settings)
-    patience = seconds(patience_seconds)
+    held = held_events(stream.sparkSession, settings)
+    latest = dict.fromkeys(["msg_offset", "arrived_at", "settled_before"], F.max)
+    progress = Tally(stream.sparkSession, settings.state_path("progress"), PARTITION, latest)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if held.exists(before=batch_id):
-            batch = batch.unionByName(held.read(before=batch_id))
+        earlier = progress.before(batch_id)
+        if earlier is not None:
+            batch = _without_settled(batch, earlier).unionByName(held.read(before=batch_id))
         with cached(batch.distinct()) as events:
-            latest = events.agg(F.max("arrived_at").cast("string")).first()[0]
-            waiting_from = moment(latest) - seconds(disorder_seconds) - patience
+            reached = events.select(*POSITION, "arrived_at", moment(None).alias("settled_before"))
+            if earlier is not None:
+                reached = reached.unionByName(earlier)
+            wait_seconds = patience_seconds + disorder_seconds
+            waiting_from = _settled_before(reached, wait_seconds, idle_seconds)
             answered = count_answers(events, patience_seconds)
             with cached(answered.where(F.col("arrived_at") < waiting_from)) as settled:
                 matches.append(settled, batch_id)
                 unanswered = settled.where(F.col("answers") == 0)
                 alerts.append(unanswered.drop("answers", "first_answer_at"), batch_id)
-            orders_from = waiting_from - patience
+            orders_from = waiting_from - seconds(patience_seconds)
             kept_from = F.when(F.col("is_submission"), waiting_from).otherwise(orders_from)
             held.replace(events.where(F.col("arrived_at") >= kept_from), batch_id)
+            progress.add(reached.withColumn("settled_before", waiting_from), batch_id)
+
+    return start_stream(stream, write, settings)
 
-    return start_stream(request_events(topic.stream(settings.batch_cap)), write, settings)
+
+def start_request_matching(
+    topic: Topic,
+    settings: StreamSettings,
+    matches: BatchSink,
+    alerts: BatchSink,
+    patience_seconds: int = PATIENCE_SECONDS,
+    disorder_seconds: int = 60,
+    idle_seconds: int = 6 * 3600,
+) -> StreamingQuery:
+    """Append a submission to ``matches`` once its time is up, and to ``alerts`` if unanswered.
+
+    An answer may come in any partition, so time is the latest arrival of the slowest one, less the
+    ``disorder_seconds`` by which time stamps may step back. A partition that has fallen silent
+    holds the others up by ``idle_seconds`` at most, which also bounds the events that are held.
+    """
+    events = request_events(topic.stream(settings.batch_cap))
+    waits = patience_seconds, disorder_seconds, idle_seconds
+    return _follow(events, settings, matches, alerts, *waits)
 
 
 def stream_request_matching(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +125,8 @@ def stream_request_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     with Replay(spark, data_dir, "recharge_messages") as replay:
         matches = BatchFolder(spark, replay.path("matches"))
         alerts = BatchFolder(spark, replay.path("alerts"))
-        replay.run_in_order("arrived_at", start_request_matching, matches, alerts)
+        # In order of arrival no partition lags and no time stamp steps back.
+        events = replay.in_order(request_events(replay.rows), "arrived_at", *POSITION)
+        _follow(events, replay.settings, matches, alerts, PATIENCE_SECONDS, 0, 0).awaitTermination()
         waiting = count_answers(held_events(spark, replay.settings).read())
     return matches.read().drop("batch_id").unionByName(waiting).drop("arrived_at")

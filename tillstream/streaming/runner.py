@@ -12,6 +12,7 @@ from tillstream.sinks.protocols import BatchSink
 
 BatchWriter = Callable[[DataFrame, int], None]
 
+_MILLISECONDS = {"millisecond": 1, "second": 1000, "minute": 60_000, "hour": 3_600_000}
 # Totals never expire, so state lives on disk, and a batch saves only what it changed.
 _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,7 +29,8 @@ class StreamSettings:
     Attributes:
         checkpoint: Shared folder for the read position and all state. A job resumes from it, and
             its outputs belong to it: a new checkpoint needs new outputs.
-        batch_cap: The most messages (Kafka) or files (folder) per batch; the topic has a default.
+        batch_cap: The most messages (Kafka) or files (folder) per batch. Without it the topic's
+            own bound holds, which for a folder is one in bytes.
         trigger_interval: How often a batch starts.
         drain: Work off what is there now, batch after batch without waiting, and then stop.
         state_partitions: Tasks that share the state; fixed by the first run. By default, the
@@ -47,6 +49,10 @@ class StreamSettings:
             if value is not None and value < 1:
                 raise ValueError(f"{name} must be at least 1, not {value}")
 
+    def trigger_seconds(self) -> float:
+        count, unit = self.trigger_interval.lower().split()
+        return float(count) * _MILLISECONDS[unit.removesuffix("s")] / 1000
+
     def state_path(self, name: str) -> str:
         """Give the folder of a table in which a job keeps state of its own."""
         return f"{self.checkpoint}/tables/{name}"

@@ -22,6 +22,10 @@ class Tally:
         self._keys = keys
         self._figures = figures
 
+    def has(self, batch_id: int) -> bool:
+        """Tell whether a batch has been worked in."""
+        return self._versions.next_batch_id() > batch_id
+
     def before(self, batch_id: int) -> DataFrame | None:
         """Read the figures that a batch starts from; None for the first batch."""
         if not self._versions.exists(before=batch_id):

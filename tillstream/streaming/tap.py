@@ -1,13 +1,16 @@
 """Following a topic as a consumer group: raw payloads out, read positions saved."""
 
 import dataclasses
+import json
 import uuid
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.filesystem import SharedPath, StagedFolder
 from tillstream.plans.topics import latest_saves
 from tillstream.session import cached, materialize
 from tillstream.sinks.console import Console
@@ -16,68 +19,129 @@ from tillstream.sinks.jdbc import JdbcTable
 from tillstream.sinks.protocols import BatchSink
 from tillstream.sinks.targets import open_keyed_sink
 from tillstream.sources.tables import PARTITION, POSITION, read_table
-from tillstream.sources.topics import Topic
+from tillstream.sources.topics import FolderTopic, Topic
 from tillstream.streaming.replay import Replay
 from tillstream.streaming.runner import StreamSettings, start_stream
 
 OFFSET_KEYS = ("group_name", *PARTITION)
+_BEFORE_ALL_OFFSETS = -(2**63)
+
+# The next offset of each (topic, partition_id): as many entries as there are partitions.
+Positions = dict[tuple[str, int], int]
+
+
+def _as_positions(rows: list) -> Positions:
+    return {(topic, partition): offset for topic, partition, offset in rows}
+
+
+def _as_rows(positions: Positions) -> list[list]:
+    return [[*partition, offset] for partition, offset in sorted(positions.items())]
+
+
+def _as_table(spark: SparkSession, positions: Positions) -> DataFrame:
+    schema = pa.schema({"topic": "string", "partition_id": "int64", "until_offset": "int64"})
+    rows = [dict(zip(schema.names, row)) for row in _as_rows(positions)]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema)).coalesce(1)
 
 
 class GroupOffsets:
     """One group's next offset per partition, in a table keyed by ``OFFSET_KEYS``."""
 
-    def __init__(self, store: KeyedFolder | JdbcTable, group: str):
+    def __init__(self, spark: SparkSession, store: KeyedFolder | JdbcTable, group: str):
+        self._spark = spark
         self._store = store
-        self._group = group
+        self.group = group
 
     @classmethod
     def open(cls, spark: SparkSession, target: str, group: str) -> "GroupOffsets":
         """Open a store by address. In a folder each group has a table, so taps can share it."""
         is_folder = not target.startswith("jdbc:")
         address = f"{target}/group-{quote(group, safe='')}" if is_folder else target
-        return cls(open_keyed_sink(spark, address, OFFSET_KEYS), group)
+        return cls(spark, open_keyed_sink(spark, address, OFFSET_KEYS), group)
 
-    def load(self) -> DataFrame | None:
-        """Give the group's ``until_offset`` per partition; None if the store is new."""
+    def load(self) -> DataFrame:
+        """Give the group's ``until_offset`` per partition."""
         if not self._store.exists():
-            return None
-        saved = self._store.read().where(F.col("group_name") == self._group)
+            return _as_table(self._spark, {})
+        saved = self._store.read().where(F.col("group_name") == self.group)
         return saved.select(*PARTITION, "until_offset")
 
-    def advance(self, messages: DataFrame) -> None:
-        """Move the group past ``messages``, but never back."""
-        reached = messages.select(*PARTITION, (F.col("msg_offset") + 1).alias("until_offset"))
-        saved = self.load()
-        if saved is not None:
-            reached = reached.unionByName(saved)
-        offsets = reached.groupBy(F.lit(self._group).alias("group_name"), *PARTITION).agg(
-            F.max("until_offset").alias("until_offset"), F.localtimestamp().alias("saved_at")
-        )
-        self._store.upsert(offsets)
+    def save(self, positions: Positions) -> None:
+        """Set the group's offsets in some partitions, forward or back."""
+        if positions:
+            group, now = F.lit(self.group).alias("group_name"), F.localtimestamp().alias("saved_at")
+            self._store.upsert(_as_table(self._spark, positions).select(group, "*", now))
+
+
+class _RunNotes:
+    """What a tap remembers of its run: the latest of some numbered JSON files."""
+
+    def __init__(self, folder: SharedPath):
+        self._folder = folder
+        self._number = max(map(int, folder.partition_values("note")), default=0)
+        self._own: StagedFolder | None = None
+
+    def read(self) -> dict | None:
+        latest = self._folder / f"note={self._number}/run.json"
+        return json.loads(latest.read_text()) if self._number else None
+
+    def write(self, run: dict, *store_may_hold: Positions) -> None:
+        staged = StagedFolder(self._folder)
+        note = run | {"store_may_hold": list(map(_as_rows, store_may_hold))}
+        (staged.path / "run.json").create_text(json.dumps(note))
+        self._number += 1
+        staged.publish(self._folder / f"note={self._number}")
+        if self._own:
+            self._own.discard()
+        self._own = staged
+
+
+def _run_to_continue(topic: Topic, last: dict | None, saved: Positions) -> dict:
+    """Give the ``checkpoint`` and the ``starts`` of the last run, or those of a new one.
+
+    A broker hands out each partition in offset order, so with it every run can be a new one.
+    """
+    if not isinstance(topic, FolderTopic):
+        return {"checkpoint": uuid.uuid4().hex, "starts": _as_rows(saved)}
+    if last and _as_rows(saved) in last["store_may_hold"]:
+        starts = dict.fromkeys(saved, _BEFORE_ALL_OFFSETS) | _as_positions(last["starts"])
+        return {"checkpoint": last["checkpoint"], "starts": _as_rows(starts)}
+    starts = saved or dict.fromkeys(topic.partitions(), _BEFORE_ALL_OFFSETS)
+    return {"checkpoint": uuid.uuid4().hex, "starts": _as_rows(starts)}
 
 
 def start_tap(
     topic: Topic, settings: StreamSettings, offsets: GroupOffsets, output: BatchSink | None = None
 ) -> StreamingQuery:
-    """Emit every payload from the group's saved offsets on, by default to the console.
+    """Emit every payload from the group's saved offsets on; by default the tasks print them.
+
+    A group without any offset reads the whole topic, and otherwise only its saved partitions.
+    Offsets are saved after the output, so a crash between the two emits that batch again.
 
-    A group without any offset reads the whole topic, and otherwise only its saved partitions. The
-    store alone decides where a run starts, so editing it rewinds the tap. Offsets are saved after
-    the output: a crash between the two emits that batch again and loses nothing, as long as batches
-    follow each partition's offsets, as those of Kafka and of published folders do.
+    Files may come in any order, and then the highest offset doesn't tell what is left to read. So a
+    restart goes on with the last run's checkpoint and starting offsets as long as the store holds
+    what that run put there. Editing the store starts a new run, which is how to rewind the tap.
     """
-    output = output or Console()
+    output = output or Console(rows_in_one_place=0)
+    home = f"{settings.checkpoint}/group-{offsets.group.encode().hex()}"
+    notes = _RunNotes(SharedPath(topic.spark, f"{home}/notes"))
+    saved = _as_positions(offsets.load().collect())
+    run = _run_to_continue(topic, notes.read(), saved)
+    notes.write(run, saved)
 
     def write(messages: DataFrame, batch_id: int) -> None:
         with cached(messages):
+            ends = messages.groupBy(*PARTITION).agg(F.max("msg_offset") + 1).collect()
             output.append(messages)
-            offsets.advance(messages)
+        moved = {key: max(end, saved.get(key, end)) for key, end in _as_positions(ends).items()}
+        notes.write(run, saved, saved | moved)
+        offsets.save(moved)
+        saved.update(moved)
+        notes.write(run, saved)
 
-    starts = offsets.load()
-    if starts is not None and starts.isEmpty():
-        starts = None
-    this_run = dataclasses.replace(settings, checkpoint=f"{settings.checkpoint}/{uuid.uuid4().hex}")
+    starts = _as_table(topic.spark, _as_positions(run["starts"])) if saved else None
     pending = topic.stream(settings.batch_cap, starts).select(*POSITION, "payload")
+    this_run = dataclasses.replace(settings, checkpoint=f"{home}/{run['checkpoint']}")
     return start_stream(pending, write, this_run)
 
 
@@ -86,7 +150,7 @@ def topic_tap(spark: SparkSession, data_dir: str, group: str = "tap") -> DataFra
     with Replay(spark, data_dir, "recharge_messages") as replay:
         store = KeyedFolder(spark, replay.path("offsets"), OFFSET_KEYS)
         store.upsert(latest_saves(read_table(spark, data_dir, "saved_offsets")))
-        offsets = GroupOffsets(store, group)
+        offsets = GroupOffsets(spark, store, group)
         began = materialize(offsets.load().withColumnRenamed("until_offset", "from_offset"))
         output = BatchFolder(spark, replay.path("payloads"))
         replay.run(start_tap, offsets, output)

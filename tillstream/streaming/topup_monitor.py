@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.feeds.rejects import accepted, rejected
+from tillstream.feeds.rejects import REJECT_COLUMNS
 from tillstream.feeds.topups import parse_topups
 from tillstream.functions.amounts import MONEY, sum_money
 from tillstream.session import cached
@@ -23,34 +23,43 @@ def _increment(counter: Column, field: str, amount: str) -> Column:
     )
 
 
-def topup_counters(topups: DataFrame) -> DataFrame:
-    """Give the counter ``daily`` of exact amounts, and per month one of whole units by phone."""
+def _counters_and_rejects(parsed: DataFrame) -> DataFrame:
+    """Sum up the counters and, keyed by itself and its batch, count each ``reject``."""
     increments = F.array(
         _increment(F.lit("daily"), "day", "amount"),
         _increment(F.col("month"), "phone", "whole_amount"),
     )
-    per_counter = topups.select(F.inline(increments)).groupBy(*COUNTER_KEYS)
-    return per_counter.agg(sum_money("amount").alias("amount"))
+    is_valid = F.isnull("reject_reason")
+    reject = F.struct(*REJECT_COLUMNS, F.current_timestamp().alias("batch_time"))
+    return (
+        parsed.select(
+            F.inline_outer(F.when(is_valid, increments)), F.when(~is_valid, reject).alias("reject")
+        )
+        .groupBy(*COUNTER_KEYS, "reject")
+        .agg(sum_money("amount").alias("amount"), F.count("*").alias("messages"))
+    )
 
 
 def start_topup_monitor(
     topic: Topic, settings: StreamSettings, counters: KeyedSink, rejects: BatchSink
 ) -> StreamingQuery:
-    """Upsert the ``topup_counters`` that each batch changes.
+    """Keep the counter ``daily`` of exact amounts, and per month one of whole units by phone.
 
-    There is one for every phone and month, so they live in the state store, where a batch costs
-    only what it touches. Both kinds come out of one aggregation. Rejects cannot pass through that,
-    so they are a second branch over the same batch, under the same checkpoint.
+    There is a total for every phone and month, so they live in the state store, where a batch costs
+    only what it touches. The rejects pass through the same aggregation, at the price of an entry
+    each, so that the topic is read and parsed once.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            rejects.append(rejected(batch), batch_id)
-            counters.upsert(accepted(batch).select(*COUNTER_KEYS, "amount"), batch_id)
+            copies = F.explode(F.sequence(F.lit(1), "messages"))
+            malformed = batch.where(F.isnotnull("reject")).select("reject.*", copies)
+            rejects.append(malformed.select(*REJECT_COLUMNS), batch_id)
+            changed = batch.where(F.isnull("reject"))
+            counters.upsert(changed.select(*COUNTER_KEYS, "amount"), batch_id)
 
     parsed = parse_topups(topic.stream(settings.batch_cap))
-    rows = topup_counters(accepted(parsed)).unionByName(rejected(parsed), allowMissingColumns=True)
-    return start_stream(rows, write, settings, "update")
+    return start_stream(_counters_and_rejects(parsed), write, settings, "update")
 
 
 def topup_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
