@@ -65,7 +65,8 @@ def test_odd_texts_encode_like_tiktoken_and_decode_to_themselves(spark, tokenize
 def test_offsets_are_those_of_encoding_each_text_in_one_piece(spark):
     english = ByteBpe.from_json(vocabulary_path("byte_bpe_50k.json"))
     encoded = english.encode(documents(spark, scrambled_texts(300)))
-    for text, ids, starts, ends in values(encoded, "text", "token_ids", "token_starts", "token_ends"):
+    found = values(encoded, "text", "token_ids", "token_starts", "token_ends")
+    for text, ids, starts, ends in found:
         whole = english.tokenizer.encode(text)
         assert (ids, list(zip(starts, ends))) == (whole.ids, whole.offsets)
 

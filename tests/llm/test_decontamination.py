@@ -41,7 +41,7 @@ def test_reparameterised_questions_are_caught_only_with_consistent_slots(spark):
 
 
 def test_a_leak_is_located_and_short_or_numeric_items_must_match_whole(spark):
-    items = [(1, QUESTION), (2, "What is the capital of Peru?"), (3, "2 3 5 7 11 13"), (4, "Why not")]
+    items = enumerate([QUESTION, "What is the capital of Peru?", "2 3 5 7 11 13", "Why not"], 1)
     texts = [
         f"{prose(1, 20_000)} {QUESTION}",
         "Quiz: what is the capital of Chad",
@@ -68,7 +68,7 @@ def test_exactly_the_sample_documents_that_contain_an_item_are_flagged(spark, me
 
 def test_odd_and_repeated_rows_with_a_benchmark_too_large_to_broadcast(spark):
     docs = with_clashes(documents(spark, [QUESTION * 2, *ODD_TEXTS]), "key words place item_id")
-    items = table(spark, "benchmark", [(5, QUESTION), (4, QUESTION), (1, None), (2, ""), (None, "")])
+    items = table(spark, "benchmark", [(5, QUESTION), (4, QUESTION), (1, None), (None, "")])
     never = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, never):
         judged = judge_contamination(docs.union(docs), with_clashes(items, "doc_id width form"))

@@ -44,7 +44,7 @@ def test_large_groups_chains_and_odd_rows_are_exact_when_cut_into_tiles(spark, m
     texts = [*edited, *edited[:3], *chain, *with_passage, *at_and_below_threshold, *ODD_TEXTS * 2]
     texts += ["Two  words", "two\nWORDS", "two words more", f"{with_passage[0]} end"]
     rows = list(zip(random.Random(3).sample(range(-500, 500), len(texts)), texts))
-    docs = with_clashes(table(spark, "documents", rows + rows[:5]), "group labels digest class_id a")
+    docs = with_clashes(table(spark, "documents", rows + rows[:5]), "group labels class_id a")
     monkeypatch.setattr("tillstream.llm.jaccard_join.TEXTS_PER_SLICE", 8)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         assert values(similarity_classes(docs)) == by_brute_force(rows)
@@ -69,7 +69,8 @@ def test_the_prefix_is_shortened_further_where_the_texts_fall_short_of_the_theor
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_a_table_without_words_has_no_links(spark, texts):
-    assert values(similarity_classes(documents(spark, texts))) == by_brute_force([*enumerate(texts)])
+    found = similarity_classes(documents(spark, texts))
+    assert values(found) == by_brute_force([*enumerate(texts)])
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):

@@ -1,4 +1,4 @@
-"""Line dedup against its SQL definition, with the index broadcast and with the probes sent to it."""
+"""Line dedup against its SQL definition, with the index broadcast and with probes sent to it."""
 
 from importlib import resources
 

@@ -60,7 +60,8 @@ def test_a_later_stage_keeps_a_row_of_nulls(spark, tmp_path, name, stage):
 
 
 def test_without_any_language_label_texts_with_letters_stay(spark):
-    assert values(keep_known_languages(spark, documents(spark, [None, "1", "a"]), ""), "text") == [("a",)]
+    kept = keep_known_languages(spark, documents(spark, [None, "1", "a"]), "")
+    assert values(kept, "text") == [("a",)]
 
 
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):

@@ -68,9 +68,10 @@ def test_held_out_documents_of_the_sample_are_told_apart(spark, large_dir):
 
 
 def test_odd_and_repeated_rows(spark):
-    known = [(n, prose(n).upper() if n % 2 else prose(n), "en", "site", 400) for n in range(100, 140)]
+    texts = {n: prose(n).upper() if n % 2 else prose(n) for n in range(100, 140)}
+    known = [(n, text, "en", "site", 400) for n, text in texts.items()]
     odd = [(n, text, None, None, [None, -1, 2**62][n % 3]) for n, text in enumerate(ODD_TEXTS)]
-    docs = with_clashes(table(spark, "documents", (known + odd) * 2), "score signals label is_blank")
+    docs = with_clashes(table(spark, "documents", (known + odd) * 2), "score signals label")
     labels = [(n, 1 - n % 2) for n in range(100, 130)] + [(100, None), (None, 1), (0, 0), (999, 1)]
     scores = values(score_quality(docs, table(spark, "labels", labels)), "doc_id", "score")
     assert len(scores) == 2 * len(known + odd) and scores[::2] == scores[1::2]

@@ -40,7 +40,8 @@ def test_counts_are_those_of_greedy_matching_in_any_vocabulary(first, later, som
 
 
 def test_one_failure_may_complete_several_pieces_and_greed_may_get_stuck():
-    automaton = LongestMatchAutomaton.from_word_pieces("a abcdx ##b ##c ##cdy ##dz ##yy ##d".split())
+    pieces = "a abcdx ##b ##c ##cdy ##dz ##yy ##d".split()
+    automaton = LongestMatchAutomaton.from_word_pieces(pieces)
     assert [automaton.count(word) for word in ("abcdz", "abcdx", "abcdyy", "b")] == [4, 1, 0, 0]
 
 

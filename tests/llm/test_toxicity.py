@@ -20,7 +20,8 @@ def biased_examples(spark):
 
 
 def test_swaps_end_false_alarms_on_neutral_mentions_and_abuse_is_still_caught(spark):
-    probes = documents(spark, ["my muslim friend", "my gay friend", "my hindu friend", "you nitwit"])
+    friends = [f"my {group} friend" for group in ("muslim", "gay", "hindu")]
+    probes = documents(spark, [*friends, "you nitwit"])
     plain, fair = (
         [score for _, score in values(model.score(probes), "doc_id", "score")]
         for settings in (ToxicitySettings(fairness=0), ToxicitySettings())
@@ -53,7 +54,8 @@ def test_held_out_labels_are_never_learned(spark, tmp_path):
 
 def test_odd_texts_and_labels_with_a_sample_smaller_than_the_labels(spark):
     docs, labels = biased_examples(spark)
-    odd_labels = table(spark, "labels", [(0, 1, None), (0, 1, 0), (200, 1, 7), (None, 1, 1), (-1, 1, 1)])
+    odd = [(0, 1, None), (0, 1, 0), (200, 1, 7), (None, 1, 1), (-1, 1, 1)]
+    odd_labels = table(spark, "labels", odd)
     clashing = with_clashes(labels.union(odd_labels), "text label word")
     model = ToxicityModel.fit(docs.union(docs), clashing, ToxicitySettings(most_examples=300))
     probes = with_clashes(documents(spark, [*ODD_TEXTS, "so long " * 40_000 + "NITWIT!"]), "score")

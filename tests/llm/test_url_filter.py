@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.texts import physical_plan, sample, table, with_clashes, words, write_corpus
+from tests.llm.texts import physical_plan, sample, with_clashes, words, write_corpus
 from tests.rows import frame, values
 from tillstream.llm.markov import MarkovRatio
 from tillstream.llm.url_filter import SITE_RULES, UrlFilter, page_url_verdicts, rule_table
@@ -17,7 +17,7 @@ from tillstream.llm.url_filter import SITE_RULES, UrlFilter, page_url_verdicts,
 def made_up_urls(seed: int, count: int) -> list[tuple[str, int]]:
     """Give URLs with a label; the rejected hosts are spelled from other syllables."""
     kinds = [(0, words(seed, 3 * count // 4, "en")), (1, words(seed, count // 4, "de"))]
-    return [(f"https://{host}.example/{len(host)}", label) for label, hosts in kinds for host in hosts]
+    return [(f"https://{host}.example/{len(host)}", n) for n, hosts in kinds for host in hosts]
 
 
 def labelled(spark, rows: list[tuple], name: str):
@@ -56,11 +56,13 @@ def test_the_table_of_weights_gives_the_ratio_of_the_two_smoothed_models(spark):
     model = MarkovRatio.fit(labelled(spark, examples, "string"), order=3, min_context=4)
     rows = frame(spark, enumerate(strings), "n bigint, string string")
     expected = [textbook_ratio(string, examples, 3, 4) for string in strings]
-    assert [ratio for _, ratio in values(model.log_ratios(rows))] == pytest.approx(expected, abs=1e-7)
+    found = [ratio for _, ratio in values(model.log_ratios(rows))]
+    assert found == pytest.approx(expected, abs=1e-7)
 
 
 def test_unseen_urls_are_told_apart_with_calibrated_probabilities(spark):
-    url_filter = UrlFilter.fit(labelled(spark, [*made_up_urls(1, 1000), (None, 1), ("x", None)], "url"))
+    examples = [*made_up_urls(1, 1000), (None, 1), ("x", None)]
+    url_filter = UrlFilter.fit(labelled(spark, examples, "url"))
     pages = with_clashes(labelled(spark, made_up_urls(2, 400), "url"), "host verdict url_key gram")
     judged = url_filter.judge(pages, rule_table(spark, []))
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", physical_plan(judged))

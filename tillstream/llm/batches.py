@@ -1,9 +1,7 @@
 """Running NumPy and Arrow code over the batches of a DataFrame."""
 
-import os
 import uuid
 from collections.abc import Callable, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,21 +9,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillstream.session import share_package
+
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 3 * 2**20
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Let Python workers import this package from where it lies, and keep their batches small.
+    """Let Python workers import this package, and keep their batches small.
 
     Work on a batch takes some thirty times its bytes. A batch size set by the user stays.
     """
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
-    environment = spark.sparkContext.environment
-    environment.setdefault("TOKENIZERS_PARALLELISM", "false")
-    folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
-    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
+    spark.sparkContext.environment.setdefault("TOKENIZERS_PARALLELISM", "false")
+    share_package(spark)
 
 
 def annotate(

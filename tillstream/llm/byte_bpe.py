@@ -156,7 +156,7 @@ class ByteBpe:
         whole, and repeated rows are encoded alike.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
-        return annotate(docs, lambda texts: shared.value._encode_batch(texts), _TOKENS, whole_text())
+        return annotate(docs, lambda text: shared.value._encode_batch(text), _TOKENS, whole_text())
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add the exact ``decoded_bytes`` of ``token_ids``, and the same as ``decoded_text``.

@@ -10,7 +10,7 @@ from tillstream.sources.tables import table_path
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``documents``, ``labels``, ``benchmark``, ``pages`` or ``embeddings``, with all columns."""
+    """Read ``documents``, ``labels``, ``benchmark``, ``pages`` or ``embeddings`` as stored."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -42,7 +42,7 @@ class MatchRules:
 
 
 def _windows(templates: DataFrame, rules: MatchRules) -> DataFrame:
-    """Give a row per run of ``width`` tokens: its ``place``, ``key``, ``words`` and ``template``."""
+    """Give each run of ``width`` tokens its ``place``, ``key``, ``words`` and ``template``."""
     width, place = F.col("width"), F.col("place")
     last = F.array_size("template") - width + 1
     literals = (

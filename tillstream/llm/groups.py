@@ -22,13 +22,13 @@ def with_group_figures(rows: DataFrame, keys: Sequence[str], **figures: Column)
 def with_slices(
     rows: DataFrame, keys: Sequence[str], spread_by: str, size: int, weight: Column | int = 1
 ) -> DataFrame:
-    """Deal each group into ``slices`` that weigh about ``size`` at most; add each row's ``slice``."""
+    """Deal each group into ``slices`` that weigh up to about ``size``; add each row's ``slice``."""
     sliced = with_group_figures(rows, keys, slices=F.ceil(F.sum(F.lit(weight)) / size))
     return sliced.withColumn("slice", F.pmod(F.xxhash64(spread_by), "slices"))
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
-    """Store each edge once. A checkpoint would keep the size estimate, which every join multiplies."""
+    """Store each edge once. A checkpoint would keep the size estimate, which joins multiply."""
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return stored(ordered.where("a < b").distinct(), "edges")
 
@@ -46,7 +46,7 @@ def _choose_parents(edges: DataFrame, step: int) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each ``node`` of the edges ``a``-``b`` the smallest id it is connected to, ``component``.
+    """Give each ``node`` of the edges ``a``-``b`` the smallest id that it reaches, ``component``.
 
     The graph is contracted until no edge is left (Bögeholz et al., "In-database connected
     component analysis", 2020), which takes a logarithmic number of ever smaller steps. Edges may
@@ -66,4 +66,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for parents in reversed(steps):
         followed = parents.join(roots.toDF("parent", "root"), "parent", "left")
         roots = followed.select("node", F.coalesce("root", "parent").alias("parent"))
-    return with_group_figures(materialize(roots), ["parent"], component=F.min("node")).drop("parent")
+    named = with_group_figures(materialize(roots), ["parent"], component=F.min("node"))
+    return named.drop("parent")

@@ -92,7 +92,7 @@ def _verify_tile(tile: pa.Table, threshold: float) -> pa.Table:
 
 
 def _verify(candidates: DataFrame, threshold: float) -> DataFrame:
-    """Give, per tile, each linked text ``a`` with its ``links``, its ``best`` and a classmate ``b``."""
+    """Give, per tile, each linked text ``a`` with ``links``, ``best`` and a classmate ``b``."""
     weight = F.greatest(F.array_size("shingles"), F.lit(SHINGLES_PER_SLICE // TEXTS_PER_SLICE))
     schema = "a bigint, b bigint, links bigint, best double"
     return (

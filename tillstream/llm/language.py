@@ -59,7 +59,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_probabilities`` has a row per language, in alphabetical order, and a column per piece."""
+    """``log_probabilities`` has a row per language, alphabetically, and a column per piece."""
 
     trie: PieceTrie
     languages: list[str]
@@ -142,7 +142,7 @@ class LanguageModel:
         return [pa.array([*self.languages, UNDETERMINED]).take(best), posterior * has_letter]
 
     def identify(self, docs: DataFrame) -> DataFrame:
-        """Add ``lang_pred`` and its posterior probability ``score``, from each whole ``text`` alone.
+        """Add ``lang_pred`` and its posterior probability ``score``, from the whole ``text`` alone.
 
         All languages are equally likely beforehand, and a tie goes to the first in the alphabet. A
         text that is null or has no letter gets ``und`` and 0, as does any text if no language was

@@ -216,4 +216,5 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its lines, how many of them were boilerplate, and the SHA-256 of the rest."""
     docs = read_corpus(spark, data_dir, "documents")
     cleaned = LineIndex.build(docs).drop_common_lines(docs)
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)

@@ -20,7 +20,7 @@ def log_odds(labels: np.ndarray) -> float:
 
 def known_labels(labels: DataFrame, column: str) -> DataFrame:
     """Give one ``label`` per ``doc_id`` that has a 0 or 1 in ``column``; 1 if it has both."""
-    known = labels.select("doc_id", F.col(column).cast("int").alias("label")).where("label IN (0, 1)")
+    known = labels.withColumn("label", F.col(column).cast("int")).where("label IN (0, 1)")
     return known.groupBy("doc_id").agg(F.max("label").alias("label"))
 
 

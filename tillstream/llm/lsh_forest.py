@@ -1,4 +1,4 @@
-"""A MinHash LSH forest (Bawa et al., "LSH Forest: Self-Tuning Indexes for Similarity Search", 2005).
+"""A MinHash LSH forest (Bawa, Condie and Ganesan, "LSH Forest", 2005).
 
 In each tree a set has a label of several MinHash values, and two sets of Jaccard similarity s share
 its first d values with probability s ** d. A tree is a prefix trie laid out as its sorted labels:
@@ -62,7 +62,7 @@ class LshForest:
         step = max(1, _HASHES_PER_STEP // len(values))
         parts = (factors[start : start + step] for start in range(0, len(factors), step))
         least = np.concatenate([(part * values).argmin(axis=1) for part in parts])
-        # A subset of this size is just at the threshold, and has the same minimum where it holds it.
+        # A subset of this size is just at the threshold. It shares each minimum that it holds.
         agrees = (least < math.ceil(self.threshold * len(values))).reshape(self.trees, self.depth)
         return {
             "digest": xxhash.xxh3_128_digest(shingles),
@@ -119,7 +119,8 @@ class LshForest:
                 together = pc.equal(node[:-1], node[1:])
                 a, b = ids[:-1].filter(together), ids[1:].filter(together)
                 yield pa.record_batch({"a": a, "b": b, "open_node": pa.nulls(len(a), node.type)})
-                yield pa.record_batch({"a": ids, "b": ids, "open_node": node}).take([0, len(ids) - 1])
+                leaves = pa.record_batch({"a": ids, "b": ids, "open_node": node})
+                yield leaves.take([0, len(ids) - 1])
 
         schema = "a bigint, b bigint, open_node binary"
         walked = materialize(self._sorted_tries(sketches).mapInArrow(walk, schema))

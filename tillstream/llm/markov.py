@@ -74,7 +74,7 @@ class MarkovRatio:
 
     @classmethod
     def fit(cls, examples: DataFrame, order: int = 4, min_context: int = 3) -> MarkovRatio:
-        """Count over all rows of ``string`` and ``rejected``; use contexts seen ``min_context`` times."""
+        """Learn from all rows of ``string`` and ``rejected``; skip contexts that are too rare."""
         counts = materialize(
             _grams(examples.select("string", "rejected"), order)
             .where(~F.col("gram").isin("", _START))
@@ -107,7 +107,7 @@ class MarkovRatio:
         return cls(pin_lookup(terms.groupBy("gram").agg(weight.alias("weight"))), order)
 
     def log_ratios(self, strings: DataFrame) -> DataFrame:
-        """Replace ``string`` by its ``log_ratio`` per character; the other columns must tell rows apart.
+        """Replace ``string`` by its ``log_ratio`` per character. The other columns must be a key.
 
         A positive ratio says that the string looks more like the rejected examples.
         """

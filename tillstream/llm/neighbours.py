@@ -130,7 +130,7 @@ class VectorIndex:
         return cls(stored(nodes, "vector-index"))
 
     def search(self, queries: DataFrame, k: int = 20, beam: int = 128) -> DataFrame:
-        """Give ``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` nearest found.
+        """Give ``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best finds.
 
         Queries have the columns of the indexed rows and take part by the same rules. None finds its
         own id, nor a vector of another length. The score is the exact inner product in double
@@ -138,9 +138,11 @@ class VectorIndex:
         """
         prepare_workers(queries.sparkSession)
         blocks = with_slices(_usable(queries), ["dimensions"], "vec_id", QUERIES_PER_TASK)
-        blocks = blocks.selectExpr("dimensions", "slice AS block", "vec_id AS query_id", "vector AS query")
+        names = {"slice": "block", "vec_id": "query_id", "vector": "query"}
+        blocks = blocks.select("dimensions", *names).withColumnsRenamed(names)
         shards = self.nodes.select(*_SHARD).distinct()
-        tasks = materialize(blocks.select("dimensions", "block").distinct().join(shards, "dimensions"))
+        block_names = blocks.select("dimensions", "block").distinct()
+        tasks = materialize(block_names.join(shards, "dimensions"))
         keys, count = [*_SHARD, "block"], tasks.count()
         found = (
             _spread(self.nodes.join(tasks, _SHARD), keys, count)

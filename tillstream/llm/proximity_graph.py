@@ -101,7 +101,9 @@ class ProximityGraph:
             kept = self._diverse(own, _nodes(entries), settings)
             self.edges[own] = _nodes(_closest(np.where(kept, entries, _EMPTY), self.edges.shape[1]))
 
-    def _diverse(self, nodes: np.ndarray, ranked: np.ndarray, settings: GraphSettings) -> np.ndarray:
+    def _diverse(
+        self, nodes: np.ndarray, ranked: np.ndarray, settings: GraphSettings
+    ) -> np.ndarray:
         """Go through the candidates, nearest first, and keep those that no kept one covers.
 
         The strict rule goes first, so that a tight cluster can't crowd out the edges that leave it.

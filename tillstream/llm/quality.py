@@ -1,6 +1,6 @@
 """A quality classifier co-trained on two views (Blum and Mitchell, 1998).
 
-One classifier sees only the text and the other only the page's metadata. In each exchange both score
+One classifier sees only the text, the other only the page's metadata. In each exchange both score
 all unlabelled documents, and each hands its most confident verdicts to the other as pseudo-labels.
 So a site that the text view finds to be junk teaches the metadata view, whose other pages then show
 the text view kinds of junk that nobody labelled. Each view is calibrated on real labels alone, and
@@ -144,12 +144,13 @@ class QualityModel:
 
     @classmethod
     def fit(cls, features: DataFrame, labels: DataFrame, settings: CoTraining) -> QualityModel:
-        """Co-train on stored ``settings.describe(docs)`` and the ``quality``, 0 or 1, in ``labels``."""
+        """Co-train on stored ``settings.describe(docs)`` and ``quality``, 0 or 1, in ``labels``."""
         known = known_labels(labels, "quality")
         sample = bounded_sample(known, settings.most_examples)
         real = once_each(features.join(sample, "doc_id").toArrow())
         model = cls._taught(settings, real, {})
-        with cached(features.join(known, "doc_id", "left_anti").where("NOT is_blank")) as unlabelled:
+        unlabelled = features.join(known, "doc_id", "left_anti").where("NOT is_blank")
+        with cached(unlabelled):
             for exchange in range(1, settings.exchanges + 1):
                 lessons = model._lessons(unlabelled, exchange * settings.per_exchange)
                 model = cls._taught(settings, real, lessons)
@@ -166,7 +167,7 @@ class QualityModel:
         return cls(settings, classifiers, log_odds(real["label"].to_numpy()))
 
     def _lessons(self, unlabelled: DataFrame, most: int) -> dict[str, pa.Table]:
-        """Give each view the other's ``most`` confident verdicts, in the proportion of the labels."""
+        """Give each view the other's ``most`` confident verdicts, in the labels' proportion."""
         good = round(most * sigmoid(self.prior))
         pupils = {"content": "metadata", "metadata": "content"}
         with cached(self._with_scores(unlabelled)) as scored:
@@ -190,7 +191,7 @@ class QualityModel:
         return annotate(features, score_batch, schema, *_FEATURES)
 
     def score(self, features: DataFrame) -> DataFrame:
-        """Give ``doc_id``, the combined ``score``, ``predicted`` (1 from 0.5 on) and each view's score."""
+        """Give ``doc_id``, the combined ``score``, ``predicted`` and each view's own score."""
         score = F.when(F.col("is_blank"), 0.0).otherwise(F.col("score"))
         predicted = (score >= 0.5).cast("int").alias("predicted")
         scored = self._with_scores(features)
@@ -205,7 +206,8 @@ def score_quality(
     """Co-train on a corpus and score each of its rows; ``predicted`` is 1 for one worth keeping.
 
     Texts are read whole. A null, empty or blank one scores 0, and without any label all others
-    score 0.5. Repeated rows are scored alike. Equally confident pseudo-labels go by a hash of the id.
+    score 0.5, which is enough. Repeated rows are scored alike. Equally confident pseudo-labels go
+    by a hash of the id.
     """
     features = stored(settings.describe(docs), "quality-features")
     return QualityModel.fit(features, labels, settings).score(features)

@@ -138,7 +138,7 @@ def _telling_cues(labelled: DataFrame, most: int) -> pa.Table:
 
 
 class _CueFeatures:
-    """Turns texts into the damped counts of some cues, as written or with identity terms swapped."""
+    """Turns texts into damped counts of some cues, as written or with identity terms swapped."""
 
     def __init__(self, cues: np.ndarray, identity_terms: Sequence[Sequence[str]]):
         terms = _words(pa.array([" ".join(line) for line in identity_terms], pa.string()))
@@ -170,7 +170,8 @@ class _CueFeatures:
             cues = np.vstack([cues, self._term_cues])
         columns = pc.index_in(cues.ravel(), self._cues).fill_null(-1).to_numpy().reshape(cues.shape)
         places, kinds = np.nonzero((columns >= 0)[occurrences])
-        text, column, counts = _pairs(words.text_numbers()[places], columns[occurrences[places], kinds])
+        found = columns[occurrences[places], kinds]
+        text, column, counts = _pairs(words.text_numbers()[places], found)
         return SparseRows(text, column, 2 * counts / (counts + 1), (len(words.counts()), self.size))
 
 
@@ -186,7 +187,8 @@ def _collect_twins(sample: DataFrame, features: _CueFeatures) -> tuple[np.ndarra
         ]
 
     def matrix(form: str) -> SparseRows:
-        (columns, bounds), (values, _) = from_lists(found[form]), from_lists(found[f"{form}_values"])
+        columns, bounds = from_lists(found[form])
+        values, _ = from_lists(found[f"{form}_values"])
         rows = np.repeat(np.arange(len(found)), np.diff(bounds))
         return SparseRows(rows, columns, values, (len(found), features.size))
 

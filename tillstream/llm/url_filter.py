@@ -155,7 +155,8 @@ class UrlFilter:
         judged = pin_lookup(
             self.ratio.log_ratios(urls)
             .join(apply_rules(pages, rules), "url_key", "left")
-            .withColumns({"block_probability": probability, "verdict": F.coalesce("verdict", by_model)})
+            .withColumn("block_probability", probability)
+            .withColumn("verdict", F.coalesce("verdict", by_model))
         )
         url = whole_text("url")
         return (
