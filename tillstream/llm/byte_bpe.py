@@ -184,9 +184,8 @@ def document_bpe_round_trip(
 ) -> DataFrame:
     """Per document its number of tokens and the SHA-256 of its ids and of their decoded bytes."""
     tokenizer = ByteBpe.from_ranks(vocabulary_path(MULTILINGUAL_RANKS, tokenizer_dir))
-    encoded = tokenizer.encode(read_corpus(spark, data_dir, "documents"))
     decimal_ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return tokenizer.decode(encoded.select("doc_id", "token_ids")).select(
+    return tokenizer.round_trip(read_corpus(spark, data_dir, "documents")).select(
         "doc_id",
         F.array_size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(decimal_ids, 256).alias("ids_sha256"),
