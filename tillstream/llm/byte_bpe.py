@@ -62,10 +62,18 @@ def _last_merge(token: bytes, ranks: dict[bytes, int]) -> list[bytes]:
 
 
 def _chunks(content: np.ndarray, text_bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts where a space or line end follows visible ASCII, which no token spans."""
+    """Cut texts at places where the split pattern ends a match whatever surrounds them.
+
+    Those are before a space with visible ASCII on either side, before a line end that follows
+    visible ASCII, and between an ASCII letter and any other ASCII character.
+    """
+    is_visible = (content > 0x20) & (content < 0x7F)
+    is_letter = (content | 0x20) - np.uint8(ord("a")) < 26
+    following = content[1:]
     is_cut = np.zeros(len(content) + 1, bool)
-    before, after = content[:-1], content[1:]
-    is_cut[1:-1] = (before > 0x20) & (before < 0x7F) & ((after == 0x20) | (after == 0x0A))
+    is_cut[1:-1] = is_visible[:-1] & ((following == ord(" ")) | (following == ord("\n")))
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (following < 0x80)
+    is_cut[:-2] |= (content[:-1] == ord(" ")) & is_visible[1:]
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     return as_binary(content, cuts).view(pa.large_string()), np.searchsorted(cuts, text_bounds)
