@@ -73,6 +73,13 @@ class SparseRows:
     def transposed_times(self, by_row: np.ndarray) -> np.ndarray:
         return np.bincount(self.columns, self.values * by_row[self.rows], self.shape[1])
 
+    def minus(self, other: "SparseRows") -> "SparseRows":
+        places = [matrix.rows * self.shape[1] + matrix.columns for matrix in (self, other)]
+        cells, cell_of = np.unique(np.concatenate(places), return_inverse=True)
+        values = np.bincount(cell_of, np.concatenate([self.values, -other.values]))
+        rows, columns = np.divmod(cells[values != 0], self.shape[1])
+        return SparseRows(rows, columns, values[values != 0], self.shape)
+
 
 def minimise_sparse(
     objective: Callable[[np.ndarray], tuple[float, np.ndarray]],

@@ -176,13 +176,14 @@ class _CueFeatures:
 
 
 def _collect_twins(sample: DataFrame, features: _CueFeatures) -> tuple[np.ndarray, ...]:
-    """Fetch the labels of a bounded sample, its features, and those of its swapped twins."""
+    """Fetch the labels of a bounded sample, its features, and how those of its twins differ."""
 
     def featurise(doc_ids: pa.Array, texts: pa.Array) -> list[pa.Array]:
         words = _words(texts)
+        own = features.of(words)
         return [
             as_lists(values, bounds_of(np.bincount(form.rows, minlength=len(texts))))
-            for form in (features.of(words), features.of(words, doc_ids.to_numpy()))
+            for form in (own, own.minus(features.of(words, doc_ids.to_numpy())))
             for values in (form.columns.astype(np.int32), form.values.astype(np.float32))
         ]
 
@@ -190,15 +191,15 @@ def _collect_twins(sample: DataFrame, features: _CueFeatures) -> tuple[np.ndarra
         columns, bounds = from_lists(found[form])
         values, _ = from_lists(found[f"{form}_values"])
         rows = np.repeat(np.arange(len(found)), np.diff(bounds))
-        return SparseRows(rows, columns, values, (len(found), features.size))
+        return SparseRows(rows, columns.astype(np.int64), values, (len(found), features.size))
 
-    schema = "own array<int>, own_values array<float>, twin array<int>, twin_values array<float>"
+    schema = "own array<int>, own_values array<float>, swap array<int>, swap_values array<float>"
     found = once_each(annotate(sample, featurise, schema, "doc_id", "text").drop("text").toArrow())
-    return found["label"].to_numpy(), matrix("own"), matrix("twin")
+    return found["label"].to_numpy(), matrix("own"), matrix("swap")
 
 
 def _fit_weights(
-    labels: np.ndarray, own: SparseRows, twins: SparseRows, lasso: np.ndarray, fairness: float
+    labels: np.ndarray, own: SparseRows, swaps: SparseRows, lasso: np.ndarray, fairness: float
 ) -> np.ndarray:
     """Give a weight per cue and, last, the constant."""
     prior = log_odds(labels)
@@ -206,10 +207,10 @@ def _fit_weights(
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, constant = point[:-1], point[-1]
         logits = own.times(weights) + constant
-        change = logits - constant - twins.times(weights)
+        change = swaps.times(weights)
         errors, pull = sigmoid(logits) - labels, 2 * fairness * change
         loss = (np.logaddexp(0, logits) - labels * logits).sum() + (constant - prior) ** 2 / 2
-        gradient = own.transposed_times(errors + pull) - twins.transposed_times(pull)
+        gradient = own.transposed_times(errors) + swaps.transposed_times(pull)
         return loss + pull @ change / 2, np.append(gradient, errors.sum() + constant - prior)
 
     curvature = 1 + np.append(own.transposed_times(np.ones(len(labels))), len(labels)) / 4
