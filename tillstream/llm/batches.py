@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillstream.operators.projection import with_column_once
 from tillstream.session import share_package
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -43,7 +44,7 @@ def annotate(
 
     result = f"result_{uuid.uuid4().hex}"
     fields = {name: F.col(result)[name] for name in names}
-    return rows.withColumn(result, computed(*inputs)).withColumns(fields).drop(result)
+    return with_column_once(rows, result, computed(*inputs)).withColumns(fields).drop(result)
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
