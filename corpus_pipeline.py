@@ -47,10 +47,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that three documents share out of all but the last, and recount ``n_chars``.
 
-    No document goes: a null text, or one that was all boilerplate, comes back empty.
+    A document goes if that leaves it blank. A null or empty text has lost nothing and stays, empty.
     """
-    cleaned = _unpacked(LineIndex.build(docs).drop_common_lines(_packed(docs)), docs.columns)
-    return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
+    cleaned = LineIndex.build(docs).drop_common_lines(_packed(docs))
+    kept = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
+    return _unpacked(kept, docs.columns).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

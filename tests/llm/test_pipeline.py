@@ -32,9 +32,9 @@ def test_each_stage_drops_its_own_cases_and_keeps_extra_columns_and_repeated_row
     columns = docs.dtypes
     survivors = {
         "language_id": [4, 4, 5, 5, 6, 7, 8, 9, 10, 11, 12],
-        "line_dedup": [4, 4, 5, 5, 6, 7, 8, 9, 10, 11, 12],
-        "jaccard_join": [4, 4, 6, 7, 8, 10, 11, 12],
-        "decontamination": [4, 4, 6, 8, 10, 11, 12],
+        "line_dedup": [4, 4, 5, 5, 7, 8, 9, 10, 11, 12],
+        "jaccard_join": [4, 4, 7, 8, 10, 11, 12],
+        "decontamination": [4, 4, 8, 10, 11, 12],
     }
     for name, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, data_dir), name)
@@ -42,15 +42,15 @@ def test_each_stage_drops_its_own_cases_and_keeps_extra_columns_and_repeated_row
         assert [doc_id for (doc_id,) in values(docs, "doc_id")] == survivors[name]
     assert set(sum(values(docs, *extras.split()), ())) == {"clash"}
     kept = {row.doc_id: row for row in docs.collect()}
-    assert [kept[n].text for n in (4, 6, 10)] == [prose(4), "", TEXTS[10]]
+    assert [kept[n].text for n in (4, 10)] == [prose(4), TEXTS[10]]
     assert all(row.n_chars == len(row.text) for row in kept.values())
     encoded = STAGES[-1][1](spark, docs, data_dir).collect()
-    assert len(encoded) == 7 and all(row.n_tokens == len(row.token_ids) for row in encoded)
+    assert len(encoded) == 6 and all(row.n_tokens == len(row.token_ids) for row in encoded)
 
 
 def test_a_run_ends_in_token_ids_that_decode_to_the_cleaned_texts(spark, tmp_path):
     encoded = run(spark, write_corpus(tmp_path, documents=ROWS, benchmark=[(1, ITEM)]))
-    assert values(encoded, "doc_id", "lossless") == [(n, True) for n in (4, 6, 8, 10, 11, 12)]
+    assert values(encoded, "doc_id", "lossless") == [(n, True) for n in (4, 8, 10, 11, 12)]
 
 
 @pytest.mark.parametrize(("name", "stage"), STAGES[1:], ids=[name for name, _ in STAGES[1:]])
