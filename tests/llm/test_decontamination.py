@@ -77,7 +77,9 @@ def test_odd_and_repeated_rows_with_a_benchmark_too_large_to_broadcast(spark):
         assert values(judged) == sorted([(0, True, 1, 4, 1.0, False), *clean] * 2)
 
 
-def test_empty_tables(spark):
+def test_empty_tables_and_a_row_without_an_id(spark):
     nothing, one = table(spark, "benchmark", []), table(spark, "benchmark", [(1, QUESTION)])
     assert values(judge_contamination(documents(spark, [QUESTION]), nothing), "n_items") == [(0,)]
     assert values(judge_contamination(documents(spark, []), one)) == []
+    nameless = table(spark, "documents", [(None, QUESTION)])
+    assert values(judge_contamination(nameless, one), "doc_id", "contaminated") == [(None, False)]

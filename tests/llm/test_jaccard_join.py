@@ -44,10 +44,11 @@ def test_large_groups_chains_and_odd_rows_are_exact_when_cut_into_tiles(spark, m
     texts = [*edited, *edited[:3], *chain, *with_passage, *at_and_below_threshold, *ODD_TEXTS * 2]
     texts += ["Two  words", "two\nWORDS", "two words more", f"{with_passage[0]} end"]
     rows = list(zip(random.Random(3).sample(range(-500, 500), len(texts)), texts))
-    docs = with_clashes(table(spark, "documents", rows + rows[:5]), "group labels class_id a")
+    docs = table(spark, "documents", [*rows, *rows[:5], (None, edited[0])])
     monkeypatch.setattr("tillstream.llm.jaccard_join.TEXTS_PER_SLICE", 8)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        assert values(similarity_classes(docs)) == by_brute_force(rows)
+        found = values(similarity_classes(with_clashes(docs, "group labels digest class_id a")))
+    assert found == [(None, None, 0, None), *by_brute_force(rows)]
 
 
 def test_pairs_just_at_a_lower_threshold_are_found_by_a_shorter_prefix(spark):

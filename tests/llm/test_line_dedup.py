@@ -54,14 +54,14 @@ def test_odd_texts_and_a_line_in_most_documents_match_the_definition(spark, tmp_
 
 def test_the_largest_id_keeps_a_line_and_a_repeated_row_is_one_document(spark, probing):
     pair = "only two documents hold this"
-    rows = [(1, f"{FOOTER}\n{pair}"), (1, f"{FOOTER}\n{pair}"), (2, FOOTER), (3, pair)]
+    rows = [(1, f"{FOOTER}\n{pair}"), (1, f"{FOOTER}\n{pair}"), (None, FOOTER), (3, pair)]
     docs = table(spark, "documents", [*rows, (9, f"{FOOTER}\n{FOOTER}", "en")])
     docs = with_clashes(docs, "n_dropped hash shard line_no")
     cleaned = LineIndex.build(docs).drop_common_lines(docs)
     assert values(cleaned, "doc_id", "text", "n_dropped", "lang", "hash") == [
+        (None, "", 1, None, "clash"),
         (1, pair, 1, None, "clash"),
         (1, pair, 1, None, "clash"),
-        (2, "", 1, None, "clash"),
         (3, pair, 0, None, "clash"),
         (9, f"{FOOTER}\n{FOOTER}", 0, "en", "clash"),
     ]
@@ -72,6 +72,6 @@ def test_an_empty_table_stays_empty(spark, probing):
     assert values(LineIndex.build(docs).drop_common_lines(docs)) == []
 
 
-def test_a_small_index_is_probed_without_any_join_or_shuffle(spark, small_dir):
-    plan = physical_plan(deduplicated_lines(spark, small_dir))
-    assert "Exchange" not in plan and "Join" not in plan
+def test_a_small_index_is_probed_once_and_without_any_join_or_shuffle(spark, small_dir):
+    plan = physical_plan(deduplicated_lines(spark, small_dir).where("n_dropped > 0"))
+    assert "Exchange" not in plan and "Join" not in plan and plan.count("ArrowEvalPython") == 1

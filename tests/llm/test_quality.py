@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.texts import ODD_TEXTS, documents, prose, sample, table, with_clashes, write_corpus
+from tests.llm.texts import ODD_TEXTS, prose, sample, table, with_clashes, write_corpus
 from tests.rows import values
 from tillstream.llm.quality import CoTraining, document_quality, score_quality
 from tillstream.llm.text_signals import SIGNALS, text_signals
@@ -81,6 +81,6 @@ def test_odd_and_repeated_rows(spark):
 
 
 def test_without_labels_or_documents(spark, tmp_path):
-    unlabelled = score_quality(documents(spark, [prose(1)]), table(spark, "labels", []))
+    unlabelled = score_quality(table(spark, "documents", [(None, "a")]), table(spark, "labels", []))
     assert values(unlabelled, "score") == [(0.5,)]
     assert values(document_quality(spark, write_corpus(tmp_path))) == []

@@ -61,7 +61,7 @@ def test_odd_texts_and_labels_with_a_sample_smaller_than_the_labels(spark):
     probes = with_clashes(documents(spark, [*ODD_TEXTS, "so long " * 40_000 + "NITWIT!"]), "score")
     found = [predicted for _, predicted in values(model.score(probes), "doc_id", "predicted")]
     assert found == [0] * len(ODD_TEXTS) + [1]
-    assert values(model.score(documents(spark, [None])), "predicted") == [(0,)]
+    assert values(model.score(table(spark, "documents", [(None, None)])), "predicted") == [(0,)]
 
 
 def test_no_documents_give_no_scores(spark, tmp_path):

@@ -1,7 +1,10 @@
 """Operators that turn a raw text corpus into training data.
 
-Documents are rows with a unique, non-null ``doc_id`` and a ``text``. An operator that judges rows
-one by one returns its input with more columns, which replace input columns of the same names. An
-operator that relates rows to each other returns a table of its own and ignores other columns.
-Bytes that aren't UTF-8 read as U+FFFD.
+Documents are rows with an integer ``doc_id`` and a ``text``. These rules hold for all operators:
+
+- One that adds columns to its input replaces input columns of the same names and keeps the rest.
+  One that returns a table of its own ignores the columns that it doesn't name.
+- An empty table gives an empty result.
+- A row without an id is scored like any other, but has no label.
+- Bytes that aren't UTF-8 read as U+FFFD.
 """

@@ -136,7 +136,8 @@ def judge_contamination(
     """Tell for every row whether its ``doc_id`` is ``contaminated``, and by how many items.
 
     ``item_id``, ``coverage`` and ``reparameterised`` describe the best match: the highest coverage,
-    then an unchanged copy, then the smallest id. They are null for a clean document.
+    then an unchanged copy, then the smallest id. They are null for a clean document. A row without
+    an id counts as clean.
     """
     shortfall = (1 - F.col("coverage")).alias("shortfall")
     leaks = find_leaks(docs, benchmark, rules).groupBy("doc_id")

@@ -113,7 +113,8 @@ def similarity_classes(docs: DataFrame, forest: LshForest = LshForest()) -> Data
     their similarities, or null. Every link is exact. One just at the threshold is found with the
     target recall, and closer ones more surely still.
 
-    A null, empty or blank text is a class by itself. Repeated rows are one document.
+    A null, empty or blank text is a class by itself. Repeated rows are one document, and so are
+    all rows without an id, which has no links and a null class.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     sketches = stored(forest.sketch(docs), "sketches")

@@ -60,7 +60,7 @@ class _Lines:
         halves = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, encoded)), np.int64)
         text = np.searchsorted(self.bounds, line, side="right") - 1
         return {
-            "doc_id": doc_ids.fill_null(-1).to_numpy()[text],
+            "doc_id": doc_ids.to_numpy()[text],
             "line_no": line - self.bounds[text],
             "hash": halves[0::2],
             "fingerprint": halves[1::2],
@@ -112,8 +112,12 @@ class _Shard:
         return is_indexed & is_common & (self._owners[slots] != probes["doc_id"])
 
 
+def _id() -> Column:
+    return F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(2**63)))
+
+
 def _id_and_text() -> list[Column]:
-    return [F.col("doc_id").cast("bigint"), whole_text().alias("text")]
+    return [_id().alias("doc_id"), whole_text().alias("text")]
 
 
 def _probes(docs: DataFrame, min_length: int) -> DataFrame:
@@ -153,7 +157,8 @@ class LineIndex:
 
         A key in ``min_documents`` or more loses all its lines, except in the largest ``doc_id``
         that holds it. Texts of any length are split whole at line feeds. A null or empty text is
-        one empty line and comes back empty, and repeated rows come back alike.
+        one empty line and comes back empty, and repeated rows come back alike. Rows without an id
+        are one document, below all others.
 
         An index within the broadcast limit goes to the documents, and nothing is shuffled. Beyond
         the limit the probes go to the shards, with the same result.
@@ -205,10 +210,11 @@ class LineIndex:
             sliced.groupBy("shard", "slice")
             .cogroup(copies.groupBy("home", "part"))
             .applyInArrow(answer, "doc_id bigint, line_no bigint")
-            .groupBy("doc_id")
+            .groupBy(F.col("doc_id").alias("n_lines"))
             .agg(F.collect_set("line_no").alias("n_dropped"))
         )
-        marked = docs.drop("n_dropped").join(dropped, "doc_id", "left")
+        # The id and the line numbers travel under the names of the results that will replace them.
+        marked = docs.drop(*dropped.columns).join(dropped, _id() == F.col("n_lines"), "left")
         return annotate(marked, rewrite, _RESULT, whole_text(), "n_dropped")
 
 

@@ -120,8 +120,8 @@ class VectorIndex:
     ) -> VectorIndex:
         """Index every row's ``embedding`` under its ``vec_id``.
 
-        Vectors that are null, empty or zero, or hold a null or non-finite component, take no part.
-        Repeated rows count once.
+        Vectors that are null, empty or zero, or hold a null or non-finite component, take no part,
+        nor do rows without an id. Repeated rows count once.
         """
         prepare_workers(vectors.sparkSession)
         dealt = with_slices(_usable(vectors), _SHARD[:-1], "vec_id", shard_size)
