@@ -10,6 +10,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.rows import frame, values
+from tillstream.cli.main import main
 from tillstream.session import session_settings
 from tillstream.sinks.console import Console
 from tillstream.sinks.folders import BatchFolder, DayFolder, KeyedFolder, SnapshotFolder
@@ -100,12 +101,15 @@ def test_a_keyed_folder_compacts_itself_and_remembers_the_batch_before(spark, tm
     assert not (tmp_path / "batch_id=0").exists()
 
 
-def test_small_upserts_do_not_rewrite_a_large_keyed_folder(spark, tmp_path):
-    table = KeyedFolder(spark, str(tmp_path), ["id"], compact_every=2)
-    for rows in (100_000, 1, 1, 1):
-        table.upsert(spark.range(rows).withColumn("rows", F.lit(rows)))
-    assert [path.name for path in (tmp_path / "_compacted").iterdir()] == ["batch_id=1"]
-    assert values(table.read().groupBy("rows").count()) == [(1, 1), (100_000, 99_999)]
+def test_upserts_never_rewrite_a_keyed_folder_and_go_on_after_a_fold_beside_them(spark, tmp_path):
+    table = KeyedFolder(spark, str(tmp_path), ["id"])
+    for batch_id, rows in ((23, 5), (24, 2)):
+        table.upsert(spark.range(rows).withColumn("rows", F.lit(rows)), batch_id)
+    assert not (tmp_path / "_compacted").exists()
+    main(["compact-keyed", "--table", str(tmp_path), "--keys", "id"])
+    table.upsert(spark.range(1).withColumn("rows", F.lit(1)))
+    assert values(table.read(), "rows") == [(1,), (2,), (5,), (5,), (5,)]
+    assert table.superseded() == [str(tmp_path / f"batch_id={n}") for n in (23, 24)]
 
 
 def test_a_plain_reader_gets_an_error_and_never_outdated_rows(spark, tmp_path, counters):

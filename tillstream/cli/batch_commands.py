@@ -1,6 +1,7 @@
 """The commands that run once over stored data."""
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,8 +31,8 @@ from tillstream.jobs.rewind_correction import REPORT_GROUP, correct_rewinds
 from tillstream.models.failure_risk import order_cases, score_failures, train_failure_model
 from tillstream.models.lapse_risk import active_days, score_lapses, train_lapse_model
 from tillstream.queries import find_queries
-from tillstream.sinks.folders import BatchFolder
-from tillstream.sinks.protocols import SnapshotSink
+from tillstream.sinks.folders import BatchFolder, KeyedFolder
+from tillstream.sinks.protocols import COUNTER_KEYS, SnapshotSink
 from tillstream.sources.tables import read_messages
 from tillstream.sources.text import read_lines
 from tillstream.sources.topics import open_topic
@@ -59,6 +60,10 @@ def _rebuild_report(messages: DataFrame, report: BatchFolder) -> None:
     rebuild_hourly_report(recharge_orders(messages), report)
 
 
+def _compact_keyed(spark: SparkSession, table: str, keys: Sequence[str] = COUNTER_KEYS) -> None:
+    KeyedFolder(spark, table, keys).fold()
+
+
 def _correct_rewinds(
     messages: DataFrame, saves: str, corrections: SnapshotSink, group: str = REPORT_GROUP
 ) -> None:
@@ -161,6 +166,14 @@ BATCH_COMMANDS = {
         compact_hourly_report,
         [Option("report", "folder of the hourly report", BatchFolder)],
     ),
+    "compact-keyed": Command(
+        "fold the upserts of a folder of counters or sessions into one row per key",
+        _compact_keyed,
+        [
+            Option("table", "folder of the table"),
+            Option("keys", "its key columns (default: counter field)", nargs="+", default=None),
+        ],
+    ),
     "correct-rewinds": Command(
         "cancel what the hourly report counted again after a rewind",
         _correct_rewinds,

@@ -33,7 +33,6 @@ class _Commits:
         self._partition_by = list(partition_by)
         self._clears_own = clears_own
         self._own: dict[int, StagedFolder] = {}
-        self._sizes: dict[int, int] = {}
 
     def folder(self, batch_id: int) -> str:
         return f"{self.root}/batch_id={batch_id}"
@@ -42,11 +41,6 @@ class _Commits:
         found = sorted(map(int, self.root.partition_values("batch_id")))
         return [batch_id for batch_id in found if before is None or batch_id < before]
 
-    def size(self, ids: Sequence[int]) -> int:
-        """Add up the bytes of some commits. Those of the last call aren't measured again."""
-        self._sizes = {n: self._sizes.get(n) or (self.root / f"batch_id={n}").size() for n in ids}
-        return sum(self._sizes.values())
-
     def _description(self, batch_id: int) -> dict:
         return json.loads((self.root / f"batch_id={batch_id}/{_DESCRIPTION}").read_text())
 
@@ -245,30 +239,32 @@ class BatchFolder(_LogFolder):
 class KeyedFolder(_LogFolder):
     """A table with one row per key, where an upsert costs only as much as the rows it changes.
 
-    Upserts are stored as they come and the latest of each key wins on reading. Every
-    ``compact_every`` batches they are folded into the older rows, but only once they have grown as
-    large as those, so folding never reads more than twice what the batches wrote. A row with
-    ``deleted`` set to true removes its key.
+    Upserts are stored as they come and the latest of each key wins on reading. A row with
+    ``deleted`` set to true removes its key. Run ``fold`` now and then to keep reading cheap. A
+    table of few keys can leave that to its writer, by ``compact_every`` so many batches.
     """
 
     _REPLACES_ROWS = True
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 25
+        self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int | None = None
     ):
         super().__init__(spark, path)
         self._keys = list(keys)
         self._compact_every = compact_every
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        if (self._write(rows, batch_id) + 1) % self._compact_every:
-            return
-        base, later = self._live()
-        if later and self._commits.size(later) >= self._compacted.size(base):
-            self.compact(lambda log: self._latest(log).sortWithinPartitions(*self._keys))
-            for previous in base:
-                self._commits.discard_own(through=previous - 1)
-                self._compacted.discard_own(through=previous - 1)
+        written = self._write(rows, batch_id) + 1
+        if self._compact_every and written % self._compact_every == 0:
+            self.fold()
+
+    def fold(self) -> None:
+        """Put one row per key in place of all upserts so far. A running writer may carry on."""
+        base, _ = self._live()
+        self.compact(lambda log: self._latest(log).sortWithinPartitions(*self._keys))
+        for previous in base:
+            self._commits.discard_own(through=previous - 1)
+            self._compacted.discard_own(through=previous - 1)
 
     def _latest(self, log: DataFrame) -> DataFrame:
         columns = [name for name in log.columns if name != "batch_id"]

@@ -55,9 +55,10 @@ class GroupOffsets:
     @classmethod
     def open(cls, spark: SparkSession, target: str, group: str) -> "GroupOffsets":
         """Open a store by address. In a folder each group has a table, so taps can share it."""
-        is_folder = not target.startswith("jdbc:")
-        address = f"{target}/group-{quote(group, safe='')}" if is_folder else target
-        return cls(spark, open_keyed_sink(spark, address, OFFSET_KEYS), group)
+        if target.startswith("jdbc:"):
+            return cls(spark, open_keyed_sink(spark, target, OFFSET_KEYS), group)
+        folder = f"{target}/group-{quote(group, safe='')}"
+        return cls(spark, KeyedFolder(spark, folder, OFFSET_KEYS, compact_every=25), group)
 
     def load(self) -> DataFrame:
         """Give the group's ``until_offset`` per partition."""
