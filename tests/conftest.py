@@ -6,6 +6,16 @@ from pyspark.sql import SparkSession
 
 from tests import awkward, rows
 
+JVM_OPTIONS = [
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-Djdk.lang.Process.launchMechanism=vfork",
+]
+CHECKPOINT_FILES = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,10 +30,14 @@ def spark(tmp_path_factory):
         # Hundreds of tiny jobs spend their time on planning and compiling, which these cut down.
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC")
-        .config("spark.driver.defaultJavaOptions", "-XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", " ".join(JVM_OPTIONS))
         .config("spark.driver.memory", "4g")
+        # Hadoop starts a process for each local file, so write few files and no checksums of them.
         .config("spark.default.parallelism", "3")
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+        .config("spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        .config("spark.sql.streaming.checkpoint.fileChecksum.enabled", "false")
+        .config("spark.sql.streaming.checkpointFileManagerClass", CHECKPOINT_FILES)
         # A zone with daylight saving time, so that any dependence on the zone shows.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()
