@@ -24,9 +24,15 @@ def known_labels(labels: DataFrame, column: str) -> DataFrame:
     return known.groupBy("doc_id").agg(F.max("label").alias("label"))
 
 
-def bounded_sample(labels: DataFrame, most: int) -> DataFrame:
-    """Choose at most ``most`` rows by a hash of ``doc_id``, the same ones in every run."""
-    return labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+def bounded_sample(rows: DataFrame, most: int) -> DataFrame:
+    """Choose at most ``most`` rows by a hash of ``doc_id``, the same ones in every run.
+
+    A cut on the hash comes first. Without it, every partition would send that many rows to the
+    task that takes the lowest.
+    """
+    luck = F.xxhash64("doc_id")
+    share = (2 * most + 100) / max(rows.count(), 1)
+    return rows.where(luck / 2.0**64 + 0.5 <= share).orderBy(luck).limit(most)
 
 
 def once_each(sample: pa.Table) -> pa.Table:

@@ -1,7 +1,7 @@
 """A quality classifier co-trained on two views (Blum and Mitchell, 1998).
 
 One classifier sees only the text, the other only the page's metadata. In each exchange both score
-all unlabelled documents, and each hands its most confident verdicts to the other as pseudo-labels.
+all unlabelled documents, and each hands confident verdicts to the other as pseudo-labels.
 So a site that the text view finds to be junk teaches the metadata view, whose other pages then show
 the text view kinds of junk that nobody labelled. Each view is calibrated on real labels alone, and
 the final score adds up their evidence.
@@ -167,7 +167,7 @@ class QualityModel:
         return cls(settings, classifiers, log_odds(real["label"].to_numpy()))
 
     def _lessons(self, unlabelled: DataFrame, most: int) -> dict[str, pa.Table]:
-        """Give each view the other's ``most`` confident verdicts, in the labels' proportion."""
+        """Give each view up to ``most`` confident verdicts of the other, mixed like the labels."""
         good = round(most * sigmoid(self.prior))
         pupils = {"content": "metadata", "metadata": "content"}
         with cached(self._with_scores(unlabelled)) as scored:
@@ -176,8 +176,8 @@ class QualityModel:
                 score = F.col(f"{teacher}_score")
                 for label, sureness, count in ((1, score, good), (0, 1 - score, most - good)):
                     sure = scored.where(sureness >= self.settings.confidence)
-                    surest = sure.orderBy(sureness.desc(), F.xxhash64("doc_id")).limit(count)
-                    picks.append(surest.withColumns({"label": F.lit(label), "pupil": F.lit(pupil)}))
+                    lesson = {"label": F.lit(label), "pupil": F.lit(pupil)}
+                    picks.append(bounded_sample(sure, count).withColumns(lesson))
             picked = reduce(DataFrame.union, picks).toArrow().sort_by("doc_id")
         return {name: picked.filter(pc.field("pupil") == name) for name in pupils}
 
@@ -206,8 +206,8 @@ def score_quality(
     """Co-train on a corpus and score each of its rows; ``predicted`` is 1 for one worth keeping.
 
     Texts are read whole. A null, empty or blank one scores 0, and without any label all others
-    score 0.5, which is enough. Repeated rows are scored alike. Equally confident pseudo-labels go
-    by a hash of the id.
+    score 0.5, which is enough. Repeated rows are scored alike. Among the confident verdicts, a
+    hash of the id picks the pseudo-labels.
     """
     features = stored(settings.describe(docs), "quality-features")
     return QualityModel.fit(features, labels, settings).score(features)
