@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.corpus import read_corpus, whole_text
 from tillstream.llm.markov import MarkovRatio
-from tillstream.operators.lookups import broadcast_if_small, pin_lookup
+from tillstream.operators.lookups import broadcast_if_small
 from tillstream.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -152,7 +152,7 @@ class UrlFilter:
         urls = pages.select(_url_key().alias("url_key"), _modelled_text()).distinct()
         probability = _probability(self.slope, self.offset)
         by_model = F.when(probability > threshold, BLOCK).otherwise(ALLOW)
-        judged = pin_lookup(
+        judged = materialize(
             self.ratio.log_ratios(urls)
             .join(apply_rules(pages, rules), "url_key", "left")
             .withColumn("block_probability", probability)
