@@ -50,9 +50,13 @@ def _has_sound_escapes(text: Column) -> Column:
 
 
 def _quote_numbers(text: Column) -> Column:
-    """Turn each member's fragile number into a marked string. Most texts have none to look for."""
+    """Turn each member's fragile number into a marked string.
+
+    Most texts have only strings as values, which a search for bytes tells faster than a pattern.
+    """
+    has_other_values = F.replace(text, F.lit(':"')).contains(":")
     quoted = F.regexp_replace(text, _UP_TO_FRAGILE_NUMBER, f'$1"{_MARK}<$2>{_MARK}"')
-    return F.when(text.rlike(_MAY_HAVE_FRAGILE_NUMBER), quoted).otherwise(text)
+    return F.when(has_other_values & text.rlike(_MAY_HAVE_FRAGILE_NUMBER), quoted).otherwise(text)
 
 
 def _unquote_numbers(value: Column) -> Column:
