@@ -13,9 +13,10 @@ from tests.rows import after, frame, values
 from tillstream.operators.intervals import RangeIndex, make_disjoint, uncovered, with_overlap_flag
 from tillstream.operators.json import shape_members, with_json_fields, with_json_shape
 from tillstream.operators.quantiles import histogram_percentiles
-from tillstream.operators.ranking import top_k
+from tillstream.operators.ranking import top_k, with_position_by_ranges
 from tillstream.operators.running import in_large_group, with_running
 from tillstream.operators.timelines import count_nearby, trailing_sums
+from tillstream.session import session_settings
 from tillstream.streaming.buyer_sessions import Span, merge_spans
 
 LAST = 2**32 - 1
@@ -229,3 +230,16 @@ def test_shapes_tell_strings_from_the_values_they_look_like(spark):
         'g" h': "array",
         "": "boolean",
     }
+
+
+def test_positions_run_on_across_the_ranges_of_a_large_group(spark):
+    dice = random.Random(4)
+    sizes = {"hot": 900, "small": 3, None: 40}
+    rows = [(key, dice.choice([1, 1, 1, 7]), f"c{n}") for key in sizes for n in range(sizes[key])]
+    counts = frame(spark, rows, "key string, uses bigint, code string")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = values(with_position_by_ranges(counts, [F.desc("uses"), "code"], ["key"]))
+    ordered = sorted(rows, key=lambda row: (-row[1], row[2]))
+    groups = ([row for row in ordered if row[0] == key] for key in sizes)
+    expected = [(*row, place) for group in groups for place, row in enumerate(group, 1)]
+    assert Counter(found) == Counter(expected)

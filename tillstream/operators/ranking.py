@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.operators.running import with_running
+from tillstream.session import materialize
+
 Order = Sequence[Column | str]
 
 
@@ -14,6 +17,17 @@ def with_position(rows: DataFrame, order: Order, within: Sequence[str] = ()) ->
     return rows.withColumn("position", F.row_number().over(window))
 
 
+def with_position_by_ranges(rows: DataFrame, order: Order, within: Sequence[str]) -> DataFrame:
+    """Number all rows of each group from 1, where a group may be too large for one task.
+
+    The rows are dealt into ranges of like size. Each is sorted alone and told how many came before.
+    """
+    ranges = rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id())
+    counted = {"position": (F.sum, F.lit(1))}
+    numbered = with_running(materialize(ranges), within, order, F.col("_range"), counted)
+    return numbered.withColumn("position", F.col("position").cast("int")).drop("_range")
+
+
 def top_k(rows: DataFrame, order: Order, k: int, within: Sequence[str] = ()) -> DataFrame:
     """Keep the first ``k`` rows of each group, with their ``position``.
 

@@ -27,7 +27,7 @@ def in_large_group(rows: DataFrame, keys: Sequence[str]) -> Column:
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[Column | str],
     block: Column,
     totals: Mapping[str, tuple[Aggregate, Column]],
     include_own_row: bool = True,

@@ -1,28 +1,33 @@
 """Why recharges fail, how long they take, and how far their figures can be trusted."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.feeds.provinces import province_names
 from tillstream.feeds.recharges import read_named_orders, read_orders, with_latency
 from tillstream.functions.amounts import subtotal_whole, sum_counts, sum_money
 from tillstream.functions.text import fingerprint
+from tillstream.operators.lookups import pin_lookup
 from tillstream.operators.quantiles import histogram_percentiles
-from tillstream.operators.ranking import with_position
+from tillstream.operators.ranking import with_position_by_ranges
 from tillstream.session import materialize
 from tillstream.sources.tables import POSITION, read_table
 
 
 def failure_causes(orders: DataFrame) -> DataFrame:
-    """Count each province's failures by result code. The accepted code stands for zero fees."""
-    causes = (
+    """Count each province's failures by result code. The accepted code stands for zero fees.
+
+    Codes are the senders' own text, so a province may have as many of them as it has failures.
+    """
+    causes = materialize(
         orders.where(F.col("success") == 0)
         .groupBy("province", "result_code")
         .agg(F.count("*").alias("failures"))
     )
-    share = F.col("failures") / F.sum("failures").over(Window.partitionBy("province"))
-    order = [F.desc("failures"), "result_code"]
-    return with_position(causes.withColumn("share", share), order, within=["province"])
+    totals = pin_lookup(causes.groupBy("province").agg(F.sum("failures").alias("total")))
+    share = (F.col("failures") / F.col("total")).alias("share")
+    shares = causes.join(totals, "province").select(*causes.columns, share)
+    return with_position_by_ranges(shares, [F.desc("failures"), "result_code"], ["province"])
 
 
 def latency_report(orders: DataFrame) -> DataFrame:
