@@ -1,8 +1,16 @@
+from threading import Barrier
 from unittest.mock import Mock
 
 import pytest
 
-from tillstream.session import materialize, scratch_folder, session_settings, shared_folder
+from tillstream.session import (
+    materialize,
+    scratch_folder,
+    session_settings,
+    shared_folder,
+    side_by_side,
+    stream_id,
+)
 
 
 def session_without_shared_folder(master: str) -> Mock:
@@ -38,3 +46,20 @@ def test_settings_are_put_back_after_a_failure(spark):
     with pytest.raises(ZeroDivisionError), session_settings(spark, changed):
         raise ZeroDivisionError
     assert [spark.conf.get(name, None) for name in changed] == ["8", None]
+
+
+def test_actions_side_by_side_overlap_know_their_stream_and_outlast_a_failure(spark):
+    both_running, streams = Barrier(2, timeout=30), []
+
+    def note_stream() -> None:
+        both_running.wait()
+        streams.append(stream_id(spark))
+
+    spark.sparkContext.setLocalProperty("sql.streaming.queryId", "ours")
+    try:
+        with pytest.raises(ZeroDivisionError):
+            side_by_side(spark, [lambda: 1 / 0, note_stream, note_stream])
+    finally:
+        spark.sparkContext.setLocalProperty("sql.streaming.queryId", None)
+    assert streams == ["ours", "ours"]
+    side_by_side(spark, [])

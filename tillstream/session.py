@@ -3,10 +3,12 @@
 import os
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -51,6 +53,17 @@ def stream_id(spark: SparkSession) -> str | None:
     return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
+def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> None:
+    """Run independent Spark actions at once, as part of the caller's stream and job group.
+
+    Small writes spend their time waiting, not computing. All end before any failure is raised.
+    """
+    with ThreadPoolExecutor(max(len(actions), 1)) as threads:
+        started = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for action in started:
+        action.result()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors' cache for the length of a ``with`` block."""

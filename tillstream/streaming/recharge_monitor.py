@@ -5,7 +5,7 @@ reading. Nothing is ever too late: an order counts in its own hour whenever it c
 """
 
 from collections.abc import Collection, Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from tillstream.functions.amounts import MONEY_TOTAL, floor_div, sum_money
 from tillstream.jobs.compaction import hourly_totals
 from tillstream.jobs.recharge_reports import daily_counters, overview_counters
 from tillstream.plans.recharge_totals import add_up, order_totals, with_failures, with_success_rate
-from tillstream.session import cached
+from tillstream.session import cached, side_by_side
 from tillstream.sinks.folders import BatchFolder, KeyedFolder
 from tillstream.sinks.protocols import COUNTER_KEYS, BatchSink, KeyedSink
 from tillstream.sources.topics import Topic
@@ -82,13 +82,20 @@ def start_recharge_reports(
         raise ValueError(f"unknown reports: {', '.join(sorted(unknown))}")
     tally = Tally(topic.spark, settings.state_path("counters"), COUNTER_KEYS, {"value": sum_money})
 
+    def append_table(name: str, cells: DataFrame, batch_id: int) -> None:
+        tables[name].append(TABLE_REPORTS[name](cells), batch_id)
+
+    def update_counters(cells: DataFrame, batch_id: int) -> None:
+        parts = (COUNTER_REPORTS[name](cells) for name in counter_reports)
+        counters.upsert(tally.add(reduce(DataFrame.union, parts), batch_id), batch_id)
+
+    outputs = [partial(append_table, name) for name in tables]
+    if counters and counter_reports:
+        outputs.append(update_counters)
+
     def write(orders: DataFrame, batch_id: int) -> None:
         with cached(order_totals(orders, "day", "hour", "province")) as cells:
-            for name, table in tables.items():
-                table.append(TABLE_REPORTS[name](cells), batch_id)
-            if counters and counter_reports:
-                parts = (COUNTER_REPORTS[name](cells) for name in counter_reports)
-                counters.upsert(tally.add(reduce(DataFrame.union, parts), batch_id), batch_id)
+            side_by_side(cells.sparkSession, [partial(out, cells, batch_id) for out in outputs])
 
     parsed = provinces.name(orders_and_rejects(topic.stream(settings.batch_cap)))
     columns = ["day", "hour", "province", "amount", "success"]
