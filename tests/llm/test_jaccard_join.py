@@ -8,7 +8,11 @@ import pytest
 from tests.llm.texts import ODD_TEXTS, documents, prose, sample, table, with_clashes, words
 from tests.rows import frame, values
 from tillstream.llm.groups import connected_components
-from tillstream.llm.jaccard_join import near_duplicate_classes, similarity_classes
+from tillstream.llm.jaccard_join import (
+    near_duplicate_classes,
+    similarity_classes,
+    split_large_groups,
+)
 from tillstream.llm.lsh_forest import LshForest
 from tillstream.session import session_settings
 
@@ -51,6 +55,32 @@ def test_large_groups_chains_and_odd_rows_are_exact_when_cut_into_tiles(spark, m
     assert found == [(None, None, 0, None), *by_brute_force(rows)]
 
 
+def regrouped(spark, sets: list[list[int]]) -> dict[int, int]:
+    """Split one group of shingle sets, and give the new group of each set that is left."""
+    rows = [(0, doc_id, shingles) for doc_id, shingles in enumerate(sets)]
+    group = spark.createDataFrame(rows, "group bigint, doc_id bigint, shingles array<bigint>")
+    return dict(values(split_large_groups(group, 0.8).select("doc_id", "group")))
+
+
+def test_near_pairs_that_only_a_common_passage_brings_together_are_compared_apart(spark):
+    passage = [*range(70)]
+    sets = [[*passage, *range(n // 2 * 30 + 100, n // 2 * 30 + 130), -1 - n] for n in range(3000)]
+    assert regrouped(spark, sets) == {n: n - n % 2 for n in range(3000)}
+
+
+def test_splitting_a_group_parts_no_similar_sets(spark):
+    dice = random.Random(5)
+    sets = []
+    for _ in range(400):
+        base = [*range(dice.randint(0, 12)), *dice.sample(range(20, 9000), dice.randint(5, 13))]
+        sets += [dice.sample(base, len(base) - lost) for lost in (0, 1, len(base) // 5, 4)]
+    groups = regrouped(spark, sets)
+    pairs = itertools.combinations(enumerate(map(set, sets)), 2)
+    similar = [(a, b) for (a, x), (b, y) in pairs if len(x & y) / len(x | y) >= 0.8]
+    assert len(similar) > 1000 and len(set(groups.values())) > 300
+    assert all(groups[a] == groups[b] for a, b in similar)
+
+
 def test_pairs_just_at_a_lower_threshold_are_found_by_a_shorter_prefix(spark):
     texts = [prose(seed, count) for seed in range(200) for count in (22, 42)]
     docs, loose, strict = documents(spark, texts), LshForest(0.5, 3), LshForest(0.9, 3)

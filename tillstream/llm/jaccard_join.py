@@ -2,15 +2,16 @@
 
 1. Documents with equal shingle sets are copies; the one with the smallest id stands for them all.
 2. The LSH forest gathers those representatives into groups of candidates.
-3. Within each group every similarity is worked out exactly, in tiles of bounded size.
-4. A tile reports each text's number of links and one edge towards its class, never the pairs, so
+3. A large group falls apart wherever its texts have no rare shingle in common.
+4. Within each group every similarity is worked out exactly, in tiles of bounded size.
+5. A tile reports each text's number of links and one edge towards its class, never the pairs, so
    the rows stay few even where a third of the corpus is nearly the same text.
 """
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm.batches import annotate, as_lists, bounds_of
@@ -18,7 +19,7 @@ from tillstream.llm.corpus import read_corpus, stored, whole_text
 from tillstream.llm.groups import connected_components, with_group_figures, with_slices
 from tillstream.llm.lsh_forest import LshForest
 from tillstream.llm.shingles import jaccard_matrix, shingle_sets
-from tillstream.operators.lookups import broadcast_if_small
+from tillstream.operators.lookups import broadcast_if_small, pin_lookup
 from tillstream.session import materialize
 
 SHINGLES_PER_SLICE = 2**20
@@ -41,24 +42,51 @@ def _with_shingles(candidates: DataFrame, docs: DataFrame, width: int) -> DataFr
     return annotate(texts, shingle_batch, "shingles array<bigint>", "text").drop("text")
 
 
-def _without_loners(candidates: DataFrame, threshold: float) -> DataFrame:
-    """Leave out texts with so many shingles of their own that no similarity can be high enough.
+def _weight() -> Column:
+    """Give the room that a text takes up in a slice, counted in shingles."""
+    return F.greatest(F.array_size("shingles"), F.lit(SHINGLES_PER_SLICE // TEXTS_PER_SLICE))
 
-    That is exact and takes linear time. It thins out the large groups of unrelated texts that a
-    passage common to them all brings together.
+
+def _rare_shingle_edges(candidates: DataFrame, threshold: float) -> DataFrame:
+    """Give edges ``a``-``b`` that connect all similar texts of a group, and few others.
+
+    Put a group's shingles in one order, the rarest first. The first one that two similar texts
+    share is followed by all their other shared ones, so in both it starts a tail of at least the
+    threshold's share of the text. Each text is tied to the first holder of every such shingle.
     """
-    size = F.array_size("shingles").alias("size")
-    is_own = F.min("doc_id") == F.max("doc_id")
-    loners = (
-        candidates.select("group", "doc_id", size, F.explode("shingles").alias("shingle"))
-        .groupBy(F.xxhash64("group", "shingle"))
-        .agg(is_own.alias("is_own"), F.max("doc_id").alias("doc_id"), F.max("size").alias("size"))
-        .where("is_own")
-        .groupBy("doc_id", "size")
+    size, shingle = F.array_size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    held = candidates.select("group", "doc_id", size, shingle).select(
+        "doc_id", "size", F.xxhash64("group", "shingle").alias("key")
+    )
+    shared = materialize(
+        held.groupBy("key")
+        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("b"), F.max("doc_id").alias("z"))
+        .where("b != z")
+        .drop("z")
+    )
+    commonest_first = Window.partitionBy("a", "size").orderBy(F.desc("holders"), "b")
+    return (
+        held.join(broadcast_if_small(shared), "key")
+        .groupBy(F.col("doc_id").alias("a"), "size", "holders", "b")
         .count()
-        .where((F.col("size") - F.col("count")) / F.col("size") < threshold)
+        .withColumn("tail", F.sum("count").over(commonest_first))
+        .where(F.col("tail") / F.col("size") >= threshold)
+        .select("a", "b")
     )
-    return candidates.join(broadcast_if_small(materialize(loners)), "doc_id", "left_anti")
+
+
+def split_large_groups(candidates: DataFrame, threshold: float) -> DataFrame:
+    """Break up each ``group`` of more than one slice as far as no two similar texts are parted.
+
+    A passage that many unrelated texts quote brings them all into one group, in which every pair
+    would have to be compared. This is exact, and its time is linear in the ``shingles``.
+    """
+    weights = candidates.groupBy("group").agg(F.sum(_weight()).alias("weight"))
+    large = pin_lookup(weights.where(F.col("weight") > SHINGLES_PER_SLICE).select("group"))
+    crowded = candidates.join(large, "group", "left_semi")
+    parts = connected_components(_rare_shingle_edges(crowded, threshold)).toDF("doc_id", "group")
+    regrouped = crowded.drop("group").join(pin_lookup(parts), "doc_id")
+    return candidates.join(large, "group", "left_anti").unionByName(regrouped)
 
 
 def _roots(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
@@ -93,10 +121,9 @@ def _verify_tile(tile: pa.Table, threshold: float) -> pa.Table:
 
 def _verify(candidates: DataFrame, threshold: float) -> DataFrame:
     """Give, per tile, each linked text ``a`` with ``links``, ``best`` and a classmate ``b``."""
-    weight = F.greatest(F.array_size("shingles"), F.lit(SHINGLES_PER_SLICE // TEXTS_PER_SLICE))
     schema = "a bigint, b bigint, links bigint, best double"
     return (
-        with_slices(candidates, ["group"], "doc_id", SHINGLES_PER_SLICE, weight)
+        with_slices(candidates, ["group"], "doc_id", SHINGLES_PER_SLICE, _weight())
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
         .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
         .groupBy("group", "low", "high")
@@ -126,7 +153,8 @@ def similarity_classes(docs: DataFrame, forest: LshForest = LshForest()) -> Data
     groups = connected_components(neighbours).toDF("doc_id", "group")
     candidates = materialize(groups.join(members.drop("representative"), "doc_id"))
     shingled = materialize(_with_shingles(candidates, docs, forest.shingle_words))
-    verified = materialize(_verify(_without_loners(shingled, forest.threshold), forest.threshold))
+    regrouped = split_large_groups(shingled, forest.threshold)
+    verified = materialize(_verify(regrouped, forest.threshold))
 
     linked = materialize(
         verified.groupBy(F.col("a").alias("representative"))
