@@ -109,3 +109,14 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     edges = frame(spark, [*chain, *star, *star, (7000, 7000)], "a bigint, b bigint")
     expected = [(n, 0) for n in range(61)] + [(n, 100) for n in (*range(100, 400), 999)]
     assert values(connected_components(edges)) == expected
+
+
+def test_components_that_span_many_blocks_of_edges(spark, monkeypatch):
+    nodes = random.Random(6).sample(range(-900, 900), 120)
+    chains = [nodes[:80], nodes[80:]]
+    links = [link for chain in chains for link in itertools.pairwise(chain)]
+    edges = frame(spark, links, "a bigint, b bigint")
+    monkeypatch.setattr("tillstream.llm.groups.BATCHES_PER_BLOCK", 2)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        found = values(connected_components(edges))
+    assert found == sorted((node, min(chain)) for chain in chains for node in chain)

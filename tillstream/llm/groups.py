@@ -1,13 +1,20 @@
 """Figures, slices and connected components of groups that may hold a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.llm.batches import prepare_workers
 from tillstream.llm.corpus import stored
+from tillstream.llm.words import scramble
 from tillstream.session import materialize
 
+BATCHES_PER_BLOCK = 32
+
 
 def with_group_figures(rows: DataFrame, keys: Sequence[str], **figures: Column) -> DataFrame:
     """Add aggregates of each row's group. ``rows`` is read twice.
@@ -33,15 +40,34 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return stored(ordered.where("a < b").distinct(), "edges")
 
 
+def smallest_reached(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
+    """Give each node the smallest node that the edges ``left``-``right`` connect it to."""
+    roots = np.arange(nodes)
+    while (apart := roots[left] != roots[right]).any():
+        left, right = left[apart], right[apart]
+        ends = roots[left], roots[right]
+        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
 def _choose_parents(edges: DataFrame, step: int) -> DataFrame:
-    """Let each node pick one of itself and its neighbours.
+    """Let each node pick one of the nodes that it reaches within any one block of edges.
 
     At first the smallest id wins, which folds stars at once. Later a hashed order shrinks chains.
     """
-    nodes = F.explode(F.array("a", "b")).alias("node")
-    order = [F.col(end) if step < 2 else F.xxhash64(end, F.lit(step)) for end in "ab"]
-    first = F.when(order[0] <= order[1], F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(nodes, first.alias("parent"), F.least(*order).alias("order"))
+    batches_per_block = BATCHES_PER_BLOCK
+
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while block := list(islice(batches, batches_per_block)):
+            ends = np.concatenate([batch[end].to_numpy() for end in "ab" for batch in block])
+            keys = ends if step < 2 else scramble(ends.view(np.uint64) + step).view(np.int64)
+            order, first, numbers = np.unique(keys, return_index=True, return_inverse=True)
+            nodes, roots = ends[first], smallest_reached(*np.split(numbers, 2), len(order))
+            yield pa.record_batch({"node": nodes, "parent": nodes[roots], "order": order[roots]})
+
+    offers = edges.mapInArrow(offer, "node bigint, parent bigint, order bigint")
     return materialize(offers.groupBy("node").agg(F.min_by("parent", "order").alias("parent")))
 
 
@@ -52,6 +78,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     component analysis", 2020), which takes a logarithmic number of ever smaller steps. Edges may
     repeat; those from a node to itself are ignored.
     """
+    prepare_workers(edges.sparkSession)
     edges = _distinct_edges(edges)
     steps: list[DataFrame] = []
     while not edges.isEmpty():

@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.batches import annotate, as_lists, bounds_of
 from tillstream.llm.corpus import read_corpus, stored, whole_text
-from tillstream.llm.groups import connected_components, with_group_figures, with_slices
+from tillstream.llm.groups import (
+    connected_components,
+    smallest_reached,
+    with_group_figures,
+    with_slices,
+)
 from tillstream.llm.lsh_forest import LshForest
 from tillstream.llm.shingles import jaccard_matrix, shingle_sets
 from tillstream.operators.lookups import broadcast_if_small, pin_lookup
@@ -89,18 +94,6 @@ def split_large_groups(candidates: DataFrame, threshold: float) -> DataFrame:
     return candidates.join(large, "group", "left_anti").unionByName(regrouped)
 
 
-def _roots(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
-    """Give each node the smallest node that the edges ``left``-``right`` connect it to."""
-    roots = np.arange(nodes)
-    while (apart := roots[left] != roots[right]).any():
-        left, right = left[apart], right[apart]
-        ends = roots[left], roots[right]
-        np.minimum.at(roots, np.maximum(*ends), np.minimum(*ends))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return roots
-
-
 def _verify_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """Compare all texts of one slice of a group with all of another, or of the same."""
     ids, once_each = np.unique(tile["doc_id"].to_numpy(), return_index=True)
@@ -115,7 +108,7 @@ def _verify_tile(tile: pa.Table, threshold: float) -> pa.Table:
     for own, other in ((left[rows], right[columns]), (right[columns], left[rows])):
         np.add.at(links, own, copies[other])
         np.maximum.at(best, own, similarity[rows, columns])
-    roots = ids[_roots(left[rows], right[columns], len(ids))]
+    roots = ids[smallest_reached(left[rows], right[columns], len(ids))]
     return pa.table({"a": ids, "b": roots, "links": links, "best": best}).filter(links > 0)
 
 
