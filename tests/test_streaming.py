@@ -4,6 +4,7 @@ import dataclasses
 import functools
 import itertools
 import os
+import random
 from collections.abc import Callable
 from decimal import Decimal
 from pathlib import Path
@@ -25,6 +26,7 @@ from tests.rows import (
     submission,
     topup,
     values,
+    write_tables,
 )
 from tillstream.feeds.ip_ranges import IpRanges
 from tillstream.feeds.provinces import Provinces
@@ -37,7 +39,7 @@ from tillstream.streaming.archive import Archive, start_archive
 from tillstream.streaming.buyer_sessions import SessionTable, start_buyer_sessions
 from tillstream.streaming.hourly_close import closed_hours, start_hourly_close
 from tillstream.streaming.limit_alerts import start_limit_alerts
-from tillstream.streaming.pacing import CappedLog, start_capped_log
+from tillstream.streaming.pacing import CappedLog, start_capped_log, stream_partition_cap
 from tillstream.streaming.recharge_dedup import start_recharge_dedup
 from tillstream.streaming.recharge_live import start_failure_counters, start_leaderboard
 from tillstream.streaming.recharge_monitor import (
@@ -51,7 +53,7 @@ from tillstream.streaming.recharge_monitor import (
 from tillstream.streaming.recovery import CrashAfterWrite, ledger_totals, start_sales_ledger
 from tillstream.streaming.replay import MIN_BATCHES, Replay
 from tillstream.streaming.request_matching import held_events, start_request_matching
-from tillstream.streaming.runner import StreamSettings
+from tillstream.streaming.runner import StreamSettings, start_stream
 from tillstream.streaming.sales_monitor import start_sales_monitor
 from tillstream.streaming.tap import GroupOffsets, start_tap
 from tillstream.streaming.topup_monitor import start_topup_monitor
@@ -464,6 +466,42 @@ def test_a_replay_of_one_file_takes_several_batches_and_leaves_no_copy(spark, sm
     assert left == {"checkpoint", "report", "rejects"}
 
 
+@pytest.mark.parametrize("count", [600, 2400])
+def test_a_longer_ordered_replay_has_more_ranges_not_larger(spark, tmp_path, monkeypatch, count):
+    def note_ranges(batch, _):
+        files = batch.selectExpr("input_file_name() AS file", "msg_offset")
+        ranges = itertools.groupby(values(files), key=lambda row: row[0])
+        batches.append([[offset for _, offset in rows] for _, rows in ranges])
+
+    monkeypatch.setattr("tillstream.streaming.replay._BYTES_PER_RANGE", 100_000)
+    stored = [message("x" * 1000, offset) for offset in reversed(range(count))]
+    batches = []
+    with Replay(spark, write_tables(tmp_path, order_messages=stored), "order_messages") as replay:
+        ordered = replay.in_order(replay.rows, "msg_offset")
+        start_stream(ordered, note_ranges, replay.settings).awaitTermination()
+    ranges = list(itertools.chain(*batches))
+    assert list(itertools.chain(*ranges)) == list(range(count))
+    assert max(map(len, ranges)) <= 100
+    assert max(map(len, batches)) <= spark.sparkContext.defaultParallelism
+
+
+def test_a_capped_backlog_is_spread_by_the_size_of_all_its_feeds(spark, tmp_path, monkeypatch):
+    def note_share(log, batch, *pace):
+        tasks = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        messages_per_task.append(batch.count() / tasks)
+        add(log, batch, *pace)
+
+    add, messages_per_task, noise = CappedLog.add, [], random.Random(1)
+    monkeypatch.setattr(CappedLog, "add", note_share)
+    monkeypatch.setattr("tillstream.streaming.replay._BYTES_PER_RANGE", 100_000)
+    # Payloads of 1,000 bytes, made up for the test so that they hardly compress.
+    stored = [message(noise.randbytes(500).hex(), offset) for offset in range(650)]
+    data_dir = write_tables(tmp_path, order_messages=stored, topup_messages=stored)
+    ledger = stream_partition_cap(spark, data_dir)
+    assert_matches_definition(ledger, "stream_partition_cap", data_dir)
+    assert max(messages_per_task) <= 100
+
+
 def test_a_table_of_many_files_is_replayed_in_place(spark, awkward_dir, tmp_path):
     folder = Path(table_path(str(tmp_path), "recharge_messages"))
     folder.mkdir()

@@ -1,6 +1,6 @@
 """Lookup sides of joins: computed once, and broadcast only after they have been measured."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.session import materialize
@@ -9,16 +9,21 @@ BROADCAST_LIMIT_SETTING = "spark.tillstream.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure a materialized table against ``spark.tillstream.broadcastLimitBytes``."""
+def row_bytes(rows: DataFrame) -> Column:
+    """Estimate the uncompressed size of each row."""
     row_size = F.lit(8 * (len(rows.columns) + 1))
     for name, data_type in rows.dtypes:
         if data_type in ("string", "binary"):
             row_size += F.zeroifnull(F.octet_length(name))
         elif data_type == "array<bigint>":
             row_size += 8 * F.zeroifnull(F.array_size(name))
+    return row_size
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure a materialized table against ``spark.tillstream.broadcastLimitBytes``."""
     limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return (rows.agg(F.sum(row_size)).first()[0] or 0) <= int(limit)
+    return (rows.agg(F.sum(row_bytes(rows))).first()[0] or 0) <= int(limit)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

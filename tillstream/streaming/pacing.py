@@ -17,7 +17,7 @@ from tillstream.operators.lookups import broadcast_if_small
 from tillstream.operators.running import with_running
 from tillstream.session import cached
 from tillstream.sinks.folders import BatchFolder, KeyedFolder
-from tillstream.sources.tables import PARTITION, read_feeds, union_feeds
+from tillstream.sources.tables import FEEDS, PARTITION, read_feeds, union_feeds
 from tillstream.sources.topics import Topic
 from tillstream.streaming.replay import Replay
 from tillstream.streaming.runner import StreamSettings, start_stream
@@ -140,8 +140,8 @@ def start_capped_log(
 
 def stream_partition_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offsets, messages and bytes that each batch of 300 took from every partition."""
-    with Replay(spark, data_dir, "recharge_messages") as replay:
+    with Replay(spark, data_dir, *(f"{feed}_messages" for feed in FEEDS)) as replay:
         log = CappedLog(spark, replay.path("log"))
-        messages = replay.in_order(read_feeds(spark, data_dir), "msg_offset")
+        messages = replay.in_order(read_feeds(spark, data_dir), "msg_offset", cache=False)
         _follow(messages, replay.settings, log, MESSAGES_PER_SECOND, paced=False).awaitTermination()
     return log.ledger.read().withColumnRenamed("capped_batch", "batch_id")

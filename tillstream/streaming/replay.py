@@ -2,12 +2,15 @@
 
 import math
 from collections.abc import Callable
+from contextlib import nullcontext
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.filesystem import SharedPath, StagedFolder
+from tillstream.operators.lookups import row_bytes
 from tillstream.session import cached, scratch_folder
 from tillstream.sources.tables import SCHEMAS, read_table, table_path
 from tillstream.sources.topics import FolderTopic
@@ -18,6 +21,8 @@ _BATCH_BYTES_PER_CORE = 256 * 2**20
 _INPUT_BYTES_PER_STATE_PARTITION = 4 * 2**30
 _MIN_BYTES_PER_STATE_PARTITION = 2**19
 _MIN_ROWS_PER_FILE = 15_000
+# Uncompressed, unlike the sizes above: what one task of an ordered replay sorts, caches or writes.
+_BYTES_PER_RANGE = 64 * 2**20
 
 StartJob = Callable[..., StreamingQuery]
 
@@ -26,10 +31,11 @@ class Replay:
     """One stored table as a stream of several batches, with a fresh scratch folder for the outputs.
 
     Batches are sized to the cluster, so a larger table makes more of them, not larger ones. Rows
-    that had to be staged for that are removed at the end of the ``with`` block.
+    that had to be staged for that are removed at the end of the ``with`` block. Name any ``others``
+    whose rows go to ``in_order`` with the table's, so that the job gets enough tasks for them too.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, table: str):
+    def __init__(self, spark: SparkSession, data_dir: str, table: str, *others: str):
         self.rows = read_table(spark, data_dir, table)
         self._spark = spark
         self._schema = SCHEMAS[table]
@@ -39,6 +45,7 @@ class Replay:
         self._cores = spark.sparkContext.defaultParallelism
         size = self._source.size()
         self._batches = max(MIN_BATCHES, math.ceil(size / self._cores / _BATCH_BYTES_PER_CORE))
+        size += sum(SharedPath(spark, table_path(data_dir, other)).size() for other in others)
         busy_cores = min(self._cores, 2 + size // _MIN_BYTES_PER_STATE_PARTITION)
         self.settings = StreamSettings(
             self.path("checkpoint"),
@@ -70,29 +77,41 @@ class Replay:
     def deliver(self, rows: DataFrame) -> FolderTopic:
         """Add some of the table's ``rows`` to the replay's own topic, and return that topic."""
         folder = self._staged.path / "topic"
-        rows_per_file = math.ceil(self._rows_per_batch / self._files_per_batch)
+        rows_per_file = math.ceil(self._rows_per_batch / self._files_for(self._rows_per_batch))
         rows.write.option("maxRecordsPerFile", rows_per_file).mode("append").parquet(str(folder))
         cap = math.ceil(folder.count_data_files() / self._batches)
         return FolderTopic(self._spark, str(folder), cap, self._schema)
 
-    def in_order(self, records: DataFrame, *order: str) -> DataFrame:
+    def in_order(self, records: DataFrame, *order: str, cache: bool = True) -> DataFrame:
         """Stream ``records`` so that none sorts before any record of an earlier batch.
 
         Pass the parsed rows with just the columns that the job needs: they are staged in files of
         consecutive ranges, and records that tie share a batch. A replay can stage only once.
+        Turn ``cache`` off for unparsed rows, which are cheaper to read again than to keep.
         """
-        folder, per_batch = str(self._staged.path), self._files_per_batch
-        with cached(records):
-            records.repartitionByRange(self._batches * per_batch, *order).write.parquet(folder)
+        folder = str(self._staged.path)
+        with cached(records) if cache else nullcontext():
+            batches, per_batch = self._layout(records)
+            records.repartitionByRange(batches * per_batch, *order).write.parquet(folder)
         self._staged.date_files_by_name()
+        cap = math.ceil(self._staged.path.count_data_files() / batches)
         reader = self._spark.readStream.schema(records.schema)
-        return reader.option("maxFilesPerTrigger", per_batch).parquet(folder)
+        return reader.option("maxFilesPerTrigger", cap).parquet(folder)
+
+    def _layout(self, records: DataFrame) -> tuple[int, int]:
+        """Give the number of batches and of ranges in each, at most one range for every core.
+
+        The records themselves are measured: a table's files say little about their size in a task.
+        """
+        count, size = records.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes(records)))).first()
+        ranges = math.ceil(size / _BYTES_PER_RANGE)
+        batches = max(MIN_BATCHES, math.ceil(ranges / self._cores))
+        return batches, max(math.ceil(ranges / batches), self._files_for(count // batches))
 
     @cached_property
     def _rows_per_batch(self) -> int:
         return math.ceil(self.rows.count() / self._batches)
 
-    @property
-    def _files_per_batch(self) -> int:
+    def _files_for(self, batch_rows: int) -> int:
         """Give every core a file of each batch, unless that would make the files tiny."""
-        return max(1, min(self._cores, self._rows_per_batch // _MIN_ROWS_PER_FILE))
+        return max(1, min(self._cores, batch_rows // _MIN_ROWS_PER_FILE))
