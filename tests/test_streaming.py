@@ -36,7 +36,11 @@ from tillstream.sinks.targets import open_batch_sink, open_keyed_sink
 from tillstream.sources.tables import MESSAGE_SCHEMA, table_path
 from tillstream.sources.topics import FolderTopic, open_topic
 from tillstream.streaming.archive import Archive, start_archive
-from tillstream.streaming.buyer_sessions import SessionTable, start_buyer_sessions
+from tillstream.streaming.buyer_sessions import (
+    SessionTable,
+    start_buyer_sessions,
+    stream_buyer_sessions,
+)
 from tillstream.streaming.hourly_close import closed_hours, start_hourly_close
 from tillstream.streaming.limit_alerts import start_limit_alerts
 from tillstream.streaming.pacing import CappedLog, start_capped_log, stream_partition_cap
@@ -442,6 +446,38 @@ def test_a_late_sale_joins_two_sessions_and_neither_of_them_remains(spark, rig,
     ]
 
 
+@pytest.mark.parametrize("address_groups", [(1, 7, None), (None, 7, 1)])
+def test_addresses_keep_their_own_sessions_however_runs_group_them(spark, rig, address_groups):
+    sessions = SessionTable(spark, str(rig.folder / "sessions"))
+    # Odd addresses and broken lines, made up for the test.
+    addresses = ["", '"\\', "0.0.0.10", "null", "茶"]
+    broken = [None, "", "20240230120000 null books atlas 1", sale("many")]
+    for minutes, groups in zip([[0, 0, 60], [30], [91]], address_groups):
+        sales = [sale(n, after(minutes=m), ip) for n, ip in enumerate(addresses) for m in minutes]
+        rig.send(*(message(payload, 0) for payload in sales + broken))
+        rig.drain(start_buyer_sessions, sessions, groups)
+    assert values(sessions.read()) == [
+        (ip, after(minutes=start), after(minutes=end), count, count * n)
+        for n, ip in enumerate(addresses)
+        for start, end, count in [(0, 60, 4), (91, 91, 1)]
+    ]
+    rig.run_roughly([[sale(1, after(minutes=92), "null")]], start_buyer_sessions, sessions)
+    assert rig.written("sessions", 3, "ip", "sales") == [("null", 2)]
+
+
+@pytest.mark.parametrize("count", [3000, 12_000])
+def test_a_longer_replay_has_more_groups_of_addresses_not_larger(spark, tmp_path, count):
+    own = [sale(n, after(minutes=n), f"10.0.{n // 256}.{n % 256}") for n in range(count)]
+    gateway = [sale(1, after(minutes=20 * n)) for n in range(count)]
+    stored = [message(payload, offset) for offset, payload in enumerate(own + gateway)]
+    data_dir = write_tables(tmp_path, order_messages=stored)
+    sessions = stream_buyer_sessions(spark, data_dir)
+    assert_matches_definition(sessions, "stream_buyer_sessions", data_dir)
+    scratch = sessions.inputFiles()[0].rpartition("/sessions/")[0]
+    entries = spark.read.format("statestore").load(f"{scratch}/checkpoint/stream")
+    assert count / 500 < entries.count() < count / 50
+
+
 def test_a_limit_alert_is_raised_once_and_never_by_a_redelivery(rig):
     amounts = ["300", "200", "0.01", "-400", "900"]
     paid = [message(topup(money), n, after(minutes=n)) for n, money in enumerate(amounts)]

@@ -207,7 +207,11 @@ STREAM_COMMANDS = {
     "buyer-sessions": Command(
         "group each address's orders into buying sessions",
         start_buyer_sessions,
-        [TOPIC, Option("sessions", "folder of the session table", SessionTable)],
+        [
+            TOPIC,
+            Option("sessions", "folder of the session table", SessionTable),
+            number("address_groups", "about one per 100 addresses to come; fixed by the first run"),
+        ],
     ),
     "buyer-estimates": Command(
         "estimate distinct buyers per day and province",

Let groups of addresses share a Python call in stream_buyer_sessions

Symptom: stream_buyer_sessions spent 185 CPU seconds on 0.02 GB of orders, 9,095 a GB.
Evidence: Python workers took 173 of those seconds, in the stateful stage, where Spark builds several pandas frames for every address in every batch.
Fix: Addresses are hashed into groups that share one call and one state entry. The replay takes a group per 16 KB of its table, so entries stay small as data grows; a live job opts in with --address-groups, and existing checkpoints resume as they are.
Effect: at 1 GB of input CPU 1737 -> 457 s, shuffle 0.27 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.20 GB, longest task 50 -> 9 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 7203 -> 1440 s, shuffle 1.62 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.16 GB, longest task 197 -> 29 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1782 -> 447 s, shuffle 0.27 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.20 GB, longest task 49 -> 11 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -3,11 +3,16 @@
 Without a watermark Spark's ``session_window`` must emit every session again after every batch.
 Here each address's sessions are one entry of Spark's state store. A batch fetches only its own
 addresses, however old its sales are, and writes only the sessions that changed.
+
+Handing an entry to Python costs Spark far more than merging its sessions does. A job that knows
+how much it will read can let groups of addresses share an entry, and with it that cost.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import chain, islice
 from typing import NamedTuple
 
 import pandas as pd
@@ -18,15 +23,22 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillstream.feeds.sales import timed_sales
+from tillstream.filesystem import SharedPath
 from tillstream.functions.amounts import to_int64
 from tillstream.functions.times import moment, second_number, seconds, slot_number
 from tillstream.session import share_package
 from tillstream.sinks.folders import KeyedFolder
+from tillstream.sources.tables import table_path
 from tillstream.sources.topics import Topic
 from tillstream.streaming.replay import Replay
 from tillstream.streaming.runner import StreamSettings, start_stream
 
 _SPAN = "start bigint, end bigint, sales bigint, amount decimal(38,0)"
+# Of stored messages. It keeps an entry so small that copying it costs less than a call does.
+_BYTES_PER_ADDRESS_GROUP = 16 * 2**10
+# Each row of a chunk may bring an entry along, so a worker gets a tenth of Spark's usual chunk.
+_SMALL_CHUNKS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000"}
+_CHUNKS_PER_STEP = 10
 
 
 class Span(NamedTuple):
@@ -49,30 +61,50 @@ def merge_spans(spans: Iterable[Span], pause_seconds: int) -> list[Span]:
     return sessions
 
 
+def _in_steps(chunks: Iterator) -> Iterator[list]:
+    while step := list(islice(chunks, _CHUNKS_PER_STEP)):
+        yield step
+
+
 def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Make one span per address and clock slot before the shuffle, so a gateway has few rows."""
     figures = [("second", "min"), ("second", "max"), ("second", "count"), ("amount", "sum")]
-    for batch in batches:
-        slots = pa.table(batch).group_by(["ip", "slot"], use_threads=False).aggregate(figures)
+    for sales in map(pa.Table.from_batches, _in_steps(batches)):
+        slots = sales.group_by(["ip", "slot"], use_threads=False).aggregate(figures)
         yield from slots.drop_columns("slot").rename_columns(["ip", *Span._fields]).to_batches()
 
 
+def _changes(before: list[Span], sessions: list[Span]) -> list[dict]:
+    """List the sessions that are new or changed, and the start of each that was swallowed."""
+    swallowed = {span.start for span in before} - {span.start for span in sessions}
+    changed = [span._asdict() for span in set(sessions).difference(before)]
+    return changed + [{"start": start} for start in swallowed]
+
+
 def _advance(
-    pause_seconds: int, key: tuple[str], new: Iterator[pd.DataFrame], state: GroupState
+    pause_seconds: int, is_group: bool, key: tuple, new: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Work an address's new spans into its sessions; give those that changed or were swallowed.
+    """Work new spans into the sessions of an address, or of a group of them; give what changed.
 
-    Spans come and go as JSON in a single column, since pandas charges per column and address.
+    Spans come and go as JSON in a single column, since pandas charges per column and call. A
+    group's entry has a text for each address, so that those without a sale are left unread.
     """
-    before = sessions = [Span(*span) for span in json.loads(state.get[0])] if state.exists else []
-    for spans in new:
-        arrived = (Span(**json.loads(span)) for span in spans["span"])
-        sessions = merge_spans([*sessions, *arrived], pause_seconds)
-    state.update((json.dumps(sessions),))
-    swallowed = {span.start for span in before} - {span.start for span in sessions}
-    changes = [span._asdict() for span in set(sessions).difference(before)]
-    changes += [{"start": start} for start in swallowed]
-    yield pd.DataFrame({"update": [json.dumps({"ip": key[0], "changes": changes})]})
+    entry = {}
+    if state.exists:
+        entry = dict(json.loads(state.get[0])) if is_group else {key[0]: state.get[0]}
+    before, sessions = {}, {}
+    for step in _in_steps(spans["span"] for spans in new):
+        arrived = defaultdict(list)
+        for ip, *figures in map(json.loads, chain(*step)):
+            arrived[ip].append(Span(*map(int, figures)))
+        for ip, spans in arrived.items():
+            if ip not in before:
+                before[ip] = sessions[ip] = [Span(*old) for old in json.loads(entry.get(ip, "[]"))]
+            sessions[ip] = merge_spans([*sessions[ip], *spans], pause_seconds)
+    entry |= {ip: json.dumps(spans) for ip, spans in sessions.items()}
+    state.update((json.dumps([*entry.items()]) if is_group else entry[key[0]],))
+    updates = ({"ip": ip, "changes": _changes(before[ip], sessions[ip])} for ip in sessions)
+    yield pd.DataFrame({"update": [*map(json.dumps, updates)]})
 
 
 class SessionTable:
@@ -89,9 +121,16 @@ class SessionTable:
         return self._table.read().withColumn("amount", to_int64(F.col("amount")))
 
 
-def session_changes(sales: DataFrame, pause_seconds: int) -> DataFrame:
-    """Turn a stream of sales into new, changed and ``deleted`` sessions. Run it in update mode."""
+def session_changes(
+    sales: DataFrame, pause_seconds: int, address_groups: int | None = None
+) -> DataFrame:
+    """Turn a stream of sales into new, changed and ``deleted`` sessions. Run it in update mode.
+
+    ``address_groups`` must stay the same for as long as the stream's checkpoint is used.
+    """
     share_package(sales.sparkSession)
+    owner = F.pmod(F.xxhash64("ip"), address_groups) if address_groups else F.col("ip")
+    span = F.array("ip", *(F.col(name).cast("string") for name in Span._fields))
     sold_at = F.col("sold_at")
     timed = sales.select(
         "ip",
@@ -101,10 +140,10 @@ def session_changes(sales: DataFrame, pause_seconds: int) -> DataFrame:
     )
     updates = (
         timed.mapInArrow(_collapse, f"ip string, {_SPAN}")
-        .select("ip", F.to_json(F.struct(*Span._fields)).alias("span"))
-        .groupBy("ip")
+        .select(owner.cast("string").alias("owner"), F.to_json(span).alias("span"))
+        .groupBy("owner")
         .applyInPandasWithState(
-            partial(_advance, pause_seconds),
+            partial(_advance, pause_seconds, bool(address_groups)),
             outputStructType="update string",
             stateStructType="sessions string",
             outputMode="update",
@@ -123,17 +162,39 @@ def session_changes(sales: DataFrame, pause_seconds: int) -> DataFrame:
     )
 
 
+def _fixed_groups(spark: SparkSession, settings: StreamSettings, wanted: int | None) -> int | None:
+    """Give the first run's number of groups: under any other, addresses would lose their state."""
+    if wanted is not None and wanted < 1:
+        raise ValueError(f"address_groups must be at least 1, not {wanted}")
+    saved = SharedPath(spark, settings.state_path("address_groups"))
+    has_run = (SharedPath(spark, settings.checkpoint) / "stream").exists()
+    if wanted and not has_run and not saved.exists():
+        saved.create_text(str(wanted))
+    return int(saved.read_text()) if saved.exists() else None
+
+
 def start_buyer_sessions(
-    topic: Topic, settings: StreamSettings, sessions: SessionTable
+    topic: Topic,
+    settings: StreamSettings,
+    sessions: SessionTable,
+    address_groups: int | None = None,
 ) -> StreamingQuery:
-    """Work each batch of sales into ``sessions``, in whatever order they come."""
-    changes = session_changes(timed_sales(topic.stream(settings.batch_cap)), sessions.pause_seconds)
-    return start_stream(changes, sessions.apply, settings, "update")
+    """Work each batch of sales into ``sessions``, in whatever order they come.
+
+    Large batches get much cheaper with ``address_groups``, about one per hundred addresses that
+    the job will ever see. A batch rewrites each group that it touches, so too few make it dearer.
+    The first run fixes the number; by default each address is kept alone.
+    """
+    groups = _fixed_groups(topic.spark, settings, address_groups)
+    sales = timed_sales(topic.stream(settings.batch_cap))
+    changes = session_changes(sales, sessions.pause_seconds, groups)
+    return start_stream(changes, sessions.apply, settings, "update", _SMALL_CHUNKS)
 
 
 def stream_buyer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address's buying sessions; a pause of more than 30 minutes starts a new one."""
     with Replay(spark, data_dir, "order_messages") as replay:
         sessions = SessionTable(spark, replay.path("sessions"))
-        replay.run(start_buyer_sessions, sessions)
+        size = SharedPath(spark, table_path(data_dir, "order_messages")).size()
+        replay.run(start_buyer_sessions, sessions, 1 + size // _BYTES_PER_ADDRESS_GROUP)
     return sessions.read()
