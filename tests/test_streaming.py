@@ -30,6 +30,7 @@ from tests.rows import (
 )
 from tillstream.feeds.ip_ranges import IpRanges
 from tillstream.feeds.provinces import Provinces
+from tillstream.operators.running import with_running
 from tillstream.sinks.folders import BatchFolder, KeyedFolder, SnapshotFolder
 from tillstream.sinks.protocols import COUNTER_KEYS
 from tillstream.sinks.targets import open_batch_sink, open_keyed_sink
@@ -381,6 +382,38 @@ def test_a_paced_log_passes_on_no_more_than_the_cap_and_survives_stops(spark, ri
     ]
 
 
+def test_a_capped_log_fills_its_cache_before_it_scans_it_twice(spark, rig, monkeypatch):
+    def note_cache(rows, *arguments, **options):
+        cache = rows._jdf.queryExecution().withCachedData().cacheBuilder()
+        was_filled.append(cache.isCachedColumnBuffersLoaded())
+        return with_running(rows, *arguments, **options)
+
+    def start(topic, settings):
+        return start_capped_log({"order": topic}, settings, CappedLog(spark, f"{rig.folder}/log"))
+
+    was_filled = []
+    monkeypatch.setattr("tillstream.streaming.pacing.with_running", note_cache)
+    rig.run_batches([["a"] * 20, ["b"] * 20], start)
+    assert was_filled == [True, True]
+
+
+def test_a_capped_log_drops_only_exact_copies_and_keeps_null_keys(spark, rig):
+    def start(topic, settings):
+        return start_capped_log({"order": topic}, settings, log, rate=1)
+
+    log = CappedLog(spark, str(rig.folder / "log"))
+    # Made up for the test: two payloads at one position, and a message without a partition.
+    rivals = [message("a", 0), message("bb", 0)]
+    odd = [message("", 1), message(None, 2**20), message("c", 5, partition=None, topic=None)]
+    rig.run_batches([[], (rivals + odd) * 2, rivals], start)
+    assert log.messages.read().count() == 5
+    assert values(log.ledger.read().drop("feed")) == [
+        (None, None, 0, 5, 6, 1, 1),
+        ("test-log", 0, 0, 0, 2, 3, 3),
+        ("test-log", 0, 1, 2**20, 2**20 + 1, 1, 0),
+    ]
+
+
 def test_an_hour_closes_ten_minutes_after_its_end_in_each_partition_alone(rig):
     batches = [
         [sale(1, after(minutes=69, seconds=59)), sale(2), sale(4, after(minutes=70))],

@@ -48,6 +48,9 @@ class CappedLog:
         if write and not self._latest.has(write - 1):
             self._record(write - 1)
         with cached(self._unseen(messages, write)) as unseen:
+            # Fills the cache. The numbering scans it twice, and adaptive execution would have
+            # both scans fill it at once, on different executors.
+            unseen.select("msg_offset").first()
             counted = with_running(
                 unseen,
                 _KEYS,
