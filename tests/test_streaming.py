@@ -12,6 +12,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests.compare import assert_matches_definition
@@ -468,6 +469,44 @@ def test_a_silent_partition_delays_an_alert_only_so_long(rig):
     assert values(rig.table("alerts").read(), "request_id", "batch_id") == [("a", 2)]
 
 
+def test_a_matcher_works_out_its_partitions_clocks_once_per_batch(spark, rig, monkeypatch):
+    def noting_plans(action):
+        def run(subject, *arguments):
+            rows = subject._df if isinstance(subject, DataFrameWriter) else subject
+            plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+            return action(subject, *arguments)
+
+        return run
+
+    plans = []
+    for kind, name in [(type(spark.range(1)), "collect"), (DataFrameWriter, "parquet")]:
+        monkeypatch.setattr(kind, name, noting_plans(getattr(kind, name)))
+    batches = [[submission("a")], [message(recharge(), 1, after(hours=1))]]
+    rig.run_batches(batches, start_request_matching, rig.table("matches"), rig.table("alerts"))
+    assert sum("max(arrived_at" in plan for plan in plans) == len(batches)
+    assert values(rig.table("alerts").read(), "request_id", "batch_id") == [("a", 1)]
+
+
+def test_a_matcher_stopped_before_its_output_settles_odd_rows_once(spark, rig, monkeypatch):
+    def stop(*_):
+        raise InterruptedError("planned stop")
+
+    matches, alerts = rig.table("matches"), rig.table("alerts")
+    # Made up for the test: an empty request id, no partition, no time and no payload.
+    asked = [message(submission(""), 0), message(submission("b"), 1, partition=None)]
+    unusable = [message(submission("c"), 2, at=None), message(None, 3)]
+    rig.run_batches([[], (asked + unusable) * 2, []], start_request_matching, matches, alerts)
+    rig.send(message(recharge(), 4, after(hours=7)))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="planned"):
+        patch.setattr(matches, "append", stop)
+        rig.drain(start_request_matching, matches, alerts)
+    rig.send(asked[0])
+    rig.drain(start_request_matching, matches, alerts)
+    for table in (matches, alerts):
+        assert values(table.read(), "request_id", "batch_id") == [("", 3), ("b", 3)]
+    assert values(held_events(spark, rig.settings).read(), "msg_offset") == [(4,)]
+
+
 def test_a_late_sale_joins_two_sessions_and_neither_of_them_remains(spark, rig, tmp_path):
     sessions = SessionTable(spark, str(tmp_path / "sessions"))
     times = [[0, 60, 200], [30], [-30]]

@@ -4,7 +4,7 @@ A stream-to-stream join would pair every submission of a request with every orde
 client stuck in a retry loop makes millions of both. Here answers are counted along the timeline.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -54,14 +54,26 @@ def _without_settled(batch: DataFrame, progress: DataFrame) -> DataFrame:
     return marked.where(~is_settled.eqNullSafe(True)).select(*batch.columns)
 
 
-def _settled_before(reached: DataFrame, wait_seconds: int, idle_seconds: int) -> Column:
-    """Give the time that lies ``wait_seconds`` behind the slowest partition. It never goes back."""
-    clocks = reached.groupBy(*PARTITION).agg(
-        F.max("arrived_at").alias("clock"), F.max("settled_before").alias("so_far")
-    )
-    now = F.greatest(F.min("clock"), F.max("clock") - seconds(idle_seconds))
-    settled = F.greatest(now - seconds(wait_seconds), F.max("so_far"))
-    return moment(clocks.agg(settled.cast("string")).first()[0])
+def _settled_before(wait_seconds: int, idle_seconds: int) -> Column:
+    """Give the time that lies ``wait_seconds`` behind the slowest partition. It never goes back.
+
+    It is a column for the progress table, which has one row per partition.
+    """
+    partitions = Window.partitionBy()
+    slowest, fastest = (pick("arrived_at").over(partitions) for pick in (F.min, F.max))
+    now = F.greatest(slowest, fastest - seconds(idle_seconds))
+    return F.greatest(now - seconds(wait_seconds), F.max("settled_before").over(partitions))
+
+
+def _advance(progress: Tally, events: DataFrame, batch_id: int, settled_before: Column) -> Column:
+    """Save how far ``events`` take each partition, and give the new ``settled_before`` as a time.
+
+    That may precede the batch's output, since a replayed batch starts from the version before it.
+    """
+    reached = events.withColumn("settled_before", moment(None))
+    progress.add(reached, batch_id, derived={"settled_before": settled_before})
+    saved = progress.before(batch_id + 1).select(F.col("settled_before").cast("string")).first()
+    return moment(saved[0] if saved else None)
 
 
 def _follow(
@@ -76,17 +88,14 @@ def _follow(
     held = held_events(stream.sparkSession, settings)
     latest = dict.fromkeys(["msg_offset", "arrived_at", "settled_before"], F.max)
     progress = Tally(stream.sparkSession, settings.state_path("progress"), PARTITION, latest)
+    settled_before = _settled_before(patience_seconds + disorder_seconds, idle_seconds)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         earlier = progress.before(batch_id)
         if earlier is not None:
             batch = _without_settled(batch, earlier).unionByName(held.read(before=batch_id))
         with cached(batch.distinct()) as events:
-            reached = events.select(*POSITION, "arrived_at", moment(None).alias("settled_before"))
-            if earlier is not None:
-                reached = reached.unionByName(earlier)
-            wait_seconds = patience_seconds + disorder_seconds
-            waiting_from = _settled_before(reached, wait_seconds, idle_seconds)
+            waiting_from = _advance(progress, events, batch_id, settled_before)
             answered = count_answers(events, patience_seconds)
             with cached(answered.where(F.col("arrived_at") < waiting_from)) as settled:
                 matches.append(settled, batch_id)
@@ -95,7 +104,6 @@ def _follow(
             orders_from = waiting_from - seconds(patience_seconds)
             kept_from = F.when(F.col("is_submission"), waiting_from).otherwise(orders_from)
             held.replace(events.where(F.col("arrived_at") >= kept_from), batch_id)
-            progress.add(reached.withColumn("settled_before", waiting_from), batch_id)
 
     return start_stream(stream, write, settings)
 

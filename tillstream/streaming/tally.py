@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators.running import Aggregate
@@ -32,13 +32,20 @@ class Tally:
             return None
         return self._versions.read(before=batch_id).drop("changed")
 
-    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Work a batch in, and return the new figures of the keys that it touched."""
+    def add(
+        self, rows: DataFrame, batch_id: int, derived: Mapping[str, Column] | None = None
+    ) -> DataFrame:
+        """Work a batch in, and return the new figures of the keys that it touched.
+
+        The figures in ``derived`` are worked out from the new totals before those are stored.
+        """
         rows = rows.select(*self._keys, *self._figures, F.lit(True).alias("changed"))
         earlier = self.before(batch_id)
         if earlier is not None:
             rows = rows.unionByName(earlier.withColumn("changed", F.lit(False)))
         figures = [combine(name).alias(name) for name, combine in self._figures.items()]
         totals = rows.groupBy(*self._keys).agg(*figures, F.bool_or("changed").alias("changed"))
+        if derived:
+            totals = totals.withColumns(dict(derived))
         self._versions.replace(totals, batch_id)
         return self._versions.read().where("changed").drop("changed")
